@@ -7,56 +7,38 @@ An n-gram is a run of words within one sentence, joined by ``_``. Feature lists
   sentence lacks the last character of its middle word, and a kind of n-gram that a text doesn't have leaves one
   empty token.
 
-Each function takes the name of a column of parsed text; null gives null.
+Each function takes the name of a column; null gives null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phrasemill.functions.chaining import chain
+from phrasemill.functions.chaining import let
 from phrasemill.functions.text import SENTENCE_ENDS
 
 SIZES = (1, 2, 3)
 RECORD_FIELDS = ("parsed", "unigrams", "bigrams", "trigrams")
 
-# In a text with "_" between its words, n-grams are plain substrings. Underscores that belong to a word hide as "("
-# meanwhile, which no parsed text holds.
-_LINK_WORDS = "replace(replace(text, '_', '('), ' ', '_')"
-_LETTER = f"[^_{SENTENCE_ENDS}]"
-_WORD_START = f"(?<!{_LETTER})"
-_WORD = f"{_LETTER}++"
 
-# Runs overlap, so each is captured by looking ahead from its first word. A shortened middle word may be empty.
-_RUN_PATTERNS = {
-    1: f"({_WORD})",
-    2: f"{_WORD_START}(?=({_WORD}_{_WORD})){_WORD}",
-    3: f"{_WORD_START}(?=({_WORD}_{_LETTER}*+_{_WORD})){_WORD}",
-}
-
-# Sets each sentence's last trigram apart as a sentence of its own, shortened: "a_bb_cc_d" becomes "a_bb_cc.bb_c_d".
-_LAST_TRIGRAM = f"{_WORD_START}(?={_WORD}_{_WORD}_{_WORD}(?!_{_LETTER}))({_WORD}_{_LETTER}*)({_LETTER})(_{_WORD})"
-_SHORTEN_LAST_TRIGRAMS = f"regexp_replace(text, r'{_LAST_TRIGRAM}', '$1$2.$1$3')"
-
-
-def _runs(n: int, legacy: bool = False) -> str:
-    source = _SHORTEN_LAST_TRIGRAMS if legacy and n == 3 else "text"
-    return f"regexp_extract_all({source}, r'{_RUN_PATTERNS[n]}', 1)"
-
-
-def _array_of(parsed: str, runs: str) -> Column:
-    unhidden = f"transform({runs}, run -> replace(run, '(', '_'))"
-    return F.expr(chain(parsed, _LINK_WORDS, f"if(contains(text, '('), {unhidden}, {runs})"))
+def sentences(parsed: str) -> Column:
+    """The sentences and phrases, each as an array of at least one word, without the punctuation between them."""
+    return F.expr(_sentences(parsed))
 
 
-def sentences(parsed: str) -> Column:
-    """The sentences and phrases, without the punctuation between them, as an array without empty items."""
-    word = f"[^ {SENTENCE_ENDS}]++"
-    return F.regexp_extract_all(parsed, F.lit(f"{word}(?: {word})*+"), 0)
+def runs(words: str, n: int) -> Column:
+    """The n-grams of one sentence, given its array of words."""
+    return F.expr(_runs(words, n))
 
 
 def ngrams(parsed: str, *sizes: int) -> Column:
     """The whole n-grams of the given sizes as one array: size after size, each in text order."""
-    return _array_of(parsed, f"concat({', '.join(_runs(n) for n in sizes)})")
+    return F.flatten(ngrams_by_size(parsed, *sizes))
+
+
+def ngrams_by_size(parsed: str, *sizes: int) -> Column:
+    """An array that holds, for each of the given sizes, the array of whole n-grams in text order."""
+    kinds = ", ".join(_all_runs(n) for n in sizes)
+    return F.expr(let("sentences", _sentences(parsed), f"array({kinds})"))
 
 
 def terms(parsed: str) -> Column:
@@ -66,17 +48,9 @@ def terms(parsed: str) -> Column:
 
 def tokens(parsed: str) -> Column:
     """The legacy feature list, with shortened last trigrams and an empty token for each missing kind."""
-    kinds = ", ".join(_runs(n, legacy=True) for n in SIZES)
-    return _array_of(parsed, f"flatten(transform(array({kinds}), kind -> if(size(kind) = 0, array(''), kind)))")
-
-
-def record_sql(parsed: str, legacy: bool = True) -> str:
-    """The SQL behind :func:`record`."""
-    lists = ", ".join(
-        f"replace(array_join({_runs(n, legacy)}, ' '), '(', '_') AS {RECORD_FIELDS[n]}" for n in SIZES
-    )
-    fields = chain("cleaned", _LINK_WORDS, f"struct(cleaned AS parsed, {lists})")
-    return f"transform(array({parsed}), cleaned -> {fields})[0]"
+    kinds = ", ".join(_all_runs(n, legacy=True) for n in SIZES)
+    filled = f"transform(array({kinds}), kind -> if(size(kind) = 0, array(''), kind))"
+    return F.flatten(F.expr(let("sentences", _sentences(parsed), filled)))
 
 
 def record(parsed: str, legacy: bool = True) -> Column:
@@ -85,3 +59,29 @@ def record(parsed: str, legacy: bool = True) -> Column:
     ``legacy`` shortens the last trigram of each sentence, as in tokens.
     """
     return F.expr(record_sql(parsed, legacy))
+
+
+def record_sql(parsed: str, legacy: bool = True) -> str:
+    """The SQL behind :func:`record`."""
+    lists = ", ".join(f"array_join({_all_runs(n, legacy)}, ' ') AS {RECORD_FIELDS[n]}" for n in SIZES)
+    return let("cleaned", parsed, let("sentences", _sentences("cleaned"), f"struct(cleaned AS parsed, {lists})"))
+
+
+def _sentences(parsed: str) -> str:
+    pieces = f"regexp_extract_all({parsed}, r'[^ {SENTENCE_ENDS}][^{SENTENCE_ENDS}]*', 0)"
+    return f"transform({pieces}, piece -> split(rtrim(piece), ' '))"
+
+
+def _all_runs(n: int, legacy: bool = False) -> str:
+    """SQL for the n-grams of all ``sentences``."""
+    return f"flatten(transform(sentences, words -> {_runs('words', n, legacy)}))"
+
+
+def _runs(words: str, n: int, legacy: bool = False) -> str:
+    if n == 1:
+        return words
+    parts = [f"{words}[place + {offset}]" for offset in range(n - 1)] + ["last_word"]
+    if legacy and n == 3:
+        parts[1] = f"if(place = size({words}) - 3, left({parts[1]}, length({parts[1]}) - 1), {parts[1]})"
+    joined = " || '_' || ".join(parts)
+    return f"transform(slice({words}, {n}, size({words})), (last_word, place) -> {joined})"

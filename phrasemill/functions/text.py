@@ -1,10 +1,13 @@
 """Text cleaning: from a raw comment to its *parsed text*.
 
-Links, brackets and double quotes go, white space is evened out and the case is lowered. What happens to other
-punctuation is decided text by text. A *sign* is any character that is neither a space nor part of the
-alphabet. A sign that ends a word anywhere in a text is detached everywhere in that text. One that then stands
-beside a space is deleted everywhere in it, unless it ends a sentence or phrase. So ``don't`` keeps its
-apostrophe, except in a text that also says ``the dogs' toys``.
+1. Links go: everything from a lower-case ``http`` through the next space.
+2. Brackets, double quotes and all kinds of white space become single spaces, and the case is lowered.
+3. A *sign* is any character that is neither a space nor part of the alphabet. A sign that ends a word anywhere in a
+   text is detached from its neighbours everywhere in that text.
+4. A sign that then stands beside a space is deleted everywhere in that text, unless it ends a sentence or phrase.
+
+So punctuation is decided text by text: ``don't`` keeps its apostrophe, except in a text that also says ``the dogs'
+toys``.
 
 The steps are SQL text so that DataFrame code and the SQL functions in ``functions.sql`` share one definition.
 Each function takes the name of a string column; null gives null.
@@ -16,13 +19,15 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phrasemill.functions.chaining import chain
+from phrasemill.functions.chaining import chain, let
 
 # Characters with a role in cleaning, each written as the inside of a regular expression's character class.
 SENTENCE_ENDS = ".!?,;:"
 NEVER_DETACHED = r"*+|^$\\"
-BRACKETS_AND_QUOTES = r'()\[\]{}"“”'
-WHITE_SPACE = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
+BRACKETS_AND_QUOTES = r'()\[\]{}"'
+CURLY_QUOTES = "“”"
+ASCII_WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f"
+OTHER_WHITE_SPACE = r"\x85\xa0  -     　"
 
 
 class Alphabet(Enum):
@@ -48,51 +53,30 @@ _REMOVE_LINKS_WORD_BY_WORD = """array_join(transform(
     regexp_extract_all(text, r'(?:[^ p]*+p[^ ]*+ ?)*+[^ ]*+ ?', 0),
     run -> aggregate(split(run, r'(?<= )'), '', (kept, word) -> substring_index(kept || word, 'http', 1))), '')"""
 
-_REMOVE_LINKS = f"""transform(
-    array(regexp_replace(text, r'http[^ ]* ?', '')),
-    rest -> if(contains(rest, 'http'), {_REMOVE_LINKS_WORD_BY_WORD}, rest))[0]"""
+_REMOVE_LINKS = let(
+    "rest", "regexp_replace(text, r'http[^ ]* ?', '')", f"if(contains(rest, 'http'), {_REMOVE_LINKS_WORD_BY_WORD}, rest)"
+)
+
+_BLANK_BEYOND_ASCII = rf"regexp_replace(text, r'[\x80-　](?<=[{OTHER_WHITE_SPACE}{CURLY_QUOTES}])', ' ')"
 
-_NORMALIZE = (
+# Runs of spaces make no difference to the later steps, so they are collapsed only at the very end.
+_SIMPLIFY = (
     f"if(contains(text, 'http'), {chain(_ONE_LINE, _REMOVE_LINKS)}, text)",
-    f"lower(trim(regexp_replace(text, r'[{WHITE_SPACE}{BRACKETS_AND_QUOTES}]+', ' ')))",
+    f"if(length(text) < octet_length(text), {_BLANK_BEYOND_ASCII}, text)",
+    f"lower(trim(regexp_replace(text, r'[{ASCII_WHITE_SPACE}{BRACKETS_AND_QUOTES}]', ' ')))",
 )
 
 _SINGLE_SPACES = "trim(regexp_replace(text, '  +', ' '))"
 
 
-def _signs_matching(pattern: str) -> str:
-    return f"array_distinct(regexp_extract_all(text, r'{pattern}', 1))"
-
-
-def _outer_signs(alphabet: Alphabet) -> str:
-    return _signs_matching(f"({alphabet.sign(but=NEVER_DETACHED)}) ")
-
-
-def _detach_signs(alphabet: Alphabet) -> tuple[str, str]:
-    detached = "concat(' ', sign, if(sign IN ('.', '?'), ' ', ''))"
-    ends_in_sign = f"right(text, 1) RLIKE r'{alphabet.sign()}'"
-    return (
-        f"aggregate({_outer_signs(alphabet)}, text, (spaced, sign) -> replace(spaced, sign, {detached}))",
-        f"if({ends_in_sign}, overlay(text PLACING ' ' FROM length(text) FOR 0), text)",
-    )
-
-
-def _delete_loose_signs(alphabet: Alphabet) -> list[str]:
-    loose = alphabet.sign(but=SENTENCE_ENDS)
-    return [
-        f"aggregate({_signs_matching(beside_space)}, text, (rest, sign) -> replace(rest, sign, ''))"
-        for beside_space in (f"({loose}) ", f" ({loose})")
-    ]
+def parsed_text(column: str, alphabet: Alphabet = Alphabet.ASCII) -> Column:
+    """The fully cleaned text: lower-case words and sentence ends, with single spaces."""
+    return F.expr(parsed_text_sql(column, alphabet))
 
 
 def parsed_text_sql(column: str, alphabet: Alphabet = Alphabet.ASCII) -> str:
     """The SQL behind :func:`parsed_text`."""
-    return chain(column, *_NORMALIZE, *_detach_signs(alphabet), *_delete_loose_signs(alphabet), _SINGLE_SPACES)
-
-
-def parsed_text(column: str, alphabet: Alphabet = Alphabet.ASCII) -> Column:
-    """The fully cleaned text: lower-case words and sentence ends, with single spaces."""
-    return F.expr(parsed_text_sql(column, alphabet))
+    return chain(column, *_SIMPLIFY, *_detach_signs(alphabet), *_delete_loose_signs(alphabet), _SINGLE_SPACES)
 
 
 def without_links(column: str) -> Column:
@@ -103,13 +87,13 @@ def without_links(column: str) -> Column:
 def link_count(column: str) -> Column:
     """How many removals :func:`without_links` makes. With a space added at the end, each takes exactly one."""
     spaces_lost = f"size(split(text, ' ')) - size(split({_REMOVE_LINKS}, ' '))"
-    count = f"CASE contains(text, 'http') WHEN true THEN {spaces_lost} WHEN false THEN 0 END"
-    return F.expr(chain(column, f"{_ONE_LINE} || ' '", count))
+    counted = chain(f"{_ONE_LINE} || ' '", spaces_lost)
+    return F.expr(chain(column, f"if(NOT contains(text, 'http'), 0, {counted})"))
 
 
 def normalized_text(column: str) -> Column:
     """The text in lower case with single spaces and without links, brackets and double quotes."""
-    return F.expr(chain(column, *_NORMALIZE))
+    return F.expr(chain(column, *_SIMPLIFY, _SINGLE_SPACES))
 
 
 def outer_signs(normalized: str, alphabet: Alphabet = Alphabet.ASCII) -> Column:
@@ -129,4 +113,34 @@ def without_loose_signs(separated: str, alphabet: Alphabet = Alphabet.ASCII) ->
 
 def deletable_signs(column: str, alphabet: Alphabet = Alphabet.ASCII) -> Column:
     """Every occurrence of a sign that is no sentence end, as an array."""
-    return F.regexp_extract_all(column, F.lit(alphabet.sign(but=SENTENCE_ENDS)), 0)
+    return F.expr(chain(column, _find_signs(f"({alphabet.sign(but=SENTENCE_ENDS)})")))
+
+
+def _find_signs(pattern: str) -> str:
+    """SQL for the signs that the group of ``pattern`` captures in ``text``.
+
+    Each match first skips plain text in one step, which takes half the time of trying the pattern at every position.
+    """
+    return f"array_remove(regexp_extract_all(text, r'(?s)[{Alphabet.ASCII.value} ]*(?:{pattern}|.?)', 1), '')"
+
+
+def _outer_signs(alphabet: Alphabet) -> str:
+    before_space = _find_signs(f"({alphabet.sign(but=NEVER_DETACHED)}) ")
+    return f"array_distinct({before_space})"
+
+
+def _detach_signs(alphabet: Alphabet) -> list[str]:
+    detached = "CASE sign WHEN '.' THEN ' . ' WHEN '?' THEN ' ? ' ELSE ' ' || sign END"
+    ends_in_sign = f"substr(text, -1) RLIKE r'{alphabet.sign()}'"
+    return [
+        f"aggregate({_outer_signs(alphabet)}, text, (spaced, sign) -> replace(spaced, sign, {detached}))",
+        f"if({ends_in_sign}, overlay(text PLACING ' ' FROM length(text) FOR 0), text)",
+    ]
+
+
+def _delete_loose_signs(alphabet: Alphabet) -> list[str]:
+    loose = alphabet.sign(but=SENTENCE_ENDS)
+    return [
+        f"aggregate(array_distinct({_find_signs(beside_space)}), text, (rest, sign) -> replace(rest, sign, ''))"
+        for beside_space in (f"({loose}) ", f"(?<= )({loose})")
+    ]

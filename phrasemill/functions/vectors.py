@@ -1,7 +1,5 @@
 """Read Spark ML's sparse vectors without making them dense. Each function takes the name of a vector column."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +14,9 @@ def counts(vector: str) -> Column:
     return F.unwrap_udt(vector)["values"].cast("array<bigint>")
 
 
-def entries(vector: str) -> Column:
-    """An array of ``term_index`` and ``occurrences``."""
-    return F.arrays_zip(indices(vector).alias("term_index"), counts(vector).alias("occurrences"))
+def nonzeros(vector: str) -> Column:
+    """The number of non-zero entries."""
+    return F.size(indices(vector)).alias("nonzeros")
 
 
 def total(vector: str) -> Column:
@@ -26,19 +24,12 @@ def total(vector: str) -> Column:
     return F.aggregate(counts(vector), F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
 
 
-def index_listing(vector: str) -> Column:
-    """A count vector as text, such as ``0:2 17:1``."""
-    return F.array_join(F.zip_with(indices(vector), counts(vector), lambda at, count: F.concat_ws(":", at, count)), " ")
-
-
-def terms_at(places: Column, terms: Sequence[str]) -> Column:
-    """The terms at an array of places, given a vocabulary's terms in index order, which hold no spaces."""
-    # One string crosses to the JVM far faster than a list of literals, and the optimizer splits it once.
-    lookup = F.split(F.lit(" ".join(terms)), " ")
-    return F.transform(places, lambda place: lookup[place])
+def entries(vector: str) -> Column:
+    """An array of ``term_index`` and ``occurrences``."""
+    return F.arrays_zip(indices(vector).alias("term_index"), counts(vector).alias("occurrences"))
 
 
-def term_listing(vector: str, terms: Sequence[str]) -> Column:
-    """A count vector as text in term order, such as ``a:2 a_b:1``."""
-    pairs = F.sort_array(F.arrays_zip(terms_at(indices(vector), terms).alias("term"), counts(vector).alias("count")))
-    return F.array_join(F.transform(pairs, lambda pair: F.concat_ws(":", pair["term"], pair["count"])), " ")
+def index_listing(vector: str) -> Column:
+    """A count vector as text, such as ``0:2 17:1``."""
+    pairs = F.zip_with(indices(vector), counts(vector), lambda place, count: F.concat_ws(":", place, count))
+    return F.array_join(pairs, " ")

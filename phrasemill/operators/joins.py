@@ -1,29 +1,35 @@
-"""Bring ratings, comments and submissions together. All joins are inner joins in which repeated ids multiply."""
+"""Bring ratings, comments and submissions together. Ids compare exactly, and repeated ids multiply."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.labels import TARGETS
 from phrasemill.functions.posts import submission_id
-from phrasemill.operators.skew import balanced_join
+from phrasemill.operators.skew import join_lookup, join_pairs
 
 COMMENT_COLUMNS = ("id", "body", "created_utc", "link_id", "author_flair_text")
 
 
 def attach_ratings(comments: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each comment row with each rating whose ``input_id`` is its ``id``."""
-    return balanced_join(comments, ratings.withColumnRenamed("input_id", "id"), "id")
+    """Each comment row with the three labels of each rating whose ``input_id`` is its ``id``."""
+    return join_pairs(comments, ratings.select(F.col("input_id").alias("id"), *TARGETS), "id")
 
 
-def attach_submissions(comments: DataFrame, submissions: DataFrame, how: str = "inner") -> DataFrame:
-    """Each comment row with each row of the submission that its ``link_id`` names."""
-    return balanced_join(comments.withColumn("submission_id", submission_id()), submissions, "submission_id", how)
+def attach_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Each comment row with ``submission_id`` and ``title`` of each row of the submission that its link names."""
+    linked = comments.withColumn("submission_id", submission_id())
+    return join_pairs(linked, submissions.select("submission_id", "title"), "submission_id")
+
+
+def attach_titles(comments: DataFrame, titles: DataFrame, how: str = "inner") -> DataFrame:
+    """Each comment row with all columns of ``titles``, which has one row per ``submission_id``."""
+    return join_lookup(comments.withColumn("submission_id", submission_id()), titles, "submission_id", how)
 
 
 def join_by_link(ratings: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Rated comments with the title of their submission, in the ten columns of the joined CSV."""
-    titled = attach_submissions(_rated(ratings, comments), submissions.select("submission_id", "title"))
-    return titled.select(
+    rated = attach_ratings(comments.select(*COMMENT_COLUMNS), ratings)
+    return attach_submissions(rated, submissions).select(
         F.col("id").alias("input_id"),
         "body",
         *TARGETS,
@@ -36,11 +42,11 @@ def join_by_link(ratings: DataFrame, comments: DataFrame, submissions: DataFrame
 
 
 def join_by_same_id(ratings: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Ratings whose id is that of both a submission and a comment, with the two posts."""
-    rated = _rated(ratings, comments).withColumn("submission_id", F.col("id"))
-    both = balanced_join(rated, submissions.select("submission_id", "title"), "submission_id")
-    return both.select(F.col("id").alias("input_id"), *TARGETS, "submission_id", "title", *COMMENT_COLUMNS)
+    """Ratings whose id is that of both a submission and a comment, with the two posts.
 
-
-def _rated(ratings: DataFrame, comments: DataFrame) -> DataFrame:
-    return attach_ratings(comments.select(*COMMENT_COLUMNS), ratings.select("input_id", *TARGETS))
+    Few ids name a submission, so that join comes first and leaves little to look for among the comments.
+    """
+    rated_titles = attach_ratings(submissions.select(F.col("submission_id").alias("id"), "title"), ratings)
+    return join_pairs(comments.select(*COMMENT_COLUMNS), rated_titles, "id").select(
+        F.col("id").alias("input_id"), *TARGETS, F.col("id").alias("submission_id"), "title", *COMMENT_COLUMNS
+    )

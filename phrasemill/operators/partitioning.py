@@ -3,12 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this much input per core, a scan may not split into enough tasks, and a shuffle costs next to nothing.
-SMALL_BYTES_PER_CORE = 32 * 2**20
-
-BYTES_PER_ITERATED_TASK = 16 * 2**20
+SMALL_BYTES_PER_CORE = 16 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -16,20 +14,28 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input over all cores ahead of CPU-heavy work. A large one is left as it is, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) > cores * SMALL_BYTES_PER_CORE:
-        return df
-    return df.repartition(cores)
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is under ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it in a join."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
-def for_iteration(df: DataFrame) -> DataFrame:
-    """Merge the tiny partitions of a stored table that an optimizer will pass over many times.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Every task of every pass sends back a result as wide as the vocabulary, however few rows it had.
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal a small input over all cores ahead of CPU-heavy work. A large one is left as it is, without a shuffle.
+
+    The size of a join can't be estimated well, so for one, name the ``source`` table that it takes its rows from.
     """
-    return df.coalesce(min(estimated_bytes(df) // BYTES_PER_ITERATED_TASK + 1, 2**31 - 1))
+    tasks = cores(df.sparkSession)
+    if estimated_bytes(df if source is None else source) > tasks * SMALL_BYTES_PER_CORE:
+        return df
+    return df.repartition(tasks)
 
 
 @contextmanager

@@ -1,63 +1,76 @@
 """Equi-joins that stay balanced when one thread, author or word holds a large share of the rows.
 
-Adaptive execution splits a skewed partition only when both sides come straight from a shuffle. Here one side is
-usually an aggregate, such as the latest row per submission, so hot keys are salted explicitly.
+If Spark is going to broadcast the right side, skew does no harm and the join is a plain one. Otherwise the hot keys
+are found first, from the key column alone. The rows of a hot key are dealt into slices and their partners are copied
+to each slice, while all other keys join as usual. The result is always that of the plain join.
+
+Adaptive execution can't do this job: it splits a partition only when both sides come straight from a shuffle, and
+here one side is usually an aggregate, such as the latest title per submission.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.operators.partitioning import estimated_bytes
+from phrasemill.operators.partitioning import fits_broadcast, shuffle_partitions
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 
-# Bounds the list of hot keys, which is broadcast. Any key beyond it holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# Keys are counted on a share of the rows that sees each slice about this many times.
+SIGHTINGS_PER_SLICE = 100
 
+# Bounds the list of hot keys, which is broadcast. Any key beyond it holds under 1/100,000 of the rows.
+MAX_HOT_KEYS = 100_000
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
-    """The rows of ``left.join(right, key, how)``, for an inner or left join.
+_SIDES = ("left", "right")
 
-    If Spark is going to broadcast the right side, skew does no harm and this is the plain join. Otherwise the keys
-    are counted first. The rows of a hot key are dealt into slices and their partners copied to each slice; all
-    other keys join as usual.
-    """
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The inner or left join of ``rows``, whose keys may be hot, with a ``lookup`` that has one row per key."""
     if how not in ("inner", "left"):
         raise ValueError(f"expected an inner or left join, got {how!r}")
-    if _will_be_broadcast(right):
-        return left.join(right, key, how)
-    hot_keys = _hot_keys(left, right if how == "inner" else right.limit(0), key, rows_per_slice)
-    if hot_keys is None:
-        return left.join(right, key, how)
-    sliced_left = _sliced(left, key, hot_keys, own="left", other="right")
-    sliced_right = _sliced(right, key, hot_keys, own="right", other="left")
-    return sliced_left.join(sliced_right, [key, "left_slice", "right_slice"], how).drop("left_slice", "right_slice")
+    hot_keys = None if fits_broadcast(lookup) else _hot_keys(key, rows_per_slice, left=rows)
+    return _sliced_join(rows, lookup, key, how, hot_keys)
 
 
-def _will_be_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
+def join_pairs(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """The inner join of two tables in which keys repeat and may be hot on either side, or on both."""
+    hot_keys = None if fits_broadcast(right) else _hot_keys(key, rows_per_slice, left=left, right=right)
+    return _sliced_join(left, right, key, "inner", hot_keys)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
-    """The keys with more than one slice of rows on either side, with both numbers of slices; None without any."""
-    spark = left.sparkSession
-    tasks = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = left.select(F.col(key).alias("hot_key"), F.lit("left").alias("side")).union(right.select(key, F.lit("right")))
+def _hot_keys(key: str, rows_per_slice: int, **sides: DataFrame) -> DataFrame | None:
+    """The keys that fill more than one slice on a side, with ``left_slices`` and ``right_slices``; None without any."""
+    spark = sides["left"].sparkSession
+    share = min(1.0, SIGHTINGS_PER_SLICE / rows_per_slice)
+    keys = (rows.select(F.col(key).alias("hot_key"), F.lit(side).alias("side")) for side, rows in sides.items())
+    slices = (F.ceil(F.count_if(F.col("side") == side) / (share * rows_per_slice)).alias(side) for side in _SIDES)
+    usable = (F.least(side, F.lit(shuffle_partitions(spark))).alias(f"{side}_slices") for side in _SIDES)
     hottest = (
-        keys.groupBy("hot_key")
-        .agg(*(F.ceil(F.count_if(F.col("side") == side) / rows_per_slice).alias(side) for side in ("left", "right")))
-        .where(F.greatest("left", "right") > 1)
-        .orderBy(F.greatest("left", "right").desc())
+        reduce(DataFrame.union, keys)
+        .sample(share, seed=0)
+        .groupBy("hot_key")
+        .agg(*slices)
+        .where(F.greatest(*_SIDES) > 1)
+        .orderBy(F.greatest(*_SIDES).desc())
         .limit(MAX_HOT_KEYS)
-        .select("hot_key", F.least("left", tasks).alias("left_slices"), F.least("right", tasks).alias("right_slices"))
+        .select("hot_key", *usable)
         .toArrow()
     )
     return spark.createDataFrame(hottest) if hottest.num_rows else None
 
 
+def _sliced_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_keys: DataFrame | None) -> DataFrame:
+    if hot_keys is None:
+        return left.join(right, key, how)
+    left = _sliced(left, key, hot_keys, own="left", other="right")
+    right = _sliced(right, key, hot_keys, own="right", other="left")
+    return left.join(right, [key, "left_slice", "right_slice"], how).drop("left_slice", "right_slice")
+
+
 def _sliced(rows: DataFrame, key: str, hot_keys: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one slice of its own side, and copy it to every slice of the other side."""
     own_slices, other_slices = (F.greatest(f"{side}_slices", F.lit(1)) for side in (own, other))
@@ -65,6 +78,6 @@ def _sliced(rows: DataFrame, key: str, hot_keys: DataFrame, own: str, other: str
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
     return rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left").select(
         *rows.columns,
-        F.pmod(salt, own_slices).alias(f"{own}_slice"),
+        F.when(own_slices > 1, F.pmod(salt, own_slices)).otherwise(0).alias(f"{own}_slice"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
     )

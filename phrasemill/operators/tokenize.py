@@ -1,4 +1,4 @@
-"""Replace a text column by its cleaned forms. These steps work row by row, on tables and on streams."""
+"""Add the cleaned forms of a text column. These steps work row by row, on tables and on streams."""
 
 from collections.abc import Callable
 
@@ -14,7 +14,7 @@ def with_record(
 ) -> DataFrame:
     """Add the strings ``parsed``, ``unigrams``, ``bigrams`` and ``trigrams``; all are null for a null text."""
     cleaned = rows.withColumn("parsed", parsed_text(text, alphabet))
-    return cleaned.withColumn("record", ngrams.record("parsed", legacy)).select(*rows.columns, "record.*")
+    return cleaned.withColumn("parsed", ngrams.record("parsed", legacy)).select(*rows.columns, "parsed.*")
 
 
 def with_terms(rows: DataFrame, text: str = "body", name: str = "terms") -> DataFrame:
@@ -33,26 +33,16 @@ def with_ngrams(rows: DataFrame, *sizes: int, text: str = "body", name: str = "n
 
 
 def one_row_per_sentence(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Replace the text by each of its cleaned sentences, as ``sentence_no`` (from 0) and ``sentence``."""
-    kept = [name for name in rows.columns if name != text]
+    """Replace the text by each of its cleaned sentences, as ``sentence_no`` (from 0) and the array ``words``."""
     cleaned = rows.withColumn(text, parsed_text(text))
-    return cleaned.select(*kept, F.posexplode(ngrams.sentences(text)).alias("sentence_no", "sentence"))
+    return cleaned.select("*", F.posexplode(ngrams.sentences(text)).alias("sentence_no", "words")).drop(text)
 
 
-def ngrams_by_size(rows: DataFrame, parsed: str) -> DataFrame:
-    """Three rows for each row: its other columns, a size ``n``, and the array ``ngrams`` of the parsed text."""
-    kept = [name for name in rows.columns if name != parsed]
-    lists = F.array(*(ngrams.ngrams(parsed, n) for n in ngrams.SIZES))
-    return rows.select(*kept, F.posexplode(lists).alias("n", "ngrams")).withColumn("n", F.col("n") + 1)
-
-
-def one_row_per_item(rows: DataFrame, items: str, name: str) -> DataFrame:
-    """Explode a computed array without null items.
-
-    For a plain ``explode`` Spark adds a filter on the array's size and pushes it down, which cleans every text
-    twice more. The outer form gets no such filter.
-    """
-    return rows.withColumn(name, F.explode_outer(items)).drop(items).where(F.col(name).isNotNull())
+def one_row_per_size(rows: DataFrame, text: str = "body") -> DataFrame:
+    """Replace the text by three rows, each with a size ``n`` and the array of its ``ngrams``; null gives none."""
+    cleaned = rows.withColumn(text, parsed_text(text))
+    lists = F.posexplode(ngrams.ngrams_by_size(text, *ngrams.SIZES)).alias("n", "ngrams")
+    return cleaned.select("*", lists).drop(text).withColumn("n", F.col("n") + 1)
 
 
 def _with_list(rows: DataFrame, text: str, name: str, list_of: Callable[[str], Column]) -> DataFrame:

@@ -1,11 +1,15 @@
 """Fit, save and apply a vocabulary: the most frequent terms among those found in enough documents."""
 
 from functools import cached_property
+from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phrasemill.functions import vectors
 from phrasemill.operators.partitioning import cached
 from phrasemill.storage.tables import Table
 
@@ -13,9 +17,12 @@ from phrasemill.storage.tables import Table
 MIN_DOCUMENTS = 5
 MAX_SIZE = 262_144
 
-# Every task holds a copy of the vocabulary, so the cap itself has a bound.
+# Every executor holds a copy of the vocabulary, so the cap itself has a bound.
 LARGEST_MAX_SIZE = 2**22
 
+# A count within one document fits this many bits, because an array can't be longer.
+_COUNT_BITS = 32
+
 
 class Vocabulary:
     """A saved vocabulary. ``entries`` has ``term``, ``term_index``, ``occurrences`` and ``documents``.
@@ -24,16 +31,14 @@ class Vocabulary:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        table = Table(spark, folder)
-        properties = table.current().properties
-        self.entries = table.read()
-        self.min_documents: int = properties["min_documents"]
-        self.max_size: int = properties["max_size"]
+        version = Table(spark, folder).current()
+        self.spark = spark
+        self.entries = Table(spark, folder).read(version)
+        self.min_documents: int = version.properties["min_documents"]
+        self.max_size: int = version.properties["max_size"]
 
     @classmethod
-    def fit(
-        cls, counts: DataFrame, folder: str, min_documents: int = MIN_DOCUMENTS, max_size: int = MAX_SIZE
-    ) -> "Vocabulary":
+    def fit(cls, counts: DataFrame, folder: str, min_documents: int = MIN_DOCUMENTS, max_size: int = MAX_SIZE) -> Self:
         """Choose terms from the result of ``count_terms``, save them in ``folder`` and load the saved copy.
 
         Terms are numbered by falling occurrences, ties in code point order. ``CountVectorizer.fit`` leaves ties to
@@ -51,34 +56,60 @@ class Vocabulary:
 
     def save(self, folder: str) -> None:
         """Put a copy into another folder, such as that of a model."""
-        table = Table(self.entries.sparkSession, folder)
-        table.write(self.entries, min_documents=self.min_documents, max_size=self.max_size)
+        Table(self.spark, folder).write(self.entries, min_documents=self.min_documents, max_size=self.max_size)
 
     @cached_property
     def terms(self) -> list[str]:
         """The terms in index order."""
         return self.entries.select("term_index", "term").toArrow().sort_by("term_index")["term"].to_pylist()
 
-    def vectorize(
-        self, documents: DataFrame, column: str = "terms", name: str = "vector", binary: bool = False
-    ) -> DataFrame:
-        """Add a sparse vector of term counts, or of 0 and 1 if ``binary``. Works row by row, also on streams."""
-        model = self.model.copy().setInputCol(column).setOutputCol(name).setBinary(binary)
-        # The model describes every place in the column's metadata, megabytes that each file and plan would carry.
-        return model.transform(documents).withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
-
     @cached_property
     def model(self) -> CountVectorizerModel:
         """The vocabulary as a Spark ML transformer."""
-        gateway = self.entries.sparkSession.sparkContext._gateway
-        jvm, joined = gateway.jvm, " ".join(self.terms)
         # ``from_vocabulary`` makes one call to the JVM per term. Terms without spaces can cross in a single call.
+        gateway, joined = self.spark.sparkContext._gateway, " ".join(self.terms)
         if joined.split(" ") == self.terms:
-            terms = jvm.java.util.regex.Pattern.compile(" ").split(joined, -1)
+            terms = gateway.jvm.java.util.regex.Pattern.compile(" ").split(joined, -1)
         else:
-            terms = gateway.new_array(jvm.java.lang.String, len(self.terms))
+            terms = gateway.new_array(gateway.jvm.java.lang.String, len(self.terms))
             terms[:] = self.terms
-        return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return CountVectorizerModel(gateway.jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+
+    def vectorize(
+        self, documents: DataFrame, column: str = "terms", name: str = "vector", binary: bool = False
+    ) -> DataFrame:
+        """Add a sparse vector of term counts, or of 0 and 1 if ``binary``. Works row by row, also on streams."""
+        model = self.model.copy().setInputCol(column).setOutputCol(name).setBinary(binary)
+        # The model describes every place in the column's metadata, megabytes that each task and file would carry.
+        return model.transform(documents).withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
+
+    def spell_out(self, rows: DataFrame, vector: str = "vector", counts: bool = True) -> DataFrame:
+        """Add ``features``, a vector as text in its terms' code point order: ``a:2 b:1``, or ``a b`` without counts.
+
+        Each entry is sorted as one integer, made of its term's rank and its count, which is far cheaper than
+        comparing strings.
+        """
+        terms = pa.array(self.terms, pa.string())
+        order = pc.sort_indices(terms)
+        lookups = {"rank_at": pc.sort_indices(order).cast(pa.int64()), "term_at": terms.take(order)}
+
+        def pack(place: Column, count: Column) -> Column:
+            return F.shiftleft(F.col("rank_at")[place], _COUNT_BITS) + count
+
+        def spell(entry: Column) -> Column:
+            term = F.col("term_at")[F.shiftright(entry, _COUNT_BITS)]
+            return F.concat_ws(":", term, entry % 2**_COUNT_BITS) if counts else term
+
+        in_order = F.sort_array(F.zip_with(vectors.indices(vector), vectors.counts(vector), pack))
+        return (
+            rows.withColumns({name: self._constant(values) for name, values in lookups.items()})
+            .withColumn("features", F.array_join(F.transform(in_order, spell), " "))
+            .drop(*lookups)
+        )
+
+    def _constant(self, values: pa.Array) -> Column:
+        """An array as a subquery, which unlike a literal isn't spelled out wherever the plan is printed."""
+        return self.spark.createDataFrame(pa.table({"items": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
 
 
 def _fewest_occurrences_kept(qualifying: DataFrame, max_size: int) -> int:

@@ -13,10 +13,6 @@ from phrasemill.storage import files
 from phrasemill.storage.versions import Version, VersionedFolder
 
 
-def _read(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.schema(StructType.fromJson(version.properties["schema"])).parquet(version.path)
-
-
 class Table(VersionedFolder):
     """A table that each write replaces."""
 
@@ -26,8 +22,10 @@ class Table(VersionedFolder):
             rows.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read(self) -> DataFrame:
-        return _read(self.spark, self.current())
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The current content, or that of a version from :meth:`history`."""
+        version = version or self.current()
+        return self.spark.read.schema(StructType.fromJson(version.properties["schema"])).parquet(version.path)
 
 
 class PartedTable:
@@ -73,7 +71,7 @@ class KeyedTable:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        full_copy, *change_sets = (_read(self._table.spark, version) for version in self._layers())
+        full_copy, *change_sets = map(self._table.read, self._layers())
         if not change_sets:
             return full_copy
         changes = reduce(
