@@ -59,7 +59,7 @@ def _learn(counts: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -
         optimizeDocConcentration=False,
         seed=settings.seed,
     ).fit(counts.where(has_terms))
-    leading = F.array_join(vectors.terms_at(F.col("termIndices"), vocabulary.terms), " ").alias("leading_terms")
+    leading = F.array_join(F.transform("termIndices", lambda place: F.split(F.lit(" ".join(vocabulary.terms)), " ")[place]), " ").alias("leading_terms")
     shares = model.transform(counts).select("id", F.when(has_terms, vector_to_array("topicDistribution")).alias("shares"))
     largest = F.array_max("shares")
     main_topic = (F.array_position("shares", largest) - 1).cast("int")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.operators.skew import balanced_join
+from phrasemill.operators.skew import join_lookup
 from phrasemill.storage.scratch import materialize
 
 MAX_INLINE_ENTRIES = 1_000
@@ -34,7 +34,7 @@ def _restore_by_join(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "words")
     words = numbered.select("row_id", F.explode(F.array_distinct("words")).alias("bare"))
     lookups = (
-        balanced_join(words, dictionary, "bare")
+        join_lookup(words, dictionary, "bare")
         .groupBy("row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("bare", "restored"))).alias("lookup"))
     )

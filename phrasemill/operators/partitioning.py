@@ -38,6 +38,14 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(tasks)
 
 
+def for_iteration(df: DataFrame) -> DataFrame:
+    """Merge the tiny partitions of a stored table that an optimizer will pass over many times.
+
+    Every task of every pass sends back a result as wide as the vocabulary, however few rows it had.
+    """
+    return df.coalesce(min(estimated_bytes(df) // SMALL_BYTES_PER_CORE + 1, 2**31 - 1))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so lost blocks are computed again."""

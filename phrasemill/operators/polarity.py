@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.operators.partitioning import cached
-from phrasemill.operators.skew import balanced_join
+from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.storage.scratch import Intermediates, materialize
 
@@ -45,13 +45,13 @@ def propagate_polarity(
         values = words.select("word_id", (F.col("share") / F.col("documents")).alias("value"))
         few_words = words.count() <= max_broadcast_words
 
-        free = balanced_join(pairs.where(F.col("anchor").isNull()), words.select("word", "word_id"), "word")
+        free = join_lookup(pairs.where(F.col("anchor").isNull()), words.select("word", "word_id"), "word")
         with cached(free.select("id", "word_id").repartition("id").sortWithinPartitions("id")) as edges:
             for _ in range(iterations - 1):
                 if few_words:
                     valued = edges.join(F.broadcast(values), "word_id")
                 else:
-                    valued = balanced_join(edges, values, "word_id")
+                    valued = join_lookup(edges, values, "word_id")
                 shares = valued.select("word_id", F.avg("value").over(Window.partitionBy("id")).alias("share"))
                 values = scratch.materialize(
                     shares.unionByName(anchored_shares, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from phrasemill.functions.posts import COMMENT_PREFIX
-from phrasemill.operators.skew import balanced_join
+from phrasemill.operators.skew import join_lookup
 from phrasemill.storage.scratch import Intermediates, materialize
 
 
@@ -43,7 +43,7 @@ def _point_to_parents(comments: DataFrame) -> DataFrame:
     )
     parents = comments.select(F.col("id").alias("ancestor"), F.lit(True).alias("found"))
     at_root = F.col("found").isNull()
-    return balanced_join(replies, parents, "ancestor", "left").select(
+    return join_lookup(replies, parents, "ancestor", "left").select(
         "id",
         F.when(at_root, F.col("id")).otherwise(F.col("ancestor")).alias("ancestor"),
         (~at_root).cast("bigint").alias("steps"),
@@ -54,7 +54,7 @@ def _point_to_parents(comments: DataFrame) -> DataFrame:
 
 def _jump(on_the_way: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.select(F.col("id").alias("ancestor"), F.struct(*pointers.columns[1:]).alias("onward"))
-    return balanced_join(on_the_way.select("id", "ancestor", "steps"), onward, "ancestor").select(
+    return join_lookup(on_the_way.select("id", "ancestor", "steps"), onward, "ancestor").select(
         "id",
         "onward.ancestor",
         (F.col("steps") + F.col("onward.steps")).alias("steps"),

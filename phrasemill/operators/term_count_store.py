@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.counting import add_counts, count_terms
 from phrasemill.operators.partitioning import spread
-from phrasemill.operators.skew import balanced_join
+from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.storage.versions import VersionedFolder
 
@@ -26,7 +26,7 @@ class TermCountStore:
         """Add the terms of each ``body``, except where its ``file_name`` has been merged before."""
         counts, merged_files = self.counts(), self.merged_files()
         bodies = spread(comments.select("file_name", "body"))
-        marked = balanced_join(bodies, merged_files.withColumn("merged", F.lit(True)), "file_name", "left")
+        marked = join_lookup(bodies, merged_files.withColumn("merged", F.lit(True)), "file_name", "left")
         fresh = count_terms(with_terms(marked.where(F.col("merged").isNull())))
         total = add_counts(counts.unionByName(fresh)) if self._versions.exists() else fresh
         with self._versions.new_version() as path:

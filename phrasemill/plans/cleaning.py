@@ -92,7 +92,7 @@ def text_parsed(spark: SparkSession, tables: str) -> DataFrame:
 def text_sentences(spark: SparkSession, tables: str) -> DataFrame:
     """One row per sentence or phrase of each comment, with its place and its number of words."""
     sentences = one_row_per_sentence(Archive(spark, tables).bodies("id", "retrieved_on"))
-    return sentences.withColumn("word_count", F.size(F.split("sentence", " ")))
+    return sentences.withColumns({"sentence": F.array_join("words", " "), "word_count": F.size("words")}).drop("words")
 
 
 def contraction_restore(spark: SparkSession, tables: str) -> DataFrame:

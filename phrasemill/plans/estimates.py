@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions.posts import known_author, utc_month
-from phrasemill.functions.text import parsed_text
-from phrasemill.operators.tokenize import ngrams_by_size, with_terms
+from phrasemill.operators.tokenize import one_row_per_size, with_terms
 from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary
 from phrasemill.sources.archive import Archive
 
@@ -94,5 +93,5 @@ def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
 def _ngram_rows(bodies: DataFrame, *columns: Column) -> DataFrame:
     """One row per n-gram: the given columns, ``n``, ``ngram``, and the ``lane`` in which its task's sketch is merged."""
     lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
-    lists = ngrams_by_size(bodies.select(*columns, lane, parsed_text("body").alias("parsed")), "parsed")
+    lists = one_row_per_size(bodies.select(*columns, lane, "body"))
     return lists.withColumn("ngram", F.explode("ngrams")).drop("ngrams")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.functions import ngrams
 from phrasemill.functions.posts import known_author
-from phrasemill.operators.joins import attach_submissions
-from phrasemill.operators.skew import balanced_join
-from phrasemill.operators.tokenize import ngrams_by_size, one_row_per_sentence, with_terms, with_tokens
+from phrasemill.operators.joins import attach_titles
+from phrasemill.operators.skew import join_lookup
+from phrasemill.operators.tokenize import one_row_per_sentence, with_terms, with_tokens
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import Table
@@ -23,7 +24,7 @@ def with_community_features(comments: DataFrame, activity: DataFrame) -> DataFra
         .groupBy("author")
         .agg(F.sort_array(F.collect_set("community")).alias("communities"))
     )
-    joined = balanced_join(comments, communities, "author", "left")
+    joined = join_lookup(comments, communities, "author", "left")
     listed = joined.withColumn("communities", F.coalesce("communities", F.array()))
     return with_terms(listed).withColumn("features", F.concat("terms", _prefixed("communities", "community:")))
 
@@ -34,7 +35,7 @@ def with_title_features(comments: DataFrame, titles: DataFrame) -> DataFrame:
     Comments whose submission isn't in ``titles`` drop out. A title is cleaned once, before the join; bodies are
     cleaned after it, so that the shuffle carries text and not n-grams.
     """
-    joined = attach_submissions(comments, with_terms(titles, "title", "title_terms").drop("title"))
+    joined = attach_titles(comments, with_terms(titles, "title", "title_terms").drop("title"))
     return with_terms(joined).withColumn("features", F.concat("terms", _prefixed("title_terms", "title:")))
 
 
@@ -56,7 +57,8 @@ def term_arrays(spark: SparkSession, tables: str) -> DataFrame:
 def ngram_occurrences(spark: SparkSession, tables: str) -> DataFrame:
     """Every n-gram with its sentence and the place of its first word, for tracing features back to their text."""
     sentences = one_row_per_sentence(Archive(spark, tables).bodies("id", "retrieved_on"))
-    placed = ngrams_by_size(sentences, "sentence").select("*", F.posexplode("ngrams").alias("word_no", "ngram"))
+    by_size = F.array(*(F.struct(F.lit(n).alias("n"), ngrams.runs("words", n).alias("ngrams")) for n in ngrams.SIZES))
+    placed = sentences.select("*", F.inline(by_size)).select("*", F.posexplode("ngrams").alias("word_no", "ngram"))
     return placed.select("id", "retrieved_on", "sentence_no", "word_no", "n", "ngram")
 
 

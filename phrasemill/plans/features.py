@@ -91,12 +91,13 @@ def featurize_new_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The unrated comment dump under the feature job's saved vocabulary, and how many tokens fall outside it."""
     archive = Archive(spark, tables)
     vocabulary = _joined_vocabulary(archive)
-    return featurize_comment_lines(restored_lines(archive, COMMENTS), vocabulary, new_folder(spark, "featurize")).select(
+    stored = featurize_comment_lines(restored_lines(archive, COMMENTS), vocabulary, new_folder(spark, "featurize"))
+    return vocabulary.spell_out(stored).select(
         "line_id",
         "id",
         "token_count",
         (F.col("token_count") - vectors.total("vector")).alias("unknown_count"),
-        vectors.term_listing("vector", vocabulary.terms).alias("features"),
+        "features",
     )
 
 
@@ -134,9 +135,8 @@ def _joined_vocabulary(archive: Archive) -> Vocabulary:
 
 
 def _spelled_out(features: DataFrame, output: str) -> DataFrame:
-    terms = Vocabulary(features.sparkSession, f"{output}/vocabulary").terms
-    listing = vectors.term_listing("vector", terms).alias("features")
-    return features.select("id", MAIN_TARGET, _token_count(), listing, *TASKS)
+    spelled = Vocabulary(features.sparkSession, f"{output}/vocabulary").spell_out(features)
+    return spelled.select("id", MAIN_TARGET, _token_count(), "features", *TASKS)
 
 
 def _token_count() -> Column:

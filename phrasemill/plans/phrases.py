@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
-from phrasemill.functions.text import parsed_text
 from phrasemill.models.topics import write_topics
 from phrasemill.operators.counting import count_terms, tally
 from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.tokenize import ngrams_by_size, with_ngrams, with_terms
+from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_terms
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
@@ -22,8 +21,7 @@ RISING_TERMS_PER_MONTH = 50
 
 def top_terms_by_community(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most used words, bigrams and trigrams of each community, counting every fetch."""
-    parsed = Archive(spark, tables).bodies("community").select("community", parsed_text("body").alias("parsed"))
-    counts = count_terms(ngrams_by_size(parsed, "parsed"), "ngrams", by=["community", "n"])
+    counts = count_terms(one_row_per_size(Archive(spark, tables).bodies("community")), "ngrams", by=["community", "n"])
     top = top_per_group(counts, ["community", "n"], "occurrences", "term", TERMS_PER_COMMUNITY)
     return top.select("community", "n", "place", F.col("term").alias("ngram"), "occurrences", "documents")
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, NEUTRAL, POSITIVE, TARGETS, flags, in_domain
 from phrasemill.functions.posts import submission_id, utc_day
-from phrasemill.operators.joins import attach_ratings
 from phrasemill.operators.ranking import latest_rows
+from phrasemill.operators.skew import join_lookup
 from phrasemill.sources.archive import Archive
 
 _VERDICTS = {"positives": POSITIVE, "neutrals": NEUTRAL, "negatives": NEGATIVE}
@@ -82,7 +82,8 @@ def _one_row_per_target(*verdicts: str) -> Column:
 def _sentiment_by(archive: Archive, name: str, group: Column) -> DataFrame:
     """Sum up the ratings by a property of each comment's latest fetch, which is sought among rated comments only."""
     verdicts = _verdicts_per_comment(archive.ratings(), "positives", "negatives")
-    rated = latest_rows(attach_ratings(archive.comments().select("id", "retrieved_on", group.alias(name)), verdicts))
+    fetches = archive.comments().select(F.col("id").alias("input_id"), "retrieved_on", group.alias(name))
+    rated = latest_rows(join_lookup(fetches, verdicts, "input_id"), ["input_id"])
     return (
         rated.groupBy(name)
         .agg(*(F.sum(count).alias(count) for count in verdicts.drop("input_id").columns))

@@ -51,10 +51,11 @@ def stream_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 def stream_featurize(spark: SparkSession, tables: str) -> DataFrame:
     """Every arriving comment as ``term:count`` pairs under the rated vocabulary, and how many terms fall outside."""
     job = Featurize(spark, new_folder(spark, "stream"), fit_vocabulary(rated_examples(Archive(spark, tables))))
-    return job.catch_up(_arriving_comments(spark, tables, "id", "retrieved_on", "body")).select(
+    stored = job.catch_up(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
+    return job.vocabulary.spell_out(stored).select(
         "id",
         "retrieved_on",
-        vectors.term_listing("vector", job.vocabulary.terms).alias("features"),
+        "features",
         (F.col("term_count") - vectors.total("vector")).alias("unknown_count"),
     )
 

@@ -77,7 +77,7 @@ def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),
-        F.size(vectors.indices("vector")).alias("nonzeros"),
+        vectors.nonzeros("vector"),
         vectors.total("vector").alias("known_terms"),
         vectors.index_listing("vector").alias("features"),
     )
@@ -96,8 +96,7 @@ def binary_training_set(spark: SparkSession, tables: str) -> DataFrame:
     """Store presence vectors of the rated comments with 0/1 labels, and return each as its sorted terms."""
     examples = rated_examples(Archive(spark, tables)).select("id", "terms", *TASKS)
     stored, vocabulary = write_vectors(examples, new_folder(spark, "training-set"), binary=True)
-    present = F.array_join(F.sort_array(vectors.terms_at(vectors.indices("vector"), vocabulary.terms)), " ")
-    return stored.select("id", present.alias("features"), F.size(vectors.indices("vector")).alias("nonzeros"), *TASKS)
+    return vocabulary.spell_out(stored, counts=False).select("id", "features", vectors.nonzeros("vector"), *TASKS)
 
 
 def vocabulary_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from phrasemill.functions.ngrams import RECORD_FIELDS
 from phrasemill.models.logistic import TextModels
-from phrasemill.operators.joins import attach_submissions
+from phrasemill.operators.joins import attach_titles
 from phrasemill.operators.partitioning import cached
 from phrasemill.operators.tokenize import with_record, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
@@ -75,7 +75,7 @@ class AttachTitles(StreamJob):
 
     def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
         titles = self._titles.withColumn("found", F.lit(True))
-        with cached(attach_submissions(batch, titles, "left").drop("link_id")) as joined:
+        with cached(attach_titles(batch, titles, "left").drop("link_id")) as joined:
             self._matched.part(_part_name(batch_no)).write(joined.where("found").drop("found"))
             self._unmatched.part(_part_name(batch_no)).write(joined.where("found IS NULL").drop("found", "title"))
 
