@@ -2,22 +2,27 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+JOBS_AT_ONCE = 6
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
-    """``[job(item) for item in items]`` with up to ``at_once`` calls under way, in the caller's job group."""
-    with ThreadPoolExecutor(at_once) as pool:
+def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``[job(item) for item in items]`` with several calls under way at once, all in the caller's job group."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of the given jobs, in their order."""
+    return map_concurrently(spark, lambda job: job(), jobs)

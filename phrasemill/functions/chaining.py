@@ -1,19 +1,17 @@
 """Compose SQL expressions so that every intermediate value is computed once per row.
 
 Most cleaning steps read their input several times. Nested directly, the expression would grow, and be evaluated,
-exponentially often. As the lambda variable of a one-element array, a value is computed once wherever the optimizer
-moves the expression.
+exponentially often. As a lambda variable, a value is computed once wherever the optimizer moves the expression.
 """
 
 
 def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body``, in which ``name`` stands for ``value``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """SQL for ``body``, in which ``name`` stands for ``value``: a fold over no items, finished by ``body``."""
+    return f"aggregate(array(), {value}, (kept, nothing) -> kept, {name} -> {body})"
 
 
 def chain(source: str, *steps: str) -> str:
     """SQL that passes ``source`` through ``steps``, each of which reads the value before it as ``text``."""
-    boxed = f"array({source})"
     for step in steps:
-        boxed = f"transform({boxed}, text -> {step})"
-    return f"{boxed}[0]"
+        source = let("text", source, step)
+    return source

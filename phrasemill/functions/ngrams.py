@@ -19,26 +19,42 @@ from phrasemill.functions.text import SENTENCE_ENDS
 SIZES = (1, 2, 3)
 RECORD_FIELDS = ("parsed", "unigrams", "bigrams", "trigrams")
 
+_WORD = f"[^ {SENTENCE_ENDS}]+"
+
+# The n-grams by size, as SQL over the array ``words``, which has a null at each sentence end. A run across a
+# sentence end is therefore null too, and is dropped when the list is compacted or joined.
+_WHOLE = {
+    1: "words",
+    2: "transform(words, (word, i) -> concat(word, '_', get(words, i + 1)))",
+    3: "transform(words, (word, i) -> concat(word, '_', get(words, i + 1), '_', get(words, i + 2)))",
+}
+_LEGACY = _WHOLE | {
+    3: """transform(words, (middle, i) -> concat(
+        get(words, i - 1), '_',
+        if(get(words, i + 2) IS NULL, left(middle, length(middle) - 1), middle), '_',
+        get(words, i + 1)))"""
+}
+
 
 def sentences(parsed: str) -> Column:
-    """The sentences and phrases, each as an array of at least one word, without the punctuation between them."""
-    return F.expr(_sentences(parsed))
+    """The sentences and phrases, each with at least one word, without the punctuation between them."""
+    return F.regexp_extract_all(parsed, F.lit(f"{_WORD}(?: {_WORD})*+"), 0)
 
 
-def runs(words: str, n: int) -> Column:
-    """The n-grams of one sentence, given its array of words."""
-    return F.expr(_runs(words, n))
+def words(parsed: str) -> Column:
+    """All words in text order."""
+    return F.regexp_extract_all(parsed, F.lit(_WORD), 0)
 
 
 def ngrams(parsed: str, *sizes: int) -> Column:
     """The whole n-grams of the given sizes as one array: size after size, each in text order."""
-    return F.flatten(ngrams_by_size(parsed, *sizes))
+    return F.expr(_over_words(parsed, f"array_compact(concat({', '.join(_WHOLE[n] for n in sizes)}))"))
 
 
-def ngrams_by_size(parsed: str, *sizes: int) -> Column:
-    """An array that holds, for each of the given sizes, the array of whole n-grams in text order."""
-    kinds = ", ".join(_all_runs(n) for n in sizes)
-    return F.expr(let("sentences", _sentences(parsed), f"array({kinds})"))
+def ngrams_by_size(parsed: str) -> Column:
+    """An array with a struct of ``n`` and its whole ``ngrams`` for each size."""
+    kinds = ", ".join(f"struct({n} AS n, array_compact({_WHOLE[n]}) AS ngrams)" for n in SIZES)
+    return F.expr(_over_words(parsed, f"if(words IS NULL, NULL, array({kinds}))"))
 
 
 def terms(parsed: str) -> Column:
@@ -46,42 +62,39 @@ def terms(parsed: str) -> Column:
     return ngrams(parsed, *SIZES)
 
 
+def term_count(parsed: str) -> Column:
+    """The number of :func:`terms`, without making them. Each word of a sentence ends up to three n-grams."""
+    lengths = F.transform(sentences(parsed), item_count)
+    return F.aggregate(lengths, F.lit(0), lambda total, length: total + F.greatest(3 * (length - 1), F.lit(1)))
+
+
+def item_count(listing: Column | str) -> Column:
+    """The number of items in a string that separates them by single spaces."""
+    size = F.octet_length(listing)
+    return size - F.octet_length(F.replace(listing, F.lit(" "))) + (size > 0).cast("int")
+
+
 def tokens(parsed: str) -> Column:
     """The legacy feature list, with shortened last trigrams and an empty token for each missing kind."""
-    kinds = ", ".join(_all_runs(n, legacy=True) for n in SIZES)
-    filled = f"transform(array({kinds}), kind -> if(size(kind) = 0, array(''), kind))"
-    return F.flatten(F.expr(let("sentences", _sentences(parsed), filled)))
+    kinds = (let("kind", f"array_compact({_LEGACY[n]})", "if(array_size(kind) = 0, array(''), kind)") for n in SIZES)
+    return F.expr(_over_words(parsed, f"concat({', '.join(kinds)})"))
 
 
 def record(parsed: str, legacy: bool = True) -> Column:
     """A struct of the parsed text and its unigrams, bigrams and trigrams, each kind as one space-separated string.
 
-    ``legacy`` shortens the last trigram of each sentence, as in tokens.
+    ``legacy`` shortens the last trigram of each sentence, as in tokens. A null text gives four null fields.
     """
     return F.expr(record_sql(parsed, legacy))
 
 
 def record_sql(parsed: str, legacy: bool = True) -> str:
     """The SQL behind :func:`record`."""
-    lists = ", ".join(f"array_join({_all_runs(n, legacy)}, ' ') AS {RECORD_FIELDS[n]}" for n in SIZES)
-    return let("cleaned", parsed, let("sentences", _sentences("cleaned"), f"struct(cleaned AS parsed, {lists})"))
-
-
-def _sentences(parsed: str) -> str:
-    pieces = f"regexp_extract_all({parsed}, r'[^ {SENTENCE_ENDS}][^{SENTENCE_ENDS}]*', 0)"
-    return f"transform({pieces}, piece -> split(rtrim(piece), ' '))"
-
-
-def _all_runs(n: int, legacy: bool = False) -> str:
-    """SQL for the n-grams of all ``sentences``."""
-    return f"flatten(transform(sentences, words -> {_runs('words', n, legacy)}))"
+    runs = _LEGACY if legacy else _WHOLE
+    lists = ", ".join(f"array_join({runs[n]}, ' ') AS {RECORD_FIELDS[n]}" for n in SIZES)
+    return let("cleaned", parsed, _over_words("cleaned", f"struct(cleaned AS parsed, {lists})"))
 
 
-def _runs(words: str, n: int, legacy: bool = False) -> str:
-    if n == 1:
-        return words
-    parts = [f"{words}[place + {offset}]" for offset in range(n - 1)] + ["last_word"]
-    if legacy and n == 3:
-        parts[1] = f"if(place = size({words}) - 3, left({parts[1]}, length({parts[1]}) - 1), {parts[1]})"
-    joined = " || '_' || ".join(parts)
-    return f"transform(slice({words}, {n}, size({words})), (last_word, place) -> {joined})"
+def _over_words(parsed: str, body: str) -> str:
+    found = f"regexp_extract_all({parsed}, r'({_WORD})|[{SENTENCE_ENDS}]', 1)"
+    return let("words", f"transform({found}, word -> if(word = '', NULL, word))", body)

@@ -12,7 +12,7 @@ _RECORD = f"STRUCT<{', '.join(f'{field}: STRING' for field in RECORD_FIELDS)}>"
 _FUNCTIONS = {
     "sanitize": ("body STRING", _RECORD, record_sql(parsed_text_sql("body"))),
     "sanitize_unicode": ("body STRING", _RECORD, record_sql(parsed_text_sql("body", Alphabet.UNICODE), legacy=False)),
-    "join_ngrams": (f"cleaned {_RECORD}", "STRING", "concat(cleaned.unigrams, ' ', cleaned.bigrams, ' ', cleaned.trigrams)"),
+    "join_ngrams": (f"rec {_RECORD}", "STRING", "concat(rec.unigrams, ' ', rec.bigrams, ' ', rec.trigrams)"),
     "is_positive": ("label INT", "BOOLEAN", f"label <=> {POSITIVE}"),
     "is_negative": ("label INT", "BOOLEAN", f"label <=> {NEGATIVE}"),
 }

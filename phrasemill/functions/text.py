@@ -27,7 +27,7 @@ NEVER_DETACHED = r"*+|^$\\"
 BRACKETS_AND_QUOTES = r'()\[\]{}"'
 CURLY_QUOTES = "“”"
 ASCII_WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f"
-OTHER_WHITE_SPACE = r"\x85\xa0  -     　"
+OTHER_WHITE_SPACE = r"\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 
 class Alphabet(Enum):
@@ -54,10 +54,13 @@ _REMOVE_LINKS_WORD_BY_WORD = """array_join(transform(
     run -> aggregate(split(run, r'(?<= )'), '', (kept, word) -> substring_index(kept || word, 'http', 1))), '')"""
 
 _REMOVE_LINKS = let(
-    "rest", "regexp_replace(text, r'http[^ ]* ?', '')", f"if(contains(rest, 'http'), {_REMOVE_LINKS_WORD_BY_WORD}, rest)"
+    "rest",
+    "regexp_replace(text, r'http[^ ]* ?', '')",
+    f"if(contains(rest, 'http'), {_REMOVE_LINKS_WORD_BY_WORD}, rest)",
 )
 
-_BLANK_BEYOND_ASCII = rf"regexp_replace(text, r'[\x80-　](?<=[{OTHER_WHITE_SPACE}{CURLY_QUOTES}])', ' ')"
+# One range test rules out nearly every character before the long list is tried.
+_BLANK_BEYOND_ASCII = rf"regexp_replace(text, r'[\x80-\x{{3000}}](?<=[{OTHER_WHITE_SPACE}{CURLY_QUOTES}])', ' ')"
 
 # Runs of spaces make no difference to the later steps, so they are collapsed only at the very end.
 _SIMPLIFY = (

@@ -1,7 +1,14 @@
-"""Read Spark ML's sparse vectors without making them dense. Each function takes the name of a vector column."""
+"""Read Spark ML's sparse vectors without making them dense. ``vector`` is the name of a column."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+
+def of_size_zero() -> Column:
+    """The sparse vector of an empty vocabulary."""
+    return F.from_json(F.lit('[{"type": 0, "size": 0, "indices": [], "values": []}]'), ArrayType(VectorUDT()))[0]
 
 
 def indices(vector: str) -> Column:
@@ -19,9 +26,14 @@ def nonzeros(vector: str) -> Column:
     return F.size(indices(vector)).alias("nonzeros")
 
 
-def total(vector: str) -> Column:
-    """The sum of a count vector."""
-    return F.aggregate(counts(vector), F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+def entry_sum(vector: str) -> Column:
+    """The sum of all entries."""
+    return F.aggregate(F.unwrap_udt(vector)["values"], F.lit(0.0), lambda so_far, entry: so_far + entry)
+
+
+def total_count(vector: str) -> Column:
+    """The sum of a count vector, as a whole number."""
+    return entry_sum(vector).cast("bigint")
 
 
 def entries(vector: str) -> Column:
@@ -31,5 +43,5 @@ def entries(vector: str) -> Column:
 
 def index_listing(vector: str) -> Column:
     """A count vector as text, such as ``0:2 17:1``."""
-    pairs = F.zip_with(indices(vector), counts(vector), lambda place, count: F.concat_ws(":", place, count))
+    pairs = F.zip_with(indices(vector), counts(vector), lambda place, count: F.concat(place, F.lit(":"), count))
     return F.array_join(pairs, " ")

@@ -1,24 +1,31 @@
 """Logistic regressions over term vectors, kept together with the vocabulary they were learned with."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import map_concurrently
-from phrasemill.operators.counting import count_terms
-from phrasemill.operators.partitioning import cached, for_iteration
+from phrasemill.concurrency import map_concurrently, run_concurrently
+from phrasemill.functions.vectors import entry_sum
+from phrasemill.operators.partitioning import for_iteration
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import Intermediates
 from phrasemill.storage.versions import VersionedFolder
 
 MAX_ITERATIONS = 1_000
 
+# Every feature's value in the ballast row (see ``_ballast``), which moves no derivative by more than its inverse.
+BALLAST_VALUE = 1e7
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -26,15 +33,15 @@ class Recipe:
 
     ``label`` is a column of class numbers from 0; examples where it is null are left out. The weights minimise the
     mean log loss plus their squares over twice ``inverse_penalty``; features aren't rescaled and the intercept is
-    free. ``binary`` chooses presence vectors over counts. Fitting ends when the objective's relative change falls
-    below ``tolerance``.
+    free. ``binary`` chooses presence vectors over counts. Fitting ends when the gradient's length falls below
+    ``tolerance`` times the objective.
     """
 
     label: str
     classes: int = 2
     binary: bool = True
     inverse_penalty: int = 100
-    tolerance: float = 1e-8
+    tolerance: float = 1e-5
 
     @property
     def vector_kind(self) -> str:
@@ -47,24 +54,27 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted recipe. Without terms or with a single class there is no regression; class shares are predicted."""
+    """A fitted recipe: for each class after the first, an intercept and a row of term weights.
+
+    Together they give the log odds of that class against the first.
+    """
 
     recipe: Recipe
     class_sizes: list[int]
-    regression: LogisticRegressionModel | None
+    intercepts: list[float]
+    weights: np.ndarray
 
     def with_probabilities(self, vectors: DataFrame, name: str) -> DataFrame:
         """Add an array with the probability of each class."""
-        if self.regression is None:
-            sizes = self.class_sizes if any(self.class_sizes) else [1] * self.recipe.classes
-            return vectors.withColumn(name, F.lit([size / sum(sizes) for size in sizes]))
-        return self.regression.transform(vectors).withColumn(name, vector_to_array("probability")).drop("probability")
-
-    def linear_form(self) -> tuple[float, list[float]]:
-        """The intercept and the weights in vocabulary order, for two classes that both have examples."""
-        if self.regression is None:
-            return math.log(self.class_sizes[1] / self.class_sizes[0]), []
-        return self.regression.intercept, self.regression.coefficients.toArray().tolist()
+        scored, log_odds = vectors, [F.lit(0.0), *map(F.lit, self.intercepts)]
+        for class_no, weights in enumerate(self.weights, 1):
+            if weights.any():
+                weighted = f"weighted_{class_no}"
+                product = ElementwiseProduct(inputCol=self.recipe.vector, outputCol=weighted)
+                scored = product.setScalingVec(Vectors.dense(weights)).transform(scored)
+                log_odds[class_no] += entry_sum(weighted)
+        softmax = "transform(log_odds, own -> 1 / aggregate(log_odds, 0D, (total, each) -> total + exp(each - own)))"
+        return scored.withColumn("log_odds", F.array(*log_odds)).select(*vectors.columns, F.expr(softmax).alias(name))
 
 
 @dataclass(frozen=True)
@@ -75,24 +85,22 @@ class TextModels:
     classifiers: Sequence[Classifier]
 
     @classmethod
-    def fit(cls, examples: DataFrame, recipes: Sequence[Recipe]) -> "TextModels":
-        """Learn a vocabulary from the ``terms`` of stored examples, then one classifier per recipe."""
+    def fit(cls, examples: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> Self:
+        """Learn one classifier per recipe from the ``terms`` and labels of the examples."""
         spark = examples.sparkSession
-        vocabulary = Vocabulary.fit(count_terms(examples), new_folder(spark, "vocabulary"))
         needed = dict.fromkeys(name for recipe in recipes for name in (recipe.label, recipe.vector))
-        with cached(_with_vectors(for_iteration(examples), vocabulary, recipes).select(*needed)) as vectors:
-            sizes = vectors.select(
-                *(F.array(*(F.count_if(F.col(recipe.label) == k) for k in range(recipe.classes))) for recipe in recipes)
-            ).first()
-
-            def learn(place: int) -> Classifier:
-                learnable = vocabulary.terms and sum(size > 0 for size in sizes[place]) > 1
-                return Classifier(recipes[place], sizes[place], _regress(vectors, recipes[place]) if learnable else None)
-
-            return cls(vocabulary, map_concurrently(spark, learn, range(len(recipes))))
+        class_sizes = (
+            F.array(*(F.count_if(F.col(recipe.label) == class_no) for class_no in range(recipe.classes)))
+            for recipe in recipes
+        )
+        with Intermediates(spark, "training") as scratch:
+            vectors = for_iteration(scratch.materialize(_with_vectors(examples, vocabulary, recipes).select(*needed)))
+            tasks = zip(recipes, vectors.select(*class_sizes).first())
+            size = len(vocabulary.terms)
+            return cls(vocabulary, map_concurrently(spark, lambda task: _learn(vectors, size, *task), tasks))
 
     def with_probabilities(self, documents: DataFrame) -> DataFrame:
-        """Add ``probabilities``: for each classifier in order, those of its classes. Works row by row, also on streams."""
+        """Add ``probabilities``: for each classifier, those of its classes. Works row by row, also on streams."""
         scored = _with_vectors(documents, self.vocabulary, [classifier.recipe for classifier in self.classifiers])
         names = [f"probabilities_{place}" for place in range(len(self.classifiers))]
         for classifier, name in zip(self.classifiers, names):
@@ -109,30 +117,28 @@ class TextModels:
         return self.with_probabilities(with_terms(comments)).select(*comments.columns, *scores)
 
     def save(self, folder: str) -> None:
-        """Save the vocabulary and all classifiers as one new version of ``folder``."""
+        """Save the ``vocabulary`` and a table of all ``classifiers`` as one new version of ``folder``."""
         spark = self.vocabulary.entries.sparkSession
-        listing = [
-            {"recipe": asdict(each.recipe), "class_sizes": each.class_sizes, "regression": each.regression is not None}
-            for each in self.classifiers
+        rows = [
+            {**asdict(classifier), "weights": list(classifier.weights), "place": place}
+            for place, classifier in enumerate(self.classifiers)
         ]
-        parts = {f"regression-{place}": each.regression for place, each in enumerate(self.classifiers) if each.regression}
-        parts["vocabulary"] = self.vocabulary
-        with VersionedFolder(spark, folder).new_version(classifiers=listing) as path:
-            map_concurrently(spark, lambda name: parts[name].save(f"{path}/{name}"), parts)
+        table = spark.createDataFrame(pa.Table.from_pylist(rows))
+        with VersionedFolder(spark, folder).new_version() as path:
+            run_concurrently(
+                spark,
+                lambda: self.vocabulary.save(f"{path}/vocabulary"),
+                lambda: table.write.parquet(f"{path}/classifiers"),
+            )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TextModels":
-        version = VersionedFolder(spark, folder).current()
-        listing = version.properties["classifiers"]
-
-        def load_classifier(place: int) -> Classifier:
-            saved = listing[place]
-            path = f"{version.path}/regression-{place}"
-            regression = LogisticRegressionModel.read().session(spark).load(path) if saved["regression"] else None
-            return Classifier(Recipe(**saved["recipe"]), saved["class_sizes"], regression)
-
-        classifiers = map_concurrently(spark, load_classifier, range(len(listing)))
-        return cls(Vocabulary(spark, f"{version.path}/vocabulary"), classifiers)
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        path = VersionedFolder(spark, folder).current().path
+        classifiers = [
+            Classifier(Recipe(**row["recipe"]), row["class_sizes"], row["intercepts"], np.array(row["weights"]))
+            for row in spark.read.parquet(f"{path}/classifiers").toArrow().sort_by("place").to_pylist()
+        ]
+        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), classifiers)
 
 
 def _with_vectors(documents: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> DataFrame:
@@ -141,15 +147,35 @@ def _with_vectors(documents: DataFrame, vocabulary: Vocabulary, recipes: Sequenc
     return documents
 
 
-def _regress(vectors: DataFrame, recipe: Recipe) -> LogisticRegressionModel:
-    # Declaring the classes keeps a place for one that these examples happen to lack.
-    label = F.col(recipe.label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": recipe.classes}})
-    regression = LogisticRegression(
-        featuresCol=recipe.vector,
-        regParam=1 / recipe.inverse_penalty,
-        standardization=False,
-        tol=recipe.tolerance,
-        maxIter=MAX_ITERATIONS,
-    )
-    model = regression.fit(vectors.dropna(subset=recipe.label).select(label, recipe.vector))
-    return model.setPredictionCol("").setRawPredictionCol("")
+def _learn(vectors: DataFrame, size: int, recipe: Recipe, class_sizes: list[int]) -> Classifier:
+    """Fit a regression. Without terms or with a single class there is nothing to learn but the class shares."""
+    if size == 0 or np.count_nonzero(class_sizes) < 2:
+        shares = np.add(class_sizes, 0 if all(class_sizes) else 1)
+        intercepts, weights = np.log(shares), np.zeros((recipe.classes, size))
+    else:
+        examples = vectors.dropna(subset=recipe.label).select(recipe.label, recipe.vector, F.lit(1.0).alias("weight"))
+        model = LogisticRegression(
+            labelCol=recipe.label,
+            featuresCol=recipe.vector,
+            weightCol="weight",
+            regParam=1 / recipe.inverse_penalty,
+            standardization=False,
+            tol=recipe.tolerance,
+            maxIter=MAX_ITERATIONS,
+        ).fit(examples.union(_ballast(vectors.sparkSession, size, class_sizes)))
+        intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+    if len(intercepts) == recipe.classes:
+        intercepts, weights = intercepts[1:] - intercepts[0], weights[1:] - weights[0]
+    return Classifier(recipe, class_sizes, intercepts.tolist(), weights)
+
+
+def _ballast(spark: SparkSession, size: int, class_sizes: list[int]) -> DataFrame:
+    """One row of label, vector and negligible weight that adds 1 to the variance of every feature.
+
+    Spark ML optimizes over features divided by their standard deviation, even if the penalty is on unscaled weights.
+    That makes the objective ever steeper along rare terms as the corpus grows, and fitting takes hundreds of passes.
+    With the variances evened out it takes about twenty. The row has the last class, so all classes get weights.
+    """
+    vector = array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, size))
+    weight = F.lit(sum(class_sizes) / BALLAST_VALUE**2)
+    return spark.range(1, numPartitions=1).select(F.lit(len(class_sizes) - 1), vector, weight)

@@ -42,14 +42,14 @@ def write_topics(documents: DataFrame, output: str, settings: TopicSettings = To
             topics, assignments = _learn(counts, vocabulary, settings)
         else:
             topics = spark.createDataFrame([], "topic int, leading_terms string")
-            assignments = counts.select("id", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("topic_share"))
+            assignments = counts.selectExpr("id", "int(NULL) AS topic", "double(NULL) AS topic_share")
         topics = Table(spark, f"{output}/topics").write(topics)
         assignments = Table(spark, f"{output}/assignments").write(assignments)
     return assignments.join(F.broadcast(topics), "topic", "left").select("id", "topic", "topic_share", "leading_terms")
 
 
 def _learn(counts: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -> tuple[DataFrame, DataFrame]:
-    has_terms = F.size(vectors.indices("vector")) > 0
+    has_terms = vectors.nonzeros("vector") > 0
     model = LDA(
         featuresCol="vector",
         k=settings.topics,
@@ -59,11 +59,18 @@ def _learn(counts: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -
         optimizeDocConcentration=False,
         seed=settings.seed,
     ).fit(counts.where(has_terms))
-    leading = F.array_join(F.transform("termIndices", lambda place: F.split(F.lit(" ".join(vocabulary.terms)), " ")[place]), " ").alias("leading_terms")
-    shares = model.transform(counts).select("id", F.when(has_terms, vector_to_array("topicDistribution")).alias("shares"))
+    shares = model.transform(counts).withColumn("shares", F.when(has_terms, vector_to_array("topicDistribution")))
     largest = F.array_max("shares")
     main_topic = (F.array_position("shares", largest) - 1).cast("int")
+    assignments = shares.select("id", main_topic.alias("topic"), largest.alias("topic_share"))
+    return _name_terms(model.describeTopics(settings.leading_terms), vocabulary), assignments
+
+
+def _name_terms(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    by_weight = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return (
-        model.describeTopics(settings.leading_terms).select("topic", leading),
-        shares.select("id", main_topic.alias("topic"), largest.alias("topic_share")),
+        described.select("topic", F.posexplode("termIndices").alias("place", "term_index"))
+        .join(vocabulary.entries, "term_index")
+        .groupBy("topic")
+        .agg(F.array_join(by_weight, " ").alias("leading_terms"))
     )

@@ -9,34 +9,67 @@ from pyspark.sql import functions as F
 
 from phrasemill.concurrency import map_concurrently
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.storage.scratch import materialize
+from phrasemill.operators.counting import one_row_per_occurrence
+from phrasemill.operators.vocabulary import MIN_DOCUMENTS, Vocabulary
+from phrasemill.storage.scratch import materialize, new_folder
 
 FOLDS = 5
 
 # Models that are only judged and then dropped needn't converge as far as those that are kept.
-FOLD_TOLERANCE = 1e-4
+FOLD_TOLERANCE = 1e-3
 
 PROBABILITY_BANDS = 10_000
 
 
-def held_out_probabilities(examples: DataFrame, recipes: Sequence[Recipe], folds: int = FOLDS) -> DataFrame:
-    """Score each example with models learned from the other folds only.
+class CrossValidation:
+    """Stored examples with ``id``, ``terms`` and labels, dealt into folds.
 
-    Gives ``id``, ``fold``, ``recipe_no``, ``label`` and the classes' ``probabilities``, for every recipe under which the
-    example has a label. The fold follows from a hash of the id, so repeats of a comment never straddle folds.
+    The fold follows from a hash of the id, so repeats of a comment never straddle folds and reruns agree. One shuffle
+    counts each term outside every fold, which is all that the folds' vocabularies need.
     """
-    folded = examples.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
-    rough = [replace(recipe, tolerance=max(recipe.tolerance, FOLD_TOLERANCE)) for recipe in recipes]
-    labels = F.array(*(recipe.label for recipe in recipes)).alias("label")
-
-    def score(fold: int) -> DataFrame:
-        models = TextModels.fit(folded.where(F.col("fold") != fold), rough)
-        scored = models.with_probabilities(folded.where(F.col("fold") == fold))
-        return materialize(scored.select("id", "fold", labels, "probabilities"), "held-out")
-
-    scored = reduce(DataFrame.unionByName, map_concurrently(examples.sparkSession, score, range(folds)))
-    outcomes = F.posexplode(F.arrays_zip("label", "probabilities")).alias("recipe_no", "outcome")
-    return scored.select("id", "fold", outcomes).select("id", "fold", "recipe_no", "outcome.*").dropna(subset="label")
+
+    def __init__(self, examples: DataFrame, folds: int = FOLDS):
+        self._spark = examples.sparkSession
+        self._folds = folds
+        self._examples = examples.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
+        # No example is in the fold after the last, so the counts outside of that one are the totals.
+        outside = [F.col("fold") != fold for fold in range(folds + 1)]
+        counts = (
+            one_row_per_occurrence(self._examples, keep=["fold"])
+            .groupBy("term")
+            .agg(
+                F.array(*map(F.count_if, outside)).alias("occurrences"),
+                F.array(*(F.count_if(kept & F.col("once_per_document")) for kept in outside)).alias("documents"),
+            )
+        )
+        self._counts = materialize(counts.where(F.col("documents")[folds] >= MIN_DOCUMENTS), "fold-counts")
+
+    def held_out_probabilities(self, recipes: Sequence[Recipe]) -> DataFrame:
+        """Score each example with models learned from the other folds only.
+
+        Gives ``id``, ``fold``, ``recipe_no``, ``label`` and the classes' ``probabilities``, for every recipe under
+        which the example has a label.
+        """
+        rough = [replace(recipe, tolerance=max(recipe.tolerance, FOLD_TOLERANCE)) for recipe in recipes]
+        labels = F.array(*(recipe.label for recipe in recipes)).alias("label")
+
+        def score(fold: int) -> DataFrame:
+            scored = self._fit_without(fold, rough).with_probabilities(self._examples.where(F.col("fold") == fold))
+            return materialize(scored.select("id", "fold", labels, "probabilities"), "held-out")
+
+        scored = reduce(DataFrame.unionByName, map_concurrently(self._spark, score, range(self._folds)))
+        outcomes = F.posexplode(F.arrays_zip("label", "probabilities")).alias("recipe_no", "outcome")
+        by_recipe = scored.select("id", "fold", outcomes).select("id", "fold", "recipe_no", "outcome.*")
+        return by_recipe.dropna(subset="label")
+
+    def final_models(self, recipes: Sequence[Recipe]) -> TextModels:
+        """Models and a vocabulary learned from all examples."""
+        return self._fit_without(self._folds, recipes)
+
+    def _fit_without(self, fold: int, recipes: Sequence[Recipe]) -> TextModels:
+        counts = self._counts.withColumns({name: F.col(name)[fold] for name in ("occurrences", "documents")})
+        vocabulary = Vocabulary.fit(counts, new_folder(self._spark, "vocabulary"))
+        return TextModels.fit(self._examples.where(F.col("fold") != fold), vocabulary, recipes)
 
 
 def area_under_roc(scores: DataFrame, by: Sequence[str]) -> DataFrame:

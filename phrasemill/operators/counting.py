@@ -1,4 +1,7 @@
-"""Count the items of array columns in one pass and one shuffle."""
+"""Count the items of array columns in one pass and one shuffle.
+
+Counts are summed in every task before the shuffle, so a word that occurs everywhere travels as one row per task.
+"""
 
 from collections.abc import Sequence
 
@@ -7,22 +10,31 @@ from pyspark.sql import functions as F
 
 
 def tally(rows: DataFrame, item: str, by: Sequence[str] = (), **arrays: Column) -> DataFrame:
-    """One row per group and distinct item, with its total count in each of the named ``arrays``.
-
-    Counts are summed in every task before the shuffle, so a word that occurs everywhere travels as one row per task.
-    """
+    """One row per group and distinct item, with its total count in each of the named ``arrays``."""
     lists = rows.select(*by, F.posexplode(F.array(*arrays.values())).alias("array_no", "items"))
     items = lists.select(*by, "array_no", F.explode("items").alias(item))
     counts = (F.count_if(F.col("array_no") == no).alias(name) for no, name in enumerate(arrays))
     return items.groupBy(*by, item).agg(*counts)
 
 
-def count_terms(documents: DataFrame, column: str = "terms", by: Sequence[str] = ()) -> DataFrame:
-    """Each ``term`` with its ``occurrences`` and the number of ``documents`` (rows) that hold it.
+def one_row_per_occurrence(documents: DataFrame, column: str = "terms", keep: Sequence[str] = ()) -> DataFrame:
+    """Every occurrence of a ``term``; ``once_per_document`` is true for exactly one of a term's in each row.
 
-    Repeats are removed within the row, so documents need no id and no distinct count.
+    That flag comes from sorting within the row, so counting documents needs no document id and no distinct count.
     """
-    return tally(documents, "term", by, occurrences=F.col(column), documents=F.array_distinct(column))
+    ordered = documents.select(*keep, F.sort_array(column).alias("term"))
+    following = F.slice("term", 2, F.size("term")).alias("following")
+    pairs = ordered.select(*keep, F.inline(F.arrays_zip("term", following)))
+    return pairs.select(*keep, "term", F.expr("term IS DISTINCT FROM following").alias("once_per_document"))
+
+
+def count_terms(documents: DataFrame, column: str = "terms", by: Sequence[str] = ()) -> DataFrame:
+    """Each ``term`` with its ``occurrences`` and the number of ``documents`` (rows) that hold it."""
+    return (
+        one_row_per_occurrence(documents, column, by)
+        .groupBy(*by, "term")
+        .agg(F.count("*").alias("occurrences"), F.count_if("once_per_document").alias("documents"))
+    )
 
 
 def add_counts(counts: DataFrame) -> DataFrame:

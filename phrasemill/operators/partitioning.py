@@ -1,4 +1,4 @@
-"""Size checks, and keeping all cores busy on small inputs."""
+"""Size checks, and fitting the number of tasks to the work."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this much input per core, a scan may not split into enough tasks, and a shuffle costs next to nothing.
-SMALL_BYTES_PER_CORE = 16 * 2**20
+SMALL_BYTES_PER_CORE = 32 * 2**20
+
+MIN_BYTES_PER_ITERATED_TASK = 4 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -38,12 +40,13 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(tasks)
 
 
-def for_iteration(df: DataFrame) -> DataFrame:
-    """Merge the tiny partitions of a stored table that an optimizer will pass over many times.
+def for_iteration(stored: DataFrame) -> DataFrame:
+    """Merge the partitions of a stored table that an optimizer will pass over many times: at most two per core.
 
     Every task of every pass sends back a result as wide as the vocabulary, however few rows it had.
     """
-    return df.coalesce(min(estimated_bytes(df) // SMALL_BYTES_PER_CORE + 1, 2**31 - 1))
+    worthwhile = estimated_bytes(stored) // MIN_BYTES_PER_ITERATED_TASK + 1
+    return stored.coalesce(min(worthwhile, 2 * cores(stored.sparkSession)))
 
 
 @contextmanager

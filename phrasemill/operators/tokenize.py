@@ -1,7 +1,5 @@
 """Add the cleaned forms of a text column. These steps work row by row, on tables and on streams."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,32 +17,41 @@ def with_record(
 
 def with_terms(rows: DataFrame, text: str = "body", name: str = "terms") -> DataFrame:
     """Add the array of words, bigrams and whole trigrams; it is empty for a null text."""
-    return _with_list(rows, text, name, ngrams.terms)
+    return _with_list(rows, text, name, ngrams.terms(name))
 
 
 def with_tokens(rows: DataFrame, text: str = "body", name: str = "tokens") -> DataFrame:
     """Add the array of legacy tokens; it is empty for a null text."""
-    return _with_list(rows, text, name, ngrams.tokens)
+    return _with_list(rows, text, name, ngrams.tokens(name))
+
+
+def with_words(rows: DataFrame, text: str = "body", name: str = "words") -> DataFrame:
+    """Add the array of words; it is empty for a null text."""
+    return _with_list(rows, text, name, ngrams.words(name))
 
 
 def with_ngrams(rows: DataFrame, *sizes: int, text: str = "body", name: str = "ngrams") -> DataFrame:
     """Add the array of whole n-grams of the given sizes; it is empty for a null text."""
-    return _with_list(rows, text, name, lambda parsed: ngrams.ngrams(parsed, *sizes))
+    return _with_list(rows, text, name, ngrams.ngrams(name, *sizes))
 
 
 def one_row_per_sentence(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Replace the text by each of its cleaned sentences, as ``sentence_no`` (from 0) and the array ``words``."""
+    """Replace the text by each of its cleaned sentences, as ``sentence_no`` (from 0) and ``sentence``."""
     cleaned = rows.withColumn(text, parsed_text(text))
-    return cleaned.select("*", F.posexplode(ngrams.sentences(text)).alias("sentence_no", "words")).drop(text)
+    return cleaned.select("*", F.posexplode(ngrams.sentences(text)).alias("sentence_no", "sentence")).drop(text)
 
 
 def one_row_per_size(rows: DataFrame, text: str = "body") -> DataFrame:
     """Replace the text by three rows, each with a size ``n`` and the array of its ``ngrams``; null gives none."""
     cleaned = rows.withColumn(text, parsed_text(text))
-    lists = F.posexplode(ngrams.ngrams_by_size(text, *ngrams.SIZES)).alias("n", "ngrams")
-    return cleaned.select("*", lists).drop(text).withColumn("n", F.col("n") + 1)
+    return cleaned.select("*", F.inline(ngrams.ngrams_by_size(text))).drop(text)
+
+
+def or_empty(items: Column | str) -> Column:
+    """An array, or the empty one in place of null."""
+    return F.coalesce(items, F.array())
 
 
-def _with_list(rows: DataFrame, text: str, name: str, list_of: Callable[[str], Column]) -> DataFrame:
-    nothing = F.array().cast("array<string>")
-    return rows.withColumn(name, parsed_text(text)).withColumn(name, F.coalesce(list_of(name), nothing))
+def _with_list(rows: DataFrame, text: str, name: str, list_of_parsed: Column) -> DataFrame:
+    """Put the parsed text into the column ``name``, then replace it by the list made from that column."""
+    return rows.withColumn(name, parsed_text(text)).withColumn(name, or_empty(list_of_parsed))

@@ -1,5 +1,9 @@
 """Fit, save and apply a vocabulary: the most frequent terms among those found in enough documents."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
@@ -10,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
-from phrasemill.operators.partitioning import cached
+from phrasemill.operators.partitioning import cached, estimated_bytes
 from phrasemill.storage.tables import Table
 
 # The default floor on a term's number of documents, and the default cap on the number of terms.
@@ -20,26 +24,27 @@ MAX_SIZE = 262_144
 # Every executor holds a copy of the vocabulary, so the cap itself has a bound.
 LARGEST_MAX_SIZE = 2**22
 
+# Counts up to this size are ranked straight away; larger ones are first cut down to about the cap.
+MAX_DIRECT_RANKING_BYTES = 2**30
+
 # A count within one document fits this many bits, because an array can't be longer.
 _COUNT_BITS = 32
 
 
+@dataclass(frozen=True)
 class Vocabulary:
     """A saved vocabulary. ``entries`` has ``term``, ``term_index``, ``occurrences`` and ``documents``.
 
-    It has at most ``max_size`` rows however large the corpus, which is what makes it safe to broadcast.
+    It has at most ``max_size`` rows however large the corpus, which is what makes it safe to collect and broadcast.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        version = Table(spark, folder).current()
-        self.spark = spark
-        self.entries = Table(spark, folder).read(version)
-        self.min_documents: int = version.properties["min_documents"]
-        self.max_size: int = version.properties["max_size"]
+    entries: DataFrame
+    min_documents: int
+    max_size: int
 
     @classmethod
     def fit(cls, counts: DataFrame, folder: str, min_documents: int = MIN_DOCUMENTS, max_size: int = MAX_SIZE) -> Self:
-        """Choose terms from the result of ``count_terms``, save them in ``folder`` and load the saved copy.
+        """Choose terms from the result of ``count_terms``, save them in ``folder`` and return the saved copy.
 
         Terms are numbered by falling occurrences, ties in code point order. ``CountVectorizer.fit`` leaves ties to
         chance, and can't start from counts that were stored or merged.
@@ -48,15 +53,20 @@ class Vocabulary:
             raise ValueError(f"max_size must be between 1 and {LARGEST_MAX_SIZE}")
         order = [F.desc("occurrences"), F.asc("term")]
         term_index = (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_index")
-        with cached(counts.where(F.col("documents") >= min_documents)) as qualifying:
-            contenders = qualifying.where(F.col("occurrences") >= _fewest_occurrences_kept(qualifying, max_size))
+        with _contenders(counts.where(F.col("documents") >= min_documents), max_size) as contenders:
             kept = contenders.orderBy(*order).limit(max_size).select("term", term_index, "occurrences", "documents")
-            Table(counts.sparkSession, folder).write(kept, min_documents=min_documents, max_size=max_size)
-        return cls(counts.sparkSession, folder)
+            return cls(kept, min_documents, max_size).save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        table = Table(spark, folder)
+        version = table.current()
+        return cls(table.read(version), version.properties["min_documents"], version.properties["max_size"])
 
-    def save(self, folder: str) -> None:
-        """Put a copy into another folder, such as that of a model."""
-        Table(self.spark, folder).write(self.entries, min_documents=self.min_documents, max_size=self.max_size)
+    def save(self, folder: str) -> Self:
+        """Write the entries with their floor and cap as a new version of ``folder``, and return that copy."""
+        settings = {"min_documents": self.min_documents, "max_size": self.max_size}
+        return type(self)(Table(self.entries.sparkSession, folder).write(self.entries, **settings), **settings)
 
     @cached_property
     def terms(self) -> list[str]:
@@ -64,27 +74,25 @@ class Vocabulary:
         return self.entries.select("term_index", "term").toArrow().sort_by("term_index")["term"].to_pylist()
 
     @cached_property
-    def model(self) -> CountVectorizerModel:
-        """The vocabulary as a Spark ML transformer."""
-        # ``from_vocabulary`` makes one call to the JVM per term. Terms without spaces can cross in a single call.
-        gateway, joined = self.spark.sparkContext._gateway, " ".join(self.terms)
-        if joined.split(" ") == self.terms:
-            terms = gateway.jvm.java.util.regex.Pattern.compile(" ").split(joined, -1)
-        else:
-            terms = gateway.new_array(gateway.jvm.java.lang.String, len(self.terms))
-            terms[:] = self.terms
-        return CountVectorizerModel(gateway.jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+    def _vectorizer(self) -> CountVectorizerModel:
+        """The vocabulary as a Spark ML transformer, which needs at least one term."""
+        # ``from_vocabulary`` makes one call to the JVM per term, half a minute at the default cap. This makes one.
+        jvm, separator = self.entries.sparkSession._jvm, uuid.uuid4().hex
+        terms = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(self.terms), -1)
+        return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
 
     def vectorize(
         self, documents: DataFrame, column: str = "terms", name: str = "vector", binary: bool = False
     ) -> DataFrame:
         """Add a sparse vector of term counts, or of 0 and 1 if ``binary``. Works row by row, also on streams."""
-        model = self.model.copy().setInputCol(column).setOutputCol(name).setBinary(binary)
+        if not self.terms:
+            return documents.withColumn(name, vectors.of_size_zero())
+        model = self._vectorizer.copy().setInputCol(column).setOutputCol(name).setBinary(binary)
         # The model describes every place in the column's metadata, megabytes that each task and file would carry.
         return model.transform(documents).withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
 
-    def spell_out(self, rows: DataFrame, vector: str = "vector", counts: bool = True) -> DataFrame:
-        """Add ``features``, a vector as text in its terms' code point order: ``a:2 b:1``, or ``a b`` without counts.
+    def spell_out(self, stored: DataFrame, vector: str = "vector", counts: bool = True) -> DataFrame:
+        """Add ``features``, a stored vector as text in its terms' code point order: ``a:2 b:1``, or just ``a b``.
 
         Each entry is sorted as one integer, made of its term's rank and its count, which is far cheaper than
         comparing strings.
@@ -98,29 +106,33 @@ class Vocabulary:
 
         def spell(entry: Column) -> Column:
             term = F.col("term_at")[F.shiftright(entry, _COUNT_BITS)]
-            return F.concat_ws(":", term, entry % 2**_COUNT_BITS) if counts else term
+            return F.concat(term, F.lit(":"), entry % 2**_COUNT_BITS) if counts else term
 
         in_order = F.sort_array(F.zip_with(vectors.indices(vector), vectors.counts(vector), pack))
         return (
-            rows.withColumns({name: self._constant(values) for name, values in lookups.items()})
+            stored.withColumns({name: _constant(stored.sparkSession, values) for name, values in lookups.items()})
             .withColumn("features", F.array_join(F.transform(in_order, spell), " "))
             .drop(*lookups)
         )
 
-    def _constant(self, values: pa.Array) -> Column:
-        """An array as a subquery, which unlike a literal isn't spelled out wherever the plan is printed."""
-        return self.spark.createDataFrame(pa.table({"items": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
+
+def _constant(spark: SparkSession, values: pa.Array) -> Column:
+    """An array as a subquery, which unlike a literal isn't spelled out wherever the plan is printed."""
+    return spark.createDataFrame(pa.table({"items": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
 
 
-def _fewest_occurrences_kept(qualifying: DataFrame, max_size: int) -> int:
-    """The occurrences of the last term under the cap, read from a histogram.
+@contextmanager
+def _contenders(qualifying: DataFrame, max_size: int) -> Iterator[DataFrame]:
+    """The terms that may be among the ``max_size`` most frequent, few enough to be ranked in one task.
 
-    Without this filter every partition would send its own ``max_size`` best terms to the task that ranks them.
+    From a large table, every partition would send its own ``max_size`` best terms to that task. A histogram shows
+    beforehand how many occurrences the last term under the cap has.
     """
-    histogram = qualifying.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(max_size)
-    room = max_size
-    for occurrences, terms in histogram.collect():
-        room -= terms
-        if room <= 0:
-            return occurrences
-    return 0
+    if estimated_bytes(qualifying) <= MAX_DIRECT_RANKING_BYTES:
+        yield qualifying
+        return
+    with cached(qualifying):
+        histogram = qualifying.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(max_size)
+        ahead = F.sum("count").over(Window.orderBy(F.desc("occurrences"))) - F.col("count")
+        under_cap = histogram.withColumn("ahead", ahead).where(F.col("ahead") < max_size)
+        yield qualifying.where(F.col("occurrences") >= under_cap.select(F.min("occurrences")).scalar())

@@ -1,4 +1,4 @@
-"""Find the queries by name."""
+"""Find and run the queries by name."""
 
 import inspect
 from collections.abc import Callable
@@ -21,6 +21,7 @@ from phrasemill.plans import (
     threads,
     vocabularies,
 )
+from phrasemill.storage.tables import Table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -50,3 +51,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "tables"]
     }
+
+
+def run_query(spark: SparkSession, source: str, output: str, name: str) -> DataFrame:
+    """Run a query over the archive ``source`` and store its result as the table ``output``."""
+    return Table(spark, output).write(all_queries()[name](spark, source))

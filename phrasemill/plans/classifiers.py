@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import map_concurrently
+from phrasemill.concurrency import run_concurrently
 from phrasemill.functions.labels import NEGATIVE, POSITIVE, TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.models.validation import area_under_roc, held_out_probabilities, threshold_curve
-from phrasemill.plans.documents import rated_examples
+from phrasemill.models.validation import CrossValidation, area_under_roc, threshold_curve
+from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize, new_folder
 
@@ -18,10 +18,21 @@ INVERSE_PENALTIES = (10, 100, 1000)
 INTERCEPT = "(intercept)"
 
 
+def fit_sentiment_models(archive: Archive) -> TextModels:
+    """The positive and the negative classifier for the main target, learned from all rated comments."""
+    examples = rated_examples(archive)
+    return TextModels.fit(examples, fit_vocabulary(examples), [Recipe(task) for task in TASKS])
+
+
 def validate_and_save(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:
     """Return the held-out probabilities, and meanwhile save models learned from all examples in ``output``."""
-    jobs = (lambda: held_out_probabilities(examples, recipes), lambda: TextModels.fit(examples, recipes).save(output))
-    return map_concurrently(examples.sparkSession, lambda job: job(), jobs)[0]
+    validation = CrossValidation(examples)
+    held_out, _ = run_concurrently(
+        examples.sparkSession,
+        lambda: validation.held_out_probabilities(recipes),
+        lambda: validation.final_models(recipes).save(output),
+    )
+    return held_out
 
 
 def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:
@@ -29,7 +40,8 @@ def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFra
 
     Ties go to the stronger penalty, then to presence vectors.
     """
-    scores = held_out_probabilities(examples, recipes).withColumn("probability", _probability_of_true())
+    validation = CrossValidation(examples)
+    scores = validation.held_out_probabilities(recipes).withColumn("probability", _probability_of_true())
     means = area_under_roc(scores, ["recipe_no", "fold"]).groupBy("recipe_no").agg(F.avg("auc").alias("mean_auc"))
     settings = pa.table(
         {
@@ -43,7 +55,8 @@ def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFra
     best_first = Window.partitionBy("task").orderBy(F.desc_nulls_last("mean_auc"), "inverse_penalty", "vector_kind")
     judged = examples.sparkSession.createDataFrame(settings).join(means, "recipe_no", "left")
     report = materialize(judged.withColumn("chosen", F.row_number().over(best_first) == 1), "tuning")
-    TextModels.fit(examples, [recipes[row.recipe_no] for row in sorted(report.where("chosen").collect())]).save(output)
+    chosen = [recipes[row.recipe_no] for row in sorted(report.where("chosen").collect())]
+    validation.final_models(chosen).save(output)
     return report.drop("recipe_no")
 
 
@@ -63,7 +76,7 @@ def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
         target: F.when(F.col(target).between(NEGATIVE, POSITIVE), F.col(target) - NEGATIVE) for target in TARGETS
     }
     examples = rated_examples(Archive(spark, tables)).withColumns(class_numbers)
-    recipes = [Recipe(target, classes=3, tolerance=1e-6) for target in TARGETS]
+    recipes = [Recipe(target, classes=3) for target in TARGETS]
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
     return validate_and_save(examples, recipes, new_folder(spark, "models")).select(
         "id",
@@ -77,7 +90,7 @@ def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
 def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
     """For both labels, how count and presence vectors do under three penalties, and which setting is chosen."""
     recipes = [
-        Recipe(task, binary=binary, inverse_penalty=inverse_penalty, tolerance=1e-6)
+        Recipe(task, binary=binary, inverse_penalty=inverse_penalty)
         for task in TASKS
         for binary in (False, True)
         for inverse_penalty in INVERSE_PENALTIES
@@ -88,19 +101,19 @@ def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
 def classifier_threshold_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out hits and false alarms of both classifiers at every cut-off from 0 to 100 percent."""
     recipes = [Recipe(task) for task in TASKS]
-    scores = held_out_probabilities(rated_examples(Archive(spark, tables)), recipes)
+    scores = CrossValidation(rated_examples(Archive(spark, tables))).held_out_probabilities(recipes)
     return threshold_curve(scores.select(_label_name(recipes).alias("task"), "label", _probability_of_true()), TASKS)
 
 
 def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
     """A sentiment lexicon: each term's weight, and the intercept, in the converged positive and negative models."""
-    models = TextModels.fit(rated_examples(Archive(spark, tables)), [Recipe(task, tolerance=1e-10) for task in TASKS])
+    models = fit_sentiment_models(Archive(spark, tables))
     models.save(new_folder(spark, "models"))
     entries = models.vocabulary.entries.toArrow().sort_by("term_index")
     lexicon = {"task": [], "term": [], "documents": [], "weight": []}
     for classifier in models.classifiers:
         if all(classifier.class_sizes):
-            intercept, weights = classifier.linear_form()
+            (intercept,), (weights,) = classifier.intercepts, classifier.weights
             lexicon["task"] += [classifier.recipe.label] * (1 + len(weights))
             lexicon["term"] += [INTERCEPT, *entries["term"].to_pylist()]
             lexicon["documents"] += [sum(classifier.class_sizes), *entries["documents"].to_pylist()]

@@ -13,44 +13,45 @@ from phrasemill.operators.partitioning import spread
 from phrasemill.operators.tokenize import one_row_per_sentence, with_record
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS, SUBMISSIONS, Load
-from phrasemill.sources.line_tables import restored_lines
+from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.storage.scratch import new_folder
-from phrasemill.storage.tables import Table
 
 
 def run_sanitize_comments(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Clean the JSON-lines comment files under ``source`` into the table ``output/cleaned``."""
-    return sanitize_comment_lines(COMMENTS.read(spark, source), output)
+    """Clean the bodies in the JSON-lines comment files under ``source`` into the table ``output``."""
+    return sanitize_comment_lines(spread(COMMENTS.read(spark, source)), output)
 
 
 def run_sanitize_submissions(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Clean the JSON-lines submission files under ``source`` into the table ``output/cleaned``."""
-    return sanitize_submission_lines(SUBMISSIONS.read(spark, source), output)
+    """Clean the titles and self texts in the JSON-lines submission files under ``source`` into the table ``output``."""
+    return sanitize_submission_lines(spread(SUBMISSIONS.read(spark, source)), output)
 
 
 def sanitize_comment_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Write each accepted line's body with its parsed text and n-grams; the other lines go to a quarantine."""
-    comments = Load.write(lines, COMMENTS, f"{output}/{COMMENTS.name}").accepted()
-    cleaned = with_record(spread(comments.select("line_id", "id", "body")))
-    return Table(lines.sparkSession, f"{output}/cleaned").write(cleaned)
+    """In one pass, store each accepted line's body with its parsed text and n-grams, and quarantine the others."""
+    checked = COMMENTS.check(lines).select(*lines.columns, "status", "id", "body")
+    return Load.write(with_record(checked), output).accepted()
 
 
 def sanitize_submission_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Write two cleaned rows per accepted line, for its title and its self text; the others go to a quarantine."""
-    submissions = Load.write(lines, SUBMISSIONS, f"{output}/{SUBMISSIONS.name}").accepted()
-    fields = spread(submissions).unpivot(["line_id", "submission_id"], ["title", "selftext"], "field_name", "body")
-    cleaned = with_record(fields).select("line_id", "field_name", "submission_id", *ngrams.RECORD_FIELDS)
-    return Table(lines.sparkSession, f"{output}/cleaned").write(cleaned)
+    """In one pass, store a cleaned row each for an accepted line's title and self text, and quarantine the others."""
+    fields = F.expr("if(status = 'accepted', map('title', title, 'selftext', selftext), NULL)")
+    checked = SUBMISSIONS.check(lines).select(
+        *lines.columns, "status", F.explode_outer(fields).alias("field_name", "body"), "submission_id"
+    )
+    return Load.write(with_record(checked).drop("body"), output).accepted()
 
 
 def sanitize_comment_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaning job over the delivered comment files."""
-    return sanitize_comment_lines(restored_lines(Archive(spark, tables), COMMENTS), new_folder(spark, "sanitize"))
+    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).identified_lines(COMMENTS)
+    return sanitize_comment_lines(lines, new_folder(spark, "cleaned")).drop("file_name")
 
 
 def sanitize_submission_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaning job over the delivered submission files; title and self text are cleaned apart."""
-    return sanitize_submission_lines(restored_lines(Archive(spark, tables), SUBMISSIONS), new_folder(spark, "sanitize"))
+    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).identified_lines(SUBMISSIONS)
+    return sanitize_submission_lines(lines, new_folder(spark, "cleaned")).drop("file_name")
 
 
 def sanitize_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,8 +67,8 @@ def sanitize_unicode_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def text_strip_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment on one line and without links, and how many were removed."""
-    comments = Archive(spark, tables).bodies("id")
-    return comments.select("id", text.without_links("body").alias("stripped"), text.link_count("body").alias("removals"))
+    stripped, removals = text.without_links("body").alias("stripped"), text.link_count("body").alias("removals")
+    return Archive(spark, tables).bodies("id").select("id", stripped, removals)
 
 
 def text_normalize(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,6 +85,13 @@ def text_separate_punctuation(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def text_remove_punctuation(spark: SparkSession, tables: str) -> DataFrame:
+    """The loose signs that each comment loses, and its separated text without them, before spaces are evened out."""
+    signs = _signs_before_and_after(text_normalize(spark, tables))
+    removed = F.array_join(F.sort_array(F.array_except("before", "after")), "")
+    return signs.select("id", removed.alias("removed_signs"), "remaining")
+
+
 def text_parsed(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment fully cleaned, with the punctuation that ends its sentences and phrases."""
     return Archive(spark, tables).bodies("id").select("id", text.parsed_text("body").alias("parsed"))
@@ -92,24 +100,20 @@ def text_parsed(spark: SparkSession, tables: str) -> DataFrame:
 def text_sentences(spark: SparkSession, tables: str) -> DataFrame:
     """One row per sentence or phrase of each comment, with its place and its number of words."""
     sentences = one_row_per_sentence(Archive(spark, tables).bodies("id", "retrieved_on"))
-    return sentences.withColumns({"sentence": F.array_join("words", " "), "word_count": F.size("words")}).drop("words")
+    return sentences.withColumn("word_count", ngrams.item_count("sentence"))
 
 
 def contraction_restore(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment's words with apostrophes put back from the ``contractions`` table, and how many matched."""
-    words = text_parsed(spark, tables).select("id", ngrams.ngrams("parsed", 1).alias("words"))
+    words = text_parsed(spark, tables).select("id", ngrams.words("parsed").alias("words"))
     restored = restore_contractions(words, Archive(spark, tables).table("contractions"))
     return restored.select("id", F.array_join("words", " ").alias("restored_text"), "replaced")
 
 
 def cleaning_loss_report(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per character that is deleted as a loose sign: how often, from how many comments, and how many keep it."""
-    separated = text_normalize(spark, tables).select(text.separated_text("normalized").alias("separated"))
-    signs = separated.withColumn("rest", text.without_loose_signs("separated")).select(
-        text.deletable_signs("separated").alias("before"), text.deletable_signs("rest").alias("after")
-    )
+    """Each character that is deleted as a loose sign: how often, from how many comments, and how many keep it."""
     counts = tally(
-        signs,
+        _signs_before_and_after(text_normalize(spark, tables)),
         "sign",
         before=F.col("before"),
         after=F.col("after"),
@@ -122,3 +126,12 @@ def cleaning_loss_report(spark: SparkSession, tables: str) -> DataFrame:
         "documents",
         "surviving_documents",
     )
+
+
+def _signs_before_and_after(comments: DataFrame) -> DataFrame:
+    """Add the text ``remaining`` of ``normalized`` once loose signs are deleted, and its signs before and after."""
+    return (
+        comments.withColumn("separated", text.separated_text("normalized"))
+        .withColumn("remaining", text.without_loose_signs("separated"))
+        .withColumns({"before": text.deletable_signs("separated"), "after": text.deletable_signs("remaining")})
+    )

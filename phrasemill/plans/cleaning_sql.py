@@ -33,6 +33,11 @@ TEXT_NORMALIZE = f"SELECT id, normalized FROM {_COMMENTS}"
 TEXT_SEPARATE_PUNCTUATION = f"""
 SELECT id, replace({spaced("outer_list")}, ' ', '') AS outer_signs, separated FROM {_COMMENTS}"""
 
+TEXT_REMOVE_PUNCTUATION = f"""
+SELECT id, replace({spaced("gone")}, ' ', '') AS removed_signs, plain AS remaining
+FROM (SELECT *, list_sort(list_distinct([c FOR c IN regexp_extract_all(separated, '.') IF NOT contains(plain, c)])) AS gone
+      FROM {_COMMENTS})"""
+
 TEXT_PARSED = f"SELECT id, parsed FROM {_COMMENTS}"
 
 TEXT_SENTENCES = f"""

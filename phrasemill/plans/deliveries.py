@@ -1,7 +1,7 @@
 """Load and inspect delivered files.
 
-The ``read_*`` queries restore a delivery to files, load these into a typed table and a quarantine, and return every
-line's status with the fields of the accepted ones.
+The ``read_*`` queries unpack the archived delivery to files, load these into a typed table and a quarantine, and
+return every line's status with the fields of the accepted ones.
 """
 
 from functools import reduce
@@ -11,13 +11,35 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.partitioning import spread
 from phrasemill.sources.archive import Archive
-from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, SUBMISSIONS, FileKind, Load
+from phrasemill.sources.delivery import COMMENTS, JOINED, KINDS, RATINGS, SUBMISSIONS, FileKind, Load
 from phrasemill.sources.json_lines import count_field_types
-from phrasemill.sources.line_tables import restored_lines, stored_lines, table_name
+from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.storage.scratch import materialize, new_folder
 from phrasemill.storage.tables import Table
 
 
+def accepted_rows(archive: Archive, kind: FileKind) -> DataFrame:
+    """Load the archived lines into scratch space, rejected ones aside, and return the typed rows."""
+    lines = spread(ArchivedDelivery(archive).stored_lines(kind))
+    return Load.write(kind.check(lines), new_folder(archive.spark, kind.name)).accepted()
+
+
+def run_load(spark: SparkSession, source: str, output: str, kind: str) -> DataFrame:
+    """Validate the files of one kind under ``source`` into a typed table and a quarantine, and count each status."""
+    load = Load.write(KINDS[kind].check(KINDS[kind].read(spark, source)), output)
+    return count_statuses(load.stored)
+
+
+def count_statuses(checked: DataFrame, *by: str) -> DataFrame:
+    """Per file and status, the number of lines, the first of them and their share of the file."""
+    file_lines = F.sum("line_count").over(Window.partitionBy(*by, "file_name"))
+    return (
+        checked.groupBy(*by, "file_name", "status")
+        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_id"))
+        .withColumn("file_share", F.col("line_count") / file_lines)
+    )
+
+
 def read_comment_dump(spark: SparkSession, tables: str) -> DataFrame:
     """Validate the bz2-compressed JSON-lines comment dump."""
     return _load_outcomes(Archive(spark, tables), COMMENTS)
@@ -40,9 +62,9 @@ def read_joined_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def dump_schema_listing(spark: SparkSession, tables: str) -> DataFrame:
     """Every field of the two JSON dumps, nested ones too, with each type it takes and the lines that carry it."""
-    archive = Archive(spark, tables)
+    delivery = ArchivedDelivery(Archive(spark, tables))
     comments, submissions = (
-        count_field_types(spread(stored_lines(archive, kind))).select(F.lit(kind.name).alias("dump_name"), "*")
+        count_field_types(spread(delivery.stored_lines(kind))).select(F.lit(kind.name).alias("dump_name"), "*")
         for kind in (COMMENTS, SUBMISSIONS)
     )
     counts = materialize(comments.unionByName(submissions), "field-types")
@@ -53,22 +75,17 @@ def dump_schema_listing(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_reject_report(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every delivered line: per file and status, the number of lines, the first one and their share."""
-    archive = Archive(spark, tables)
+    delivery = ArchivedDelivery(Archive(spark, tables))
     statuses = (
-        kind.check(stored_lines(archive, kind)).select(
-            F.lit(table_name(kind)).alias("table_name"), "file_name", "status", "line_id"
+        kind.check(delivery.stored_lines(kind)).select(
+            F.lit(kind.archive_table).alias("table_name"), "file_name", "status", "line_id"
         )
-        for kind in (COMMENTS, SUBMISSIONS, RATINGS, JOINED)
-    )
-    file_lines = F.sum("line_count").over(Window.partitionBy("table_name", "file_name"))
-    report = (
-        reduce(DataFrame.unionByName, statuses)
-        .groupBy("table_name", "file_name", "status")
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_id"))
-        .withColumn("file_share", F.col("line_count") / file_lines)
+        for kind in KINDS.values()
     )
+    report = count_statuses(reduce(DataFrame.unionByName, statuses), "table_name")
     return Table(spark, new_folder(spark, "reject-report")).write(report)
 
 
 def _load_outcomes(archive: Archive, kind: FileKind) -> DataFrame:
-    return Load.write(restored_lines(archive, kind), kind, new_folder(archive.spark, kind.name)).outcomes()
+    lines = ArchivedDelivery(archive).identified_lines(kind)
+    return Load.write(kind.check(lines), new_folder(archive.spark, kind.name)).outcomes()

@@ -1,14 +1,14 @@
 """The two sets of documents that most queries start from: the whole corpus, and the rated examples."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from phrasemill.functions.labels import TARGETS, flags
-from phrasemill.functions.ngrams import terms
+from phrasemill.functions import ngrams
+from phrasemill.functions.labels import flags
 from phrasemill.functions.text import parsed_text
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.joins import attach_ratings
-from phrasemill.operators.tokenize import with_terms
+from phrasemill.operators.partitioning import spread
+from phrasemill.operators.tokenize import or_empty, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize, new_folder
@@ -19,8 +19,8 @@ def corpus_for_two_passes(archive: Archive, *columns: str) -> DataFrame:
 
     The parsed text is stored in between. The terms themselves would take six times the space.
     """
-    parsed = archive.bodies(*columns).select(*columns, F.coalesce(parsed_text("body"), F.lit("")).alias("parsed"))
-    return materialize(parsed, "parsed").select(*columns, terms("parsed").alias("terms"))
+    parsed = materialize(archive.bodies(*columns).select(*columns, parsed_text("body").alias("parsed")), "parsed")
+    return parsed.select(*columns, or_empty(ngrams.terms("parsed")).alias("terms"))
 
 
 def rated_examples(archive: Archive) -> DataFrame:
@@ -28,11 +28,20 @@ def rated_examples(archive: Archive) -> DataFrame:
 
     The join comes first, so only rated comments are cleaned; the result is stored for repeated use.
     """
-    rated = attach_ratings(archive.bodies("id"), archive.ratings().select("input_id", *TARGETS))
     as_numbers = {task: flag.cast("int") for task, flag in flags().items()}
-    return materialize(with_terms(rated).drop("body").withColumns(as_numbers), "examples")
+    return materialize(_rated_terms(archive).withColumns(as_numbers), "examples")
+
+
+def rated_vocabulary(archive: Archive) -> Vocabulary:
+    """The vocabulary of :func:`rated_examples`, for callers that don't need the examples themselves."""
+    return fit_vocabulary(_rated_terms(archive))
 
 
 def fit_vocabulary(documents: DataFrame, folder: str | None = None) -> Vocabulary:
     """The default vocabulary of the documents' ``terms``, saved in ``folder`` or in scratch space."""
     return Vocabulary.fit(count_terms(documents), folder or new_folder(documents.sparkSession, "vocabulary"))
+
+
+def _rated_terms(archive: Archive) -> DataFrame:
+    bodies = archive.comments().select("id", "body")
+    return with_terms(spread(attach_ratings(bodies, archive.ratings()), source=bodies)).drop("body")

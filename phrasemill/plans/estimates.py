@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.functions.ngrams import term_count
 from phrasemill.functions.posts import known_author, utc_month
-from phrasemill.operators.tokenize import one_row_per_size, with_terms
+from phrasemill.functions.text import parsed_text
+from phrasemill.operators.tokenize import one_row_per_size
 from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary
 from phrasemill.sources.archive import Archive
 
@@ -46,13 +48,14 @@ def approx_frequent_ngrams(spark: SparkSession, tables: str) -> DataFrame:
 
     Estimates are never too low, so no frequent n-gram is missed; none under 0.01% is reported.
     """
-    tracked = FREQUENT_ITEMS_TRACKED
+    sketch = F.expr(f"approx_top_k_accumulate(ngram, {FREQUENT_ITEMS_TRACKED})")
+    merged_sketch = F.expr(f"approx_top_k_combine(sketch, {FREQUENT_ITEMS_TRACKED})")
     merged = (
         _ngram_rows(Archive(spark, tables).bodies())
         .groupBy("n", "lane")
-        .agg(F.count("*").alias("occurrences"), F.expr(f"approx_top_k_accumulate(ngram, {tracked})").alias("sketch"))
+        .agg(F.count("*").alias("occurrences"), sketch.alias("sketch"))
         .groupBy("n")
-        .agg(F.sum("occurrences").alias("all_occurrences"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .agg(F.sum("occurrences").alias("all_occurrences"), merged_sketch.alias("sketch"))
     )
     # At most twice FREQUENT_ONE_IN n-grams can have half the frequent share, so this list misses none.
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * FREQUENT_ONE_IN})")).alias("ngram", "count_estimate")
@@ -63,13 +66,16 @@ def approx_frequent_ngrams(spark: SparkSession, tables: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """For each community, about how many terms its comments have at the 25th, 50th, 90th and 99th percentile."""
     shares = [level / 100 for level in PERCENT_LEVELS]
-    quantiles = F.percentile_approx(F.size("terms").cast("bigint"), shares, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(F.zeroifnull(term_count("parsed")).cast("bigint"), shares, QUANTILE_ACCURACY)
     communities = (
-        with_terms(Archive(spark, tables).bodies("community"))
+        Archive(spark, tables)
+        .bodies("community")
+        .withColumn("parsed", parsed_text("body"))
         .groupBy("community")
-        .agg(F.count("*").alias("documents"), F.map_from_arrays(F.lit(list(PERCENT_LEVELS)), quantiles).alias("lengths"))
+        .agg(F.count("*").alias("documents"), quantiles.alias("lengths"))
     )
-    levels = communities.select("*", F.explode("lengths").alias("percent_level", "length_estimate"))
+    by_level = F.map_from_arrays(F.lit(list(PERCENT_LEVELS)), "lengths")
+    levels = communities.select("*", F.explode(by_level).alias("percent_level", "length_estimate"))
     return levels.select("community", "percent_level", "documents", "length_estimate")
 
 

@@ -7,7 +7,7 @@ from phrasemill.functions import ngrams
 from phrasemill.functions.posts import known_author
 from phrasemill.operators.joins import attach_titles
 from phrasemill.operators.skew import join_lookup
-from phrasemill.operators.tokenize import one_row_per_sentence, with_terms, with_tokens
+from phrasemill.operators.tokenize import one_row_per_sentence, or_empty, with_terms, with_tokens
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import Table
@@ -24,8 +24,7 @@ def with_community_features(comments: DataFrame, activity: DataFrame) -> DataFra
         .groupBy("author")
         .agg(F.sort_array(F.collect_set("community")).alias("communities"))
     )
-    joined = join_lookup(comments, communities, "author", "left")
-    listed = joined.withColumn("communities", F.coalesce("communities", F.array()))
+    listed = join_lookup(comments, communities, "author", "left").withColumn("communities", or_empty("communities"))
     return with_terms(listed).withColumn("features", F.concat("terms", _prefixed("communities", "community:")))
 
 
@@ -57,8 +56,8 @@ def term_arrays(spark: SparkSession, tables: str) -> DataFrame:
 def ngram_occurrences(spark: SparkSession, tables: str) -> DataFrame:
     """Every n-gram with its sentence and the place of its first word, for tracing features back to their text."""
     sentences = one_row_per_sentence(Archive(spark, tables).bodies("id", "retrieved_on"))
-    by_size = F.array(*(F.struct(F.lit(n).alias("n"), ngrams.runs("words", n).alias("ngrams")) for n in ngrams.SIZES))
-    placed = sentences.select("*", F.inline(by_size)).select("*", F.posexplode("ngrams").alias("word_no", "ngram"))
+    by_size = sentences.select("*", F.inline(ngrams.ngrams_by_size("sentence")))
+    placed = by_size.select("*", F.posexplode("ngrams").alias("word_no", "ngram"))
     return placed.select("id", "retrieved_on", "sentence_no", "word_no", "n", "ngram")
 
 

@@ -1,6 +1,7 @@
 """The feature job: from rated comments to count vectors with positive and negative labels.
 
-These jobs use legacy tokens (see ``functions.ngrams``), so their vectors fit existing models.
+These jobs use legacy tokens (see ``functions.ngrams``), so their vectors fit existing models. Texts are cleaned once,
+as they are loaded. Only the parsed text is kept between the stages, since the tokens would take six times the space.
 """
 
 import uuid
@@ -8,77 +9,110 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions import vectors
+from phrasemill.functions import ngrams, vectors
 from phrasemill.functions.labels import MAIN_TARGET, TASKS, flags
 from phrasemill.functions.sql import register_functions
+from phrasemill.functions.text import parsed_text
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.joins import join_by_link
 from phrasemill.operators.partitioning import spread
-from phrasemill.operators.tokenize import with_tokens
-from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.plans.ingest import DELIVERY, load_delivery, load_files
+from phrasemill.operators.tokenize import or_empty, with_tokens
+from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
+from phrasemill.plans.deliveries import accepted_rows
+from phrasemill.plans.ingest import delivered_files, load_delivery
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.csv_files import export_csv
-from phrasemill.sources.delivery import COMMENTS, JOINED, Load
-from phrasemill.sources.line_tables import accepted_rows, restore_files, restored_lines
+from phrasemill.sources.delivery import COMMENTS, JOINED, LineSource, Load
+from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.stages import Stages
-from phrasemill.storage.tables import Table
-from phrasemill.storage.versions import VersionedFolder
 
 PREVIEW_ROWS = 20
 
 
-def run_features(spark: SparkSession, source: str, output: str, preview: bool = False) -> DataFrame:
+class FeatureJob:
+    """The three stages from joined CSV records to features. Each is stored under its name, and done only if due."""
+
+    def __init__(self, stages: Stages, min_documents: int = MIN_DOCUMENTS, max_size: int = MAX_SIZE):
+        self._stages = stages
+        self._min_documents = min_documents
+        self._max_size = max_size
+
+    def records(self, lines_of: LineSource) -> DataFrame:
+        """The accepted records with their ``parsed`` body; the others go to the stage's quarantine."""
+        folder = self._stages.path("records")
+        if self._stages.due("records"):
+            Load.write(JOINED.check(lines_of(JOINED)).withColumn("parsed", parsed_text("body")), folder)
+        return Load.read(self._stages.spark, folder).accepted()
+
+    def vocabulary(self, records: DataFrame) -> Vocabulary:
+        """The vocabulary of the records' tokens."""
+        folder = self._stages.path("vocabulary")
+        if self._stages.due("vocabulary"):
+            Vocabulary.fit(count_terms(_tokenized(records), "tokens"), folder, self._min_documents, self._max_size)
+        return Vocabulary.load(self._stages.spark, folder)
+
+    def features(self, records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        """``id``, ``labeldjt``, ``tokens``, the sparse count ``vector``, ``positive`` and ``negative``."""
+        table = self._stages.table("features")
+        if self._stages.due("features"):
+            table.write(vocabulary.vectorize(_tokenized(records), "tokens").withColumns(flags()))
+        return table.read()
+
+
+def run_features(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    min_documents: int = MIN_DOCUMENTS,
+    max_size: int = MAX_SIZE,
+    preview: bool = False,
+) -> DataFrame:
     """Turn the joined CSV files under ``source`` into the table ``output/features`` and ``output/vocabulary``.
 
-    The table has ``id``, ``labeldjt``, ``tokens``, the sparse count ``vector``, ``positive`` and ``negative``.
     ``preview`` prints the first rows of input and result.
     """
-    stages = Stages(spark, output)
-    records = load_files(stages, JOINED, source)
-    features = _write_features(stages, records)
+    job = FeatureJob(Stages(spark, output), min_documents, max_size)
+    records = job.records(lambda kind: spread(kind.read(spark, source)))
+    features = job.features(records, job.vocabulary(records))
     if preview:
-        records.show(PREVIEW_ROWS)
+        records.select(JOINED.schema.names).show(PREVIEW_ROWS)
         features.show(PREVIEW_ROWS)
     return features
 
 
 def run_dumps_to_features(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Ingest the delivery under ``source`` and make its features, by way of the joined CSV.
+    """Ingest the delivery under ``source`` and make its features in one restartable run.
 
     Started again with the same folders after a stop, the job does only the stages that hadn't finished.
     """
-    stages = Stages.resuming(spark, output, source)
-    if stages.due("rated_csv"):
-        export_csv(join_by_link(*load_delivery(stages, source)), stages.path("rated_csv"))
-    rated_csv = VersionedFolder(spark, stages.path("rated_csv")).current().path
-    return _write_features(stages, load_files(stages, JOINED, rated_csv))
+    features, _ = _ingest_and_featurize(delivered_files(spark, source), Stages.resuming(spark, output, source))
+    return features
 
 
 def run_featurize(spark: SparkSession, source: str, output: str, vocabulary: str) -> DataFrame:
-    """Vectorize the JSON-lines comment files under ``source`` with the vocabulary saved in the folder ``vocabulary``."""
-    return featurize_comment_lines(COMMENTS.read(spark, source), Vocabulary(spark, vocabulary), output)
+    """Vectorize the JSON-lines comment files under ``source`` with a saved vocabulary, without refitting it."""
+    return featurize_comment_lines(spread(COMMENTS.read(spark, source)), Vocabulary.load(spark, vocabulary), output)
 
 
 def featurize_comment_lines(lines: DataFrame, vocabulary: Vocabulary, output: str) -> DataFrame:
-    """Write ``line_id``, ``id``, ``token_count`` and ``vector`` of each accepted line to ``output/vectors``."""
-    comments = Load.write(lines, COMMENTS, f"{output}/{COMMENTS.name}").accepted()
-    vectorized = vocabulary.vectorize(with_tokens(spread(comments.select("line_id", "id", "body"))), "tokens")
-    rows = vectorized.select("line_id", "id", _token_count(), "vector")
-    return Table(lines.sparkSession, f"{output}/vectors").write(rows)
+    """Store each accepted line's ``id``, ``token_count`` and ``vector`` in ``output``, beside the quarantine."""
+    vectorized = vocabulary.vectorize(with_tokens(COMMENTS.check(lines)), "tokens")
+    return Load.write(vectorized.select(*lines.columns, "status", "id", _token_count(), "vector"), output).accepted()
 
 
 def sentiment_features(spark: SparkSession, tables: str) -> DataFrame:
     """The feature job over the delivered joined CSV, with each vector spelled out as ``token:count`` pairs."""
-    output = new_folder(spark, "features")
-    return _spelled_out(run_features(spark, restore_files(Archive(spark, tables), JOINED), output), output)
+    job = FeatureJob(Stages(spark, new_folder(spark, "features")))
+    records = job.records(ArchivedDelivery(Archive(spark, tables)).lines)
+    vocabulary = job.vocabulary(records)
+    return _spelled_out(job.features(records, vocabulary), vocabulary)
 
 
 def dumps_to_features(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest and feature job in one restartable run over the delivered dumps and ratings."""
-    output = new_folder(spark, "dumps-to-features")
-    return _spelled_out(run_dumps_to_features(spark, restore_files(Archive(spark, tables), *DELIVERY), output), output)
+    stages = Stages.resuming(spark, new_folder(spark, "dumps-to-features"), tables)
+    return _spelled_out(*_ingest_and_featurize(ArchivedDelivery(Archive(spark, tables)).lines, stages))
 
 
 def sentiment_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,14 +125,10 @@ def featurize_new_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The unrated comment dump under the feature job's saved vocabulary, and how many tokens fall outside it."""
     archive = Archive(spark, tables)
     vocabulary = _joined_vocabulary(archive)
-    stored = featurize_comment_lines(restored_lines(archive, COMMENTS), vocabulary, new_folder(spark, "featurize"))
-    return vocabulary.spell_out(stored).select(
-        "line_id",
-        "id",
-        "token_count",
-        (F.col("token_count") - vectors.total("vector")).alias("unknown_count"),
-        "features",
-    )
+    lines = ArchivedDelivery(archive, compressed=False).identified_lines(COMMENTS)
+    spelled = vocabulary.spell_out(featurize_comment_lines(lines, vocabulary, new_folder(spark, "vectors")))
+    unknown_count = (F.col("token_count") - vectors.total_count("vector")).alias("unknown_count")
+    return spelled.select("line_id", "id", "token_count", unknown_count, "features")
 
 
 def sql_token_projection(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,37 +136,34 @@ def sql_token_projection(spark: SparkSession, tables: str) -> DataFrame:
     records = accepted_rows(Archive(spark, tables), JOINED)
     register_functions(spark, "sanitize", "join_ngrams")
     view = f"joined_{uuid.uuid4().hex}"
-    spread(records).createTempView(view)
+    records.createTempView(view)
     try:
         return spark.sql(f"SELECT id, labeldjt, join_ngrams(sanitize(body)) AS body FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
-def _fit_vocabulary(stages: Stages, records: DataFrame) -> Vocabulary:
-    """Store the tokens, so that fitting and vectorizing don't each clean the texts, and fit on them."""
-    if stages.due("tokens"):
-        stages.table("tokens").write(with_tokens(spread(records.select("id", MAIN_TARGET, "body"))).drop("body"))
-    if stages.due("vocabulary"):
-        return Vocabulary.fit(count_terms(stages.table("tokens").read(), "tokens"), stages.path("vocabulary"))
-    return Vocabulary(stages.spark, stages.path("vocabulary"))
+def _ingest_and_featurize(lines_of: LineSource, stages: Stages) -> tuple[DataFrame, Vocabulary]:
+    if stages.due("rated_csv"):
+        ratings, comments, submissions = load_delivery(lines_of, stages)
+        export_csv(spread(join_by_link(ratings, comments, submissions), source=comments), stages.path("rated_csv"))
+    job = FeatureJob(stages)
+    records = job.records(lambda kind: kind.read(stages.spark, stages.path("rated_csv")))
+    vocabulary = job.vocabulary(records)
+    return job.features(records, vocabulary), vocabulary
 
 
-def _write_features(stages: Stages, records: DataFrame) -> DataFrame:
-    if stages.due("features"):
-        vectorized = _fit_vocabulary(stages, records).vectorize(stages.table("tokens").read(), "tokens")
-        stages.table("features").write(vectorized.withColumns(flags()))
-    return stages.table("features").read()
+def _joined_vocabulary(archive: Archive) -> Vocabulary:
+    job = FeatureJob(Stages(archive.spark, new_folder(archive.spark, "features")))
+    return job.vocabulary(job.records(ArchivedDelivery(archive).lines))
 
 
-def _joined_vocabulary(archive: Archive) -> Vocabulary:
-    stages = Stages(archive.spark, new_folder(archive.spark, "features"))
-    return _fit_vocabulary(stages, load_files(stages, JOINED, restore_files(archive, JOINED)))
+def _tokenized(records: DataFrame) -> DataFrame:
+    return records.select("id", MAIN_TARGET, or_empty(ngrams.tokens("parsed")).alias("tokens"))
 
 
-def _spelled_out(features: DataFrame, output: str) -> DataFrame:
-    spelled = Vocabulary(features.sparkSession, f"{output}/vocabulary").spell_out(features)
-    return spelled.select("id", MAIN_TARGET, _token_count(), "features", *TASKS)
+def _spelled_out(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    return vocabulary.spell_out(features).select("id", MAIN_TARGET, _token_count(), "features", *TASKS)
 
 
 def _token_count() -> Column:

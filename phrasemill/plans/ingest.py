@@ -10,61 +10,69 @@ from phrasemill.operators.joins import join_by_link, join_by_same_id
 from phrasemill.operators.partitioning import spread
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.csv_files import export_csv, read_csv_export
-from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, SUBMISSIONS, FileKind, Load
-from phrasemill.sources.line_tables import restore_files
+from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, SUBMISSIONS, FileKind, LineSource, Load
+from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.stages import Stages
 
 log = logging.getLogger(__name__)
 
-DELIVERY = (RATINGS, COMMENTS, SUBMISSIONS)
-
 Join = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def load_files(stages: Stages, kind: FileKind, folder: str) -> DataFrame:
-    """The accepted rows of the files under ``folder``, loaded as the stage named after their kind."""
-    if stages.due(kind.name):
-        Load.write(kind.read(stages.spark, folder), kind, stages.path(kind.name))
-    accepted = Load(stages.spark, stages.path(kind.name)).accepted()
-    log.info("%s were read as\n%s", kind.name, accepted.schema.treeString())
-    return accepted
+def delivered_files(spark: SparkSession, source: str) -> LineSource:
+    """The files in the subfolders ``ratings``, ``comments`` and ``submissions`` of ``source``."""
+    return lambda kind: kind.read(spark, f"{source}/{kind.name}")
 
 
-def load_delivery(stages: Stages, source: str) -> list[DataFrame]:
-    """The accepted rows of the subfolders ``ratings``, ``comments`` and ``submissions`` of ``source``."""
-    return map_concurrently(stages.spark, lambda kind: load_files(stages, kind, f"{source}/{kind.name}"), DELIVERY)
+def load_delivery(lines_of: LineSource, stages: Stages) -> list[DataFrame]:
+    """The accepted ratings, comments and submissions, each loaded as the stage of that name. Logs their schemas."""
 
+    def load(kind: FileKind) -> DataFrame:
+        if stages.due(kind.name):
+            Load.write(kind.check(lines_of(kind)), stages.path(kind.name))
+        accepted = Load.read(stages.spark, stages.path(kind.name)).accepted()
+        log.info("%s were read as\n%s", kind.name, accepted.schema.treeString())
+        return accepted
 
-def run_ingest(spark: SparkSession, source: str, output: str, join: Join = join_by_link) -> DataFrame:
-    """Join the ``ratings``, ``comments`` and ``submissions`` under ``source`` and write one CSV file with header.
+    return map_concurrently(stages.spark, load, (RATINGS, COMMENTS, SUBMISSIONS))
 
-    ``output`` gets each input's typed rows and quarantine, the table ``rated`` and the file in ``rated_csv``.
-    """
-    stages = Stages(spark, output)
-    rated = stages.table("rated").write(join(*load_delivery(stages, source)))
+
+def ingest(lines_of: LineSource, stages: Stages, join: Join = join_by_link) -> DataFrame:
+    """Load and join a delivery into the table ``rated``, and write that to ``rated_csv`` as one file with header."""
+    rated = stages.table("rated").write(join(*load_delivery(lines_of, stages)))
     export_csv(rated, stages.path("rated_csv"), single_file=True)
     return rated
 
 
-def ingest_labeled_comments(spark: SparkSession, tables: str) -> DataFrame:
-    """The delivery's rated comments with the title of the submission they were posted under."""
-    return run_ingest(spark, restore_files(Archive(spark, tables), *DELIVERY), new_folder(spark, "ingest"))
+def run_ingest(spark: SparkSession, source: str, output: str, same_id: bool = False) -> DataFrame:
+    """Join the delivered ``ratings``, ``comments`` and ``submissions`` under ``source`` into one CSV file.
 
-
-def ingest_same_id_join(spark: SparkSession, tables: str) -> DataFrame:
-    """The delivery's ratings whose id names both a comment and a submission, and so could mean either."""
-    source = restore_files(Archive(spark, tables), *DELIVERY)
-    return run_ingest(spark, source, new_folder(spark, "ingest"), join_by_same_id)
+    ``output`` gets each input's typed rows and quarantine, the table ``rated`` and the file in ``rated_csv``. A
+    comment's submission is found through its link, or with ``same_id`` under the rated id itself.
+    """
+    return ingest(delivered_files(spark, source), Stages(spark, output), join_by_same_id if same_id else join_by_link)
 
 
 def run_export(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the CSV files in ``output`` by the rated comments of the archive ``source``, and read them back."""
     archive = Archive(spark, source)
-    export_csv(join_by_link(archive.ratings(), spread(archive.comments()), archive.submissions()), output)
+    rated = join_by_link(archive.ratings(), archive.comments(), archive.submissions())
+    export_csv(spread(rated, source=archive.comments()), output)
     return read_csv_export(spark, output, JOINED.schema)
 
 
+def ingest_labeled_comments(spark: SparkSession, tables: str) -> DataFrame:
+    """The delivery's rated comments with the title of the submission they were posted under."""
+    return ingest(ArchivedDelivery(Archive(spark, tables)).lines, Stages(spark, new_folder(spark, "ingest")))
+
+
+def ingest_same_id_join(spark: SparkSession, tables: str) -> DataFrame:
+    """The delivery's ratings whose id names both a comment and a submission, and so could mean either."""
+    stages = Stages(spark, new_folder(spark, "ingest"))
+    return ingest(ArchivedDelivery(Archive(spark, tables)).lines, stages, join_by_same_id)
+
+
 def archive_joined_export(spark: SparkSession, tables: str) -> DataFrame:
     """The archive's rated comments with their titles, after a lossless trip through many CSV files."""
     return run_export(spark, tables, new_folder(spark, "export"))

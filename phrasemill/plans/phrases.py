@@ -8,7 +8,7 @@ from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
 from phrasemill.operators.counting import count_terms, tally
 from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_terms
+from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_terms, with_words
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
@@ -73,7 +73,7 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
 
 def comment_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment's main topic with that topic's leading words, learned from the word counts of the latest fetches."""
-    comments = with_ngrams(Archive(spark, tables).latest_comments("body"), 1, name="terms")
+    comments = with_words(Archive(spark, tables).latest_comments("body"), name="terms")
     return write_topics(materialize(comments.drop("body"), "words"), new_folder(spark, "topics"))
 
 

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, TASKS
 from phrasemill.functions.posts import submission_id, utc_day
-from phrasemill.models.logistic import Recipe, TextModels
+from phrasemill.models.logistic import TextModels
 from phrasemill.models.naive_bayes import fit_naive_bayes, score_naive_bayes
 from phrasemill.operators.polarity import propagate_polarity
-from phrasemill.operators.tokenize import with_ngrams, with_terms
+from phrasemill.operators.ranking import latest_rows
+from phrasemill.operators.tokenize import with_terms, with_words
+from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import Table
 
 
-def fit_sentiment_models(archive: Archive) -> TextModels:
-    """The positive and the negative classifier for the main target, learned from all rated comments."""
-    return TextModels.fit(rated_examples(archive), [Recipe(task) for task in TASKS])
+def latest_scores(archive: Archive, models: TextModels, *columns: str) -> DataFrame:
+    """``id``, the given columns and the probabilities of each comment's latest fetch.
+
+    Few comments are fetched twice, so scoring every fetch costs less than shuffling all texts to find the latest.
+    """
+    scored = models.with_scores(archive.bodies("id", "retrieved_on", *columns))
+    return latest_rows(scored.drop("body")).drop("retrieved_on")
 
 
 def run_scoring(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -27,8 +33,8 @@ def run_scoring(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     archive = Archive(spark, source)
     fit_sentiment_models(archive).save(f"{output}/models")
-    scored = TextModels.load(spark, f"{output}/models").with_scores(archive.latest_comments("body"))
-    return Table(spark, f"{output}/scores").write(scored.drop("body"))
+    scores = latest_scores(archive, TextModels.load(spark, f"{output}/models"))
+    return Table(spark, f"{output}/scores").write(scores)
 
 
 def score_comments(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,8 +62,9 @@ def naive_bayes_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible baseline: every comment's log odds of both labels under a saved naive Bayes model."""
     archive = Archive(spark, tables)
     examples = rated_examples(archive)
-    model = Table(spark, new_folder(spark, "naive-bayes")).write(fit_naive_bayes(examples, fit_vocabulary(examples), TASKS))
-    return score_naive_bayes(with_terms(archive.latest_comments("body")), model, TASKS)
+    model = fit_naive_bayes(examples, fit_vocabulary(examples), TASKS)
+    saved = Table(spark, new_folder(spark, "naive-bayes")).write(model)
+    return score_naive_bayes(with_terms(archive.latest_comments("body")), saved, TASKS)
 
 
 def word_polarity_propagation(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,11 +76,11 @@ def word_polarity_propagation(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy(F.col("input_id").alias("id"))
         .agg(F.avg(MAIN_TARGET).alias("anchor"))
     )
-    comments = with_ngrams(archive.latest_comments("body").join(anchors, "id", "left"), 1, name="words")
+    comments = with_words(archive.latest_comments("body").join(anchors, "id", "left"))
     return propagate_polarity(comments.select("id", "anchor", F.array_distinct("words").alias("words")))
 
 
 def _mean_scores(archive: Archive, column: str, group: Column) -> DataFrame:
-    scored = fit_sentiment_models(archive).with_scores(archive.latest_comments(column, "body"))
+    scored = latest_scores(archive, fit_sentiment_models(archive), column)
     means = (F.avg(f"p_{task}").alias(f"mean_{task}") for task in TASKS)
     return scored.groupBy(group).agg(F.count("*").alias("comment_count"), *means)

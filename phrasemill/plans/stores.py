@@ -1,137 +1,187 @@
 """Keep stored copies of the comments, raw and cleaned, up to date without redoing finished work."""
 
-from collections.abc import Collection
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import map_concurrently
-from phrasemill.functions.ngrams import RECORD_FIELDS
+from phrasemill.concurrency import run_concurrently
+from phrasemill.functions.ngrams import RECORD_FIELDS, item_count
 from phrasemill.functions.posts import utc_month
-from phrasemill.operators.partitioning import spread
+from phrasemill.operators.partitioning import cores, spread
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.operators.tokenize import with_record
+from phrasemill.plans.deliveries import accepted_rows
 from phrasemill.sources.archive import Archive
-from phrasemill.sources.delivery import COMMENTS
-from phrasemill.sources.line_tables import accepted_rows
+from phrasemill.sources.delivery import COMMENTS, Load
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import KeyedTable, PartedTable
 
-MONTHS_AT_ONCE = 3
+# About a minute of cleaning, which is the most that a stop should cost unless a single month is larger.
+BACKFILL_ROWS_PER_CORE = 250_000
 
 
-class CommentStore:
-    """Each comment once, in its newest fetch.
-
-    ``outcome`` is ``inserted`` or ``updated`` if a merge wrote the row, and ``kept`` if it dates from the start.
-    """
+class LatestFetchStore(ABC):
+    """One row per comment, from its newest fetch. A merge writes only the rows that change, all of them or none."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, folder, ["id"])
 
+    @abstractmethod
     def start(self, fetches: DataFrame) -> None:
-        self._table.replace(latest_rows(fetches.select(COMMENTS.schema.names)).withColumn("outcome", F.lit("kept")))
+        """Fill the store from the archive's comments."""
 
+    @abstractmethod
     def merge(self, delivered: DataFrame) -> None:
         """Take over the accepted lines of a comment dump where they are new, or newer than the stored fetch."""
-        changes = _newer_than_stored(delivered.select("line_id", *COMMENTS.schema.names), self._table)
-        outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-        self._table.upsert(changes.withColumn("outcome", outcome).drop("stored"))
+
+    def exists(self) -> bool:
+        return self._table.exists()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _newer_than_stored(self, delivered: DataFrame, *stored_columns: str) -> DataFrame:
+        """Each id's best delivered line if it beats the stored row, which comes along as the struct ``stored``.
 
-class CleanedStore:
-    """Each comment's newest body with its cleaned strings; ``recleaned`` says whether a refresh had to clean it."""
+        The best line is the one fetched last, then the one delivered last; one without a fetch time counts as oldest.
+        """
+        offered = latest_rows(delivered, by=F.struct("retrieved_on", "line_id")).drop("line_id")
+        stored = self._table.lookup(delivered.select("id").distinct())
+        packed = stored.select("id", F.struct("retrieved_on", *stored_columns).alias("stored"))
+        newer = F.col("stored").isNull() | (F.col("retrieved_on") > F.col("stored.retrieved_on"))
+        return offered.join(packed, "id", "left").where(newer)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["id"])
+
+class CommentStore(LatestFetchStore):
+    """The raw comments. ``outcome`` is ``inserted`` or ``updated`` if a merge wrote the row, and otherwise ``kept``."""
+
+    def start(self, fetches: DataFrame) -> None:
+        self._table.replace(latest_rows(fetches.select(COMMENTS.schema.names)).withColumn("outcome", F.lit("kept")))
+
+    def merge(self, delivered: DataFrame) -> None:
+        changes = self._newer_than_stored(delivered.select("line_id", *COMMENTS.schema.names))
+        outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+        self._table.upsert(changes.withColumn("outcome", outcome).drop("stored"))
+
+
+class CleanedStore(LatestFetchStore):
+    """The bodies with their cleaned strings. A merge cleans only new and changed ones, and marks them ``recleaned``."""
 
     def start(self, fetches: DataFrame) -> None:
         latest = latest_rows(fetches.select("id", "retrieved_on", "body"))
         self._table.replace(with_record(latest).withColumn("recleaned", F.lit(False)))
 
-    def refresh(self, delivered: DataFrame) -> None:
-        """Merge a comment dump as :class:`CommentStore` does. A body that hasn't changed keeps its stored strings."""
+    def merge(self, delivered: DataFrame) -> None:
         offered = delivered.select("line_id", "id", "retrieved_on", "body")
-        changes = _newer_than_stored(offered, self._table, "body", *RECORD_FIELDS)
+        changes = self._newer_than_stored(offered, "body", *RECORD_FIELDS)
         recleaned = F.col("stored").isNull() | ~F.col("body").eqNullSafe(F.col("stored.body"))
         cleaned = with_record(changes.withColumn("new_body", F.when(recleaned, F.col("body"))), "new_body")
-        strings = (F.when(recleaned, F.col(name)).otherwise(F.col("stored")[name]).alias(name) for name in RECORD_FIELDS)
+        strings = (
+            F.when(recleaned, F.col(name)).otherwise(F.col("stored")[name]).alias(name) for name in RECORD_FIELDS
+        )
         self._table.upsert(cleaned.select("id", "retrieved_on", "body", *strings, recleaned.alias("recleaned")))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-def _newer_than_stored(delivered: DataFrame, table: KeyedTable, *stored_columns: str) -> DataFrame:
-    """Each id's best delivered line if it beats the stored row, which comes along as the struct ``stored``.
-
-    The best line is the one fetched last, then the one delivered last; a line without a fetch time counts as oldest.
-    """
-    offered = latest_rows(delivered, by=F.struct("retrieved_on", "line_id")).drop("line_id")
-    stored = table.lookup(delivered.select("id").distinct())
-    paired = offered.join(stored.select("id", F.struct("retrieved_on", *stored_columns).alias("stored")), "id", "left")
-    return paired.where(F.col("stored").isNull() | (F.col("retrieved_on") > F.col("stored.retrieved_on")))
-
-
-def backfill_months(fetches: DataFrame, store: PartedTable, redo: Collection[str] = ()) -> list[str]:
-    """Clean every fetch into the part of its month, and return the months that were written.
-
-    Months that the store has finished are skipped unless they are in ``redo``. Each month is selected by a range of
-    ``created_utc``, which reaches the scan and skips most of an archive that is stored in fetch order.
-    """
-    finished = set(store.finished_parts()) - set(redo)
-    spans = fetches.groupBy(utc_month()).agg(F.min("created_utc").alias("first"), F.max("created_utc").alias("last"))
-    due = sorted(span for span in spans.collect() if span.utc_month not in finished)
 
-    def clean(span: Row) -> str:
-        month = fetches.where(F.col("created_utc").between(span.first, span.last))
-        bodies = spread(month.select(F.lit(span.utc_month).alias("utc_month"), "id", "retrieved_on", "body"))
-        store.part(span.utc_month).write(with_record(bodies).drop("body"))
-        return span.utc_month
+class MonthlyStore:
+    """Every fetch with its cleaned strings, divided by the month in which the comment was posted."""
+
+    def __init__(self, spark: SparkSession, folder: str, rows_per_pass: int | None = None):
+        self._table = PartedTable(spark, folder, "utc_month")
+        self._rows_per_pass = rows_per_pass or cores(spark) * BACKFILL_ROWS_PER_CORE
+
+    def backfill(self, fetches: DataFrame, redo: Collection[str] = ()) -> list[str]:
+        """Clean the months that are unfinished or in ``redo``, and return their names.
+
+        Small months share a pass, and each pass is committed on its own. It selects a range of ``created_utc``, which
+        reaches the scan and skips most of an archive that is stored in fetch order.
+        """
+        finished = set(self._table.parts()) - set(redo)
+        months = fetches.groupBy(utc_month()).agg(
+            F.count("*").alias("rows"), F.min("created_utc").alias("first"), F.max("created_utc").alias("last")
+        )
+        due = sorted(month for month in months.collect() if month.utc_month not in finished)
+        for together in self._passes(due):
+            in_range = fetches.where(F.col("created_utc").between(together[0].first, together[-1].last))
+            dated = in_range.select(utc_month(), "id", "retrieved_on", "body")
+            bodies = spread(dated.where(F.col("utc_month").isin([month.utc_month for month in together])))
+            # The writer needs the months in order; sorting before cleaning moves a sixth of the bytes.
+            self._table.write(with_record(bodies.sortWithinPartitions("utc_month")).drop("body"))
+        return [month.utc_month for month in due]
 
-    return map_concurrently(fetches.sparkSession, clean, due, MONTHS_AT_ONCE)
+    def read(self) -> DataFrame:
+        strings = ", ".join(f"{name} string" for name in RECORD_FIELDS)
+        return self._table.read(f"utc_month string, id string, retrieved_on bigint, {strings}")
+
+    def summary(self) -> DataFrame:
+        """What each stored month holds: its rows, characters and n-grams."""
+        totals = {
+            "parsed_chars": F.length("parsed"),
+            "unigram_count": item_count("unigrams"),
+            "bigram_count": item_count("bigrams"),
+            "trigram_count": item_count("trigrams"),
+        }
+        months = self.read().groupBy("utc_month")
+        return months.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("parsed").isNull()).alias("null_bodies"),
+            F.count_if(F.col("parsed") == "").alias("empty_texts"),
+            *(F.zeroifnull(F.sum(size)).alias(name) for name, size in totals.items()),
+        )
+
+    def _passes(self, months: list[Row]) -> Iterator[list[Row]]:
+        together, rows = [], 0
+        for month in months:
+            if together and rows + month.rows > self._rows_per_pass:
+                yield together
+                together, rows = [], 0
+            together.append(month)
+            rows += month.rows
+        if together:
+            yield together
 
 
 def run_backfill(spark: SparkSession, source: str, output: str, redo: Collection[str] = ()) -> DataFrame:
     """Clean the unfinished months of the archive ``source`` into ``output``, and report what each month holds."""
-    store = PartedTable(spark, output)
-    backfill_months(Archive(spark, source).comments(), store, redo)
-    cleaned = store.read(", ".join(f"{name} string" for name in ("utc_month", *RECORD_FIELDS)))
-    return cleaned.groupBy("utc_month").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("parsed").isNull()).alias("null_bodies"),
-        F.count_if(F.col("parsed") == "").alias("empty_texts"),
-        F.sum(F.coalesce(F.length("parsed"), F.lit(0))).alias("parsed_chars"),
-        *(F.sum(_item_count(f"{kind}s")).alias(f"{kind}_count") for kind in ("unigram", "bigram", "trigram")),
-    )
+    store = MonthlyStore(spark, output)
+    store.backfill(Archive(spark, source).comments(), redo)
+    return store.summary()
 
 
-def _item_count(listing: str) -> Column:
-    spaces = F.octet_length(listing) - F.octet_length(F.replace(listing, F.lit(" ")))
-    return F.when(F.col(listing) != "", spaces + 1).otherwise(0)
+def run_merge(spark: SparkSession, source: str, output: str, archive: str) -> DataFrame:
+    """Merge the comment dump under ``source`` into the stores ``output/comments`` and ``output/cleaned``.
+
+    A store that doesn't exist yet starts from ``archive``. The dump's rejected lines are kept in ``output/deliveries``.
+    """
+    delivered = Load.write(COMMENTS.check(COMMENTS.read(spark, source)), f"{output}/deliveries").accepted()
+    comments, cleaned = CommentStore(spark, f"{output}/comments"), CleanedStore(spark, f"{output}/cleaned")
+    for store in (comments, cleaned):
+        if not store.exists():
+            store.start(Archive(spark, archive).comments())
+        store.merge(delivered)
+    return comments.read()
 
 
 def comment_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The archive's comments after merging in the delivered dump, with what the merge did to each."""
-    archive = Archive(spark, tables)
-    store = CommentStore(spark, new_folder(spark, "comment-store"))
-    store.start(archive.comments())
-    store.merge(accepted_rows(archive, COMMENTS))
-    return store.read()
+    return _start_and_merge(CommentStore(spark, new_folder(spark, "comment-store")), Archive(spark, tables))
 
 
 def cleaned_store_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned comments after merging in the delivered dump, cleaning only new and changed bodies."""
-    archive = Archive(spark, tables)
     store = CleanedStore(spark, new_folder(spark, "cleaned-store"))
-    store.start(archive.comments())
-    store.refresh(accepted_rows(archive, COMMENTS))
-    return store.read().drop("body")
+    return _start_and_merge(store, Archive(spark, tables)).drop("body")
 
 
 def cleaned_store_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the whole archive into a table divided by month, and count each month's rows, characters and n-grams."""
     return run_backfill(spark, tables, new_folder(spark, "backfill"))
+
+
+def _start_and_merge(store: LatestFetchStore, archive: Archive) -> DataFrame:
+    _, delivered = run_concurrently(
+        archive.spark, lambda: store.start(archive.comments()), lambda: accepted_rows(archive, COMMENTS)
+    )
+    store.merge(delivered)
+    return store.read()

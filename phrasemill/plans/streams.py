@@ -1,76 +1,89 @@
-"""Replay the archive through the stream jobs in several batches, and return what they have stored at the end."""
+"""Run the stream jobs. The queries replay the archive through them and return what they have stored at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
 from phrasemill.functions.labels import MAIN_TARGET
-from phrasemill.plans.documents import fit_vocabulary, rated_examples
-from phrasemill.plans.scoring import fit_sentiment_models
-from phrasemill.sources.archive import Archive
+from phrasemill.models.logistic import TextModels
+from phrasemill.operators.partitioning import cores
+from phrasemill.plans.classifiers import fit_sentiment_models
+from phrasemill.plans.documents import rated_vocabulary
+from phrasemill.sources.archive import SCHEMAS, Archive
 from phrasemill.sources.delivery import COMMENTS
-from phrasemill.sources.line_tables import stored_lines
+from phrasemill.sources.lines import stream_lines
 from phrasemill.storage.scratch import new_folder
-from phrasemill.streaming.arrivals import replay
+from phrasemill.streaming.arrivals import arriving_rows, replay
 from phrasemill.streaming.enrichment import AttachTitles, Featurize, SanitizeDumps, ScoreComments
 from phrasemill.streaming.stateful import DailyTopBigrams, LatestComments, PairRatings, RunningVocabulary
 
 
+def run_stream_sanitize(spark: SparkSession, source: str, output: str, follow: bool = False) -> DataFrame:
+    """Clean the comment dumps that have landed in ``source`` since the last run; ``follow`` keeps waiting for more."""
+    return SanitizeDumps(spark, output).run(stream_lines(spark, source, cores(spark)), follow=follow)
+
+
+def run_stream_scoring(spark: SparkSession, source: str, output: str, models: str, follow: bool = False) -> DataFrame:
+    """Score the Parquet comment files that are new in ``source`` with saved models; ``follow`` waits for more."""
+    comments = arriving_rows(spark, source, SCHEMAS["forum_comments"], cores(spark))
+    return ScoreComments(spark, output, TextModels.load(spark, models)).run(comments, follow=follow)
+
+
 def stream_sanitize_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The parsed text and n-grams of every accepted line of the arriving comment dump."""
-    lines = replay(stored_lines(Archive(spark, tables), COMMENTS))
-    return SanitizeDumps(spark, new_folder(spark, "stream")).catch_up(lines).drop("file_name")
+    lines = replay(Archive(spark, tables), COMMENTS.archive_table, "line_id", "file_name", "line")
+    return SanitizeDumps(spark, new_folder(spark, "stream")).run(lines).drop("file_name")
 
 
 def stream_comment_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Every arriving comment whose submission is known, with the latest title of that."""
     job = AttachTitles(spark, new_folder(spark, "stream"), Archive(spark, tables).latest_titles())
-    return job.catch_up(_arriving_comments(spark, tables, "id", "retrieved_on", "link_id"))
+    return job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "link_id"))
 
 
 def stream_ratings_meet_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Every pair of an arriving rating and an arriving fetch of its comment, with both training labels."""
-    ratings = replay(Archive(spark, tables).ratings().select("input_id", MAIN_TARGET))
+    ratings = replay(Archive(spark, tables), "comment_labels", "input_id", MAIN_TARGET)
     comments = _arriving_comments(spark, tables, "id", "retrieved_on", "body")
-    return PairRatings(spark, new_folder(spark, "stream")).catch_up(ratings, comments)
+    return PairRatings(spark, new_folder(spark, "stream")).run(ratings, comments)
 
 
 def stream_latest_comments(spark: SparkSession, tables: str) -> DataFrame:
     """One cleaned, current row per comment, while its fetches arrive out of order."""
     comments = _arriving_comments(spark, tables, "id", "retrieved_on", "score", "body")
-    return LatestComments(spark, new_folder(spark, "stream")).catch_up(comments)
+    return LatestComments(spark, new_folder(spark, "stream")).run(comments)
 
 
 def stream_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The vocabulary from running term counts; in the end it equals that of a fit on the whole corpus."""
     job = RunningVocabulary(spark, new_folder(spark, "stream"))
-    job.catch_up(_arriving_comments(spark, tables, "body"))
+    job.run(_arriving_comments(spark, tables, "body"))
     return job.vocabulary().entries.drop("term_index")
 
 
 def stream_featurize(spark: SparkSession, tables: str) -> DataFrame:
     """Every arriving comment as ``term:count`` pairs under the rated vocabulary, and how many terms fall outside."""
-    job = Featurize(spark, new_folder(spark, "stream"), fit_vocabulary(rated_examples(Archive(spark, tables))))
-    stored = job.catch_up(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
+    job = Featurize(spark, new_folder(spark, "stream"), rated_vocabulary(Archive(spark, tables)))
+    stored = job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
     return job.vocabulary.spell_out(stored).select(
         "id",
         "retrieved_on",
         "features",
-        (F.col("term_count") - vectors.total("vector")).alias("unknown_count"),
+        (F.col("term_count") - vectors.total_count("vector")).alias("unknown_count"),
     )
 
 
 def stream_daily_top_bigrams(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's ten most used bigrams, corrected as late comments arrive."""
     comments = _arriving_comments(spark, tables, "created_utc", "body")
-    return DailyTopBigrams(spark, new_folder(spark, "stream")).catch_up(comments)
+    return DailyTopBigrams(spark, new_folder(spark, "stream")).run(comments)
 
 
 def stream_score_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Every arriving comment's probabilities of positive and negative sentiment under models saved beforehand."""
     job = ScoreComments(spark, new_folder(spark, "stream"), fit_sentiment_models(Archive(spark, tables)))
-    return job.catch_up(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
+    return job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
 
 
 def _arriving_comments(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    return replay(Archive(spark, tables).comments().select(*columns))
+    return replay(Archive(spark, tables), "forum_comments", *columns)

@@ -11,10 +11,10 @@ from phrasemill.operators.counting import count_terms, tally
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
-from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary, rated_examples
+from phrasemill.plans.deliveries import accepted_rows
+from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary, rated_examples, rated_vocabulary
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS
-from phrasemill.sources.line_tables import accepted_rows
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import Table
 
@@ -73,12 +73,13 @@ def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
-    stored, vocabulary = write_vectors(corpus_for_two_passes(Archive(spark, tables), "id"), new_folder(spark, "vectors"))
+    documents = corpus_for_two_passes(Archive(spark, tables), "id")
+    stored, vocabulary = write_vectors(documents, new_folder(spark, "vectors"))
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),
         vectors.nonzeros("vector"),
-        vectors.total("vector").alias("known_terms"),
+        vectors.total_count("vector").alias("known_terms"),
         vectors.index_listing("vector").alias("features"),
     )
 
@@ -123,9 +124,9 @@ def vocabulary_floor_sweep(spark: SparkSession, tables: str) -> DataFrame:
 def vocabulary_coverage_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Month by month, how much of the corpus the vocabulary of the rated comments knows."""
     archive = Archive(spark, tables)
-    vocabulary = fit_vocabulary(rated_examples(archive))
+    vocabulary = rated_vocabulary(archive)
     documents = vocabulary.vectorize(with_terms(archive.bodies("created_utc"))).select(
-        utc_month(), F.size("terms").alias("terms"), vectors.total("vector").alias("known")
+        utc_month(), F.size("terms").alias("terms"), vectors.total_count("vector").alias("known")
     )
     months = documents.groupBy("utc_month").agg(
         F.count("*").alias("documents"),
@@ -139,11 +140,13 @@ def vocabulary_coverage_by_month(spark: SparkSession, tables: str) -> DataFrame:
 def token_quirk_impact(spark: SparkSession, tables: str) -> DataFrame:
     """The vocabulary entries that legacy tokens add, lose or miscount compared with clean terms."""
     parsed = Archive(spark, tables).bodies().select(parsed_text("body").alias("parsed"))
-    lists = parsed.select(ngrams.tokens("parsed").alias("tokens"), ngrams.terms("parsed").alias("terms"))
-    counts = tally(lists, "feature", token_documents=F.array_distinct("tokens"), term_documents=F.array_distinct("terms"))
+    tokens, terms = F.array_distinct(ngrams.tokens("parsed")), F.array_distinct(ngrams.terms("parsed"))
+    counts = tally(parsed, "feature", token_documents=tokens, term_documents=terms)
     as_token, as_term = F.col("token_documents"), F.col("term_documents")
     effect = (
-        F.when(as_term < MIN_DOCUMENTS, "only_token").when(as_token < MIN_DOCUMENTS, "only_term").otherwise("miscounted")
+        F.when(as_term < MIN_DOCUMENTS, "only_token")
+        .when(as_token < MIN_DOCUMENTS, "only_term")
+        .otherwise("miscounted")
     )
     differing = counts.where((as_token != as_term) & (F.greatest(as_token, as_term) >= MIN_DOCUMENTS))
     return differing.withColumn("effect", effect)

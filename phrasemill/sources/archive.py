@@ -1,20 +1,42 @@
 """The typed archive: a folder with one Parquet table per name."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.operators.partitioning import spread
 from phrasemill.operators.ranking import latest_rows
 
-
+_LINES = "line_id bigint, file_name string, line string"
+
+# The columns that the jobs use. Stating them spares every query a job that reads file footers.
+SCHEMAS = {
+    "forum_comments": """
+        id string, body string, created_utc bigint, link_id string, author_flair_text string, author string,
+        community string, parent_id string, score bigint, retrieved_on bigint""",
+    "forum_submissions": "id string, title string, selftext string, retrieved_on bigint",
+    "comment_labels": "input_id string, labeldem int, labelgop int, labeldjt int",
+    "comment_lines": _LINES,
+    "submission_lines": _LINES,
+    "label_lines": _LINES,
+    "joined_records": "record_id bigint, file_name string, record_text string",
+    "contractions": "bare string, restored string",
+    "documents": "doc_id bigint, text string",
+}
+
+
+@dataclass(frozen=True)
 class Archive:
     """Comments and submissions have one row per fetch, so their ids repeat; ratings have one row per rater."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def comments(self) -> DataFrame:
         return self.table("forum_comments")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from phrasemill.operators.partitioning import estimated_bytes
-from phrasemill.sources.lines import QUOTED_FIELD
+from phrasemill.sources.csv_records import QUOTED_FIELD
 from phrasemill.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
     """Replace the export in ``folder`` by UTF-8 files with headers, and return their path.
 
     Null is written as nothing and the empty string as ``""``. ``single_file`` asks for one file. It is meant for
-    stored tables, whose size is known, and holds up to ``MAX_SINGLE_FILE_BYTES``; larger ones are written in parallel.
+    stored tables, whose size is known; one over ``MAX_SINGLE_FILE_BYTES`` is written in parallel all the same.
     """
     if single_file and estimated_bytes(rows) <= MAX_SINGLE_FILE_BYTES:
         rows = rows.coalesce(1)
@@ -86,6 +86,13 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the current export in ``folder`` back, keeping null and the empty string apart."""
-    # The reader turns an unquoted empty field into ``nullValue`` and that into null; no real text may equal it.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    reader = spark.read.options(
+        **_DIALECT,
+        multiLine=True,
+        mode="FAILFAST",
+        # The reader turns an unquoted empty field into this value and that into null, so no real text may equal it.
+        nullValue=uuid.uuid4().hex,
+        # The default is the NUL character, which would then vanish from fields that hold quotes.
+        charToEscapeQuoteEscaping='"',
+    )
     return reader.schema(schema).csv(VersionedFolder(spark, folder).current().path)

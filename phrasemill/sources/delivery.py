@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,35 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 
 from phrasemill.functions.labels import TARGETS, in_domain
 from phrasemill.sources.csv_files import check_csv_records
+from phrasemill.sources.csv_records import read_csv_records
 from phrasemill.sources.json_lines import check_json_lines
-from phrasemill.sources.lines import read_csv_records, read_lines
+from phrasemill.sources.lines import read_lines
 from phrasemill.storage.tables import Table
+from phrasemill.storage.versions import VersionedFolder
 
 TEXT, LABEL, SECONDS = StringType(), IntegerType(), LongType()
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """How files of one kind are cut into lines, and what a valid line holds."""
+    """How files of one kind are shipped and cut into lines, what a valid line holds, and where lines are archived."""
 
     name: str
+    archive_table: str
     schema: StructType
     validate: Callable[[DataFrame, StructType], DataFrame]
+    compression: str = "none"
     multi_line: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """``line_id``, ``file_name`` and ``line`` of all files under a path, compressed or not."""
-        return read_csv_records(spark, folder) if self.multi_line else read_lines(spark, folder)
+        """``line_id``, ``file_name`` and ``line`` of all files under a path, compressed or not.
+
+        Of another job's output folder, only the current version is read.
+        """
+        versions = VersionedFolder(spark, folder)
+        path = versions.current().path if versions.exists() else folder
+        return read_csv_records(spark, path) if self.multi_line else read_lines(spark, path)
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``status`` and, if that is ``accepted``, its typed fields."""
@@ -48,15 +58,25 @@ def _check_ratings(lines: DataFrame, schema: StructType) -> DataFrame:
 
 COMMENTS = FileKind(
     "comments",
+    "comment_lines",
     _schema(id=TEXT, body=TEXT, created_utc=SECONDS, link_id=TEXT, author_flair_text=TEXT, retrieved_on=SECONDS),
     check_json_lines,
+    compression="bzip2",
 )
 SUBMISSIONS = FileKind(
-    "submissions", _schema(id=TEXT, title=TEXT, selftext=TEXT), check_json_lines, renames={"id": "submission_id"}
+    "submissions",
+    "submission_lines",
+    _schema(id=TEXT, title=TEXT, selftext=TEXT),
+    check_json_lines,
+    compression="bzip2",
+    renames={"id": "submission_id"},
+)
+RATINGS = FileKind(
+    "ratings", "label_lines", _schema(input_id=TEXT, labeldem=LABEL, labelgop=LABEL, labeldjt=LABEL), _check_ratings
 )
-RATINGS = FileKind("ratings", _schema(input_id=TEXT, labeldem=LABEL, labelgop=LABEL, labeldjt=LABEL), _check_ratings)
 JOINED = FileKind(
     "joined",
+    "joined_records",
     _schema(
         input_id=TEXT,
         body=TEXT,
@@ -72,8 +92,21 @@ JOINED = FileKind(
     check_csv_records,
     multi_line=True,
 )
+KINDS = {kind.name: kind for kind in (COMMENTS, SUBMISSIONS, RATINGS, JOINED)}
+
+# Gives a job the lines of the kind of file that it asks for.
+LineSource = Callable[[FileKind], DataFrame]
+
 
+def with_area(checked: DataFrame) -> DataFrame:
+    """Add the ``area`` that a checked line is stored in. Only the quarantine keeps the text of the line."""
+    accepted = F.col("status") == "accepted"
+    return checked.withColumns(
+        {"line": F.when(~accepted, F.col("line")), "area": F.when(accepted, "accepted").otherwise("quarantine")}
+    )
 
+
+@dataclass(frozen=True)
 class Load:
     """The stored outcome of checking a delivery.
 
@@ -81,26 +114,24 @@ class Load:
     (``area=quarantine``). The two become visible together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = Table(spark, folder)
+    stored: DataFrame
+
+    @classmethod
+    def write(cls, checked: DataFrame, folder: str) -> Self:
+        """Store the result of :meth:`FileKind.check`, along with any columns that the caller has derived from it."""
+        return cls(Table(checked.sparkSession, folder).write(with_area(checked), partition_by=["area"]))
 
     @classmethod
-    def write(cls, lines: DataFrame, kind: FileKind, folder: str) -> "Load":
-        accepted = F.col("status") == "accepted"
-        routed = kind.check(lines).withColumns(
-            {"line": F.when(~accepted, F.col("line")), "area": F.when(accepted, "accepted").otherwise("quarantine")}
-        )
-        load = cls(lines.sparkSession, folder)
-        load._table.write(routed, partition_by=["area"])
-        return load
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(Table(spark, folder).read())
 
     def accepted(self) -> DataFrame:
-        """``line_id``, ``file_name`` and the typed fields of the accepted lines."""
-        return self._table.read().where(F.col("area") == "accepted").drop("area", "status", "line")
+        """``line_id``, ``file_name`` and the fields of the accepted lines."""
+        return self.stored.where(F.col("area") == "accepted").drop("area", "status", "line")
 
     def quarantine(self) -> DataFrame:
-        return self._table.read().where(F.col("area") == "quarantine").select("line_id", "file_name", "status", "line")
+        return self.stored.where(F.col("area") == "quarantine").select("line_id", "file_name", "status", "line")
 
     def outcomes(self) -> DataFrame:
-        """``line_id``, ``status`` and the typed fields of every line."""
-        return self._table.read().drop("area", "file_name", "line")
+        """``line_id``, ``status`` and the fields of every line."""
+        return self.stored.drop("area", "file_name", "line")

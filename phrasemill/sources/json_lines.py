@@ -1,6 +1,7 @@
 """Validate and decode lines of JSON, and discover their ragged schema."""
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -9,10 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-# Spark's defaults accept text that isn't JSON.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_NO_LIMIT = str(2**31 - 1)
 
-_END_MARK = "end of the line"
+# Spark's defaults accept some text that isn't JSON, and refuse some that is.
+_EXACTLY_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -22,14 +30,15 @@ def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     that holds another kind of value gets its JSON text. A bigint may be quoted; anything else in its place is null.
     """
     as_text = ", ".join(f"{name}: string" for name in schema.names)
-    # from_json ignores whatever follows the first value. Parsed in a list ahead of an end mark, a line has to be
-    # exactly one value.
-    listed = F.concat(F.lit('{"objects":['), "line", F.lit(f',{{"id":"{_END_MARK}"}}]}}'))
-    decoded = lines.withColumn("decoded", F.from_json(listed, f"objects array<struct<{as_text}>>, corrupt string", _STRICT))
-
-    objects = F.col("decoded.objects")
-    post = F.get(objects, 0)
-    well_formed = F.col("decoded.corrupt").isNull() & post.isNotNull() & F.get(objects, 1)["id"].eqNullSafe(_END_MARK)
+    # from_json ignores whatever follows the first value. Parsed in a list ahead of a mark that it can't know, a line
+    # has to be exactly one value.
+    mark = f"mark_{uuid.uuid4().hex}"
+    listed = F.concat(F.lit(f'{{"{mark}":['), "line", F.lit(f',{{"id":"{mark}"}}]}}'))
+    list_schema = f"{mark} array<struct<{as_text}>>, corrupt string"
+    decoded = lines.withColumn("decoded", F.from_json(listed, list_schema, _EXACTLY_JSON))
+
+    post, after = (F.get(F.col("decoded")[mark], place) for place in (0, 1))
+    well_formed = F.col("decoded.corrupt").isNull() & post.isNotNull() & after["id"].eqNullSafe(mark)
     status = (
         F.when(F.col("line").rlike(r"\A[ \t]*+\z"), "blank")
         .when(~well_formed, "malformed")
@@ -51,7 +60,7 @@ def count_field_types(lines: DataFrame) -> DataFrame:
 
     Only lines that are one JSON object count; that object is itself listed, under a null path. Spark's schema
     inference merges mixed types and drops empty objects, so lines are walked in Python, and each batch sends on
-    only its counts.
+    only its counts. The helpers are local so that they travel with the task; executors don't need this package.
     """
     type_names = {
         str: "string",
@@ -66,9 +75,9 @@ def count_field_types(lines: DataFrame) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def fields_of(line: str) -> set[tuple[str | None, str]]:
+    def fields_of(line: str, decoder: json.JSONDecoder) -> set[tuple[str | None, str]]:
         try:
-            root = json.loads(line, parse_constant=refuse)
+            root = decoder.decode(line)
         except (ValueError, RecursionError):
             return set()
         found = set()
@@ -83,8 +92,10 @@ def count_field_types(lines: DataFrame) -> DataFrame:
         return found
 
     def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Only the type of an integer matters, and Python refuses to convert a very long one.
+        decoder = json.JSONDecoder(parse_constant=refuse, parse_int=len)
         for batch in batches:
-            counts = Counter(field for line in batch["line"] for field in fields_of(line))
+            counts = Counter(field for line in batch["line"] for field in fields_of(line, decoder))
             rows = [(path, json_type, count) for (path, json_type), count in counts.items()]
             yield pd.DataFrame(rows, columns=["field_path", "json_type", "line_count"])
 

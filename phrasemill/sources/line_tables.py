@@ -1,79 +1,83 @@
-"""Deliveries that are kept in the archive, one row per line, and restoring them to files for the file-based jobs."""
+"""Deliveries that the archive keeps as tables, one row per line.
+
+They are unpacked into files and read from there, so that reprocessing one runs the same readers as a live delivery.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import map_concurrently
+from phrasemill.operators.partitioning import cores, estimated_bytes
 from phrasemill.sources.archive import Archive
-from phrasemill.sources.delivery import FileKind, Load
-from phrasemill.sources.lines import QUOTED_FIELD
+from phrasemill.sources.csv_records import BYTE_ORDER_MARK, QUOTED_FIELD
+from phrasemill.sources.delivery import FileKind
 from phrasemill.storage.scratch import new_folder
 
-LINES_PER_PIECE = 250_000
-
-# Kind of file: (table, id column, text column, compression of its files).
-LINE_TABLES = {
-    "comments": ("comment_lines", "line_id", "line", "bzip2"),
-    "submissions": ("submission_lines", "line_id", "line", "bzip2"),
-    "ratings": ("label_lines", "line_id", "line", "none"),
-    "joined": ("joined_records", "record_id", "record_text", "none"),
-}
+# Of stored, compressed lines. The text of an unpacked file is a few times that.
+BYTES_PER_FILE = 8 * 2**20
+MIN_BYTES_PER_FILE = 64 * 2**10
 
 _SOUND_FIELD = rf'(?:{QUOTED_FIELD}|[^",\n]*+)'
 
 
-def table_name(kind: FileKind) -> str:
-    return LINE_TABLES[kind.name][0]
-
-
-def stored_lines(archive: Archive, kind: FileKind) -> DataFrame:
-    """``line_id``, ``file_name`` and ``line`` straight from the archive."""
-    table, line_id, line, _ = LINE_TABLES[kind.name]
-    return archive.table(table).select(F.col(line_id).alias("line_id"), "file_name", F.col(line).alias("line"))
+@dataclass(frozen=True)
+class ArchivedDelivery:
+    """The delivery in an archive. ``compressed`` unpacks dumps to bz2 files, as they are shipped."""
+
+    archive: Archive
+    compressed: bool = True
+
+    def stored_lines(self, kind: FileKind) -> DataFrame:
+        """``line_id``, ``file_name`` and ``line`` straight from the table."""
+        return self.archive.table(kind.archive_table).toDF("line_id", "file_name", "line")
+
+    def lines(self, kind: FileKind) -> DataFrame:
+        """The lines as read from the unpacked files, under the names and numbers that they have there."""
+        return self._unpack(kind, self._file_count(kind)).unionByName(self._left_packed(kind))
+
+    def identified_lines(self, kind: FileKind) -> DataFrame:
+        """The same lines under the ``line_id`` and ``file_name`` that they have in the archive.
+
+        The n-th line read from a file is the n-th stored line that went into it. One shuffle by file pairs them up.
+        """
+        files = self._file_count(kind)
+        stored = self.stored_lines(kind).where(_survives_a_file(kind))
+        names = stored.select(_file_no(files), "line_id", "file_name", F.lit(True).alias("stored"))
+        file_no = F.regexp_extract("file_name", r"/part-(\d+)-[^/]*\z", 1).cast("int").alias("file_no")
+        texts = self._unpack(kind, files).select(file_no, "line_id", "line")
+        paired = (
+            names.unionByName(texts, allowMissingColumns=True)
+            .repartitionById(files, "file_no")
+            .withColumn("place", F.row_number().over(Window.partitionBy("file_no", "stored").orderBy("line_id")))
+            .groupBy("file_no", "place")
+            .agg(F.max_by("line_id", "stored").alias("line_id"), *(F.max(c).alias(c) for c in ("file_name", "line")))
+        )
+        return paired.drop("file_no", "place").unionByName(self._left_packed(kind))
 
+    def _file_count(self, kind: FileKind) -> int:
+        size = estimated_bytes(self.stored_lines(kind))
+        return max(size // BYTES_PER_FILE, min(size // MIN_BYTES_PER_FILE + 1, cores(self.archive.spark)))
 
-def accepted_rows(archive: Archive, kind: FileKind) -> DataFrame:
-    """Load the stored lines into scratch space, rejected ones aside, and return the typed rows."""
-    return Load.write(stored_lines(archive, kind), kind, new_folder(archive.spark, kind.name)).accepted()
+    def _unpack(self, kind: FileKind, files: int) -> DataFrame:
+        """Deal the lines evenly into files, so that no task has to write all of a huge one, and read them again."""
+        folder = new_folder(self.archive.spark, f"{kind.name}-files")
+        dealt = self.stored_lines(kind).where(_survives_a_file(kind)).repartitionById(files, _file_no(files))
+        writer = dealt.sortWithinPartitions("line_id").select("line").write.option("maxRecordsPerFile", 0)
+        writer.text(folder, compression=kind.compression if self.compressed else "none")
+        return kind.read(self.archive.spark, folder)
 
+    def _left_packed(self, kind: FileKind) -> DataFrame:
+        """The lines that a file wouldn't give back as they are. They go to validation directly."""
+        return self.stored_lines(kind).where(~_survives_a_file(kind))
 
-def restore_files(archive: Archive, *kinds: FileKind) -> str:
-    """Write deliveries out as files, and return a scratch folder with one subfolder per kind.
 
-    A long file is restored as several pieces, so that no task has to write all of it.
-    """
-    folder = new_folder(archive.spark, "delivery")
+def _file_no(files: int) -> Column:
+    return F.pmod(F.hash("line_id"), files).alias("file_no")
 
-    def restore(kind: FileKind) -> None:
-        line = F.col("line")
-        # A line that itself ends in a carriage return keeps it by getting CRLF as its line end.
-        text = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
-        pieces = stored_lines(archive, kind).withColumn("piece", _piece(kind))
-        ordered = pieces.repartition("piece").sortWithinPartitions("piece", "line_id").select("piece", text)
-        ordered.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(
-            f"{folder}/{kind.name}", compression=LINE_TABLES[kind.name][3]
-        )
 
-    map_concurrently(archive.spark, restore, kinds)
-    return folder
-
-
-def restored_lines(archive: Archive, kind: FileKind) -> DataFrame:
-    """The lines as read from restored files, each under the ``line_id`` and ``file_name`` it has in the archive."""
-    position = F.row_number().over(Window.partitionBy("piece").orderBy("line_id")).alias("position")
-    names = stored_lines(archive, kind).select("line_id", "file_name", _piece(kind).alias("piece")).select("*", position)
-    texts = (
-        kind.read(archive.spark, restore_files(archive, kind))
-        .withColumn("piece", F.regexp_extract("file_name", r"/piece=([^/]+)/[^/]+\z", 1))
-        .select("piece", position, "line")
-    )
-    return texts.join(names, ["piece", "position"]).select("line_id", "file_name", "line")
-
-
-def _piece(kind: FileKind) -> Column:
-    """The piece that a line goes to. A record with broken quoting gets its own, where it can't swallow others."""
-    stretch = F.expr(f"line_id div {LINES_PER_PIECE}").cast("string")
-    if kind.multi_line:
-        sound = F.col("line").rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
-        stretch = F.when(sound, stretch).otherwise(F.concat(F.lit("record"), "line_id"))
-    return F.concat_ws("-", F.hex(F.xxhash64("file_name")), stretch)
+def _survives_a_file(kind: FileKind) -> Column:
+    """False for a line whose ends a reader would take for markup, or that would fall apart or swallow the next."""
+    line = F.col("line")
+    delimited = line.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z") if kind.multi_line else ~line.contains("\n")
+    return delimited & ~line.startswith(BYTE_ORDER_MARK) & ~line.endswith("\r")

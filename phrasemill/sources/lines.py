@@ -1,111 +1,39 @@
-"""Read text files as numbered lines, and CSV files as numbered records, in parallel within each file.
+"""Read text files as numbered lines.
 
-Both readers give ``line_id`` (unique, and rising within a file), ``file_name`` and ``line`` (the text as delivered,
-without its line end). Keeping the text is what lets a load put a rejected line aside unchanged.
+The readers give ``line_id`` (rising within a file), ``file_name`` and ``line`` (the text as delivered, without its
+line end). Keeping the text is what lets a load put a rejected line aside unchanged.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.storage.scratch import materialize
-
-LINES_PER_CHUNK = 100_000
-
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-
-# Only a quote at the start of a field opens it, so a stray quote spoils its own record and no other.
-_ANY_FIELD = rf'(?:{QUOTED_FIELD}|(?!"))[^,]*+'
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all UTF-8 files under a path. Large plain and bz2 files are split over tasks; nothing is shuffled."""
-    return _drop_carriage_return(_split_at_line_feeds(spark, folder))
+    """The lines of all UTF-8 files under a path. Large plain and bz2 files are split over tasks, without a shuffle."""
+    return drop_carriage_return(numbered(scan_lines(spark, folder)))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``file_name`` and ``line`` of the files that land in a folder, as a stream."""
+    """The lines of the files that land in a folder. Spark can't number the rows of a stream, so ``line_id`` is null."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
-    return _drop_carriage_return(text.select(*_file_and_line()))
-
-
-def read_csv_records(spark: SparkSession, folder: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """The records of all CSV files under a path, where a quoted field may span lines.
-
-    Spark's multi-line CSV reader gives each file to a single task and doesn't keep the text of a bad record. Here
-    files are split anywhere. Every chunk of lines is worked out for both cases, starting inside a quoted field or
-    not. A pass over one row per chunk then settles which case holds, and lines are grouped into their records.
-    """
-    chunk = ["file_name", "chunk"]
-    in_chunk = Window.partitionBy(*chunk).orderBy("line_id")
-    in_file = Window.partitionBy("file_name").orderBy("chunk")
-    before = (Window.unboundedPreceding, -1)
+    return drop_carriage_return(_as_lines(text, F.lit(None).cast("bigint")))
 
-    marked = _split_at_line_feeds(spark, folder).withColumns(
-        {
-            "chunk": F.expr(f"line_id div {lines_per_chunk}"),
-            "opens": leaves_quote_open(F.col("line")),
-            "stays_open": leaves_quote_open(F.concat(F.lit('"'), "line")),
-        }
-    )
-    lines = _running_quote_state(materialize(marked, "csv-lines"), in_chunk).withColumns(
-        {
-            "end_if_closed": F.when(~F.col("opens"), F.col("line_id")),
-            "end_if_open": F.when(~F.col("stays_open"), F.col("line_id")),
-        }
-    )
-    chunks = lines.groupBy(*chunk).agg(
-        *(F.max_by(name, "line_id").alias(name) for name in ("opens", "stays_open")),
-        *(F.max(name).alias(name) for name in ("end_if_closed", "end_if_open")),
-    )
-    record_end = F.when(F.col("starts_open"), F.col("end_if_open")).otherwise(F.col("end_if_closed"))
-    chunk_starts = (
-        _running_quote_state(chunks, in_file)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
-        .select(*chunk, "starts_open", F.max(record_end).over(in_file.rowsBetween(*before)).alias("earlier_end"))
-    )
-    previous_end = F.coalesce(F.max(record_end).over(in_chunk.rowsBetween(*before)), "earlier_end")
-    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    records = (
-        lines.join(chunk_starts, chunk)
-        .withColumn("previous_end", previous_end)
-        .groupBy("file_name", "previous_end")
-        .agg(F.min("line_id").alias("line_id"), F.array_join(pieces, "\n").alias("line"))
-    )
-    return _drop_carriage_return(records.select("line_id", "file_name", "line"))
 
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's text scan, cut at line feeds only."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
 
-def leaves_quote_open(text: Column) -> Column:
-    """Whether CSV text that starts at the start of a record ends inside a quoted field."""
-    return ~text.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z")
 
+def numbered(scan: DataFrame) -> DataFrame:
+    """Name and number the rows of a text scan. Spark hands out the splits of a file in order, so the ids rise."""
+    return _as_lines(scan, F.monotonically_increasing_id())
 
-def _running_quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make ``opens`` and ``stays_open`` describe all rows up to the current one instead of that row alone.
 
-    They say whether a quoted field is open after the text, if none was, or one was, before it. A row where they agree
-    fixes the state; after it, each row that ``opens`` toggles the state.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    toggle = F.col("opens").cast("long")
-    fixed_at = F.when(F.col("opens") == F.col("stays_open"), F.col("toggles") - toggle)
-    counted = rows.withColumn("toggles", F.sum(toggle).over(so_far)).withColumn("fixed_at", F.max(fixed_at).over(so_far))
-    states = {
-        name: F.coalesce(F.col("toggles") - F.col("fixed_at"), F.col("toggles") + open_at_start) % 2 == 1
-        for name, open_at_start in (("opens", 0), ("stays_open", 1))
-    }
-    return counted.withColumns(states).drop("toggles", "fixed_at")
-
-
-def _split_at_line_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.select(F.monotonically_increasing_id().alias("line_id"), *_file_and_line())
-
-
-def _file_and_line() -> tuple[Column, Column]:
-    return F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+def drop_carriage_return(lines: DataFrame) -> DataFrame:
+    """Accept CRLF line ends, while a carriage return anywhere else stays part of the text."""
+    return lines.withColumn("line", F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)"))
 
 
-def _drop_carriage_return(lines: DataFrame) -> DataFrame:
-    """Accept CRLF line ends, while a carriage return anywhere else stays part of the text."""
-    line = F.col("line")
-    return lines.withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+def _as_lines(scan: DataFrame, line_id: Column) -> DataFrame:
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    return scan.select(line_id.alias("line_id"), file_name, F.col("value").alias("line"))

@@ -15,12 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if it doesn't exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names inside a folder that match a glob pattern; none if the folder doesn't exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
     return context.getCheckpointDir()
@@ -37,7 +38,7 @@ class Intermediates:
         self._spark = spark
         self._folder = new_folder(spark, purpose)
 
-    def __enter__(self) -> "Intermediates":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:

@@ -1,5 +1,7 @@
 """The output folder of a job with several stages."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 from phrasemill.storage.tables import Table
@@ -15,7 +17,7 @@ class Stages:
         self._resume = resume
 
     @classmethod
-    def resuming(cls, spark: SparkSession, folder: str, source: str) -> "Stages":
+    def resuming(cls, spark: SparkSession, folder: str, source: str) -> Self:
         """Stages that keep what an earlier run finished. That run must have had the same ``source``."""
         run = VersionedFolder(spark, f"{folder}/run")
         if not run.exists():

@@ -29,21 +29,27 @@ class Table(VersionedFolder):
 
 
 class PartedTable:
-    """A table of named parts, such as months or stream batches. Writing a part again replaces only that part."""
+    """A table divided by a column, such as a month or a batch number. A write replaces the parts that it has rows for."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str, by: str):
+        self._table = Table(spark, folder)
+        self._by = by
 
-    def part(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+    def write(self, rows: DataFrame) -> None:
+        # Divided by a copy, the column itself stays in the files, so parts of several versions read as one table.
+        self._table.write(rows.withColumn("part", F.col(self._by)), partition_by=["part"])
 
-    def finished_parts(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if self.part(name).exists()]
+    def parts(self) -> dict[str, str]:
+        """The name of each finished part, with the folder that holds its newest rows."""
+        paths = {}
+        for version in self._table.history():
+            for name in files.list_names(self._table.spark, version.path, "part=*"):
+                paths.setdefault(name.removeprefix("part="), f"{version.path}/{name}")
+        return paths
 
     def read(self, schema: str) -> DataFrame:
         """The columns named in ``schema`` from all finished parts; no rows if there are none."""
-        return self.spark.read.schema(schema).parquet(*(self.part(name).current().path for name in self.finished_parts()))
+        return self._table.spark.read.schema(schema).parquet(*self.parts().values())
 
 
 class KeyedTable:

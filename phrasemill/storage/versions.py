@@ -6,7 +6,6 @@ has one writer at a time. Superseded versions are left to the retention rules of
 """
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -54,7 +53,7 @@ class VersionedFolder:
         raise FileNotFoundError(f"{self.folder} holds no complete version")
 
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in files.list_names(self.spark, self.folder) if re.fullmatch(r"v\d+", name)]
+        return [int(name[1:]) for name in files.list_names(self.spark, self.folder, "v*") if name[1:].isdecimal()]
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/v{number:06d}"

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from phrasemill.operators.partitioning import estimated_bytes
+from phrasemill.operators.partitioning import cores, estimated_bytes
+from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
 BYTES_PER_FILE = 128 * 2**20
 
 
@@ -15,13 +16,15 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str, fi
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, in no particular order.
+def replay(archive: Archive, table: str, *columns: str) -> DataFrame:
+    """All rows of an archive table as a stream, in batches of one file per core and in no particular order.
 
-    This lets a new stream job catch up on the archive through the same code that handles live arrivals.
+    This lets a new stream job catch up on the archive through the same code that handles live arrivals. A table with
+    too few files for several batches is first copied into more.
     """
-    spark = rows.sparkSession
-    files_per_batch = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // (batches * BYTES_PER_FILE))
-    inbox = new_folder(spark, "inbox")
-    rows.repartition(batches * files_per_batch).write.parquet(inbox)
-    return arriving_rows(spark, inbox, rows.schema, files_per_batch)
+    rows, inbox, files_per_batch = archive.table(table).select(*columns), archive.path(table), cores(archive.spark)
+    enough = MIN_REPLAY_BATCHES * files_per_batch
+    if len(rows.inputFiles()) < enough:
+        inbox = new_folder(archive.spark, "inbox")
+        rows.repartition(max(enough, estimated_bytes(rows) // BYTES_PER_FILE)).write.parquet(inbox)
+    return arriving_rows(archive.spark, inbox, rows.schema, files_per_batch)

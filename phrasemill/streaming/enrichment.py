@@ -1,4 +1,8 @@
-"""Stream jobs that treat each arriving comment on its own."""
+"""Stream jobs that treat each arriving comment on its own.
+
+What a job looks things up in (titles, a vocabulary, models) is copied into its folder when it first starts. A restart
+needs only the folder, and goes on with that copy whatever else it is given.
+"""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -6,63 +10,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from phrasemill.functions.ngrams import RECORD_FIELDS
+from phrasemill.functions.posts import submission_id
 from phrasemill.models.logistic import TextModels
 from phrasemill.operators.joins import attach_titles
-from phrasemill.operators.partitioning import cached
+from phrasemill.operators.partitioning import cached, fits_broadcast
 from phrasemill.operators.tokenize import with_record, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.sources.delivery import COMMENTS
+from phrasemill.sources.delivery import COMMENTS, Load, with_area
 from phrasemill.storage.tables import PartedTable, Table
 from phrasemill.storage.versions import VersionedFolder
 from phrasemill.streaming.job import AppendingJob, StreamJob
 
 
-class SanitizeDumps(StreamJob):
-    """Clean arriving lines of comment dumps into ``cleaned``, and put the rejected ones into ``quarantine``.
-
-    Each batch is one part of both tables, so a batch that is replayed replaces itself. Lines that come without a
-    ``line_id``, as from ``stream_lines``, get one that is unique within their file.
-    """
+class SanitizeDumps(AppendingJob):
+    """Clean arriving lines of comment dumps. The rejected ones go to the quarantine area in the same commit."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._cleaned = PartedTable(spark, f"{folder}/cleaned")
-        self._quarantine = PartedTable(spark, f"{folder}/quarantine")
+    SCHEMA = """
+        line_id bigint, file_name string, status string, line string, area string,
+        id string, parsed string, unigrams string, bigrams string, trigrams string"""
+    PARTITION_BY = ("area",)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return COMMENTS.check(lines).writeStream.foreachBatch(self._write_batch)
+    def rows(self, lines: DataFrame) -> DataFrame:
+        checked = COMMENTS.check(lines).select("line_id", "file_name", "status", "line", "id", "body")
+        return with_area(with_record(checked).drop("body"))
 
     def result(self) -> DataFrame:
-        return self._cleaned.read(f"line_id bigint, {', '.join(f'{name} string' for name in ('file_name', 'id', *RECORD_FIELDS))}")
+        return Load(super().result()).accepted()
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read("line_id bigint, file_name string, status string, line string")
-
-    def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        if "line_id" not in batch.columns:
-            batch = batch.withColumn("line_id", F.monotonically_increasing_id())
-        accepted = F.col("status") == "accepted"
-        with cached(batch) as checked:
-            cleaned = with_record(checked.where(accepted).select("line_id", "file_name", "id", "body")).drop("body")
-            self._cleaned.part(_part_name(batch_no)).write(cleaned)
-            rejected = checked.where(~accepted).select("line_id", "file_name", "status", "line")
-            self._quarantine.part(_part_name(batch_no)).write(rejected)
+        return Load(super().result()).quarantine()
 
 
 class AttachTitles(StreamJob):
     """Give arriving comments their submission's title in ``matched``; those without one go to ``unmatched``.
 
-    ``titles`` has one row per ``submission_id``. It is stored with the job when that first starts, so that it isn't
-    worked out again for every batch and stays the same after a restart.
+    ``titles`` has one row per ``submission_id``. Each batch is one part of both tables, so a batch that is replayed
+    replaces itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, titles: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, titles: DataFrame | None = None):
         super().__init__(spark, folder)
-        stored = Table(spark, f"{folder}/titles")
-        self._titles = stored.read() if stored.exists() else stored.write(titles)
-        self._matched = PartedTable(spark, f"{folder}/matched")
-        self._unmatched = PartedTable(spark, f"{folder}/unmatched")
+        own_copy = Table(spark, f"{folder}/titles")
+        self._titles = own_copy.read() if titles is None or own_copy.exists() else own_copy.write(titles)
+        self._matched = PartedTable(spark, f"{folder}/matched", "batch_no")
+        self._unmatched = PartedTable(spark, f"{folder}/unmatched", "batch_no")
 
     def writer(self, comments: DataFrame) -> DataStreamWriter:
         return comments.select("id", "retrieved_on", "link_id").writeStream.foreachBatch(self._write_batch)
@@ -75,22 +66,32 @@ class AttachTitles(StreamJob):
 
     def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
         titles = self._titles.withColumn("found", F.lit(True))
-        with cached(attach_titles(batch, titles, "left").drop("link_id")) as joined:
-            self._matched.part(_part_name(batch_no)).write(joined.where("found").drop("found"))
-            self._unmatched.part(_part_name(batch_no)).write(joined.where("found IS NULL").drop("found", "title"))
+        if not fits_broadcast(titles):
+            # A batch touches few threads, so all titles are only scanned for those rather than shuffled.
+            titles = titles.join(batch.select(submission_id()).distinct(), "submission_id", "left_semi")
+        titled = attach_titles(batch, titles, "left").drop("link_id").withColumn("batch_no", F.lit(batch_no))
+        with cached(titled):
+            self._matched.write(titled.where("found").drop("found"))
+            self._unmatched.write(titled.where("found IS NULL").drop("found", "title"))
 
 
 class Featurize(AppendingJob):
-    """Append each arriving comment's count vector. The job keeps the vocabulary that it was first started with."""
+    """Append each arriving comment's count vector under a fixed vocabulary."""
 
-    SCHEMA = StructType().add("id", "string").add("retrieved_on", "long").add("term_count", "integer").add("vector", VectorUDT())
+    SCHEMA = (
+        StructType()
+        .add("id", "string")
+        .add("retrieved_on", "long")
+        .add("term_count", "integer")
+        .add("vector", VectorUDT())
+    )
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary | None = None):
         super().__init__(spark, folder)
         own_copy = f"{folder}/vocabulary"
         if vocabulary and not VersionedFolder(spark, own_copy).exists():
             vocabulary.save(own_copy)
-        self.vocabulary = Vocabulary(spark, own_copy)
+        self.vocabulary = Vocabulary.load(spark, own_copy)
 
     def rows(self, comments: DataFrame) -> DataFrame:
         vectorized = self.vocabulary.vectorize(with_terms(comments))
@@ -98,7 +99,7 @@ class Featurize(AppendingJob):
 
 
 class ScoreComments(AppendingJob):
-    """Append each arriving comment's sentiment probabilities. The job keeps the models that it was first started with."""
+    """Append each arriving comment's probabilities under a positive and a negative model."""
 
     SCHEMA = "id string, retrieved_on bigint, p_positive double, p_negative double"
 
@@ -111,7 +112,3 @@ class ScoreComments(AppendingJob):
 
     def rows(self, comments: DataFrame) -> DataFrame:
         return self.models.with_scores(comments.select("id", "retrieved_on", "body")).drop("body")
-
-
-def _part_name(batch_no: int) -> str:
-    return f"batch-{batch_no:09d}"

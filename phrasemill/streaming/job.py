@@ -33,9 +33,10 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Work through everything that has arrived, batch by batch, then stop and return the result."""
-        self.start(*streams, availableNow=True).awaitTermination()
+    def run(self, *streams: DataFrame, follow: bool = False) -> DataFrame:
+        """Work through all that has arrived, batch by batch, and return the result. ``follow`` runs until stopped."""
+        query = self.start(*streams) if follow else self.start(*streams, availableNow=True)
+        query.awaitTermination()
         return self.result()
 
 
@@ -43,13 +44,15 @@ class AppendingJob(StreamJob):
     """A job that appends rows of ``SCHEMA`` to ``folder/rows`` through Spark's exactly-once file sink."""
 
     SCHEMA: StructType | str
+    PARTITION_BY: tuple[str, ...] = ()
 
     @abstractmethod
     def rows(self, *streams: DataFrame) -> DataFrame:
         """The stream of rows to append."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.rows(*streams).writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        sink = self.rows(*streams).writeStream.format("parquet").partitionBy(*self.PARTITION_BY)
+        return sink.option("path", f"{self.folder}/rows")
 
     def result(self) -> DataFrame:
         written = [path for path in [f"{self.folder}/rows"] if files.exists(self.spark, path)]

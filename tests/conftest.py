@@ -29,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that takes no table for small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -44,6 +52,11 @@ def small_tables(data_dir):
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_tables(data_dir):
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))

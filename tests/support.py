@@ -2,10 +2,27 @@
 
 import bz2
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from phrasemill.storage import files
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def table_of(spark, rows, schema):
+    """A small DataFrame that lives in the JVM, so using it starts no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
 def rows_of(df):
@@ -20,21 +37,26 @@ def duckdb_over(tables):
     return connection
 
 
-def assert_same_rows(df, expected):
+def sql_rows(sql, tables):
+    with duckdb_over(tables) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_same_rows(df, expected, tolerance=1e-9):
     actual, expected = rows_of(df), _in_order(map(tuple, expected))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        if got != wanted and not all(_close(a, b) for a, b in zip(got, wanted, strict=True)):
+        if got != wanted and not all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)):
             assert got == wanted
 
 
-def assert_matches_sql(df, sql, tables):
+def assert_matches_sql(df, sql, tables, tolerance=1e-9):
     spark_types = {"VARCHAR": "string", "INTEGER": "int"}
     with duckdb_over(tables) as connection:
         expected = connection.sql(sql)
         types = [spark_types.get(str(name), str(name).lower()) for name in expected.types]
         assert df.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(df, expected.fetchall())
+        assert_same_rows(df, expected.fetchall(), tolerance)
 
 
 def write_lines(path, lines, line_end="\n"):
@@ -45,7 +67,9 @@ def write_lines(path, lines, line_end="\n"):
 
 
 def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 @contextmanager
@@ -60,8 +84,24 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
-def without_broadcasts(spark):
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@contextmanager
+def stopped_before_completing(folder):
+    """Expect the block to be killed after it has written data under ``folder``, but before it marks that complete."""
+    create_text = files.create_text
+
+    def create_elsewhere_only(spark, path, content):
+        if path.startswith(f"{folder}/"):
+            raise Stopped(path)
+        create_text(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "create_text", create_elsewhere_only)
+        yield
+
+
+def versions_in(folder):
+    """The names of all versions that were begun in a folder."""
+    return sorted(path.name for path in Path(folder).glob("v*"))
 
 
 def _tuples(table):
@@ -72,5 +112,6 @@ def _in_order(rows):
     return sorted(rows, key=lambda row: (repr([v for v in row if not isinstance(v, float)]), repr(row)))
 
 
-def _close(a, b):
-    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+def _close(a, b, tolerance):
+    both_floats = isinstance(a, float) and isinstance(b, float)
+    return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if both_floats else a == b

@@ -1,12 +1,16 @@
 """Every query that SQL can state returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from phrasemill.plans.catalog import all_queries
-from tests.support import assert_matches_sql, without_broadcasts
+from tests.support import assert_matches_sql
+
+# On small tables a query mostly waits for planning and commits, so several are compared at a time.
+AT_ONCE = 5
 
 
 def statement_of(query):
@@ -14,22 +18,25 @@ def statement_of(query):
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-stated_queries = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
-)
+STATED_QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
-@stated_queries
-def test_on_the_sample_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), statement_of(query), tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shuffling_spark, tables, odd_tables, empty_tables):
+    """Start the comparison behind every selected test. The odd rows go through shuffled joins."""
+    inputs = {"sample": (spark, tables), "odd": (shuffling_spark, odd_tables), "empty": (spark, empty_tables)}
 
+    def compare(name, data):
+        query, (session, folder) = STATED_QUERIES[name], inputs[data]
+        assert_matches_sql(query(session, folder), statement_of(query), folder)
 
-@stated_queries
-def test_on_odd_rows_with_shuffled_joins(spark, odd_tables, query):
-    with without_broadcasts(spark):
-        assert_matches_sql(query(spark, odd_tables), statement_of(query), odd_tables)
+    selected = (item for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@stated_queries
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), statement_of(query), empty_tables)
+@pytest.mark.parametrize("name", STATED_QUERIES)
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+def test_query_matches_its_statement(request, comparisons, name, data):
+    comparisons[request.node.name].result()
