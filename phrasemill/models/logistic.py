@@ -6,7 +6,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -23,8 +23,8 @@ from phrasemill.storage.versions import VersionedFolder
 
 MAX_ITERATIONS = 1_000
 
-# Every feature's value in the ballast row (see ``_ballast``), which moves no derivative by more than its inverse.
-BALLAST_VALUE = 1e7
+# Every feature's value in the ballast row (see ``_regress``), which moves no derivative by more than its inverse.
+BALLAST_VALUE = 1e8
 
 
 @dataclass(frozen=True)
@@ -148,34 +148,43 @@ def _with_vectors(documents: DataFrame, vocabulary: Vocabulary, recipes: Sequenc
 
 
 def _learn(vectors: DataFrame, size: int, recipe: Recipe, class_sizes: list[int]) -> Classifier:
-    """Fit a regression. Without terms or with a single class there is nothing to learn but the class shares."""
-    if size == 0 or np.count_nonzero(class_sizes) < 2:
-        shares = np.add(class_sizes, 0 if all(class_sizes) else 1)
-        intercepts, weights = np.log(shares), np.zeros((recipe.classes, size))
-    else:
-        examples = vectors.dropna(subset=recipe.label).select(recipe.label, recipe.vector, F.lit(1.0).alias("weight"))
-        model = LogisticRegression(
-            labelCol=recipe.label,
-            featuresCol=recipe.vector,
-            weightCol="weight",
-            regParam=1 / recipe.inverse_penalty,
-            standardization=False,
-            tol=recipe.tolerance,
-            maxIter=MAX_ITERATIONS,
-        ).fit(examples.union(_ballast(vectors.sparkSession, size, class_sizes)))
-        intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-    if len(intercepts) == recipe.classes:
-        intercepts, weights = intercepts[1:] - intercepts[0], weights[1:] - weights[0]
-    return Classifier(recipe, class_sizes, intercepts.tolist(), weights)
-
-
-def _ballast(spark: SparkSession, size: int, class_sizes: list[int]) -> DataFrame:
-    """One row of label, vector and negligible weight that adds 1 to the variance of every feature.
+    """Regress each class against the commonest one (Begg and Gray, Biometrika 1984).
+
+    Without terms, or without examples of a class, only the ratio of the class sizes can be learned.
+    """
+    commonest = int(np.argmax(class_sizes))
+    intercepts, weights = np.zeros(recipe.classes), np.zeros((recipe.classes, size))
+    label = F.col(recipe.label)
+    for class_no in set(range(recipe.classes)) - {commonest}:
+        own, others = class_sizes[class_no], class_sizes[commonest]
+        if own and size:
+            pair = vectors.where(label.isin(class_no, commonest)).select((label == class_no).cast("int"), recipe.vector)
+            model = _regress(pair.toDF("label", "features"), own + others, size, recipe)
+            intercepts[class_no], weights[class_no] = model.intercept, model.coefficients.toArray()
+        else:
+            intercepts[class_no] = np.log(own / others if own else 1 / (others + 1))
+    return Classifier(recipe, class_sizes, (intercepts[1:] - intercepts[0]).tolist(), weights[1:] - weights[0])
+
+
+def _regress(examples: DataFrame, count: int, size: int, recipe: Recipe) -> LogisticRegressionModel:
+    """Fit ``count`` examples of two classes, plus a *ballast* row that adds 1 to the variance of every feature.
 
     Spark ML optimizes over features divided by their standard deviation, even if the penalty is on unscaled weights.
     That makes the objective ever steeper along rare terms as the corpus grows, and fitting takes hundreds of passes.
-    With the variances evened out it takes about twenty. The row has the last class, so all classes get weights.
+    With the variances evened out it takes about twenty, and the row weighs too little to move the result. Its huge
+    margin would overflow Spark's multinomial loss, which is why classes are fitted in pairs.
     """
-    vector = array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, size))
-    weight = F.lit(sum(class_sizes) / BALLAST_VALUE**2)
-    return spark.range(1, numPartitions=1).select(F.lit(len(class_sizes) - 1), vector, weight)
+    ballast = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(1).alias("label"),
+        array_to_vector(F.array_repeat(F.col("id") + BALLAST_VALUE, size)).alias("features"),
+        F.lit(count / BALLAST_VALUE**2).alias("weight"),
+    )
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=1 / recipe.inverse_penalty,
+        standardization=False,
+        tol=recipe.tolerance,
+        maxIter=MAX_ITERATIONS,
+    )
+    return regression.fit(examples.withColumn("weight", F.lit(1.0)).unionByName(ballast))

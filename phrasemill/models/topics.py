@@ -1,15 +1,20 @@
-"""Discussion topics by latent Dirichlet allocation."""
+"""Discussion topics by latent Dirichlet allocation.
+
+A single comment is too short to show which words go together. So topics are learned from *pools*, each of a few dozen
+comments from one thread (Mehrotra et al., SIGIR 2013), and are then assigned comment by comment.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
 from phrasemill.operators.counting import count_terms
-from phrasemill.operators.partitioning import cached
+from phrasemill.operators.partitioning import cached, spread
+from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.storage.tables import Table
 
@@ -18,39 +23,51 @@ from phrasemill.storage.tables import Table
 class TopicSettings:
     topics: int = 20
     leading_terms: int = 10
-    # Terms in more than this share of the documents belong to every topic and would lead them all.
-    max_document_share: float = 0.02
+    # Terms in more than this share of the comments belong to every topic and would lead them all.
+    max_document_share: float = 0.03
     # Every task holds a weight per topic and term.
-    vocabulary_size: int = 20_000
-    # The online optimizer learns from this many mini-batches, each a share of the documents.
+    vocabulary_size: int = 8_192
+    comments_per_pool: int = 30
+    # The online optimizer learns from this many mini-batches, each a share of the pools.
     iterations: int = 20
-    batch_share: float = 0.25
+    batch_share: float = 0.2
     seed: int = 1
 
 
-def write_topics(documents: DataFrame, output: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Learn topics from stored documents with ``id`` and ``terms``, and give each document its main one.
+def write_topics(comments: DataFrame, output: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
+    """Learn topics from stored comments with a unique ``id``, ``submission_id`` and ``terms``, and give each its main one.
 
     ``output`` gets the tables ``vocabulary``, ``topics`` and ``assignments``. The result has ``id``, ``topic``, its
-    ``topic_share`` of the document and its ``leading_terms``, all three null for a document without a vocabulary term.
+    ``topic_share`` of the comment and its ``leading_terms``, all three null for a comment without a vocabulary term.
     """
-    spark = documents.sparkSession
-    telling = count_terms(documents).where(F.col("documents") <= settings.max_document_share * documents.count())
+    spark = comments.sparkSession
+    telling = count_terms(comments).where(F.col("documents") <= settings.max_document_share * comments.count())
     vocabulary = Vocabulary.fit(telling, f"{output}/vocabulary", max_size=settings.vocabulary_size)
-    with cached(vocabulary.vectorize(documents).select("id", "vector")) as counts:
-        if vocabulary.terms:
-            topics, assignments = _learn(counts, vocabulary, settings)
-        else:
-            topics = spark.createDataFrame([], "topic int, leading_terms string")
-            assignments = counts.selectExpr("id", "int(NULL) AS topic", "double(NULL) AS topic_share")
-        topics = Table(spark, f"{output}/topics").write(topics)
-        assignments = Table(spark, f"{output}/assignments").write(assignments)
+    if vocabulary.terms:
+        model = _learn(vocabulary.vectorize(_pools(comments, settings.comments_per_pool)), settings)
+        topics = _name_terms(model.describeTopics(settings.leading_terms), vocabulary)
+        assignments = _main_topics(vocabulary.vectorize(comments), model)
+    else:
+        topics = spark.createDataFrame([], "topic int, leading_terms string")
+        assignments = comments.selectExpr("id", "int(NULL) AS topic", "double(NULL) AS topic_share")
+    topics = Table(spark, f"{output}/topics").write(topics)
+    assignments = Table(spark, f"{output}/assignments").write(assignments)
     return assignments.join(F.broadcast(topics), "topic", "left").select("id", "topic", "topic_share", "leading_terms")
 
 
-def _learn(counts: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -> tuple[DataFrame, DataFrame]:
-    has_terms = vectors.nonzeros("vector") > 0
-    model = LDA(
+def _pools(comments: DataFrame, comments_per_pool: int) -> DataFrame:
+    """The ``terms`` of each pool. A long thread is dealt into as many pools as it takes to keep them small."""
+    pools_needed = comments.groupBy("submission_id").agg(F.ceil(F.count("*") / comments_per_pool).alias("pools"))
+    pooled = (
+        join_lookup(comments, pools_needed, "submission_id")
+        .groupBy("submission_id", F.pmod(F.xxhash64("id"), "pools"))
+        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    )
+    return spread(pooled.select(F.sort_array("terms").alias("terms")), source=comments)
+
+
+def _learn(pools: DataFrame, settings: TopicSettings) -> LDAModel:
+    lda = LDA(
         featuresCol="vector",
         k=settings.topics,
         maxIter=settings.iterations,
@@ -58,12 +75,9 @@ def _learn(counts: DataFrame, vocabulary: Vocabulary, settings: TopicSettings) -
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=settings.seed,
-    ).fit(counts.where(has_terms))
-    shares = model.transform(counts).withColumn("shares", F.when(has_terms, vector_to_array("topicDistribution")))
-    largest = F.array_max("shares")
-    main_topic = (F.array_position("shares", largest) - 1).cast("int")
-    assignments = shares.select("id", main_topic.alias("topic"), largest.alias("topic_share"))
-    return _name_terms(model.describeTopics(settings.leading_terms), vocabulary), assignments
+    )
+    with cached(pools.select("vector")) as counts:
+        return lda.fit(counts)
 
 
 def _name_terms(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -74,3 +88,11 @@ def _name_terms(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy("topic")
         .agg(F.array_join(by_weight, " ").alias("leading_terms"))
     )
+
+
+def _main_topics(counts: DataFrame, model: LDAModel) -> DataFrame:
+    shares = F.when(vectors.nonzeros("vector") > 0, vector_to_array("topicDistribution")).alias("shares")
+    largest = F.array_max("shares")
+    main_topic = (F.array_position("shares", largest) - 1).cast("int")
+    mixtures = model.transform(counts).select("id", shares)
+    return mixtures.select("id", main_topic.alias("topic"), largest.alias("topic_share"))

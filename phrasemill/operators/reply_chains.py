@@ -1,12 +1,20 @@
-"""Follow replies up to the comment that began their exchange."""
+"""Follow replies up to the comment that began their exchange.
 
-from pyspark.sql import DataFrame, Observation
+Each comment holds a *pointer*: an ``ancestor``, the ``steps`` up to it, whether that is known to be the root
+(``at_root``), and if so whether the chain is broken there.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.posts import COMMENT_PREFIX
 from phrasemill.operators.skew import join_lookup
 from phrasemill.storage.scratch import Intermediates, materialize
 
+_POINTER = ("ancestor", "steps", "at_root", "broken_chain")
+
 
 def trace_roots(comments: DataFrame) -> DataFrame:
     """``root_id``, ``reply_depth`` and ``broken_chain`` for rows of a unique ``id`` and a ``parent_id``.
@@ -14,24 +22,25 @@ def trace_roots(comments: DataFrame) -> DataFrame:
     A chain is broken if its root has no ``parent_id`` or answers a comment that isn't there. Comments in or below a
     loop have no root and no depth.
 
-    Each comment points to an ancestor, and in every pass takes over that ancestor's pointer. The distance doubles,
-    so a chain of a million replies takes twenty passes, and only comments still on their way are written again.
+    In every pass a comment takes over its ancestor's pointer. The distance doubles, so a chain of a million replies
+    takes twenty passes, and each pass reads only what the one before it wrote: the comments that were still on the way.
     """
     with Intermediates(comments.sparkSession, "reply-chains") as scratch:
-        pointers, arrivals, waiting = _store(scratch, _point_to_parents(scratch.materialize(comments)))
-        arrived, on_the_way = pointers.where("at_root"), pointers.where("NOT at_root")
+        pointers = targets = scratch.materialize(_point_to_parents(scratch.materialize(comments)))
+        arrived = []
         # As long as any chain with a root is unfinished, every pass brings at least one of its comments there.
-        while arrivals and waiting:
-            pointers, arrivals, waiting = _store(scratch, _jump(on_the_way, arrived.unionByName(on_the_way)))
-            arrived, on_the_way = arrived.unionByName(pointers.where("at_root")), pointers.where("NOT at_root")
-        at_root = F.col("at_root")
-        traced = arrived.unionByName(on_the_way).select(
+        while not pointers.where("at_root").isEmpty() and not pointers.where("NOT at_root").isEmpty():
+            arrived.append(pointers.where("at_root"))
+            pointers = scratch.materialize(_jump(pointers.where("NOT at_root"), targets))
+            targets = _next_targets(pointers)
+        traced = reduce(DataFrame.union, (rows.select("id", *_POINTER) for rows in (*arrived, pointers)))
+        roots = traced.selectExpr(
             "id",
-            F.when(at_root, F.col("ancestor")).alias("root_id"),
-            F.when(at_root, F.col("steps")).cast("int").alias("reply_depth"),
-            (~at_root | F.col("broken_chain")).alias("broken_chain"),
+            "if(at_root, ancestor, NULL) AS root_id",
+            "int(if(at_root, steps, NULL)) AS reply_depth",
+            "NOT at_root OR broken_chain AS broken_chain",
         )
-        return materialize(traced, "reply-roots")
+        return materialize(roots, "reply-roots")
 
 
 def _point_to_parents(comments: DataFrame) -> DataFrame:
@@ -52,20 +61,17 @@ def _point_to_parents(comments: DataFrame) -> DataFrame:
     )
 
 
-def _jump(on_the_way: DataFrame, pointers: DataFrame) -> DataFrame:
-    onward = pointers.select(F.col("id").alias("ancestor"), F.struct(*pointers.columns[1:]).alias("onward"))
-    return join_lookup(on_the_way.select("id", "ancestor", "steps"), onward, "ancestor").select(
-        "id",
-        "onward.ancestor",
-        (F.col("steps") + F.col("onward.steps")).alias("steps"),
-        "onward.at_root",
-        "onward.broken_chain",
-    )
+def _jump(on_the_way: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pointers after one pass, each with the id and the steps of the ancestor that it went ``via``."""
+    onward = targets.select(F.col("id").alias("via"), *_POINTER).withColumnRenamed("steps", "via_steps")
+    jumping = on_the_way.select("id", F.col("ancestor").alias("via"), "steps")
+    return join_lookup(jumping, onward, "via").withColumn("steps", F.col("steps") + F.col("via_steps"))
+
 
+def _next_targets(jumped: DataFrame) -> DataFrame:
+    """The comments that the next pass can land on: those that just jumped, and the finished ones they went via.
 
-def _store(scratch: Intermediates, pointers: DataFrame) -> tuple[DataFrame, int, int]:
-    """The stored pointers, how many have reached a root and how many haven't."""
-    seen = Observation()
-    counts = F.count_if("at_root").alias("arrivals"), F.count_if(~F.col("at_root")).alias("waiting")
-    stored = scratch.materialize(pointers.observe(seen, *counts))
-    return stored, seen.get["arrivals"], seen.get["waiting"]
+    A comment that is twice the distance above some reply is also the single distance above another, so it was hit.
+    """
+    finished = jumped.where("at_root").withColumns({"id": F.col("via"), "steps": F.col("via_steps")})
+    return jumped.select("id", *_POINTER).union(finished.select("id", *_POINTER).distinct())

@@ -3,36 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.concurrency import run_concurrently
 from phrasemill.operators.counting import add_counts, count_terms
-from phrasemill.operators.partitioning import spread
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import with_terms
-from phrasemill.storage.versions import VersionedFolder
+from phrasemill.storage.versions import MAX_LAYERS, VersionedFolder
 
 
 class TermCountStore:
-    """The counts and the names of the files behind them, which always change together."""
+    """Counts in layers. A merge adds its own counts together with the names of the files behind them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    So a merge costs only as much as its new texts. Once more than ``max_layers`` have piled up, they are summed into
+    one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_layers: int = MAX_LAYERS):
+        self._spark = spark
         self._versions = VersionedFolder(spark, folder)
+        self._max_layers = max_layers
 
     def counts(self) -> DataFrame:
-        return self._read("counts", "term string, occurrences bigint, documents bigint")
+        """Each ``term`` with its ``occurrences`` and ``documents`` over all merged files."""
+        layers = self._read("counts", "term string, occurrences bigint, documents bigint")
+        return add_counts(layers) if len(self._versions.layers()) > 1 else layers
 
     def merged_files(self) -> DataFrame:
         return self._read("files", "file_name string")
 
     def merge(self, comments: DataFrame) -> None:
         """Add the terms of each ``body``, except where its ``file_name`` has been merged before."""
-        counts, merged_files = self.counts(), self.merged_files()
-        bodies = spread(comments.select("file_name", "body"))
-        marked = join_lookup(bodies, merged_files.withColumn("merged", F.lit(True)), "file_name", "left")
-        fresh = count_terms(with_terms(marked.where(F.col("merged").isNull())))
-        total = add_counts(counts.unionByName(fresh)) if self._versions.exists() else fresh
-        with self._versions.new_version() as path:
-            total.write.parquet(f"{path}/counts")
-            merged_files.union(comments.select("file_name")).distinct().write.parquet(f"{path}/files")
+        merged = self.merged_files().withColumn("merged", F.lit(True))
+        fresh = join_lookup(comments.select("file_name", "body"), merged, "file_name", "left").where("merged IS NULL")
+        self._write(count_terms(with_terms(fresh)), fresh.select("file_name").distinct(), full_copy=False)
+        if len(self._versions.layers()) > self._max_layers:
+            self._write(self.counts(), self.merged_files(), full_copy=True)
+
+    def _write(self, counts: DataFrame, files: DataFrame, full_copy: bool) -> None:
+        with self._versions.new_version(full_copy=full_copy) as path:
+            run_concurrently(
+                self._spark,
+                lambda: counts.write.parquet(f"{path}/counts"),
+                lambda: files.write.parquet(f"{path}/files"),
+            )
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        paths = [f"{self._versions.current().path}/{table}"] if self._versions.exists() else []
-        return self._versions.spark.read.schema(schema).parquet(*paths)
+        return self._spark.read.schema(schema).parquet(*(f"{layer.path}/{table}" for layer in self._versions.layers()))

@@ -73,8 +73,9 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
 
 def comment_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment's main topic with that topic's leading words, learned from the word counts of the latest fetches."""
-    comments = with_words(Archive(spark, tables).latest_comments("body"), name="terms")
-    return write_topics(materialize(comments.drop("body"), "words"), new_folder(spark, "topics"))
+    comments = Archive(spark, tables).latest_comments("link_id", "body")
+    words = with_words(comments, name="terms").select("id", submission_id(), "terms")
+    return write_topics(materialize(words, "words"), new_folder(spark, "topics"))
 
 
 def _independence_test(task: str, totals: Row) -> Column:

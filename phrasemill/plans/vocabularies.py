@@ -108,7 +108,7 @@ def vocabulary_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
     archive = Archive(spark, tables)
     output = new_folder(spark, "term-counts")
     store = TermCountStore(spark, f"{output}/counts")
-    store.merge(archive.comments().select(F.lit(f"archive:{tables}").alias("file_name"), "body"))
+    store.merge(archive.bodies().withColumn("file_name", F.lit(archive.path("forum_comments"))))
     old = Vocabulary.fit(store.counts(), f"{output}/vocabulary").entries
     store.merge(accepted_rows(archive, COMMENTS))
     new = Vocabulary.fit(store.counts(), f"{output}/vocabulary").entries

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.storage import files
-from phrasemill.storage.versions import Version, VersionedFolder
+from phrasemill.storage.versions import MAX_LAYERS, Version, VersionedFolder
 
 
 class Table(VersionedFolder):
@@ -29,7 +29,7 @@ class Table(VersionedFolder):
 
 
 class PartedTable:
-    """A table divided by a column, such as a month or a batch number. A write replaces the parts that it has rows for."""
+    """A table divided by a column, such as a month or a batch number. A write replaces the parts it has rows for."""
 
     def __init__(self, spark: SparkSession, folder: str, by: str):
         self._table = Table(spark, folder)
@@ -55,14 +55,14 @@ class PartedTable:
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    A read lays the sets of changes over the last full copy. Once ``max_change_sets`` have piled up, they are folded
-    into a new full copy. Keys are never null.
+    A read lays the sets of changes over the last full copy. Once more than ``max_layers`` have piled up, they are
+    folded into a new full copy. Keys are never null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_layers: int = MAX_LAYERS):
         self._table = Table(spark, folder)
         self._keys = list(keys)
-        self._max_change_sets = max_change_sets
+        self._max_layers = max_layers
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -72,14 +72,15 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite one row per key of ``changes``, all or none. Doing it twice does no harm."""
-        self._table.write(changes, full_copy=not self.exists())
-        if len(self._layers()) > self._max_change_sets:
+        self._table.write(changes, full_copy=False)
+        if len(self._table.layers()) > self._max_layers:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        full_copy, *change_sets = map(self._table.read, self._layers())
-        if not change_sets:
-            return full_copy
+        layers = self._table.layers()
+        if len(layers) < 2:
+            return self._table.read()
+        full_copy, *change_sets = map(self._table.read, layers)
         changes = reduce(
             DataFrame.unionByName, (rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(change_sets))
         )
@@ -91,12 +92,3 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``wanted``."""
         return self.read().join(wanted, self._keys, "left_semi")
-
-    def _layers(self) -> list[Version]:
-        """The last full copy and the sets of changes after it, oldest first."""
-        layers = []
-        for version in self._table.history():
-            layers.insert(0, version)
-            if version.properties["full_copy"]:
-                return layers
-        raise FileNotFoundError(f"{self._table.folder} holds no complete version")

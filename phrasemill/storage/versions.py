@@ -17,6 +17,9 @@ from phrasemill.storage import files
 
 MARKER = "_COMPLETE.json"
 
+# How many layers a reader should have to combine before they are folded into a full copy.
+MAX_LAYERS = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -43,6 +46,15 @@ class VersionedFolder:
             if files.exists(self.spark, marker):
                 yield Version(self._path(number), json.loads(files.read_text(self.spark, marker)))
 
+    def layers(self) -> list[Version]:
+        """For content written as a series of changes: the versions since the last ``full_copy``, oldest first."""
+        layers = []
+        for version in self.history():
+            layers.insert(0, version)
+            if version.properties["full_copy"]:
+                break
+        return layers
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return next(self.history(), None) is not None

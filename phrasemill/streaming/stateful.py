@@ -1,21 +1,17 @@
-"""Stream jobs that remember earlier batches in Spark's state store.
+"""Stream jobs that remember earlier batches."""
 
-The running aggregates emit only the keys that a batch changed, with their new totals. Upserting totals makes a
-replayed batch harmless, and the work of a batch depends on its own size, not on all that came before.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from phrasemill.functions.labels import MAIN_TARGET, flags
 from phrasemill.functions.posts import utc_day
 from phrasemill.functions.text import parsed_text
-from phrasemill.operators.counting import count_terms, tally
-from phrasemill.operators.partitioning import cached
+from phrasemill.operators.counting import tally
 from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.tokenize import with_ngrams, with_terms
-from phrasemill.operators.vocabulary import MIN_DOCUMENTS, Vocabulary
+from phrasemill.operators.term_count_store import TermCountStore
+from phrasemill.operators.tokenize import with_ngrams
+from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.storage.tables import KeyedTable
 from phrasemill.streaming.job import AppendingJob, StreamJob
 
@@ -39,7 +35,11 @@ class PairRatings(AppendingJob):
 
 
 class UpsertingJob(StreamJob):
-    """A job that keeps ``folder/rows``, a table of ``SCHEMA`` with one row per value of ``KEYS``."""
+    """A job that keeps ``folder/rows``, a table of ``SCHEMA`` with one row per value of ``KEYS``.
+
+    A running aggregate in Spark's state store emits only the keys that a batch changed, with their new totals.
+    Upserting totals makes a replayed batch harmless, and the work of a batch depends on its own size.
+    """
 
     SCHEMA: str
     KEYS: tuple[str, ...]
@@ -71,19 +71,30 @@ class LatestComments(UpsertingJob):
         return self._upserting(current.select("id", "newest.retrieved_on", "newest.score", parsed, "rows_seen"))
 
 
-class RunningVocabulary(UpsertingJob):
-    """Keep the counts of all terms that have reached the floor. Rarer ones wait in the state until they do."""
+class RunningVocabulary(StreamJob):
+    """Keep the counts of all terms, so that a current vocabulary can be fitted at any time.
+
+    Most terms are seen once and never again. Looking each up in the state store would cost more than all the rest of
+    the job, so every batch goes into a :class:`TermCountStore` instead, under a name that makes it count once.
+    """
 
-    SCHEMA = "term string, occurrences bigint, documents bigint"
-    KEYS = ("term",)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._store = TermCountStore(spark, f"{folder}/counts")
 
     def writer(self, comments: DataFrame) -> DataStreamWriter:
-        return self._upserting(count_terms(with_terms(comments)).where(F.col("documents") >= MIN_DOCUMENTS))
+        return comments.select("body").writeStream.foreachBatch(self._merge_batch)
+
+    def result(self) -> DataFrame:
+        return self._store.counts()
 
     def vocabulary(self) -> Vocabulary:
         """Fit and save a vocabulary from the counts so far."""
         return Vocabulary.fit(self.result(), f"{self.folder}/vocabulary")
 
+    def _merge_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self._store.merge(batch.withColumn("file_name", F.lit(f"batch-{batch_no}")))
+
 
 class DailyTopBigrams(UpsertingJob):
     """Keep each day's most used bigrams; a late comment corrects the day on which it was posted."""
@@ -98,10 +109,15 @@ class DailyTopBigrams(UpsertingJob):
 
     def _upsert(self, changed: DataFrame) -> None:
         # Counts only rise, so a day's new leaders are among its old leaders and the best of what just changed.
-        with cached(self._leaders(changed)) as challengers:
-            holders = self.result().join(challengers, "utc_day", "left_semi")
-            contest = challengers.unionByName(holders).groupBy("utc_day", "bigram")
-            super()._upsert(self._leaders(contest.agg(F.max("occurrences").alias("occurrences"))))
+        challengers = self._leaders(changed).withColumn("touched", F.lit(True))
+        contest = (
+            challengers.unionByName(self.result(), allowMissingColumns=True)
+            .withColumn("touched", F.max("touched").over(Window.partitionBy("utc_day")))
+            .where("touched")
+            .groupBy("utc_day", "bigram")
+            .agg(F.max("occurrences").alias("occurrences"))
+        )
+        super()._upsert(self._leaders(contest))
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         top = top_per_group(counts, ["utc_day"], "occurrences", "bigram", self.PLACES)

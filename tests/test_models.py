@@ -40,12 +40,15 @@ def test_held_out_examples_are_ranked_well(spark, tables, query):
     assert scored.fold.value_counts(normalize=True).reindex(range(5)).between(0.15, 0.25).all()
 
 
-def test_three_classes_beat_the_commonest_one(spark, tables):
-    targets = classifiers.three_target_classifiers(spark, tables).toPandas().groupby("label_name")
+@pytest.mark.parametrize(("folder", "margin"), [("tables", 0.03), ("large_tables", 0.10)])
+def test_three_classes_beat_the_commonest_one(spark, request, folder, margin):
+    predictions = classifiers.three_target_classifiers(spark, request.getfixturevalue(folder))
+    targets = predictions.toPandas().groupby("label_name")
     assert len(targets) == 3
     for _, rows in targets:
         assert set(rows.label_value) == {-1, 0, 1} >= set(rows.predicted)
-        assert (rows.predicted == rows.label_value).mean() >= rows.label_value.value_counts(normalize=True).max() + 0.03
+        commonest_share = rows.label_value.value_counts(normalize=True).max()
+        assert (rows.predicted == rows.label_value).mean() >= commonest_share + margin
 
 
 def test_a_fold_is_unknown_to_its_model_and_vocabulary(spark):
@@ -188,12 +191,15 @@ def test_streamed_scores_agree_with_the_stored_ones(spark, tables, scores):
 def test_planted_topics_are_found(spark, tmp_path):
     chance = random.Random(1)
     themes = ("sport", "food", "space")
-    rows = [(theme, ["the", *(f"{theme}{chance.randrange(12)}" for _ in range(15))]) for theme in themes * 100]
-    documents = table_of(spark, [*rows, ("silent", ["the"])], "id string, terms array<string>")
-    settings = TopicSettings(topics=6, leading_terms=3, max_document_share=0.5)
+    rows = [
+        (f"{theme} {no}", f"{theme} {no % 20}", ["the", *(f"{theme}{chance.randrange(12)}" for _ in range(6))])
+        for no, theme in enumerate(themes * 200)
+    ]
+    comments = table_of(spark, [*rows, ("silent 0", "", ["the"])], "id string, submission_id string, terms array<string>")
+    settings = TopicSettings(topics=6, leading_terms=3, max_document_share=0.5, comments_per_pool=4)
     leaders = defaultdict(set)
-    for theme, _, _, leading_terms in rows_of(write_topics(documents, str(tmp_path), settings)):
-        leaders[theme].update(term.rstrip("0123456789") for term in (leading_terms or "").split())
+    for name, _, _, leading_terms in rows_of(write_topics(comments, str(tmp_path), settings)):
+        leaders[name.split()[0]].update(term.rstrip("0123456789") for term in (leading_terms or "").split())
     assert leaders == {theme: {theme} for theme in themes} | {"silent": set()}
 
 

@@ -40,7 +40,7 @@ def test_a_write_replaces_only_its_own_parts(spark, tmp_path):
 
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3), {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {}, {"a": 5, "d": 5}):
         table.upsert(table_of(spark, changes.items(), PAIRS))
         expected |= changes

@@ -92,7 +92,7 @@ def test_stored_counts_take_each_file_once(spark, tmp_path):
     def comments(*rows):
         return table_of(spark, rows, "file_name string, body string")
 
-    store = TermCountStore(spark, str(tmp_path))
+    store = TermCountStore(spark, str(tmp_path), max_layers=2)
     store.merge(comments(("april", "a. a"), ("april", None)))
     with stopped_before_completing(tmp_path):
         store.merge(comments(("may", "a, b")))
@@ -101,3 +101,6 @@ def test_stored_counts_take_each_file_once(spark, tmp_path):
     store.merge(comments(("april", "a. a"), ("may", "a, b")))
     store.merge(comments(("may", "a, b")))
     assert rows_of(store.counts()) == [("a", 3, 2), ("b", 1, 1)]
+
+    store.merge(comments(("may", "a, b"), ("june", "b")))
+    assert rows_of(store.counts()) == [("a", 3, 2), ("b", 2, 2)]
