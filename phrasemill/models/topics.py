@@ -35,7 +35,7 @@ class TopicSettings:
 
 
 def write_topics(comments: DataFrame, output: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Learn topics from stored comments with a unique ``id``, ``submission_id`` and ``terms``, and give each its main one.
+    """Learn topics from stored comments (a unique ``id``, ``submission_id``, ``terms``) and give each its main one.
 
     ``output`` gets the tables ``vocabulary``, ``topics`` and ``assignments``. The result has ``id``, ``topic``, its
     ``topic_share`` of the comment and its ``leading_terms``, all three null for a comment without a vocabulary term.

@@ -1,4 +1,4 @@
-"""Judge classifiers on examples that neither they nor their vocabulary have seen."""
+"""Evaluate classifiers on examples that neither they nor their vocabulary have seen."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -15,7 +15,7 @@ from phrasemill.storage.scratch import materialize, new_folder
 
 FOLDS = 5
 
-# Models that are only judged and then dropped needn't converge as far as those that are kept.
+# Models that are only evaluated and then dropped needn't converge as far as those that are kept.
 FOLD_TOLERANCE = 1e-3
 
 PROBABILITY_BANDS = 10_000
@@ -98,6 +98,16 @@ def _merge_levels(levels: DataFrame, by: Sequence[str], level: str) -> DataFrame
     )
 
 
+def calibration_table(scores: DataFrame) -> DataFrame:
+    """For each ``task`` and tenth of the range of ``probability``, its mean beside the share of true labels."""
+    band = (F.least(F.floor(F.col("probability") * 10), F.lit(9)) * 10).cast("int").alias("from_percent")
+    return scores.groupBy("task", band).agg(
+        F.count("*").alias("examples"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("actual_share"),
+    )
+
+
 def threshold_curve(scores: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """For each ``task`` and whole percentage, how many true and false examples have at least that ``probability``."""
     nearest = F.round(F.col("probability") * 100).cast("int")

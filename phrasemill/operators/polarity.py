@@ -59,4 +59,5 @@ def propagate_polarity(
                     .agg((F.sum("share") / F.max("documents")).alias("value"))
                 )
         polarity = ((1 + F.col("value")) / 2).alias("polarity")
-        return materialize(words.join(values, "word_id").select("word", "documents", "anchored_documents", polarity), "polarity")
+        lexicon = words.join(values, "word_id").select("word", "documents", "anchored_documents", polarity)
+        return materialize(lexicon, "polarity")

@@ -1,4 +1,4 @@
-"""Train sentiment classifiers on the rated comments and judge them by five-fold cross-validation."""
+"""Train sentiment classifiers on the rated comments and evaluate them by five-fold cross-validation."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phrasemill.concurrency import run_concurrently
 from phrasemill.functions.labels import NEGATIVE, POSITIVE, TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.models.validation import CrossValidation, area_under_roc, threshold_curve
+from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize, new_folder
@@ -53,8 +53,8 @@ def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFra
         }
     )
     best_first = Window.partitionBy("task").orderBy(F.desc_nulls_last("mean_auc"), "inverse_penalty", "vector_kind")
-    judged = examples.sparkSession.createDataFrame(settings).join(means, "recipe_no", "left")
-    report = materialize(judged.withColumn("chosen", F.row_number().over(best_first) == 1), "tuning")
+    compared = examples.sparkSession.createDataFrame(settings).join(means, "recipe_no", "left")
+    report = materialize(compared.withColumn("chosen", F.row_number().over(best_first) == 1), "tuning")
     chosen = [recipes[row.recipe_no] for row in sorted(report.where("chosen").collect())]
     validation.final_models(chosen).save(output)
     return report.drop("recipe_no")
@@ -62,12 +62,12 @@ def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFra
 
 def positive_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each rated example's held-out probability of being positive toward the main target."""
-    return _judge_task(Archive(spark, tables), "positive")
+    return _evaluate_task(Archive(spark, tables), "positive")
 
 
 def negative_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Each rated example's held-out probability of being negative toward the main target."""
-    return _judge_task(Archive(spark, tables), "negative")
+    return _evaluate_task(Archive(spark, tables), "negative")
 
 
 def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,9 +100,12 @@ def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
 
 def classifier_threshold_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The held-out hits and false alarms of both classifiers at every cut-off from 0 to 100 percent."""
-    recipes = [Recipe(task) for task in TASKS]
-    scores = CrossValidation(rated_examples(Archive(spark, tables))).held_out_probabilities(recipes)
-    return threshold_curve(scores.select(_label_name(recipes).alias("task"), "label", _probability_of_true()), TASKS)
+    return threshold_curve(_held_out_tasks(Archive(spark, tables)), TASKS)
+
+
+def classifier_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether held-out probabilities can be read as shares: in each band of ten percent, predicted against actual."""
+    return calibration_table(_held_out_tasks(Archive(spark, tables)))
 
 
 def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,11 +124,17 @@ def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(pa.table(lexicon), "task string, term string, documents bigint, weight double")
 
 
-def _judge_task(archive: Archive, task: str) -> DataFrame:
+def _evaluate_task(archive: Archive, task: str) -> DataFrame:
     scores = validate_and_save(rated_examples(archive), [Recipe(task)], new_folder(archive.spark, "models"))
     return scores.select("id", (F.col("label") == 1).alias(task), "fold", _probability_of_true())
 
 
+def _held_out_tasks(archive: Archive) -> DataFrame:
+    recipes = [Recipe(task) for task in TASKS]
+    scores = CrossValidation(rated_examples(archive)).held_out_probabilities(recipes)
+    return scores.select(_label_name(recipes).alias("task"), "label", _probability_of_true())
+
+
 def _probability_of_true() -> Column:
     return F.col("probabilities")[1].alias("probability")
 

@@ -35,7 +35,8 @@ SELECT id, replace({spaced("outer_list")}, ' ', '') AS outer_signs, separated FR
 
 TEXT_REMOVE_PUNCTUATION = f"""
 SELECT id, replace({spaced("gone")}, ' ', '') AS removed_signs, plain AS remaining
-FROM (SELECT *, list_sort(list_distinct([c FOR c IN regexp_extract_all(separated, '.') IF NOT contains(plain, c)])) AS gone
+FROM (SELECT *,
+             list_sort(list_distinct([c FOR c IN regexp_extract_all(separated, '.') IF NOT contains(plain, c)])) AS gone
       FROM {_COMMENTS})"""
 
 TEXT_PARSED = f"SELECT id, parsed FROM {_COMMENTS}"
@@ -51,8 +52,10 @@ FROM (SELECT id, words, (SELECT map(list(bare), list(restored)) FROM contraction
 
 CLEANING_LOSS_REPORT = f"""
 SELECT unicode(sign) AS code_point,
-       sum(length(separated) - length(replace(separated, sign, ''))) FILTER (NOT contains(parsed, sign))::BIGINT AS deletions,
+       sum(length(separated) - length(replace(separated, sign, '')))
+           FILTER (NOT contains(parsed, sign))::BIGINT AS deletions,
        count(*) FILTER (NOT contains(parsed, sign)) AS documents,
        count(*) FILTER (contains(parsed, sign)) AS surviving_documents
-FROM (SELECT separated, parsed, unnest(list_distinct(regexp_extract_all(separated, '[^a-z0-9 ]'))) AS sign FROM {_COMMENTS})
+FROM (SELECT separated, parsed, unnest(list_distinct(regexp_extract_all(separated, '[^a-z0-9 ]'))) AS sign
+      FROM {_COMMENTS})
 GROUP BY sign HAVING deletions > 0"""

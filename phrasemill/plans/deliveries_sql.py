@@ -9,7 +9,8 @@ READ_SUBMISSION_DUMP = f"SELECT * EXCLUDE (file_name) FROM {SUBMISSION_LINES}"
 
 READ_LABEL_CSV = f"""
 SELECT * EXCLUDE (file_name),
-       if(status = 'accepted', len([x FOR x IN [labeldem, labelgop, labeldjt] IF x IN (1, 0, -1, -99)]) = 3, NULL) AS in_domain
+       if(status = 'accepted',
+          len([x FOR x IN [labeldem, labelgop, labeldjt] IF x IN (1, 0, -1, -99)]) = 3, NULL) AS in_domain
 FROM {RATING_LINES}"""
 
 READ_JOINED_CSV = f"SELECT line_id AS record_id, * EXCLUDE (line_id, file_name) FROM {JOINED_LINES}"

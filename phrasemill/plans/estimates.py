@@ -97,7 +97,7 @@ def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ngram_rows(bodies: DataFrame, *columns: Column) -> DataFrame:
-    """One row per n-gram: the given columns, ``n``, ``ngram``, and the ``lane`` in which its task's sketch is merged."""
+    """One row per n-gram: the given columns, ``n``, ``ngram``, and the ``lane`` that merges its task's sketch."""
     lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
     lists = one_row_per_size(bodies.select(*columns, lane, "body"))
     return lists.withColumn("ngram", F.explode("ngrams")).drop("ngrams")

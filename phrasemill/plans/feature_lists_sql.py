@@ -5,7 +5,8 @@ from phrasemill.plans.shared_sql import LATEST_TITLES, SUBMISSION_ID, cleaned, n
 _COMMENTS = cleaned("forum_comments")
 
 TOKEN_ARRAYS = f"""
-SELECT id, retrieved_on, (generate_subscripts(tokens, 1) - 1)::INT AS token_no, unnest(tokens) AS token FROM {_COMMENTS}"""
+SELECT id, retrieved_on, (generate_subscripts(tokens, 1) - 1)::INT AS token_no, unnest(tokens) AS token
+FROM {_COMMENTS}"""
 
 TERM_ARRAYS = f"""
 SELECT id, if(body IS NULL, NULL, {spaced("c.terms")}) AS terms, len(c.terms)::INT AS term_count FROM {_COMMENTS} c"""

@@ -23,9 +23,12 @@ _JOINED_VOCABULARY = vocabulary(documents(accepted(JOINED_LINES), "id", "tokens"
 
 SENTIMENT_FEATURES = _labelled_features(accepted(JOINED_LINES))
 
-DUMPS_TO_FEATURES = _labelled_features(f"(SELECT id, labeldjt, nullif(body, '') AS body FROM ({INGEST_LABELED_COMMENTS}))")
+DUMPS_TO_FEATURES = _labelled_features(
+    f"(SELECT id, labeldjt, nullif(body, '') AS body FROM ({INGEST_LABELED_COMMENTS}))"
+)
 
-SENTIMENT_VOCABULARY = f"SELECT term AS token, term_index AS token_index, occurrences, documents FROM {_JOINED_VOCABULARY}"
+SENTIMENT_VOCABULARY = f"""
+SELECT term AS token, term_index AS token_index, occurrences, documents FROM {_JOINED_VOCABULARY}"""
 
 FEATURIZE_NEW_DUMP = f"""
 WITH docs AS MATERIALIZED {documents(accepted(COMMENT_LINES), "line_id, id", "tokens")}

@@ -17,27 +17,32 @@ SELECT community, n, row_number() OVER (PARTITION BY community, n ORDER BY count
 FROM {ngram_rows("forum_comments", "community")} GROUP BY community, n, ngram QUALIFY place <= 20"""
 
 TOP_PHRASES_BY_SUBMISSION = f"""
-SELECT submission_id, row_number() OVER (PARTITION BY submission_id ORDER BY count(DISTINCT doc) DESC, ngram)::INT AS place,
+SELECT submission_id,
+       row_number() OVER (PARTITION BY submission_id ORDER BY count(DISTINCT doc) DESC, ngram)::INT AS place,
        title, ngram AS phrase, count(DISTINCT doc) AS documents
 FROM {ngram_rows(LATEST_COMMENTS, f"{SUBMISSION_ID} AS submission_id")} JOIN {LATEST_TITLES} USING (submission_id)
 WHERE n > 1 GROUP BY submission_id, title, ngram QUALIFY place <= 5"""
 
 RISING_TERMS_BY_MONTH = f"""
 WITH docs AS MATERIALIZED (SELECT doc, items, date_trunc('month', {UTC_DAY}) AS month FROM {CORPUS}),
-counts AS MATERIALIZED (SELECT month, term, count(*) AS documents FROM docs JOIN {cells("docs")} USING (doc) GROUP BY ALL),
+counts AS MATERIALIZED (
+    SELECT month, term, count(*) AS documents FROM docs JOIN {cells("docs")} USING (doc) GROUP BY ALL),
 grown AS (
     SELECT this.*, coalesce(earlier.documents, 0) AS previous_documents,
            (this.documents + 1) / (previous_documents + 1) AS growth
-    FROM counts this LEFT JOIN counts earlier ON earlier.term = this.term AND earlier.month = this.month - INTERVAL 1 MONTH
+    FROM counts this
+    LEFT JOIN counts earlier ON earlier.term = this.term AND earlier.month = this.month - INTERVAL 1 MONTH
     WHERE this.documents >= 5 AND this.month - INTERVAL 1 MONTH IN (SELECT month FROM docs))
-SELECT strftime(month, '%Y-%m') AS utc_month, row_number() OVER (PARTITION BY month ORDER BY growth DESC, term)::INT AS place,
+SELECT strftime(month, '%Y-%m') AS utc_month,
+       row_number() OVER (PARTITION BY month ORDER BY growth DESC, term)::INT AS place,
        term, documents, previous_documents, growth
 FROM grown QUALIFY place <= 50"""
 
 TERM_LABEL_ASSOCIATION = f"""
 WITH docs AS MATERIALIZED {EXAMPLES},
 labelled AS (SELECT doc, unnest(['positive', 'negative']) AS task, unnest([positive, negative]) AS flag FROM docs),
-totals AS (SELECT task, count(*) FILTER (flag) AS ones, count(*) FILTER (NOT flag) AS zeros FROM labelled GROUP BY task),
+totals AS (
+    SELECT task, count(*) FILTER (flag) AS ones, count(*) FILTER (NOT flag) AS zeros FROM labelled GROUP BY task),
 tables AS (
     SELECT task, term, count(*) FILTER (flag)::DOUBLE AS a, count(*) FILTER (NOT flag)::DOUBLE AS b,
            ones - a AS c, zeros - b AS d

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, NEUTRAL, POSITIVE, TARGETS, flags, in_domain
 from phrasemill.functions.posts import submission_id, utc_day
 from phrasemill.operators.ranking import latest_rows
+from phrasemill.operators.reply_chains import trace_roots
 from phrasemill.operators.skew import join_lookup
 from phrasemill.sources.archive import Archive
 
 _VERDICTS = {"positives": POSITIVE, "neutrals": NEUTRAL, "negatives": NEGATIVE}
+_LEANINGS = ("positives", "negatives")
 
 
 def label_flags(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,6 +42,49 @@ def label_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def rater_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How far raters of the same comment agree on each target, which bounds what any classifier can reach.
+
+    Only comments with two or more usable verdicts count. ``agreement`` is the chance that two verdicts on one comment
+    match, and ``alpha`` is Krippendorff's correction of that for chance. Both follow from counts, without any pairs.
+    """
+    ratings = F.col("ratings").cast("double")
+    matching_pairs = sum(F.pow(verdict, 2) for verdict in _VERDICTS) - ratings
+    totals = (
+        _verdicts_per_comment(Archive(spark, tables).ratings(), *_VERDICTS)
+        .select(_one_row_per_target(*_VERDICTS))
+        .withColumn("ratings", sum(map(F.col, _VERDICTS)))
+        .where(ratings > 1)
+        .groupBy("label_name")
+        .agg(
+            F.count("*").alias("comment_count"),
+            (F.sum(matching_pairs / (ratings - 1)) / F.sum("ratings")).alias("agreement"),
+            *(F.sum(count).alias(count) for count in ("ratings", *_VERDICTS)),
+        )
+    )
+    by_chance = matching_pairs / (ratings * (ratings - 1))
+    alpha = F.try_divide(F.col("agreement") - by_chance, 1 - by_chance).alias("alpha")
+    return totals.select("label_name", "comment_count", "ratings", "agreement", alpha)
+
+
+def rated_comment_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Rated comments whose body differs between fetches, so that the joins pair their labels with an unrated text."""
+    archive = Archive(spark, tables)
+    ratings = _verdicts_per_comment(archive.ratings()).withColumnRenamed("input_id", "id")
+    versions = (
+        join_lookup(archive.comments().select("id", "retrieved_on", "body"), ratings, "id")
+        .groupBy("id", "ratings", "body")
+        .agg(F.count("*").alias("fetches"), F.min("retrieved_on").alias("first"), F.max("retrieved_on").alias("last"))
+    )
+    histories = versions.groupBy("id", "ratings").agg(
+        F.sum("fetches").alias("fetches"),
+        F.count("*").alias("versions"),
+        F.min_by("body", "first").alias("first_body"),
+        F.max_by("body", "last").alias("latest_body"),
+    )
+    return histories.where(F.col("versions") > 1)
+
+
 def rated_sentiment_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """The raters' net sentiment toward each target, by the UTC day on which the comment was posted."""
     return _sentiment_by(Archive(spark, tables), "utc_day", utc_day())
@@ -57,6 +102,15 @@ def rated_sentiment_by_submission(spark: SparkSession, tables: str) -> DataFrame
     return archive.latest_titles().join(sentiment.drop("label_name"), "submission_id")
 
 
+def rated_sentiment_by_depth(spark: SparkSession, tables: str) -> DataFrame:
+    """The raters' net sentiment toward each target by how deep in its exchange a comment is; null if that's unknown."""
+    archive = Archive(spark, tables)
+    depths = trace_roots(archive.latest_comments("parent_id")).select(
+        F.col("id").alias("input_id"), F.when(~F.col("broken_chain"), F.col("reply_depth")).alias("reply_depth")
+    )
+    return _net_sentiment(depths.join(_verdicts_per_comment(archive.ratings(), *_LEANINGS), "input_id"), "reply_depth")
+
+
 def _one_row_per_label(ratings: DataFrame) -> DataFrame:
     return ratings.unpivot("input_id", list(TARGETS), "label_name", "label_value")
 
@@ -81,12 +135,16 @@ def _one_row_per_target(*verdicts: str) -> Column:
 
 def _sentiment_by(archive: Archive, name: str, group: Column) -> DataFrame:
     """Sum up the ratings by a property of each comment's latest fetch, which is sought among rated comments only."""
-    verdicts = _verdicts_per_comment(archive.ratings(), "positives", "negatives")
+    verdicts = _verdicts_per_comment(archive.ratings(), *_LEANINGS)
     fetches = archive.comments().select(F.col("id").alias("input_id"), "retrieved_on", group.alias(name))
-    rated = latest_rows(join_lookup(fetches, verdicts, "input_id"), ["input_id"])
+    return _net_sentiment(latest_rows(join_lookup(fetches, verdicts, "input_id"), ["input_id"]), name)
+
+
+def _net_sentiment(rated: DataFrame, by: str) -> DataFrame:
+    counts = ["ratings", *(f"{target}_{verdict}" for target in TARGETS for verdict in _LEANINGS)]
     return (
-        rated.groupBy(name)
-        .agg(*(F.sum(count).alias(count) for count in verdicts.drop("input_id").columns))
-        .select(name, _one_row_per_target("positives", "negatives"))
+        rated.groupBy(by)
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .select(by, _one_row_per_target(*_LEANINGS))
         .withColumn("net_sentiment", (F.col("positives") - F.col("negatives")) / F.col("ratings"))
     )

@@ -1,6 +1,7 @@
 """The queries of ``plans.ratings`` in DuckDB's SQL."""
 
 from phrasemill.plans.shared_sql import LATEST_COMMENTS, LATEST_TITLES, SUBMISSION_ID, UTC_DAY
+from phrasemill.plans.threads_sql import REPLY_ROOTS
 
 _LABELS = """(
     SELECT input_id, unnest(['labeldem', 'labelgop', 'labeldjt']) AS label_name,
@@ -27,6 +28,30 @@ SELECT input_id, label_name, count(*) AS ratings, count(*) FILTER (label_value =
        count(DISTINCT label_value) FILTER (label_value IN (1, 0, -1)) > 1 AS conflicting
 FROM {_LABELS} GROUP BY input_id, label_name HAVING count(*) > 1"""
 
+RATER_AGREEMENT = f"""
+WITH verdicts AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS no, count(*) OVER (PARTITION BY input_id, label_name) - 1 AS others
+    FROM {_LABELS} WHERE label_value IN (1, 0, -1) QUALIFY others > 0),
+observed AS (
+    SELECT label_name, count(DISTINCT input_id) AS comment_count, count(DISTINCT a.no) AS ratings,
+           sum((a.label_value = b.label_value)::INT / a.others) / ratings AS agreement
+    FROM verdicts a JOIN verdicts b USING (input_id, label_name) WHERE a.no <> b.no GROUP BY label_name),
+expected AS (
+    SELECT label_name, sum(n * (n - 1)) / (sum(n) * (sum(n) - 1)) AS chance
+    FROM (SELECT label_name, count(*) AS n FROM verdicts GROUP BY label_name, label_value) GROUP BY label_name)
+SELECT observed.*, 1 - (1 - agreement) / nullif(1 - chance, 0) AS alpha
+FROM observed JOIN expected USING (label_name)"""
+
+RATED_COMMENT_EDITS = """
+SELECT id, ratings, count(*) AS fetches, count(DISTINCT [body]) AS versions,
+       first(body ORDER BY retrieved_on) AS first_body, last(body ORDER BY retrieved_on) AS latest_body
+FROM forum_comments JOIN (SELECT input_id AS id, count(*) AS ratings FROM comment_labels GROUP BY 1) USING (id)
+GROUP BY id, ratings HAVING versions > 1"""
+
+RATED_SENTIMENT_BY_DEPTH = f"""
+SELECT if(broken_chain, NULL, reply_depth) AS reply_depth, label_name, {_SENTIMENT}
+FROM {_LABELS} JOIN ({REPLY_ROOTS}) ON id = input_id GROUP BY 1, 2"""
+
 RATED_SENTIMENT_BY_DAY = f"SELECT {UTC_DAY} AS utc_day, label_name, {_SENTIMENT} FROM {_PAIRS} GROUP BY 1, 2"
 
 RATED_SENTIMENT_BY_FLAIR = f"SELECT author_flair_text, label_name, {_SENTIMENT} FROM {_PAIRS} GROUP BY 1, 2"

@@ -13,7 +13,8 @@ def _log_odds(label: str) -> str:
         SELECT term, ln((ones + 1) / (sum(ones) OVER () + count(*) OVER ()))
                      - ln((zeros + 1) / (sum(zeros) OVER () + count(*) OVER ())) AS weight FROM counts)
     SELECT id, coalesce(sum(tf * weight), 0) + (
-        SELECT ln((count(*) FILTER ({label}) + 1) / (count(*) FILTER (NOT {label}) + 1)) FROM examples) AS {label}_log_odds
+        SELECT ln((count(*) FILTER ({label}) + 1) / (count(*) FILTER (NOT {label}) + 1)) FROM examples
+    ) AS {label}_log_odds
     FROM docs LEFT JOIN {cells("docs")} USING (doc) LEFT JOIN weights USING (term) GROUP BY id)"""
 
 

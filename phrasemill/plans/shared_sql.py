@@ -22,6 +22,7 @@ RATED_COMMENTS = f"(SELECT *, {FLAGS} FROM comment_labels JOIN forum_comments ON
 def cleaned(source: str, text: str = "body", letters: str = ASCII_LETTERS) -> str:
     """The rows of ``source`` with every stage of cleaning ``text``, through to its ``terms`` and ``tokens``."""
     loose = f"[^{letters} .!?,;:]"
+    delete = "lambda t, sign: replace(t, sign, '')"
     stages = {
         "one_line": f"translate({text}, chr(10) || chr(9), '  ')",
         "stripped": """list_reduce(
@@ -34,14 +35,15 @@ def cleaned(source: str, text: str = "body", letters: str = ASCII_LETTERS) -> st
         "detached": """list_reduce(outer_list,
             lambda t, sign: replace(t, sign, ' ' || sign || if(sign IN ('.', '?'), ' ', '')), normalized)""",
         "separated": rf"regexp_replace(detached, '([^{letters} ])$', ' \1')",
-        "thinned": f"list_reduce(regexp_extract_all(separated, '({loose}) ', 1), lambda t, s: replace(t, s, ''), separated)",
-        "plain": f"list_reduce(regexp_extract_all(thinned, ' ({loose})', 1), lambda t, s: replace(t, s, ''), thinned)",
+        "thinned": f"list_reduce(regexp_extract_all(separated, '({loose}) ', 1), {delete}, separated)",
+        "plain": f"list_reduce(regexp_extract_all(thinned, ' ({loose})', 1), {delete}, thinned)",
         "parsed": "trim(regexp_replace(plain, ' +', ' ', 'g'), ' ')",
         "sentences": """[string_split(trim(piece, ' '), ' ')
             FOR piece IN regexp_split_to_array(parsed, '[.!?,;:]') IF trim(piece, ' ') <> '']""",
         "words": "flatten(sentences)",
         "pairs": "flatten([[s[i] || '_' || s[i + 1] FOR i IN range(1, len(s))] FOR s IN sentences])",
-        "triples": "flatten([[s[i] || '_' || s[i + 1] || '_' || s[i + 2] FOR i IN range(1, len(s) - 1)] FOR s IN sentences])",
+        "triples": """flatten([
+            [s[i] || '_' || s[i + 1] || '_' || s[i + 2] FOR i IN range(1, len(s) - 1)] FOR s IN sentences])""",
         "short_triples": """flatten([
             [s[i] || '_' || if(i = len(s) - 2, left(s[i + 1], -1), s[i + 1]) || '_' || s[i + 2]
              FOR i IN range(1, len(s) - 1)] FOR s IN sentences])""",
@@ -77,14 +79,16 @@ def term_counts(docs: str) -> str:
 
 def vocabulary(docs: str) -> str:
     return f"""(
-        SELECT term, (row_number() OVER (ORDER BY occurrences DESC, term) - 1)::INT AS term_index, occurrences, documents
+        SELECT term, (row_number() OVER (ORDER BY occurrences DESC, term) - 1)::INT AS term_index,
+               occurrences, documents
         FROM {term_counts(docs)} WHERE documents >= 5 QUALIFY term_index < 262144)"""
 
 
 def vectorized(docs: str, vocab: str, entry: str = "term || ':' || tf", order: str = "term") -> str:
     """The rows of the materialized ``docs`` with ``features``, ``nonzeros`` and their ``known`` occurrences."""
     return f"""(
-        SELECT {docs}.*, coalesce(listed, '') AS features, coalesce(n, 0)::INT AS nonzeros, coalesce(k, 0)::BIGINT AS known
+        SELECT {docs}.*, coalesce(listed, '') AS features, coalesce(n, 0)::INT AS nonzeros,
+               coalesce(k, 0)::BIGINT AS known
         FROM {docs} LEFT JOIN (
             SELECT doc, string_agg({entry}, ' ' ORDER BY {order}) AS listed, count(*) AS n, sum(tf) AS k
             FROM {cells(docs)} JOIN {vocab} USING (term) GROUP BY doc) USING (doc))"""
@@ -94,7 +98,8 @@ def ngram_rows(source: str, columns: str) -> str:
     """One row per whole n-gram: ``doc``, the given columns, ``sentence_no``, ``word_no``, ``n`` and ``ngram``."""
     return f"""(
         SELECT * EXCLUDE (runs), (generate_subscripts(runs, 1) - 1)::INT AS word_no, unnest(runs) AS ngram FROM (
-            SELECT * EXCLUDE (s), [array_to_string(s[i : i + n - 1], '_') FOR i IN range(1, len(s) - n + 2)] AS runs FROM (
+            SELECT * EXCLUDE (s),
+                   [array_to_string(s[i : i + n - 1], '_') FOR i IN range(1, len(s) - n + 2)] AS runs FROM (
                 SELECT *, unnest([1, 2, 3]) AS n FROM (
                     SELECT * EXCLUDE (sentences), (generate_subscripts(sentences, 1) - 1)::INT AS sentence_no,
                            unnest(sentences) AS s
@@ -125,11 +130,13 @@ def _checked_csv(table: str, line_id: str, line: str, names: tuple[str, ...]) ->
     return f"""(
         SELECT {line_id} AS line_id, file_name, status, {fields} FROM (
             SELECT *, CASE WHEN {line} = '' THEN 'blank'
-                           WHEN NOT regexp_full_match({line}, '{field}(,{field})*') OR len(f) <> {len(names)} THEN 'malformed'
+                           WHEN NOT regexp_full_match({line}, '{field}(,{field})*')
+                                OR len(f) <> {len(names)} THEN 'malformed'
                            WHEN f[1] = 'Input_id' THEN 'header'
                            WHEN f[1] IS NULL THEN 'no_id'
                            WHEN len([x FOR x IN [{labels}] IF x IS NOT NULL
-                                     AND try_cast(regexp_extract(x, '^[+-]?[0-9]+$') AS INT) IS NULL]) > 0 THEN 'bad_label'
+                                     AND try_cast(regexp_extract(x, '^[+-]?[0-9]+$') AS INT) IS NULL]) > 0
+                                THEN 'bad_label'
                            ELSE 'accepted' END AS status
             FROM (SELECT *, [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')
                              FOR x IN regexp_extract_all({line} || ',', '({field}),', 1)] AS f FROM {table})))"""
@@ -138,7 +145,9 @@ def _checked_csv(table: str, line_id: str, line: str, names: tuple[str, ...]) ->
 _LABELS = ("labeldem", "labelgop", "labeldjt")
 
 COMMENT_LINES = _checked_json(
-    "comment_lines", {key: key for key in ("id", "body", "link_id", "author_flair_text")}, ("created_utc", "retrieved_on")
+    "comment_lines",
+    {key: key for key in ("id", "body", "link_id", "author_flair_text")},
+    ("created_utc", "retrieved_on"),
 )
 SUBMISSION_LINES = _checked_json("submission_lines", {"submission_id": "id", "title": "title", "selftext": "selftext"})
 RATING_LINES = _checked_csv("label_lines", "line_id", "line", ("input_id", *_LABELS))

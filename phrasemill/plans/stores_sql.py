@@ -19,7 +19,8 @@ _MERGED = f"""(
 
 COMMENT_STORE_UPSERT = f"SELECT id, body, created_utc, link_id, author_flair_text, retrieved_on, outcome FROM {_MERGED}"
 
-CLEANED_STORE_REFRESH = f"SELECT id, retrieved_on, parsed, unigrams, bigrams, trigrams, recleaned FROM {cleaned(_MERGED)}"
+CLEANED_STORE_REFRESH = f"""
+SELECT id, retrieved_on, parsed, unigrams, bigrams, trigrams, recleaned FROM {cleaned(_MERGED)}"""
 
 CLEANED_STORE_BACKFILL = f"""
 SELECT {UTC_MONTH} AS utc_month, count(*) AS row_count, count(*) FILTER (body IS NULL) AS null_bodies,

@@ -16,7 +16,8 @@ from phrasemill.plans.vocabularies_sql import CORPUS, EXAMPLES
 STREAM_SANITIZE_DUMP = f"SELECT * EXCLUDE (body) FROM ({SANITIZE_COMMENT_DUMP})"
 
 STREAM_COMMENT_TITLES = f"""
-SELECT id, retrieved_on, submission_id, title FROM forum_comments JOIN {LATEST_TITLES} ON submission_id = {SUBMISSION_ID}"""
+SELECT id, retrieved_on, submission_id, title
+FROM forum_comments JOIN {LATEST_TITLES} ON submission_id = {SUBMISSION_ID}"""
 
 STREAM_RATINGS_MEET_COMMENTS = f"SELECT id, retrieved_on, body, labeldjt, positive, negative FROM {RATED_COMMENTS}"
 
@@ -28,7 +29,8 @@ STREAM_VOCABULARY = f"SELECT term, occurrences, documents FROM {vocabulary(CORPU
 
 STREAM_FEATURIZE = f"""
 WITH docs AS MATERIALIZED {CORPUS}
-SELECT id, retrieved_on, features, len(items) - known AS unknown_count FROM {vectorized("docs", vocabulary(EXAMPLES))}"""
+SELECT id, retrieved_on, features, len(items) - known AS unknown_count
+FROM {vectorized("docs", vocabulary(EXAMPLES))}"""
 
 STREAM_DAILY_TOP_BIGRAMS = f"""
 SELECT utc_day, row_number() OVER (PARTITION BY utc_day ORDER BY count(*) DESC, bigram)::INT AS place,

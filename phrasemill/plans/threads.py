@@ -64,5 +64,5 @@ def _audit(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
         "largest_key_rows": F.max(rows * partners),
     }
     return left.join(right.withColumnRenamed("count", "partners"), "key", "left").select(
-        F.lit(name).alias("join_name"), *(F.coalesce(figure, F.lit(0)).alias(column) for column, figure in figures.items())
+        F.lit(name).alias("join_name"), *(F.zeroifnull(figure).alias(column) for column, figure in figures.items())
     )

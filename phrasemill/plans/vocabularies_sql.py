@@ -46,7 +46,8 @@ SELECT min_documents, count(term) AS qualifying_terms, least(count(term), 262144
        coalesce(sum(occurrences) FILTER (place <= 262144), 0)::BIGINT AS covered_occurrences,
        covered_occurrences / (SELECT sum(occurrences) FROM counts) AS coverage
 FROM (SELECT *, row_number() OVER (PARTITION BY min_documents ORDER BY occurrences DESC) AS place
-      FROM (SELECT unnest([1, 2, 3, 5, 10, 20, 50, 100]) AS min_documents) LEFT JOIN counts ON documents >= min_documents)
+      FROM (SELECT unnest([1, 2, 3, 5, 10, 20, 50, 100]) AS min_documents)
+      LEFT JOIN counts ON documents >= min_documents)
 GROUP BY min_documents"""
 
 VOCABULARY_COVERAGE_BY_MONTH = f"""
@@ -57,8 +58,10 @@ SELECT {UTC_MONTH} AS utc_month, count(*) AS documents, sum(len(items))::BIGINT
 FROM {vectorized("docs", vocabulary(EXAMPLES))} GROUP BY utc_month"""
 
 TOKEN_QUIRK_IMPACT = f"""
-SELECT term AS feature, coalesce(legacy.documents, 0) AS token_documents, coalesce(clean.documents, 0) AS term_documents,
+SELECT term AS feature,
+       coalesce(legacy.documents, 0) AS token_documents, coalesce(clean.documents, 0) AS term_documents,
        CASE WHEN term_documents < 5 THEN 'only_token' WHEN token_documents < 5 THEN 'only_term'
             ELSE 'miscounted' END AS effect
-FROM {term_counts(documents("forum_comments", "id", "tokens"))} legacy FULL JOIN {term_counts(CORPUS)} clean USING (term)
+FROM {term_counts(documents("forum_comments", "id", "tokens"))} legacy
+FULL JOIN {term_counts(CORPUS)} clean USING (term)
 WHERE token_documents <> term_documents AND greatest(token_documents, term_documents) >= 5"""

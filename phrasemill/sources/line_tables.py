@@ -14,8 +14,10 @@ from phrasemill.sources.csv_records import BYTE_ORDER_MARK, QUOTED_FIELD
 from phrasemill.sources.delivery import FileKind
 from phrasemill.storage.scratch import new_folder
 
-# Of stored, compressed lines. The text of an unpacked file is a few times that.
-BYTES_PER_FILE = 8 * 2**20
+# Of stored, compressed lines; the text of an unpacked file is a few times that. Multi-line CSV files are kept small
+# enough to be read whole, which needs no shuffle.
+BYTES_PER_FILE = 64 * 2**20
+BYTES_PER_MULTI_LINE_FILE = 8 * 2**20
 MIN_BYTES_PER_FILE = 64 * 2**10
 
 _SOUND_FIELD = rf'(?:{QUOTED_FIELD}|[^",\n]*+)'
@@ -57,7 +59,8 @@ class ArchivedDelivery:
 
     def _file_count(self, kind: FileKind) -> int:
         size = estimated_bytes(self.stored_lines(kind))
-        return max(size // BYTES_PER_FILE, min(size // MIN_BYTES_PER_FILE + 1, cores(self.archive.spark)))
+        needed = size // (BYTES_PER_MULTI_LINE_FILE if kind.multi_line else BYTES_PER_FILE)
+        return max(needed, min(size // MIN_BYTES_PER_FILE + 1, cores(self.archive.spark)))
 
     def _unpack(self, kind: FileKind, files: int) -> DataFrame:
         """Deal the lines evenly into files, so that no task has to write all of a huge one, and read them again."""

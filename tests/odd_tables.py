@@ -1,4 +1,4 @@
-"""A tiny archive full of odd rows, and one without any rows. All posts, accounts and damage are made up for the tests."""
+"""A tiny archive full of odd rows, and one without rows. Posts, accounts and damage are made up for the tests."""
 
 import csv
 import io
@@ -50,7 +50,9 @@ def write_odd_tables(folder):
     pick = random.Random(7).choice
 
     def text():
-        return pick(ODD_TEXTS) if pick(range(5)) == 0 else "".join(pick(WORDS) + pick(GAPS) for _ in range(pick(range(12))))
+        if pick(range(5)) == 0:
+            return pick(ODD_TEXTS)
+        return "".join(pick(WORDS) + pick(GAPS) for _ in range(pick(range(12))))
 
     def comment(no, retrieved_on):
         return (
@@ -74,11 +76,17 @@ def write_odd_tables(folder):
     submissions = [(id, text(), text(), at) for id in ("s0", "s1", "s2", "s3", "t3_s4", "s5", "c1") for at in (1, 2)]
     submissions += submissions[:2]
     delivered = [comment(pick([1, *range(70, 120)]), pick([None, 50, 100, 200, 300])) for _ in range(90)]
-    joined = [(id, text(), *labels, "17", "t3_s0", None, pick([id, None]), text()) for id, *labels in map(rating, [range(40)] * 60)]
-
-    bad_json = ["", " \t", "null", "[]", '{"id":"c1","body":"cut', '{"id":""}', '{"id":"c1"} {"id":"c2"}', '{"ID":"c1"}']
-    bad_csv = ["", "c1,1", ",1,1,1", "c1,1,x,1", '"c1,1,1,1', 'c"1,1,1,1', "c1,1,1,1\r", "c1, 1,1,1", "c1,1,1,2147483648"]
-    bad_records = ["", 'c1,"never closed,1,1,1,17,t3_s0,,c1,t', 'c1,a"b,1,1,1,17,t3_s0,,c1,t', "c1,b,1.0,1,1,17,t3_s0,,c1,t"]
+    joined = [
+        (id, text(), *labels, "17", "t3_s0", None, pick([id, None]), text())
+        for id, *labels in (rating(range(40)) for _ in range(60))
+    ]
+
+    bad_json = ["", " \t", "null", "[]", '{"id":"c1","body":"cut', '{"id":""}']
+    bad_json += ['{"id":"c1"} {"id":"c2"}', '{"ID":"c1"}']
+    bad_csv = ["", "c1,1", ",1,1,1", "c1,1,x,1", '"c1,1,1,1', 'c"1,1,1,1']
+    bad_csv += ["c1,1,1,1\r", "c1, 1,1,1", "c1,1,1,2147483648"]
+    bad_records = ["", 'c1,"never closed,1,1,1,17,t3_s0,,c1,t', 'c1,a"b,1,1,1,17,t3_s0,,c1,t']
+    bad_records += ["c1,b,1.0,1,1,17,t3_s0,,c1,t"]
 
     def numbered(lines):
         order = random.Random(3).sample(lines, len(lines))

@@ -9,6 +9,8 @@ from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.reply_chains import trace_roots
 from tests.support import assert_same_rows, table_of
 
+WORDS = "abcdefghijklmnopqrst"
+
 
 def test_reply_roots_of_deep_chains_wide_trees_and_loops(spark):
     parents = {f"deep{no}": f"t1_deep{no - 1}" for no in range(1, 300)} | {"deep0": "t3_thread"}
@@ -24,17 +26,18 @@ def test_reply_roots_of_deep_chains_wide_trees_and_loops(spark):
                 return start, None, None, True
         return start, at, depth, parents[at] is None or parents[at].startswith("t1_")
 
-    assert_same_rows(trace_roots(table_of(spark, parents.items(), "id string, parent_id string")), map(walk_up, parents))
+    comments = table_of(spark, parents.items(), "id string, parent_id string")
+    assert_same_rows(trace_roots(comments), map(walk_up, parents))
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 1_000], ids=["shuffled", "broadcast"])
 def test_polarity_spreads_through_unrated_comments(shuffling_spark, max_broadcast_words):
     chance = random.Random(8)
     comments = [
-        (f"c{no}", chance.choice([None, None, 1.0, -1.0, 0.5]), chance.sample("abcdefghijklmnopqrst", chance.randrange(5)))
+        (f"c{no}", chance.choice([None, None, 1.0, -1.0, 0.5]), chance.sample(WORDS, chance.randrange(5)))
         for no in range(50)
     ]
-    holders = {word: [no for no, (*_, words) in enumerate(comments) if word in words] for word in "abcdefghijklmnopqrst"}
+    holders = {word: [no for no, (*_, words) in enumerate(comments) if word in words] for word in WORDS}
     kept = {word: numbers for word, numbers in holders.items() if len(numbers) >= 5}
     values = [anchor or 0.0 for _, anchor, _ in comments]
     for _ in range(3):

@@ -1,4 +1,4 @@
-"""The batch jobs from folder to folder, with stops and reruns. All posts and damaged lines are made up for the tests."""
+"""The batch jobs from folder to folder, with stops and reruns. Posts and damaged lines are made up for the tests."""
 
 import csv
 import json
@@ -6,9 +6,9 @@ import json
 import pytest
 
 from phrasemill import cli
+from phrasemill.operators.comment_stores import CleanedStore, CommentStore, MonthlyStore
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.plans.features import run_dumps_to_features
-from phrasemill.plans.stores import CleanedStore, CommentStore, MonthlyStore
 from phrasemill.plans.stores_sql import CLEANED_STORE_BACKFILL
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import JOINED, Load
@@ -102,7 +102,8 @@ def test_sanitizing_both_kinds_of_dump(spark, run, delivery, tmp_path):
 
     run("sanitize-submissions", delivery / "submissions", tmp_path / "submissions")
     load = Load.read(spark, f"{tmp_path}/submissions")
-    assert dict(rows_of(load.accepted().select("field_name", "parsed"))) == {"title": "a title , at last", "selftext": None}
+    parsed = dict(rows_of(load.accepted().select("field_name", "parsed")))
+    assert parsed == {"title": "a title , at last", "selftext": None}
     assert rows_of(load.quarantine().select("status", "line")) == [("no_id", "{}")]
 
 
@@ -116,7 +117,7 @@ def test_loading_and_querying_from_the_command_line(spark, run, delivery, odd_ta
     assert "corpus_vocabulary" in capsys.readouterr().out
 
 
-def test_a_stopped_merge_leaves_the_old_store_and_a_repeated_one_changes_nothing(spark, run, delivery, odd_tables, tmp_path):
+def test_a_stopped_or_repeated_merge_changes_nothing(spark, run, delivery, odd_tables, tmp_path):
     def merge():
         run("merge", delivery / "comments", tmp_path, "--archive", odd_tables)
 

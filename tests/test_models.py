@@ -10,10 +10,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from phrasemill.concurrency import map_concurrently
-from phrasemill.functions.labels import TASKS
+from phrasemill.functions.labels import TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.models.topics import TopicSettings, write_topics
-from phrasemill.models.validation import CrossValidation, area_under_roc, threshold_curve
+from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
 from phrasemill.plans import classifiers, phrases, scoring, streams
 from phrasemill.plans.documents import fit_vocabulary
 from phrasemill.plans.shared_sql import LATEST_COMMENTS, LATEST_TITLES, RATED_COMMENTS, SUBMISSION_ID, UTC_DAY
@@ -94,7 +94,7 @@ def test_tuning_chooses_and_saves_the_better_recipe(spark, tmp_path):
         ([], ["a"], [1 / 3, 1 / 3, 1 / 3]),
         ([1] * 7 + [None], ["a"], [0.1, 0.8, 0.1]),
         ([0, 1, 2, 2], [], [0.25, 0.25, 0.5]),
-        ([0, 0, 0, 1] * 2, ["a"], [0.75, 0.25, 0]),
+        ([0, 0, 0, 1] * 2, ["a"], [21 / 31, 7 / 31, 3 / 31]),
     ],
     ids=["no examples", "one class", "no terms", "a missing class"],
 )
@@ -144,6 +144,20 @@ def test_some_cut_off_separates_the_held_out_classes(spark, tables):
     assert (gaps.groupby(curve.task).max() >= 0.25).all()
 
 
+def test_calibration_bands_include_their_lower_edge_and_the_last_also_one(spark):
+    rows = [("a", 0, 0.0), ("a", 1, 0.05), ("a", 0, 0.1), ("a", 1, 0.9), ("a", 1, 1.0), ("b", 0, 0.95)]
+    assert_same_rows(
+        calibration_table(table_of(spark, rows, "task string, label int, probability double")),
+        [("a", 0, 2, 0.025, 0.5), ("a", 10, 1, 0.1, 0.0), ("a", 90, 2, 0.95, 1.0), ("b", 90, 1, 0.95, 0.0)],
+    )
+
+
+def test_held_out_probabilities_are_near_the_actual_shares(spark, tables):
+    bands = classifiers.classifier_calibration(spark, tables).toPandas()
+    assert [(bands.examples.sum(),)] == sql_rows(f"SELECT 2 * count(*) FROM {RATED_COMMENTS}", tables)
+    assert np.average(abs(bands.mean_probability - bands.actual_share), weights=bands.examples) < 0.1
+
+
 @pytest.fixture(scope="module")
 def scores(spark, tables, tmp_path_factory):
     """The stored scores of the sample corpus, and an SQL table of them."""
@@ -195,7 +209,8 @@ def test_planted_topics_are_found(spark, tmp_path):
         (f"{theme} {no}", f"{theme} {no % 20}", ["the", *(f"{theme}{chance.randrange(12)}" for _ in range(6))])
         for no, theme in enumerate(themes * 200)
     ]
-    comments = table_of(spark, [*rows, ("silent 0", "", ["the"])], "id string, submission_id string, terms array<string>")
+    rows.append(("silent 0", "", ["the"]))
+    comments = table_of(spark, rows, "id string, submission_id string, terms array<string>")
     settings = TopicSettings(topics=6, leading_terms=3, max_document_share=0.5, comments_per_pool=4)
     leaders = defaultdict(set)
     for name, _, _, leading_terms in rows_of(write_topics(comments, str(tmp_path), settings)):
@@ -204,7 +219,7 @@ def test_planted_topics_are_found(spark, tmp_path):
 
 
 def test_odd_and_empty_tables_give_whole_results(spark, odd_tables, empty_tables):
-    usable_labels = " + ".join(f"coalesce(abs({name}) <= 1, false)::INT" for name in ("labeldem", "labelgop", "labeldjt"))
+    usable_labels = " + ".join(f"coalesce(abs({name}) <= 1, false)::INT" for name in TARGETS)
     expected_rows = {
         classifiers.positive_classifier: f"count(*) FROM {RATED_COMMENTS}",
         classifiers.three_target_classifiers: f"coalesce(sum({usable_labels}), 0) FROM {RATED_COMMENTS}",
@@ -212,7 +227,8 @@ def test_odd_and_empty_tables_give_whole_results(spark, odd_tables, empty_tables
         phrases.comment_topics: "count(DISTINCT id) FROM forum_comments",
     }
     cases = [(query, count, folder) for query, count in expected_rows.items() for folder in (odd_tables, empty_tables)]
-    cases += [(classifiers.classifier_tuning, "12", empty_tables), (classifiers.logistic_term_weights, "0", empty_tables)]
+    cases.append((classifiers.classifier_tuning, "12", empty_tables))
+    cases.append((classifiers.logistic_term_weights, "0", empty_tables))
 
     def check(case):
         query, count, folder = case

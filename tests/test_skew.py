@@ -15,7 +15,8 @@ def largest_share(joined):
     """The share of the rows that the busiest of 32 tasks makes."""
     many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
     with settings(joined.sparkSession, many_tasks):
-        sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+        tasks = joined.select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
     return max(sizes) / sum(sizes)
 
 

@@ -165,7 +165,7 @@ def test_archived_lines_come_back_from_their_files(spark, tmp_path, monkeypatch,
     archive = Archive(spark, str(tmp_path))
     names = ("record_id", "file_name", "record_text") if kind is JOINED else ("line_id", "file_name", "line")
     table_of(spark, stored, LINES).toDF(*names).write.parquet(archive.path(kind.archive_table))
-    monkeypatch.setattr(line_tables, "BYTES_PER_FILE", 1_000)
+    monkeypatch.setattr(line_tables, "MIN_BYTES_PER_FILE", 1_000)
     delivery = ArchivedDelivery(archive)
     assert sorted(rows_of(delivery.identified_lines(kind))) == stored
     assert sorted(line for *_, line in rows_of(delivery.lines(kind))) == sorted(line for *_, line in stored)

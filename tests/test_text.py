@@ -67,7 +67,7 @@ def test_known_records(spark):
 def test_each_stage_on_random_texts(spark):
     texts = random_texts(PIECES)
     normalized = bodies(spark, texts).withColumn("normalized", text.normalized_text("body"))
-    stages = normalized.withColumns({"separated": text.separated_text("normalized"), "parsed": text.parsed_text("body")})
+    stages = normalized.select("*", text.separated_text("normalized"), text.parsed_text("body"))
     assert by_body(stages) == {
         body: (by_hand.normalized(body), by_hand.separated(body), by_hand.parsed(body)) for body in texts
     }
