@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.concurrency import map_concurrently
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.operators.counting import one_row_per_occurrence
+from phrasemill.operators.partitioning import merge_tiny
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS, Vocabulary
 from phrasemill.storage.scratch import materialize, new_folder
 
@@ -31,18 +32,20 @@ class CrossValidation:
     def __init__(self, examples: DataFrame, folds: int = FOLDS):
         self._spark = examples.sparkSession
         self._folds = folds
-        self._examples = examples.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
+        folded = examples.withColumn("fold", F.pmod(F.xxhash64("id"), folds).cast("int"))
+        self._examples = merge_tiny(folded)
         # No example is in the fold after the last, so the counts outside of that one are the totals.
         outside = [F.col("fold") != fold for fold in range(folds + 1)]
         counts = (
-            one_row_per_occurrence(self._examples, keep=["fold"])
+            one_row_per_occurrence(folded, keep=["fold"])
             .groupBy("term")
             .agg(
                 F.array(*map(F.count_if, outside)).alias("occurrences"),
                 F.array(*(F.count_if(kept & F.col("once_per_document")) for kept in outside)).alias("documents"),
             )
         )
-        self._counts = materialize(counts.where(F.col("documents")[folds] >= MIN_DOCUMENTS), "fold-counts")
+        qualifying = counts.where(F.col("documents")[folds] >= MIN_DOCUMENTS)
+        self._counts = merge_tiny(materialize(qualifying, "fold-counts"))
 
     def held_out_probabilities(self, recipes: Sequence[Recipe]) -> DataFrame:
         """Score each example with models learned from the other folds only.

@@ -44,7 +44,7 @@ class LatestFetchStore(ABC):
         The best line is the one fetched last, then the one delivered last; one without a fetch time counts as oldest.
         """
         offered = latest_rows(delivered, by=F.struct("retrieved_on", "line_id")).drop("line_id")
-        stored = self._table.lookup(delivered.select("id").distinct())
+        stored = self._table.lookup(delivered)
         packed = stored.select("id", F.struct("retrieved_on", *stored_columns).alias("stored"))
         newer = F.col("stored").isNull() | (F.col("retrieved_on") > F.col("stored.retrieved_on"))
         return offered.join(packed, "id", "left").where(newer)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Below this much input per core, a scan may not split into enough tasks, and a shuffle costs next to nothing.
 SMALL_BYTES_PER_CORE = 32 * 2**20
 
-MIN_BYTES_PER_ITERATED_TASK = 4 * 2**20
+MIN_BYTES_PER_TASK = 4 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -40,13 +40,18 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(tasks)
 
 
+def merge_tiny(stored: DataFrame) -> DataFrame:
+    """Use fewer tasks than cores for a stored table so small that starting them would cost more than their work."""
+    worthwhile = estimated_bytes(stored) // MIN_BYTES_PER_TASK + 1
+    return stored.coalesce(worthwhile) if worthwhile < cores(stored.sparkSession) else stored
+
+
 def for_iteration(stored: DataFrame) -> DataFrame:
-    """Merge the partitions of a stored table that an optimizer will pass over many times: at most two per core.
+    """At most two partitions per core, for a stored table that an optimizer will pass over many times.
 
     Every task of every pass sends back a result as wide as the vocabulary, however few rows it had.
     """
-    worthwhile = estimated_bytes(stored) // MIN_BYTES_PER_ITERATED_TASK + 1
-    return stored.coalesce(min(worthwhile, 2 * cores(stored.sparkSession)))
+    return merge_tiny(stored.coalesce(2 * cores(stored.sparkSession)))
 
 
 @contextmanager

@@ -1,4 +1,9 @@
-"""Spread ratings through the graph of comments and the words they share (label propagation)."""
+"""Spread ratings through the graph of comments and the words they share (label propagation).
+
+Anchored comments always add the same to a word, so they are summed once. The other pairs of comment and word, the
+*edges*, stay partitioned by comment. The values of common words are broadcast to them, so that an iteration shuffles
+only partial sums per word, and the few edges of rare words.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,42 +27,59 @@ def propagate_polarity(
 ) -> DataFrame:
     """Each word of at least ``min_documents`` comments with its ``polarity``, from 0 (negative) to 1 (positive).
 
-    ``comments`` has a unique ``id``, its distinct ``words``, and an ``anchor`` between -1 and 1 if it is rated. In
-    each iteration words take the mean value of their comments, then comments without an anchor take the mean value
-    of their words; they start at 0.
-
-    Anchored comments always add the same, so they are summed once. The other pairs of comment and word stay
-    partitioned by comment. While the word values can be broadcast, an iteration shuffles only partial sums per word.
+    ``comments`` has each comment's distinct ``words``, and an ``anchor`` between -1 and 1 if it is rated. In each
+    iteration words take the mean value of their comments, then comments without an anchor take the mean value of their
+    words; they start at 0.
     """
     with Intermediates(comments.sparkSession, "polarity") as scratch:
-        pairs = scratch.materialize(comments).select("id", "anchor", F.explode("words").alias("word"))
-        words = scratch.materialize(
-            pairs.groupBy("word")
-            .agg(
-                F.count("*").alias("documents"),
-                F.count("anchor").alias("anchored_documents"),
-                F.coalesce(F.sum("anchor"), F.lit(0.0)).alias("share"),
-            )
-            .where(F.col("documents") >= min_documents)
-            .withColumn("word_id", F.monotonically_increasing_id())
-        )
-        anchored_shares = words.select("word_id", "share", "documents")
-        values = words.select("word_id", (F.col("share") / F.col("documents")).alias("value"))
-        few_words = words.count() <= max_broadcast_words
-
-        free = join_lookup(pairs.where(F.col("anchor").isNull()), words.select("word", "word_id"), "word")
-        with cached(free.select("id", "word_id").repartition("id").sortWithinPartitions("id")) as edges:
+        numbered = scratch.materialize(comments.withColumn("comment_no", F.monotonically_increasing_id()))
+        pairs = numbered.select("comment_no", "anchor", F.explode("words").alias("word"))
+        words = scratch.materialize(_kept_words(pairs, min_documents))
+        rare_up_to = _most_documents_of_a_rare_word(words, max_broadcast_words)
+        free = join_lookup(pairs.where(F.col("anchor").isNull()), words.select("word", "word_no", "documents"), "word")
+        by_comment = free.select("comment_no", "word_no", "documents").repartition("comment_no")
+
+        anchored_shares = words.select("word_no", "share", "documents")
+        values = _mean_shares(anchored_shares)
+        with cached(by_comment.sortWithinPartitions("comment_no")) as edges:
             for _ in range(iterations - 1):
-                if few_words:
-                    valued = edges.join(F.broadcast(values), "word_id")
-                else:
-                    valued = join_lookup(edges, values, "word_id")
-                shares = valued.select("word_id", F.avg("value").over(Window.partitionBy("id")).alias("share"))
-                values = scratch.materialize(
-                    shares.unionByName(anchored_shares, allowMissingColumns=True)
-                    .groupBy("word_id")
-                    .agg((F.sum("share") / F.max("documents")).alias("value"))
-                )
+                free_shares = _comment_values(edges, values, rare_up_to)
+                shares = anchored_shares.unionByName(free_shares, allowMissingColumns=True)
+                values = scratch.materialize(_mean_shares(shares))
         polarity = ((1 + F.col("value")) / 2).alias("polarity")
-        lexicon = words.join(values, "word_id").select("word", "documents", "anchored_documents", polarity)
-        return materialize(lexicon, "polarity")
+        lexicon = words.join(values.select("word_no", polarity), "word_no")
+        return materialize(lexicon.select("word", "documents", "anchored_documents", "polarity"), "polarity")
+
+
+def _kept_words(pairs: DataFrame, min_documents: int) -> DataFrame:
+    """The numbered words, each with the ``share`` that its anchored comments contribute together."""
+    counted = pairs.groupBy("word").agg(
+        F.count("*").alias("documents"),
+        F.count("anchor").alias("anchored_documents"),
+        F.zeroifnull(F.sum("anchor")).alias("share"),
+    )
+    return counted.where(F.col("documents") >= min_documents).withColumn("word_no", F.monotonically_increasing_id())
+
+
+def _most_documents_of_a_rare_word(words: DataFrame, max_common: int) -> int:
+    """A number of documents that at most ``max_common`` words can exceed; 0 if there aren't more words than that."""
+    count, pairs = words.select(F.count("*"), F.sum("documents")).first()
+    return 0 if count <= max_common else pairs // max_common
+
+
+def _mean_shares(shares: DataFrame) -> DataFrame:
+    documents = F.max("documents")
+    return shares.groupBy("word_no").agg(documents.alias("documents"), (F.sum("share") / documents).alias("value"))
+
+
+def _comment_values(edges: DataFrame, values: DataFrame, rare_up_to: int) -> DataFrame:
+    """Each edge's ``word_no`` with its comment's value, the mean of all the comment's words, as its ``share``."""
+    rare, comment = F.col("documents") <= rare_up_to, Window.partitionBy("comment_no")
+    valued = edges.join(F.broadcast(values.where(~rare).select("word_no", "value")), "word_no", "left")
+    total = F.zeroifnull(F.sum("value").over(comment))
+    if rare_up_to:
+        rare_values = edges.where(rare).join(values.select("word_no", "value"), "word_no")
+        rare_totals = rare_values.groupBy("comment_no").agg(F.sum("value").alias("rare_total"))
+        valued = valued.join(rare_totals, "comment_no", "left")
+        total += F.zeroifnull("rare_total")
+    return valued.select("word_no", (total / F.count("*").over(comment)).alias("share"))

@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.operators.key_filter import likely_partners
 from phrasemill.operators.partitioning import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SLICE = 20_000
 
-# Keys are counted on a share of the rows that sees each slice about this many times.
+# Hot keys are spotted on a share of the rows that sees each slice about this many times. The join takes all rows.
 SIGHTINGS_PER_SLICE = 100
 
 # Bounds the list of hot keys, which is broadcast. Any key beyond it holds under 1/100,000 of the rows.
@@ -32,14 +33,16 @@ def join_lookup(
     """The inner or left join of ``rows``, whose keys may be hot, with a ``lookup`` that has one row per key."""
     if how not in ("inner", "left"):
         raise ValueError(f"expected an inner or left join, got {how!r}")
-    hot_keys = None if fits_broadcast(lookup) else _hot_keys(key, rows_per_slice, left=rows)
-    return _sliced_join(rows, lookup, key, how, hot_keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    return _shuffled_join(rows, lookup, key, how, _hot_keys(key, rows_per_slice, left=rows))
 
 
 def join_pairs(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The inner join of two tables in which keys repeat and may be hot on either side, or on both."""
-    hot_keys = None if fits_broadcast(right) else _hot_keys(key, rows_per_slice, left=left, right=right)
-    return _sliced_join(left, right, key, "inner", hot_keys)
+    """The inner join of two tables in which keys repeat and may be hot on either side; the larger goes left."""
+    if fits_broadcast(right):
+        return left.join(right, key)
+    return _shuffled_join(left, right, key, "inner", _hot_keys(key, rows_per_slice, left=left, right=right))
 
 
 def _hot_keys(key: str, rows_per_slice: int, **sides: DataFrame) -> DataFrame | None:
@@ -63,7 +66,9 @@ def _hot_keys(key: str, rows_per_slice: int, **sides: DataFrame) -> DataFrame |
     return spark.createDataFrame(hottest) if hottest.num_rows else None
 
 
-def _sliced_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_keys: DataFrame | None) -> DataFrame:
+def _shuffled_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_keys: DataFrame | None) -> DataFrame:
+    if how == "inner":
+        left = likely_partners(left, right, key)
     if hot_keys is None:
         return left.join(right, key, how)
     left = _sliced(left, key, hot_keys, own="left", other="right")

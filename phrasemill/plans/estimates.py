@@ -1,6 +1,6 @@
-"""Corpus statistics from mergeable sketches: tasks exchange summaries of fixed size, never the n-grams themselves."""
+"""Corpus statistics from mergeable sketches: tasks exchange small summaries, never the n-grams themselves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.ngrams import term_count
@@ -21,8 +21,6 @@ DISTINCT_AUTHOR_BITS = 12
 FREQUENT_ONE_IN = 5_000
 FREQUENT_ITEMS_TRACKED = 49_000
 
-# A quantile is off by at most one in this many places.
-QUANTILE_ACCURACY = 1_000
 PERCENT_LEVELS = (25, 50, 90, 99)
 
 
@@ -64,19 +62,21 @@ def approx_frequent_ngrams(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """For each community, about how many terms its comments have at the 25th, 50th, 90th and 99th percentile."""
-    shares = [level / 100 for level in PERCENT_LEVELS]
-    quantiles = F.percentile_approx(F.zeroifnull(term_count("parsed")).cast("bigint"), shares, QUANTILE_ACCURACY)
-    communities = (
-        Archive(spark, tables)
-        .bodies("community")
-        .withColumn("parsed", parsed_text("body"))
-        .groupBy("community")
-        .agg(F.count("*").alias("documents"), quantiles.alias("lengths"))
+    """For each community, how many terms its comments have at the 25th, 50th, 90th and 99th percentile.
+
+    Lengths are small whole numbers, so their histogram is a sketch without any error.
+    """
+    parsed = Archive(spark, tables).bodies("community").withColumn("parsed", parsed_text("body"))
+    histogram = parsed.groupBy("community", F.zeroifnull(term_count("parsed")).cast("bigint").alias("length")).count()
+    community = Window.partitionBy("community")
+    totals = {"documents": F.sum("count").over(community), "so_far": F.sum("count").over(community.orderBy("length"))}
+    return (
+        histogram.withColumns(totals)
+        .withColumn("percent_level", F.explode(F.lit(list(PERCENT_LEVELS))))
+        .where(F.col("so_far") * 100 >= F.col("documents") * F.col("percent_level"))
+        .groupBy("community", "percent_level", "documents")
+        .agg(F.min("length").alias("length_estimate"))
     )
-    by_level = F.map_from_arrays(F.lit(list(PERCENT_LEVELS)), "lengths")
-    levels = communities.select("*", F.explode(by_level).alias("percent_level", "length_estimate"))
-    return levels.select("community", "percent_level", "documents", "length_estimate")
 
 
 def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:

@@ -77,7 +77,7 @@ def word_polarity_propagation(spark: SparkSession, tables: str) -> DataFrame:
         .agg(F.avg(MAIN_TARGET).alias("anchor"))
     )
     comments = with_words(archive.latest_comments("body").join(anchors, "id", "left"))
-    return propagate_polarity(comments.select("id", "anchor", F.array_distinct("words").alias("words")))
+    return propagate_polarity(comments.select("anchor", F.array_distinct("words").alias("words")))
 
 
 def _mean_scores(archive: Archive, column: str, group: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet output in versioned folders: replaced as a whole, part by part, or key by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phrasemill.operators.key_filter import likely_partners
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.storage import files
 from phrasemill.storage.versions import MAX_LAYERS, Version, VersionedFolder
@@ -77,10 +78,20 @@ class KeyedTable:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        layers = self._table.layers()
-        if len(layers) < 2:
-            return self._table.read()
-        full_copy, *change_sets = map(self._table.read, layers)
+        return self._overlay(lambda layer: layer)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``wanted``."""
+        keys = wanted.select(self._keys).distinct()
+        candidates = self._overlay(lambda layer: likely_partners(layer, keys, *self._keys))
+        return candidates.join(keys, self._keys, "left_semi")
+
+    def _overlay(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's newest row among those that ``narrow`` leaves of the layers."""
+        layers = self._table.layers() or [self._table.current()]
+        full_copy, *change_sets = (narrow(self._table.read(layer)) for layer in layers)
+        if not change_sets:
+            return full_copy
         changes = reduce(
             DataFrame.unionByName, (rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(change_sets))
         )
@@ -88,7 +99,3 @@ class KeyedTable:
         if len(change_sets) > 1:
             changes = latest_rows(changes, self._keys, by="change_no")
         return untouched.unionByName(changes.drop("change_no")).select(full_copy.columns)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        return self.read().join(wanted, self._keys, "left_semi")

@@ -1,6 +1,8 @@
 """What all stream jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +10,15 @@ from pyspark.sql.types import StructType
 
 from phrasemill.storage import files
 
+# State is never dropped, so it must not have to fit on the heap. These apply unless the session says otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream job whose output and progress live in one folder.
@@ -31,7 +42,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _defaults(self.spark, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, *streams: DataFrame, follow: bool = False) -> DataFrame:
         """Work through all that has arrived, batch by batch, and return the result. ``follow`` runs until stopped."""
@@ -57,3 +69,16 @@ class AppendingJob(StreamJob):
     def result(self) -> DataFrame:
         written = [path for path in [f"{self.folder}/rows"] if files.exists(self.spark, path)]
         return self.spark.read.schema(self.SCHEMA).parquet(*written)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that are unset, for the length of a block. A stream keeps those that it started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,7 +9,8 @@ from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.reply_chains import trace_roots
 from tests.support import assert_same_rows, table_of
 
-WORDS = "abcdefghijklmnopqrst"
+# Each word with the chance that a comment has it.
+WORDS = {f"word{rank}": 1 / rank for rank in range(2, 25)}
 
 
 def test_reply_roots_of_deep_chains_wide_trees_and_loops(spark):
@@ -30,15 +31,16 @@ def test_reply_roots_of_deep_chains_wide_trees_and_loops(spark):
     assert_same_rows(trace_roots(comments), map(walk_up, parents))
 
 
-@pytest.mark.parametrize("max_broadcast_words", [0, 1_000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("max_broadcast_words", [1, 9, 1_000], ids=["all rare", "some rare", "none rare"])
 def test_polarity_spreads_through_unrated_comments(shuffling_spark, max_broadcast_words):
     chance = random.Random(8)
     comments = [
-        (f"c{no}", chance.choice([None, None, 1.0, -1.0, 0.5]), chance.sample(WORDS, chance.randrange(5)))
-        for no in range(50)
+        (f"c{no}", chance.choice([None, None, 1.0, -1.0, 0.5]), [w for w in WORDS if chance.random() < WORDS[w]])
+        for no in range(80)
     ]
     holders = {word: [no for no, (*_, words) in enumerate(comments) if word in words] for word in WORDS}
     kept = {word: numbers for word, numbers in holders.items() if len(numbers) >= 5}
+    assert len(kept) > 9 and max(map(len, kept.values())) > sum(map(len, kept.values())) // 9
     values = [anchor or 0.0 for _, anchor, _ in comments]
     for _ in range(3):
         of_word = {word: fmean(values[no] for no in numbers) for word, numbers in kept.items()}

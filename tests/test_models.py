@@ -88,6 +88,14 @@ def test_tuning_chooses_and_saves_the_better_recipe(spark, tmp_path):
     assert [saved.recipe for saved in TextModels.load(spark, str(tmp_path)).classifiers] == recipes[2:]
 
 
+def test_the_chosen_setting_is_the_best_of_its_task(spark, tables):
+    report = classifiers.classifier_tuning(spark, tables).toPandas()
+    assert len(report.drop_duplicates(["task", "vector_kind", "inverse_penalty"])) == len(report) == 12
+    for _, settings in report.groupby("task"):
+        (chosen,) = settings.mean_auc[settings.chosen]
+        assert chosen == settings.mean_auc.max() >= 0.75
+
+
 @pytest.mark.parametrize(
     ("labels", "terms", "expected"),
     [

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from phrasemill.functions.text import BRACKETS_AND_QUOTES
-from phrasemill.operators import partitioning
+from phrasemill.operators import key_filter, partitioning
 from phrasemill.plans.catalog import all_queries
 from tests.support import physical_plan
 
@@ -25,7 +25,7 @@ SHAPES = {
     "cleaning_loss_report": (1, 1),
     "term_frequencies": (1, 1),
     "token_quirk_impact": (1, 1),
-    "approx_length_quantiles": (1, 1),
+    "approx_length_quantiles": (1, 2),
     "approx_distinct_ngrams": (1, 2),
     "approx_frequent_ngrams": (1, 2),
     "top_terms_by_community": (1, 2),
@@ -42,7 +42,9 @@ SHAPES = {
 
 @pytest.fixture
 def plan_at_scale(shuffling_spark, small_tables, monkeypatch):
+    """The plan of a query when every size check finds its table too large."""
     monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(key_filter, "MAX_KEY_BYTES", 0)
     return lambda name: physical_plan(QUERIES[name](shuffling_spark, small_tables))
 
 

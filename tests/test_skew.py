@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from phrasemill.operators import key_filter
+from phrasemill.operators.key_filter import likely_partners
 from phrasemill.operators.skew import join_lookup, join_pairs
 from tests.support import physical_plan, rows_of, settings
 
@@ -45,6 +47,17 @@ def test_exact_copies_of_a_row_are_split_too(shuffling_spark):
     assert largest_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("filter_words", [16, key_filter.FILTER_WORDS])
+def test_a_key_filter_keeps_every_partner_and_few_others(shuffling_spark, monkeypatch, filter_words):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", filter_words)
+    rows = keyed(shuffling_spark, 20_000, "nullif(string(id), '5')", "row_no")
+    wanted = keyed(shuffling_spark, 200, "nullif(string(id * 7), '14')", "value")
+    passed = {row_no for _, row_no in rows_of(likely_partners(rows, wanted, "key"))}
+    assert set(range(0, 1_400, 7)) - {14} <= passed
+    assert len(passed) < 20_000 / 4
+    assert rows_of(join_pairs(rows, wanted, "key")) == rows_of(rows.join(wanted, "key"))
+
+
 def test_nothing_is_salted_without_need(spark, shuffling_spark):
     broadcast = join_pairs(keyed(spark, 900, "id % 2", "a"), keyed(spark, 9, "id", "b"), "key", rows_per_slice=20)
     even = join_pairs(keyed(shuffling_spark, 900, "id", "a"), keyed(shuffling_spark, 9, "id", "b"), "key")

@@ -47,6 +47,14 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_a_lookup_in_a_large_table_finds_the_newest_rows(shuffling_spark, tmp_path):
+    table = KeyedTable(shuffling_spark, str(tmp_path), ["key"])
+    table.replace(shuffling_spark.range(5_000).selectExpr("string(id) AS key", "0 AS value"))
+    table.upsert(shuffling_spark.range(0, 6_000, 2).selectExpr("string(id) AS key", "1 AS value"))
+    wanted = table_of(shuffling_spark, [(key, None) for key in ("1", "2", "2", "5001", "5002")], PAIRS)
+    assert rows_of(table.lookup(wanted)) == [("1", 0), ("2", 1), ("5002", 1)]
+
+
 def test_a_run_over_other_input_is_not_resumed(spark, tmp_path):
     Stages.resuming(spark, str(tmp_path), "may").table("stage").write(spark.range(1))
     assert not Stages.resuming(spark, str(tmp_path), "may").due("stage")

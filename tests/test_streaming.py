@@ -89,6 +89,14 @@ def test_score_comments(spark, odd_tables, tmp_path, run_with_a_crash):
     assert_same_rows(job.result(), rows_of(models.with_scores(archive.bodies("id", "retrieved_on")).drop("body")))
 
 
+def test_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, odd_tables, tmp_path):
+    comments = replay(Archive(spark, odd_tables), COMMENTS, "id", "retrieved_on", "score", "body")
+    query = LatestComments(spark, str(tmp_path)).start(comments, availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_dump_files_are_cleaned_once_as_they_land(spark, tmp_path):
     for name in ("first.json", "second.json.bz2"):
         write_lines(tmp_path / "inbox" / name, [f'{{"id":"{name}","body":"Hi there"}}', ""])
