@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Below this much input per core, a scan may not split into enough tasks, and a shuffle costs next to nothing.
 SMALL_BYTES_PER_CORE = 32 * 2**20
 
+# Of stored, compressed data.
+BYTES_PER_TASK = 128 * 2**20
 MIN_BYTES_PER_TASK = 4 * 2**20
 
 
@@ -29,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """How many partitions suit a stored table, for a shuffle that adaptive execution can't size by itself."""
+    return max(cores(stored.sparkSession), estimated_bytes(stored) // BYTES_PER_TASK)
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input over all cores ahead of CPU-heavy work. A large one is left as it is, without a shuffle.
 

@@ -8,7 +8,7 @@ only partial sums per word, and the few edges of rare words.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.operators.partitioning import cached
+from phrasemill.operators.partitioning import cached, tasks_for
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.storage.scratch import Intermediates, materialize
@@ -37,7 +37,7 @@ def propagate_polarity(
         words = scratch.materialize(_kept_words(pairs, min_documents))
         rare_up_to = _most_documents_of_a_rare_word(words, max_broadcast_words)
         free = join_lookup(pairs.where(F.col("anchor").isNull()), words.select("word", "word_no", "documents"), "word")
-        by_comment = free.select("comment_no", "word_no", "documents").repartition("comment_no")
+        by_comment = free.select("comment_no", "word_no", "documents").repartition(tasks_for(numbered), "comment_no")
 
         anchored_shares = words.select("word_no", "share", "documents")
         values = _mean_shares(anchored_shares)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from phrasemill.operators.partitioning import cores, estimated_bytes
+from phrasemill.operators.partitioning import cores, tasks_for
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 
 MIN_REPLAY_BATCHES = 3
-BYTES_PER_FILE = 128 * 2**20
 
 
 def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
@@ -26,5 +25,5 @@ def replay(archive: Archive, table: str, *columns: str) -> DataFrame:
     enough = MIN_REPLAY_BATCHES * files_per_batch
     if len(rows.inputFiles()) < enough:
         inbox = new_folder(archive.spark, "inbox")
-        rows.repartition(max(enough, estimated_bytes(rows) // BYTES_PER_FILE)).write.parquet(inbox)
+        rows.repartition(max(enough, tasks_for(rows))).write.parquet(inbox)
     return arriving_rows(archive.spark, inbox, rows.schema, files_per_batch)

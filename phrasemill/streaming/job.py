@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from phrasemill.operators.partitioning import cores
 from phrasemill.storage import files
 
 # State is never dropped, so it must not have to fit on the heap. These apply unless the session says otherwise.
@@ -42,7 +43,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, STATE_ON_DISK):
+        # Every partition of the state is a store of its own, and they aren't merged when they are small.
+        with _defaults(self.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores(self.spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, *streams: DataFrame, follow: bool = False) -> DataFrame:
