@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.ngrams import term_count
 from phrasemill.functions.posts import known_author, utc_month
 from phrasemill.functions.text import parsed_text
-from phrasemill.operators.tokenize import one_row_per_size
+from phrasemill.operators.tokenize import one_row_per_ngram
 from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary
 from phrasemill.sources.archive import Archive
 
@@ -99,5 +99,4 @@ def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
 def _ngram_rows(bodies: DataFrame, *columns: Column) -> DataFrame:
     """One row per n-gram: the given columns, ``n``, ``ngram``, and the ``lane`` that merges its task's sketch."""
     lane = (F.spark_partition_id() % MERGE_LANES).alias("lane")
-    lists = one_row_per_size(bodies.select(*columns, lane, "body"))
-    return lists.withColumn("ngram", F.explode("ngrams")).drop("ngrams")
+    return one_row_per_ngram(bodies.select(*columns, lane, "body"))

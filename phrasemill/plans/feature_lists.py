@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions import ngrams
 from phrasemill.functions.posts import known_author
 from phrasemill.operators.joins import attach_titles
 from phrasemill.operators.skew import join_lookup
-from phrasemill.operators.tokenize import one_row_per_sentence, or_empty, with_terms, with_tokens
+from phrasemill.operators.tokenize import one_row_per_ngram, or_empty, with_terms, with_tokens
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import new_folder
 from phrasemill.storage.tables import Table
@@ -55,10 +54,7 @@ def term_arrays(spark: SparkSession, tables: str) -> DataFrame:
 
 def ngram_occurrences(spark: SparkSession, tables: str) -> DataFrame:
     """Every n-gram with its sentence and the place of its first word, for tracing features back to their text."""
-    sentences = one_row_per_sentence(Archive(spark, tables).bodies("id", "retrieved_on"))
-    by_size = sentences.select("*", F.inline(ngrams.ngrams_by_size("sentence")))
-    placed = by_size.select("*", F.posexplode("ngrams").alias("word_no", "ngram"))
-    return placed.select("id", "retrieved_on", "sentence_no", "word_no", "n", "ngram")
+    return one_row_per_ngram(Archive(spark, tables).bodies("id", "retrieved_on"))
 
 
 def community_term_arrays(spark: SparkSession, tables: str) -> DataFrame:

@@ -88,7 +88,9 @@ class KeyedTable:
 
     def _overlay(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each key's newest row among those that ``narrow`` leaves of the layers."""
-        layers = self._table.layers() or [self._table.current()]
+        layers = self._table.layers()
+        if not layers:
+            raise FileNotFoundError(f"nothing has been written to {self._table.folder}")
         full_copy, *change_sets = (narrow(self._table.read(layer)) for layer in layers)
         if not change_sets:
             return full_copy

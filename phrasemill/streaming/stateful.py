@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from phrasemill.functions.labels import MAIN_TARGET, flags
 from phrasemill.functions.posts import utc_day
 from phrasemill.functions.text import parsed_text
-from phrasemill.operators.counting import tally
 from phrasemill.operators.ranking import top_per_group
 from phrasemill.operators.term_count_store import TermCountStore
-from phrasemill.operators.tokenize import with_ngrams
+from phrasemill.operators.tokenize import one_row_per_ngram
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.storage.tables import KeyedTable
 from phrasemill.streaming.job import AppendingJob, StreamJob
@@ -104,8 +103,8 @@ class DailyTopBigrams(UpsertingJob):
     PLACES = 10
 
     def writer(self, comments: DataFrame) -> DataStreamWriter:
-        dated = with_ngrams(comments.select(utc_day(), "body"), 2)
-        return self._upserting(tally(dated, "bigram", by=["utc_day"], occurrences=F.col("ngrams")))
+        bigrams = one_row_per_ngram(comments.select(utc_day(), "body"), sizes=[2]).withColumnRenamed("ngram", "bigram")
+        return self._upserting(bigrams.groupBy("utc_day", "bigram").agg(F.count("*").alias("occurrences")))
 
     def _upsert(self, changed: DataFrame) -> None:
         # Counts only rise, so a day's new leaders are among its old leaders and the best of what just changed.

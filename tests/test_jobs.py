@@ -9,10 +9,13 @@ from phrasemill import cli
 from phrasemill.operators.comment_stores import CleanedStore, CommentStore, MonthlyStore
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.plans.features import run_dumps_to_features
+from phrasemill.plans.ingest_sql import ARCHIVE_JOINED_EXPORT
 from phrasemill.plans.stores_sql import CLEANED_STORE_BACKFILL
 from phrasemill.sources.archive import Archive
+from phrasemill.sources.csv_files import read_csv_export
 from phrasemill.sources.delivery import JOINED, Load
 from phrasemill.storage.tables import KeyedTable, Table
+from phrasemill.streaming.enrichment import ScoreComments
 from tests import by_hand
 from tests.support import assert_matches_sql, rows_of, stopped_before_completing, table_of, versions_in, write_lines
 
@@ -117,6 +120,24 @@ def test_loading_and_querying_from_the_command_line(spark, run, delivery, odd_ta
     assert "corpus_vocabulary" in capsys.readouterr().out
 
 
+def test_saved_models_score_the_files_that_land_later(spark, run, odd_tables, tmp_path):
+    comments = Archive(spark, odd_tables).comments()
+    comments.write.parquet(f"{tmp_path}/inbox")
+    run("score", odd_tables, tmp_path / "batch")
+    run("stream-score", tmp_path / "inbox", tmp_path / "stream", "--models", tmp_path / "batch" / "models")
+    streamed = rows_of(ScoreComments(spark, f"{tmp_path}/stream").result().drop("retrieved_on"))
+    assert len(streamed) == comments.count()
+    assert set(streamed) >= set(rows_of(Table(spark, f"{tmp_path}/batch/scores").read()))
+
+
+def test_export_and_backfill_from_the_command_line(spark, run, odd_tables, tmp_path):
+    for again in ([], ["--redo", "2024-01"]):
+        run("export", odd_tables, tmp_path / "export")
+        run("backfill", odd_tables, tmp_path / "months", *again)
+    assert_matches_sql(read_csv_export(spark, f"{tmp_path}/export", JOINED.schema), ARCHIVE_JOINED_EXPORT, odd_tables)
+    assert [path.name for path in (tmp_path / "months" / "v000002").glob("part=*")] == ["part=2024-01"]
+
+
 def test_a_stopped_or_repeated_merge_changes_nothing(spark, run, delivery, odd_tables, tmp_path):
     def merge():
         run("merge", delivery / "comments", tmp_path, "--archive", odd_tables)

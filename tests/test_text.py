@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions import ngrams, text
 from phrasemill.functions.sql import register_functions
 from phrasemill.operators.contractions import restore_contractions
-from phrasemill.operators.tokenize import with_record, with_terms, with_tokens
+from phrasemill.operators.tokenize import one_row_per_ngram, with_record, with_terms, with_tokens
 from phrasemill.storage.scratch import materialize
 from tests import by_hand
 from tests.support import rows_of, table_of
@@ -92,6 +92,13 @@ def test_feature_lists_of_random_texts(spark):
     }
 
 
+def test_ngram_rows_of_random_texts(spark):
+    texts = sorted(set(random_texts(PIECES)))
+    rows = one_row_per_ngram(bodies(spark, [None, *texts]).withColumn("raw", F.col("body")))
+    in_order = sorted(rows_of(rows.select("raw", "n", "sentence_no", "word_no", "ngram")))
+    assert [(row[0], row[-1]) for row in in_order] == [(body, term) for body in texts for term in by_hand.terms(body)]
+
+
 def test_links_that_form_as_others_are_removed(spark):
     texts = ["hthttp://a tp b", "ht" * 300 + "http " + "tp " * 300 + "end", *random_texts(LINK_PIECES)]
     stripped = bodies(spark, texts).select("body", text.without_links("body"), text.link_count("body"))
