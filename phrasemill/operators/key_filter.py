@@ -3,8 +3,11 @@
 A few million ratings, or a day's delivery, are too large to broadcast, yet they match only a sliver of the archive.
 One bit per hashed key is not too large: this is a Bloom filter with a single hash function, held as a table of
 64-bit words. It never drops a row that has a partner, and the join itself removes the few strays that it lets pass.
+Keys must have the same types in both tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,18 +24,29 @@ MIN_SIZE_RATIO = 10
 
 
 def likely_partners(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """All ``rows`` whose keys occur in ``wanted``, and some others; simply all where a filter wouldn't pay.
-
-    The keys must have the same types in both tables.
-    """
-    if fits_broadcast(wanted):
-        return rows
-    key_bytes = estimated_bytes(wanted.select(*keys))
-    if key_bytes > MAX_KEY_BYTES or estimated_bytes(rows) < key_bytes * MIN_SIZE_RATIO:
-        return rows
+    """All ``rows`` whose keys occur in ``wanted``, and some others; simply all where a filter wouldn't pay."""
+    return _probe(rows, wanted, keys, "left_semi") if _pays(rows, wanted, keys) else rows
+
+
+def without_partners(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the ``rows`` whose keys don't occur in ``others``. Those that the filter rules out aren't shuffled."""
+    if not _pays(rows, others, keys):
+        return rows.join(others, list(keys), "left_anti")
+    strays = _probe(rows, others, keys, "left_semi").join(others, list(keys), "left_anti")
+    return strays.unionByName(_probe(rows, others, keys, "left_anti"))
+
+
+def _pays(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> bool:
+    if fits_broadcast(others):
+        return False
+    key_bytes = estimated_bytes(others.select(*keys))
+    return key_bytes <= MAX_KEY_BYTES and estimated_bytes(rows) >= key_bytes * MIN_SIZE_RATIO
+
+
+def _probe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hashed = F.xxhash64(*keys)
     word_no = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
-    words = wanted.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bit).alias("filter_bits"))
+    words = others.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bit).alias("filter_bits"))
     bit_is_set = (word_no == F.col("filter_word_no")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
-    return rows.join(F.broadcast(words), bit_is_set, "left_semi")
+    return rows.join(F.broadcast(words), bit_is_set, how)

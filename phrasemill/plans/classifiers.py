@@ -20,8 +20,8 @@ INTERCEPT = "(intercept)"
 
 def fit_sentiment_models(archive: Archive) -> TextModels:
     """The positive and the negative classifier for the main target, learned from all rated comments."""
-    examples = rated_examples(archive)
-    return TextModels.fit(examples, fit_vocabulary(examples), [Recipe(task) for task in TASKS])
+    with rated_examples(archive) as examples:
+        return TextModels.fit(examples, fit_vocabulary(examples), [Recipe(task) for task in TASKS])
 
 
 def validate_and_save(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:
@@ -75,10 +75,11 @@ def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     class_numbers = {
         target: F.when(F.col(target).between(NEGATIVE, POSITIVE), F.col(target) - NEGATIVE) for target in TARGETS
     }
-    examples = rated_examples(Archive(spark, tables)).withColumns(class_numbers)
     recipes = [Recipe(target, classes=3) for target in TARGETS]
+    with rated_examples(Archive(spark, tables)) as examples:
+        held_out = validate_and_save(examples.withColumns(class_numbers), recipes, new_folder(spark, "models"))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
-    return validate_and_save(examples, recipes, new_folder(spark, "models")).select(
+    return held_out.select(
         "id",
         _label_name(recipes).alias("label_name"),
         (F.col("label") + NEGATIVE).alias("label_value"),
@@ -95,7 +96,8 @@ def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
         for binary in (False, True)
         for inverse_penalty in INVERSE_PENALTIES
     ]
-    return tune(rated_examples(Archive(spark, tables)), recipes, new_folder(spark, "models"))
+    with rated_examples(Archive(spark, tables)) as examples:
+        return tune(examples, recipes, new_folder(spark, "models"))
 
 
 def classifier_threshold_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,13 +127,15 @@ def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _evaluate_task(archive: Archive, task: str) -> DataFrame:
-    scores = validate_and_save(rated_examples(archive), [Recipe(task)], new_folder(archive.spark, "models"))
+    with rated_examples(archive) as examples:
+        scores = validate_and_save(examples, [Recipe(task)], new_folder(archive.spark, "models"))
     return scores.select("id", (F.col("label") == 1).alias(task), "fold", _probability_of_true())
 
 
 def _held_out_tasks(archive: Archive) -> DataFrame:
     recipes = [Recipe(task) for task in TASKS]
-    scores = CrossValidation(rated_examples(archive)).held_out_probabilities(recipes)
+    with rated_examples(archive) as examples:
+        scores = CrossValidation(examples).held_out_probabilities(recipes)
     return scores.select(_label_name(recipes).alias("task"), "label", _probability_of_true())
 
 

@@ -1,5 +1,8 @@
 """The two sets of documents that most queries start from: the whole corpus, and the rated examples."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from phrasemill.functions import ngrams
@@ -11,25 +14,29 @@ from phrasemill.operators.partitioning import spread
 from phrasemill.operators.tokenize import or_empty, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import materialize, new_folder
+from phrasemill.storage.scratch import Intermediates, new_folder
 
 
-def corpus_for_two_passes(archive: Archive, *columns: str) -> DataFrame:
-    """The given columns and the ``terms`` of every fetch, for queries that fit a vocabulary and then apply it.
+@contextmanager
+def stored_corpus(archive: Archive, *columns: str) -> Iterator[DataFrame]:
+    """The given columns and the ``terms`` of every fetch, for a block that fits a vocabulary and then applies it.
 
-    The parsed text is stored in between. The terms themselves would take six times the space.
+    Only the parsed text is stored. The terms themselves would take six times the space.
     """
-    parsed = materialize(archive.bodies(*columns).select(*columns, parsed_text("body").alias("parsed")), "parsed")
-    return parsed.select(*columns, or_empty(ngrams.terms("parsed")).alias("terms"))
+    with Intermediates(archive.spark, "parsed") as scratch:
+        parsed = scratch.materialize(archive.bodies(*columns).select(*columns, parsed_text("body").alias("parsed")))
+        yield parsed.select(*columns, or_empty(ngrams.terms("parsed")).alias("terms"))
 
 
-def rated_examples(archive: Archive) -> DataFrame:
+@contextmanager
+def rated_examples(archive: Archive) -> Iterator[DataFrame]:
     """Each rating with each fetch of its comment: ``id``, the three labels, ``terms``, and both flags as 0 or 1.
 
-    The join comes first, so only rated comments are cleaned; the result is stored for repeated use.
+    The join comes first, so only rated comments are cleaned. The result is stored for the length of a block.
     """
     as_numbers = {task: flag.cast("int") for task, flag in flags().items()}
-    return materialize(_rated_terms(archive).withColumns(as_numbers), "examples")
+    with Intermediates(archive.spark, "examples") as scratch:
+        yield scratch.materialize(_rated_terms(archive).withColumns(as_numbers))
 
 
 def rated_vocabulary(archive: Archive) -> Vocabulary:

@@ -7,8 +7,9 @@ from phrasemill.functions.ngrams import term_count
 from phrasemill.functions.posts import known_author, utc_month
 from phrasemill.functions.text import parsed_text
 from phrasemill.operators.tokenize import one_row_per_ngram
-from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary
+from phrasemill.plans.documents import fit_vocabulary, stored_corpus
 from phrasemill.sources.archive import Archive
+from phrasemill.storage.scratch import materialize
 
 # Sketches are merged in two levels, so that no task receives one from every task of a large scan.
 MERGE_LANES = 256
@@ -81,18 +82,17 @@ def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
     """About how many authors use each vocabulary term; many documents from few authors point to boilerplate."""
-    documents = corpus_for_two_passes(Archive(spark, tables), "author")
-    vocabulary = fit_vocabulary(documents).entries
-    authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", DISTINCT_AUTHOR_BITS))
-    reach = (
-        documents.where(known_author().isNotNull())
-        .select(F.xxhash64("author").alias("author"), "terms")
-        .select("author", F.explode(F.array_distinct("terms")).alias("term"))
-        .join(F.broadcast(vocabulary.select("term", "term_index")), "term")
-        .groupBy("term_index")
-        .agg(authors.alias("authors"))
-    )
-    estimate = F.coalesce("authors", F.lit(0)).alias("author_estimate")
+    authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", DISTINCT_AUTHOR_BITS)).alias("authors")
+    with stored_corpus(Archive(spark, tables), "author") as documents:
+        vocabulary = fit_vocabulary(documents).entries
+        uses = (
+            documents.where(known_author().isNotNull())
+            .select(F.xxhash64("author").alias("author"), "terms")
+            .select("author", F.explode(F.array_distinct("terms")).alias("term"))
+            .join(F.broadcast(vocabulary.select("term", "term_index")), "term")
+        )
+        reach = materialize(uses.groupBy("term_index").agg(authors), "term-reach")
+    estimate = F.zeroifnull("authors").alias("author_estimate")
     return vocabulary.join(reach, "term_index", "left").select("term", "documents", estimate)
 
 

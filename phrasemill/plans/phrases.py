@@ -12,7 +12,7 @@ from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_te
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import materialize, new_folder
+from phrasemill.storage.scratch import Intermediates, materialize, new_folder
 
 TERMS_PER_COMMUNITY = 20
 PHRASES_PER_SUBMISSION = 5
@@ -57,16 +57,12 @@ def rising_terms_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
     """For each term of the rated vocabulary and both labels, the chi-square statistic and the way the term leans."""
-    examples = rated_examples(Archive(spark, tables))
-    vocabulary = fit_vocabulary(examples).entries
     label_counts = F.count("*").alias("examples"), *(F.count_if(F.col(task) == 1).alias(task) for task in TASKS)
-    totals = examples.select(*label_counts).first()
-    per_term = (
-        examples.select(F.explode(F.array_distinct("terms")).alias("term"), *TASKS)
-        .join(F.broadcast(vocabulary.select("term")), "term")
-        .groupBy("term")
-        .agg(*label_counts)
-    )
+    with rated_examples(Archive(spark, tables)) as examples:
+        vocabulary = fit_vocabulary(examples).entries.select("term")
+        totals = examples.select(*label_counts).first()
+        held = examples.select(F.explode(F.array_distinct("terms")).alias("term"), *TASKS)
+        per_term = materialize(held.join(F.broadcast(vocabulary), "term").groupBy("term").agg(*label_counts), "terms")
     tested = per_term.select("term", F.inline(F.array(*(_independence_test(task, totals) for task in TASKS))))
     return tested.select("task", "term", "with_label", "without_label", "chi_square", "direction")
 
@@ -75,7 +71,8 @@ def comment_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Each comment's main topic with that topic's leading words, learned from the word counts of the latest fetches."""
     comments = Archive(spark, tables).latest_comments("link_id", "body")
     words = with_words(comments, name="terms").select("id", submission_id(), "terms")
-    return write_topics(materialize(words, "words"), new_folder(spark, "topics"))
+    with Intermediates(spark, "words") as scratch:
+        return write_topics(scratch.materialize(words), new_folder(spark, "topics"))
 
 
 def _independence_test(task: str, totals: Row) -> Column:

@@ -61,9 +61,9 @@ def predicted_sentiment_by_submission(spark: SparkSession, tables: str) -> DataF
 def naive_bayes_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible baseline: every comment's log odds of both labels under a saved naive Bayes model."""
     archive = Archive(spark, tables)
-    examples = rated_examples(archive)
-    model = fit_naive_bayes(examples, fit_vocabulary(examples), TASKS)
-    saved = Table(spark, new_folder(spark, "naive-bayes")).write(model)
+    with rated_examples(archive) as examples:
+        model = fit_naive_bayes(examples, fit_vocabulary(examples), TASKS)
+        saved = Table(spark, new_folder(spark, "naive-bayes")).write(model)
     return score_naive_bayes(with_terms(archive.latest_comments("body")), saved, TASKS)
 
 

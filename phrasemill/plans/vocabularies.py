@@ -12,7 +12,7 @@ from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
 from phrasemill.plans.deliveries import accepted_rows
-from phrasemill.plans.documents import corpus_for_two_passes, fit_vocabulary, rated_examples, rated_vocabulary
+from phrasemill.plans.documents import fit_vocabulary, rated_examples, rated_vocabulary, stored_corpus
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS
 from phrasemill.storage.scratch import new_folder
@@ -73,8 +73,8 @@ def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
-    documents = corpus_for_two_passes(Archive(spark, tables), "id")
-    stored, vocabulary = write_vectors(documents, new_folder(spark, "vectors"))
+    with stored_corpus(Archive(spark, tables), "id") as documents:
+        stored, vocabulary = write_vectors(documents, new_folder(spark, "vectors"))
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),
@@ -86,17 +86,19 @@ def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The document-term matrix as a table of plain rows. Terms are counted within the row, without a shuffle."""
-    documents = corpus_for_two_passes(Archive(spark, tables), "id", "retrieved_on")
-    vocabulary = fit_vocabulary(documents)
-    cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
-    named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
-    return Table(spark, new_folder(spark, "matrix")).write(named.select("id", "retrieved_on", "term", "occurrences"))
+    with stored_corpus(Archive(spark, tables), "id", "retrieved_on") as documents:
+        vocabulary = fit_vocabulary(documents)
+        cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
+        named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
+        matrix = named.select("id", "retrieved_on", "term", "occurrences")
+        return Table(spark, new_folder(spark, "matrix")).write(matrix)
 
 
 def binary_training_set(spark: SparkSession, tables: str) -> DataFrame:
     """Store presence vectors of the rated comments with 0/1 labels, and return each as its sorted terms."""
-    examples = rated_examples(Archive(spark, tables)).select("id", "terms", *TASKS)
-    stored, vocabulary = write_vectors(examples, new_folder(spark, "training-set"), binary=True)
+    with rated_examples(Archive(spark, tables)) as examples:
+        labelled = examples.select("id", "terms", *TASKS)
+        stored, vocabulary = write_vectors(labelled, new_folder(spark, "training-set"), binary=True)
     return vocabulary.spell_out(stored, counts=False).select("id", "features", vectors.nonzeros("vector"), *TASKS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phrasemill.operators.key_filter import likely_partners
+from phrasemill.operators.key_filter import likely_partners, without_partners
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.storage import files
 from phrasemill.storage.versions import MAX_LAYERS, Version, VersionedFolder
@@ -97,7 +97,7 @@ class KeyedTable:
         changes = reduce(
             DataFrame.unionByName, (rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(change_sets))
         )
-        untouched = full_copy.join(changes, self._keys, "left_anti")
+        untouched = without_partners(full_copy, changes, *self._keys)
         if len(change_sets) > 1:
             changes = latest_rows(changes, self._keys, by="change_no")
         return untouched.unionByName(changes.drop("change_no")).select(full_copy.columns)

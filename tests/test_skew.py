@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasemill.operators import key_filter
-from phrasemill.operators.key_filter import likely_partners
+from phrasemill.operators.key_filter import likely_partners, without_partners
 from phrasemill.operators.skew import join_lookup, join_pairs
 from tests.support import physical_plan, rows_of, settings
 
@@ -56,6 +56,7 @@ def test_a_key_filter_keeps_every_partner_and_few_others(shuffling_spark, monkey
     assert set(range(0, 1_400, 7)) - {14} <= passed
     assert len(passed) < 20_000 / 4
     assert rows_of(join_pairs(rows, wanted, "key")) == rows_of(rows.join(wanted, "key"))
+    assert rows_of(without_partners(rows, wanted, "key")) == rows_of(rows.join(wanted, "key", "left_anti"))
 
 
 def test_nothing_is_salted_without_need(spark, shuffling_spark):
