@@ -8,8 +8,6 @@ Adaptive execution can't do this job: it splits a partition only when both sides
 here one side is usually an aggregate, such as the latest title per submission.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,54 +33,61 @@ def join_lookup(
         raise ValueError(f"expected an inner or left join, got {how!r}")
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    return _shuffled_join(rows, lookup, key, how, _hot_keys(key, rows_per_slice, left=rows))
+    return _shuffled_join(rows, lookup, key, how, find_hot_keys(key, rows, rows_per_slice=rows_per_slice))
 
 
 def join_pairs(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The inner join of two tables in which keys repeat and may be hot on either side; the larger goes left."""
     if fits_broadcast(right):
         return left.join(right, key)
-    return _shuffled_join(left, right, key, "inner", _hot_keys(key, rows_per_slice, left=left, right=right))
+    return _shuffled_join(left, right, key, "inner", find_hot_keys(key, left, right, rows_per_slice))
 
 
-def _hot_keys(key: str, rows_per_slice: int, **sides: DataFrame) -> DataFrame | None:
-    """The keys that fill more than one slice on a side, with ``left_slices`` and ``right_slices``; None without any."""
-    spark = sides["left"].sparkSession
-    share = min(1.0, SIGHTINGS_PER_SLICE / rows_per_slice)
-    keys = (rows.select(F.col(key).alias("hot_key"), F.lit(side).alias("side")) for side, rows in sides.items())
+def find_hot_keys(
+    key: str, left: DataFrame, right: DataFrame | None = None, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Each ``hot_key`` that fills more than one slice on a side, with its ``left_slices`` and ``right_slices``.
+
+    The list is computed once, here, so that both sides of a join are sure to get the same.
+    """
+    spark, share = left.sparkSession, min(1.0, SIGHTINGS_PER_SLICE / rows_per_slice)
+    keys = left.select(F.col(key).alias("hot_key"), F.lit("left").alias("side"))
+    if right is not None:
+        keys = keys.union(right.select(key, F.lit("right")))
     slices = (F.ceil(F.count_if(F.col("side") == side) / (share * rows_per_slice)).alias(side) for side in _SIDES)
     usable = (F.least(side, F.lit(shuffle_partitions(spark))).alias(f"{side}_slices") for side in _SIDES)
     hottest = (
-        reduce(DataFrame.union, keys)
-        .sample(share, seed=0)
+        keys.sample(share, seed=0)
         .groupBy("hot_key")
         .agg(*slices)
         .where(F.greatest(*_SIDES) > 1)
         .orderBy(F.greatest(*_SIDES).desc())
         .limit(MAX_HOT_KEYS)
         .select("hot_key", *usable)
-        .toArrow()
     )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
+    return spark.createDataFrame(hottest.toArrow())
+
+
+def join_in_slices(
+    left: DataFrame, right: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner", min_left_slices: int = 1
+) -> DataFrame:
+    """Join tables or streams, with each row in one slice of its own side and copied to every slice of the other."""
+    slices = {"left": F.greatest("left_slices", F.lit(min_left_slices)), "right": F.greatest("right_slices", F.lit(1))}
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The partition id separates exact copies of a row. Unlike a random salt, it is the same when a task is rerun.
+        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        return rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left").select(
+            *rows.columns,
+            F.when(slices[own] > 1, F.pmod(salt, slices[own])).otherwise(0).alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), slices[other] - 1)).alias(f"{other}_slice"),
+        )
 
+    joined = sliced(left, "left", "right").join(sliced(right, "right", "left"), [key, "left_slice", "right_slice"], how)
+    return joined.drop("left_slice", "right_slice")
 
-def _shuffled_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_keys: DataFrame | None) -> DataFrame:
+
+def _shuffled_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_keys: DataFrame) -> DataFrame:
     if how == "inner":
         left = likely_partners(left, right, key)
-    if hot_keys is None:
-        return left.join(right, key, how)
-    left = _sliced(left, key, hot_keys, own="left", other="right")
-    right = _sliced(right, key, hot_keys, own="right", other="left")
-    return left.join(right, [key, "left_slice", "right_slice"], how).drop("left_slice", "right_slice")
-
-
-def _sliced(rows: DataFrame, key: str, hot_keys: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row into one slice of its own side, and copy it to every slice of the other side."""
-    own_slices, other_slices = (F.greatest(f"{side}_slices", F.lit(1)) for side in (own, other))
-    # The partition id separates exact copies of a row. Unlike a random salt, it is the same when a task is rerun.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left").select(
-        *rows.columns,
-        F.when(own_slices > 1, F.pmod(salt, own_slices)).otherwise(0).alias(f"{own}_slice"),
-        F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
-    )
+    return left.join(right, key, how) if hot_keys.isEmpty() else join_in_slices(left, right, key, hot_keys, how)

@@ -7,6 +7,7 @@ from phrasemill.functions import vectors
 from phrasemill.functions.labels import MAIN_TARGET
 from phrasemill.models.logistic import TextModels
 from phrasemill.operators.partitioning import cores
+from phrasemill.operators.skew import find_hot_keys
 from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import rated_vocabulary
 from phrasemill.sources.archive import SCHEMAS, Archive
@@ -43,9 +44,11 @@ def stream_comment_titles(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_ratings_meet_comments(spark: SparkSession, tables: str) -> DataFrame:
     """Every pair of an arriving rating and an arriving fetch of its comment, with both training labels."""
-    ratings = replay(Archive(spark, tables), "comment_labels", "input_id", MAIN_TARGET)
+    archive = Archive(spark, tables)
+    hot_ids = find_hot_keys("id", archive.comments(), archive.ratings().withColumnRenamed("input_id", "id"))
+    ratings = replay(archive, "comment_labels", "input_id", MAIN_TARGET)
     comments = _arriving_comments(spark, tables, "id", "retrieved_on", "body")
-    return PairRatings(spark, new_folder(spark, "stream")).run(ratings, comments)
+    return PairRatings(spark, new_folder(spark, "stream"), hot_ids).run(ratings, comments)
 
 
 def stream_latest_comments(spark: SparkSession, tables: str) -> DataFrame:

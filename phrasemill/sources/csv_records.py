@@ -23,7 +23,7 @@ _CLOSED_FIELD = rf'(?:{QUOTED_FIELD}|(?!"))[^,\n]*+'
 _ANY_FIELD = rf"(?:{_CLOSED_FIELD}|(?s:.*+))"
 _RECORD = rf"(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n?"
 
-_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def read_csv_records(

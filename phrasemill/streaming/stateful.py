@@ -8,29 +8,37 @@ from phrasemill.functions.labels import MAIN_TARGET, flags
 from phrasemill.functions.posts import utc_day
 from phrasemill.functions.text import parsed_text
 from phrasemill.operators.ranking import top_per_group
+from phrasemill.operators.skew import join_in_slices
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import one_row_per_ngram
 from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.storage.tables import KeyedTable
+from phrasemill.storage.tables import KeyedTable, Table
 from phrasemill.streaming.job import AppendingJob, StreamJob
 
 
 class PairRatings(AppendingJob):
     """Append every pair of a rating and a fetch of its comment, whichever arrives first and however far apart.
 
-    That promise means that no row can leave the state. So that an id with very many rows doesn't weigh on a single
-    task, its fetches are dealt into ``SLICES`` and each rating, which is small, waits in all of them.
+    That promise means that no row can leave the state, so an id with very many rows is split over tasks. The split
+    can't change once rows are stored. ``hot_ids``, from ``find_hot_keys`` over comments and ratings, sets it for ids
+    known to be hot when the job first starts. The fetches of all others are dealt into ``MIN_SLICES``, just in case.
     """
 
     SCHEMA = "id string, retrieved_on bigint, body string, labeldjt int, positive boolean, negative boolean"
-    SLICES = 8
+    MIN_SLICES = 4
+
+    def __init__(self, spark: SparkSession, folder: str, hot_ids: DataFrame | None = None):
+        super().__init__(spark, folder)
+        if hot_ids is None:
+            hot_ids = spark.createDataFrame([], "hot_key string, left_slices bigint, right_slices bigint")
+        own_copy = Table(spark, f"{folder}/hot-ids")
+        self._hot_ids = own_copy.read() if own_copy.exists() else own_copy.write(hot_ids)
 
     def rows(self, ratings: DataFrame, comments: DataFrame) -> DataFrame:
-        own_slice = F.pmod(F.hash("retrieved_on", F.spark_partition_id()), self.SLICES).alias("slice")
-        every_slice = F.explode(F.lit(list(range(self.SLICES)))).alias("slice")
-        fetches = comments.select("id", "retrieved_on", "body", own_slice)
-        waiting = ratings.select(F.col("input_id").alias("id"), MAIN_TARGET, every_slice)
-        return fetches.join(waiting, ["id", "slice"]).drop("slice").withColumns(flags())
+        fetches = comments.select("id", "retrieved_on", "body")
+        labels = ratings.select(F.col("input_id").alias("id"), MAIN_TARGET)
+        pairs = join_in_slices(fetches, labels, "id", self._hot_ids, min_left_slices=self.MIN_SLICES)
+        return pairs.withColumns(flags())
 
 
 class UpsertingJob(StreamJob):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from phrasemill.operators.skew import find_hot_keys
 from phrasemill.plans import streams_sql
 from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import rated_vocabulary
@@ -56,8 +57,12 @@ def test_attach_titles(spark, odd_tables, tmp_path, run_with_a_crash):
     assert 0 < job.unmatched().count() == archive.comments().count() - job.result().count()
 
 
-def test_pair_ratings(spark, odd_tables, tmp_path, run_with_a_crash):
-    job = run_with_a_crash(PairRatings(spark, f"{tmp_path}/job"), "comment_labels", COMMENTS)
+@pytest.mark.parametrize("knows_hot_ids", [False, True])
+def test_pair_ratings(spark, odd_tables, tmp_path, run_with_a_crash, knows_hot_ids):
+    archive = Archive(spark, odd_tables)
+    ratings = archive.ratings().withColumnRenamed("input_id", "id")
+    hot_ids = find_hot_keys("id", archive.comments(), ratings, rows_per_slice=1) if knows_hot_ids else None
+    job = run_with_a_crash(PairRatings(spark, f"{tmp_path}/job", hot_ids), "comment_labels", COMMENTS)
     assert_matches_sql(job.result(), streams_sql.STREAM_RATINGS_MEET_COMMENTS, odd_tables)
 
 
