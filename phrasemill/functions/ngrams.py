@@ -46,6 +46,16 @@ def words(parsed: str) -> Column:
     return F.regexp_extract_all(parsed, F.lit(_WORD), 0)
 
 
+def words_and_gaps(parsed: str) -> Column:
+    """All words in text order, with empty strings between sentences."""
+    return F.split(F.regexp_replace(parsed, f"[{SENTENCE_ENDS}][ {SENTENCE_ENDS}]*", "  "), " ")
+
+
+def sliding(items: str, *names: str) -> Column:
+    """Each item of an array with those after it, as a struct of the given field names; null past the end."""
+    return F.arrays_zip(*(F.slice(items, place, F.size(items)).alias(name) for place, name in enumerate(names, 1)))
+
+
 def ngrams(parsed: str, *sizes: int) -> Column:
     """The whole n-grams of the given sizes as one array: size after size, each in text order."""
     return F.expr(_over_words(parsed, f"array_compact(concat({', '.join(_WHOLE[n] for n in sizes)}))"))

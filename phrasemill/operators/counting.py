@@ -1,4 +1,4 @@
-"""Count the items of array columns in one pass and one shuffle.
+"""Count terms, and the items of other arrays, in one pass and one shuffle.
 
 Counts are summed in every task before the shuffle, so a word that occurs everywhere travels as one row per task.
 """
@@ -8,6 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.functions import ngrams
+
+_TERMS_OF_A_WINDOW = """stack(3,
+    a, last_a,
+    if(b != '', concat(a, '_', b), NULL), last_a OR last_b,
+    if(b != '' AND c != '', concat(a, '_', b, '_', c), NULL), last_a OR last_b OR last_c
+) AS (term, once_per_document)"""
+
 
 def tally(rows: DataFrame, item: str, by: Sequence[str] = (), **arrays: Column) -> DataFrame:
     """One row per group and distinct item, with its total count in each of the named ``arrays``."""
@@ -22,21 +30,44 @@ def one_row_per_occurrence(documents: DataFrame, column: str = "terms", keep: Se
 
     That flag comes from sorting within the row, so counting documents needs no document id and no distinct count.
     """
-    ordered = documents.select(*keep, F.sort_array(column).alias("term"))
-    following = F.slice("term", 2, F.size("term")).alias("following")
-    pairs = ordered.select(*keep, F.inline(F.arrays_zip("term", following)))
+    ordered = documents.select(*keep, F.sort_array(column).alias("items"))
+    pairs = ordered.select(*keep, F.inline(ngrams.sliding("items", "term", "following")))
     return pairs.select(*keep, "term", F.expr("term IS DISTINCT FROM following").alias("once_per_document"))
 
 
 def count_terms(documents: DataFrame, column: str = "terms", by: Sequence[str] = ()) -> DataFrame:
-    """Each ``term`` with its ``occurrences`` and the number of ``documents`` (rows) that hold it."""
-    return (
-        one_row_per_occurrence(documents, column, by)
-        .groupBy(*by, "term")
-        .agg(F.count("*").alias("occurrences"), F.count_if("once_per_document").alias("documents"))
+    """Each ``term`` of an array column with its ``occurrences`` and the number of ``documents`` (rows) that hold it."""
+    return _totals(one_row_per_occurrence(documents, column, by), by)
+
+
+def count_parsed_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same counts for the terms of each ``parsed`` text, in a fifth less time, as their lists aren't built.
+
+    Each word is joined by the two after it. Once a text's windows are sorted, those that begin with the same word,
+    bigram or trigram are neighbours, so a look at the following one settles all three ``once_per_document`` flags.
+    """
+    # Where words hold "_", different windows can spell one term. Such a text is recast as one sentence per term.
+    parsed = F.col("parsed")
+    unambiguous = F.when(parsed.contains("_"), F.array_join(ngrams.terms("parsed"), ".")).otherwise(parsed)
+    # Reading the text twice keeps the split out of that interpreted step, and in the generated code after it.
+    words = F.when(parsed != "", ngrams.words_and_gaps("parsed"))
+    occurrences = (
+        documents.select(*by, unambiguous.alias("parsed"))
+        .select(*by, words.alias("words"))
+        .select(*by, F.sort_array(ngrams.sliding("words", "a", "b", "c")).alias("windows"))
+        .select(*by, F.inline(ngrams.sliding("windows", "own", "following")))
+        .select(*by, "own.*", *(F.expr(f"NOT own.{word} <=> following.{word} AS last_{word}") for word in "abc"))
+        .where(F.col("a") != "")
+        .selectExpr(*by, _TERMS_OF_A_WINDOW)
     )
+    return _totals(occurrences.where(F.col("term").isNotNull()), by)
 
 
 def add_counts(counts: DataFrame) -> DataFrame:
     """Merge rows of :func:`count_terms` that were taken from different documents."""
     return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+
+
+def _totals(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
+    documents = F.count_if("once_per_document").alias("documents")
+    return occurrences.groupBy(*by, "term").agg(F.count("*").alias("occurrences"), documents)

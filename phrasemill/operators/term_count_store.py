@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.concurrency import run_concurrently
-from phrasemill.operators.counting import add_counts, count_terms
+from phrasemill.operators.counting import add_counts, count_parsed_terms
 from phrasemill.operators.skew import join_lookup
-from phrasemill.operators.tokenize import with_terms
+from phrasemill.operators.tokenize import with_parsed
 from phrasemill.storage.versions import MAX_LAYERS, VersionedFolder
 
 
@@ -34,7 +34,7 @@ class TermCountStore:
         """Add the terms of each ``body``, except where its ``file_name`` has been merged before."""
         merged = self.merged_files().withColumn("merged", F.lit(True))
         fresh = join_lookup(comments.select("file_name", "body"), merged, "file_name", "left").where("merged IS NULL")
-        self._write(count_terms(with_terms(fresh)), fresh.select("file_name").distinct(), full_copy=False)
+        self._write(count_parsed_terms(with_parsed(fresh)), fresh.select("file_name").distinct(), full_copy=False)
         if len(self._versions.layers()) > self._max_layers:
             self._write(self.counts(), self.merged_files(), full_copy=True)
 

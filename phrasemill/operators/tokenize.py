@@ -9,11 +9,16 @@ from phrasemill.functions import ngrams
 from phrasemill.functions.text import Alphabet, parsed_text
 
 
+def with_parsed(rows: DataFrame, text: str = "body", alphabet: Alphabet = Alphabet.ASCII) -> DataFrame:
+    """Add the cleaned text as ``parsed``; it is null for a null text."""
+    return rows.withColumn("parsed", parsed_text(text, alphabet))
+
+
 def with_record(
     rows: DataFrame, text: str = "body", alphabet: Alphabet = Alphabet.ASCII, legacy: bool = True
 ) -> DataFrame:
     """Add the strings ``parsed``, ``unigrams``, ``bigrams`` and ``trigrams``; all are null for a null text."""
-    cleaned = rows.withColumn("parsed", parsed_text(text, alphabet))
+    cleaned = with_parsed(rows, text, alphabet)
     return cleaned.withColumn("parsed", ngrams.record("parsed", legacy)).select(*rows.columns, "parsed.*")
 
 
@@ -50,10 +55,9 @@ def one_row_per_ngram(rows: DataFrame, sizes: Sequence[int] = ngrams.SIZES, text
     """
     kept = [*rows.drop(text).columns, "sentence_no"]
     words = one_row_per_sentence(rows, text).select(*kept, F.split("sentence", " ").alias("words"))
-    # Each word with those after it. Past the end of the sentence they are null, and so is a run that needs them.
-    shifted = (f"slice(words, {offset + 1}, size(words))" for offset in range(max(sizes)))
-    windows = words.selectExpr(*kept, f"posexplode(arrays_zip({', '.join(shifted)})) AS (word_no, ahead)")
-    runs = (f"{n}, " + " || '_' || ".join(f"ahead.`{offset}`" for offset in range(n)) for n in sizes)
+    names = [f"word_{offset}" for offset in range(max(sizes))]
+    windows = words.select(*kept, F.posexplode(ngrams.sliding("words", *names)).alias("word_no", "ahead"))
+    runs = (f"{n}, " + " || '_' || ".join(f"ahead.{name}" for name in names[:n]) for n in sizes)
     stacked = windows.selectExpr(*kept, "word_no", f"stack({len(sizes)}, {', '.join(runs)}) AS (n, ngram)")
     return stacked.where(F.col("ngram").isNotNull())
 

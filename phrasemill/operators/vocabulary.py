@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
 from phrasemill.operators.partitioning import cached, estimated_bytes
+from phrasemill.operators.tokenize import or_empty
 from phrasemill.storage.tables import Table
 
 # The default floor on a term's number of documents, and the default cap on the number of terms.
@@ -84,12 +85,16 @@ class Vocabulary:
     def vectorize(
         self, documents: DataFrame, column: str = "terms", name: str = "vector", binary: bool = False
     ) -> DataFrame:
-        """Add a sparse vector of term counts, or of 0 and 1 if ``binary``. Works row by row, also on streams."""
+        """Add a sparse vector of term counts, or of 0 and 1 if ``binary``. Works row by row, also on streams.
+
+        A null list becomes the empty one.
+        """
         if not self.terms:
             return documents.withColumn(name, vectors.of_size_zero())
         model = self._vectorizer.copy().setInputCol(column).setOutputCol(name).setBinary(binary)
+        vectorized = model.transform(documents.withColumn(column, or_empty(column)))
         # The model describes every place in the column's metadata, megabytes that each task and file would carry.
-        return model.transform(documents).withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
+        return vectorized.withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
 
     def spell_out(self, stored: DataFrame, vector: str = "vector", counts: bool = True) -> DataFrame:
         """Add ``features``, a stored vector as text in its terms' code point order: ``a:2 b:1``, or just ``a b``.

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 
 from phrasemill.functions import ngrams
 from phrasemill.functions.labels import flags
-from phrasemill.functions.text import parsed_text
-from phrasemill.operators.counting import count_terms
+from phrasemill.operators.counting import count_parsed_terms
 from phrasemill.operators.joins import attach_ratings
 from phrasemill.operators.partitioning import spread
-from phrasemill.operators.tokenize import or_empty, with_terms
+from phrasemill.operators.tokenize import with_parsed, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import Intermediates, new_folder
@@ -19,13 +18,13 @@ from phrasemill.storage.scratch import Intermediates, new_folder
 
 @contextmanager
 def stored_corpus(archive: Archive, *columns: str) -> Iterator[DataFrame]:
-    """The given columns and the ``terms`` of every fetch, for a block that fits a vocabulary and then applies it.
+    """The given columns, ``parsed`` and ``terms`` of every fetch, for a block that fits a vocabulary and applies it.
 
     Only the parsed text is stored. The terms themselves would take six times the space.
     """
     with Intermediates(archive.spark, "parsed") as scratch:
-        parsed = scratch.materialize(archive.bodies(*columns).select(*columns, parsed_text("body").alias("parsed")))
-        yield parsed.select(*columns, or_empty(ngrams.terms("parsed")).alias("terms"))
+        parsed = scratch.materialize(with_parsed(archive.bodies(*columns)).drop("body"))
+        yield parsed.withColumn("terms", ngrams.terms("parsed"))
 
 
 @contextmanager
@@ -36,19 +35,19 @@ def rated_examples(archive: Archive) -> Iterator[DataFrame]:
     """
     as_numbers = {task: flag.cast("int") for task, flag in flags().items()}
     with Intermediates(archive.spark, "examples") as scratch:
-        yield scratch.materialize(_rated_terms(archive).withColumns(as_numbers))
+        yield scratch.materialize(with_terms(_rated_bodies(archive)).drop("body").withColumns(as_numbers))
 
 
 def rated_vocabulary(archive: Archive) -> Vocabulary:
     """The vocabulary of :func:`rated_examples`, for callers that don't need the examples themselves."""
-    return fit_vocabulary(_rated_terms(archive))
+    return fit_vocabulary(count_parsed_terms(with_parsed(_rated_bodies(archive))))
 
 
-def fit_vocabulary(documents: DataFrame, folder: str | None = None) -> Vocabulary:
-    """The default vocabulary of the documents' ``terms``, saved in ``folder`` or in scratch space."""
-    return Vocabulary.fit(count_terms(documents), folder or new_folder(documents.sparkSession, "vocabulary"))
+def fit_vocabulary(counts: DataFrame) -> Vocabulary:
+    """The vocabulary with the default floor and cap, saved in scratch space."""
+    return Vocabulary.fit(counts, new_folder(counts.sparkSession, "vocabulary"))
 
 
-def _rated_terms(archive: Archive) -> DataFrame:
+def _rated_bodies(archive: Archive) -> DataFrame:
     bodies = archive.comments().select("id", "body")
-    return with_terms(spread(attach_ratings(bodies, archive.ratings()), source=bodies)).drop("body")
+    return spread(attach_ratings(bodies, archive.ratings()), source=bodies)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.ngrams import term_count
 from phrasemill.functions.posts import known_author, utc_month
-from phrasemill.functions.text import parsed_text
-from phrasemill.operators.tokenize import one_row_per_ngram
+from phrasemill.operators.counting import count_parsed_terms
+from phrasemill.operators.tokenize import one_row_per_ngram, with_parsed
 from phrasemill.plans.documents import fit_vocabulary, stored_corpus
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize
@@ -67,7 +67,7 @@ def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
     Lengths are small whole numbers, so their histogram is a sketch without any error.
     """
-    parsed = Archive(spark, tables).bodies("community").withColumn("parsed", parsed_text("body"))
+    parsed = with_parsed(Archive(spark, tables).bodies("community"))
     histogram = parsed.groupBy("community", F.zeroifnull(term_count("parsed")).cast("bigint").alias("length")).count()
     community = Window.partitionBy("community")
     totals = {"documents": F.sum("count").over(community), "so_far": F.sum("count").over(community.orderBy("length"))}
@@ -84,7 +84,7 @@ def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
     """About how many authors use each vocabulary term; many documents from few authors point to boilerplate."""
     authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", DISTINCT_AUTHOR_BITS)).alias("authors")
     with stored_corpus(Archive(spark, tables), "author") as documents:
-        vocabulary = fit_vocabulary(documents).entries
+        vocabulary = fit_vocabulary(count_parsed_terms(documents)).entries
         uses = (
             documents.where(known_author().isNotNull())
             .select(F.xxhash64("author").alias("author"), "terms")

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from phrasemill.functions import ngrams, vectors
 from phrasemill.functions.labels import MAIN_TARGET, TASKS, flags
 from phrasemill.functions.sql import register_functions
-from phrasemill.functions.text import parsed_text
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.joins import join_by_link
 from phrasemill.operators.partitioning import spread
-from phrasemill.operators.tokenize import or_empty, with_tokens
+from phrasemill.operators.tokenize import or_empty, with_parsed, with_tokens
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
 from phrasemill.plans.deliveries import accepted_rows
 from phrasemill.plans.ingest import delivered_files, load_delivery
@@ -42,7 +41,7 @@ class FeatureJob:
         """The accepted records with their ``parsed`` body; the others go to the stage's quarantine."""
         folder = self._stages.path("records")
         if self._stages.due("records"):
-            Load.write(JOINED.check(lines_of(JOINED)).withColumn("parsed", parsed_text("body")), folder)
+            Load.write(with_parsed(JOINED.check(lines_of(JOINED))), folder)
         return Load.read(self._stages.spark, folder).accepted()
 
     def vocabulary(self, records: DataFrame) -> Vocabulary:

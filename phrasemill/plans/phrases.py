@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
-from phrasemill.operators.counting import count_terms, tally
+from phrasemill.operators.counting import count_parsed_terms, count_terms, tally
 from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_terms, with_words
+from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_parsed, with_words
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
@@ -40,8 +40,7 @@ def rising_terms_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """For each month that follows one with documents, the 50 terms whose documents grew most, smoothed by one."""
     archive = Archive(spark, tables)
     month = F.trunc(utc_day(), "month").alias("month")
-    documents = with_terms(archive.bodies("created_utc").select(month, "body"))
-    counts = tally(documents, "term", by=["month"], documents=F.array_distinct("terms"))
+    counts = count_parsed_terms(with_parsed(archive.bodies("created_utc").select(month, "body")), by=["month"])
 
     history = Window.partitionBy("term").orderBy("month")
     seen_last_month = F.add_months(F.lag("month").over(history), 1) == F.col("month")
@@ -59,7 +58,7 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
     """For each term of the rated vocabulary and both labels, the chi-square statistic and the way the term leans."""
     label_counts = F.count("*").alias("examples"), *(F.count_if(F.col(task) == 1).alias(task) for task in TASKS)
     with rated_examples(Archive(spark, tables)) as examples:
-        vocabulary = fit_vocabulary(examples).entries.select("term")
+        vocabulary = fit_vocabulary(count_terms(examples)).entries.select("term")
         totals = examples.select(*label_counts).first()
         held = examples.select(F.explode(F.array_distinct("terms")).alias("term"), *TASKS)
         per_term = materialize(held.join(F.broadcast(vocabulary), "term").groupBy("term").agg(*label_counts), "terms")

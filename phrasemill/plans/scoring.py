@@ -7,6 +7,7 @@ from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, TASKS
 from phrasemill.functions.posts import submission_id, utc_day
 from phrasemill.models.logistic import TextModels
 from phrasemill.models.naive_bayes import fit_naive_bayes, score_naive_bayes
+from phrasemill.operators.counting import count_terms
 from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.operators.tokenize import with_terms, with_words
@@ -62,7 +63,7 @@ def naive_bayes_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """A reproducible baseline: every comment's log odds of both labels under a saved naive Bayes model."""
     archive = Archive(spark, tables)
     with rated_examples(archive) as examples:
-        model = fit_naive_bayes(examples, fit_vocabulary(examples), TASKS)
+        model = fit_naive_bayes(examples, fit_vocabulary(count_terms(examples)), TASKS)
         saved = Table(spark, new_folder(spark, "naive-bayes")).write(model)
     return score_naive_bayes(with_terms(archive.latest_comments("body")), saved, TASKS)
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from phrasemill.functions import ngrams, vectors
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import utc_month
-from phrasemill.functions.text import parsed_text
-from phrasemill.operators.counting import count_terms, tally
+from phrasemill.operators.counting import count_parsed_terms, count_terms, tally
 from phrasemill.operators.term_count_store import TermCountStore
-from phrasemill.operators.tokenize import with_terms
+from phrasemill.operators.tokenize import with_parsed, with_terms
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
 from phrasemill.plans.deliveries import accepted_rows
 from phrasemill.plans.documents import fit_vocabulary, rated_examples, rated_vocabulary, stored_corpus
@@ -21,9 +20,11 @@ from phrasemill.storage.tables import Table
 FLOORS = (1, 2, 3, 5, 10, 20, 50, 100)
 
 
-def write_vectors(documents: DataFrame, output: str, binary: bool = False) -> tuple[DataFrame, Vocabulary]:
-    """Fit ``output/vocabulary`` on the documents and store them in ``output/vectors`` with vectors for ``terms``."""
-    vocabulary = fit_vocabulary(documents, f"{output}/vocabulary")
+def write_vectors(
+    documents: DataFrame, counts: DataFrame, output: str, binary: bool = False
+) -> tuple[DataFrame, Vocabulary]:
+    """Fit ``output/vocabulary`` from the counts, and store the documents, vectorized, in ``output/vectors``."""
+    vocabulary = Vocabulary.fit(counts, f"{output}/vocabulary")
     vectorized = vocabulary.vectorize(documents, binary=binary).drop("terms")
     return Table(documents.sparkSession, f"{output}/vectors").write(vectorized), vocabulary
 
@@ -63,18 +64,18 @@ def sweep_floors(counts: DataFrame, floors: tuple[int, ...] = FLOORS, max_size:
 
 def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Every term of the corpus with its occurrences and its number of documents."""
-    return count_terms(with_terms(Archive(spark, tables).bodies()))
+    return count_parsed_terms(with_parsed(Archive(spark, tables).bodies()))
 
 
 def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The saved vocabulary of the whole corpus: the 262,144 most frequent terms of those in at least 5 documents."""
-    return fit_vocabulary(with_terms(Archive(spark, tables).bodies())).entries
+    return fit_vocabulary(term_frequencies(spark, tables)).entries
 
 
 def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
     with stored_corpus(Archive(spark, tables), "id") as documents:
-        stored, vocabulary = write_vectors(documents, new_folder(spark, "vectors"))
+        stored, vocabulary = write_vectors(documents, count_parsed_terms(documents), new_folder(spark, "vectors"))
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),
@@ -87,7 +88,7 @@ def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def document_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The document-term matrix as a table of plain rows. Terms are counted within the row, without a shuffle."""
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on") as documents:
-        vocabulary = fit_vocabulary(documents)
+        vocabulary = fit_vocabulary(count_parsed_terms(documents))
         cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
         named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
         matrix = named.select("id", "retrieved_on", "term", "occurrences")
@@ -97,8 +98,8 @@ def document_term_counts(spark: SparkSession, tables: str) -> DataFrame:
 def binary_training_set(spark: SparkSession, tables: str) -> DataFrame:
     """Store presence vectors of the rated comments with 0/1 labels, and return each as its sorted terms."""
     with rated_examples(Archive(spark, tables)) as examples:
-        labelled = examples.select("id", "terms", *TASKS)
-        stored, vocabulary = write_vectors(labelled, new_folder(spark, "training-set"), binary=True)
+        labelled, output = examples.select("id", "terms", *TASKS), new_folder(spark, "training-set")
+        stored, vocabulary = write_vectors(labelled, count_terms(labelled), output, binary=True)
     return vocabulary.spell_out(stored, counts=False).select("id", "features", vectors.nonzeros("vector"), *TASKS)
 
 
@@ -141,7 +142,7 @@ def vocabulary_coverage_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_quirk_impact(spark: SparkSession, tables: str) -> DataFrame:
     """The vocabulary entries that legacy tokens add, lose or miscount compared with clean terms."""
-    parsed = Archive(spark, tables).bodies().select(parsed_text("body").alias("parsed"))
+    parsed = with_parsed(Archive(spark, tables).bodies())
     tokens, terms = F.array_distinct(ngrams.tokens("parsed")), F.array_distinct(ngrams.terms("parsed"))
     counts = tally(parsed, "feature", token_documents=tokens, term_documents=terms)
     as_token, as_term = F.col("token_documents"), F.col("term_documents")

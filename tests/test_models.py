@@ -14,6 +14,7 @@ from phrasemill.functions.labels import TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.models.topics import TopicSettings, write_topics
 from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
+from phrasemill.operators.counting import count_terms
 from phrasemill.plans import classifiers, phrases, scoring, streams
 from phrasemill.plans.documents import fit_vocabulary
 from phrasemill.plans.shared_sql import LATEST_COMMENTS, LATEST_TITLES, RATED_COMMENTS, SUBMISSION_ID, UTC_DAY
@@ -108,7 +109,7 @@ def test_the_chosen_setting_is_the_best_of_its_task(spark, tables):
 )
 def test_with_nothing_to_learn_the_class_shares_are_predicted(spark, tmp_path, labels, terms, expected):
     examples = table_of(spark, [("c", label, terms) for label in labels], EXAMPLES)
-    TextModels.fit(examples, fit_vocabulary(examples), [Recipe("label", classes=3)]).save(str(tmp_path))
+    TextModels.fit(examples, fit_vocabulary(count_terms(examples)), [Recipe("label", classes=3)]).save(str(tmp_path))
     scored = TextModels.load(spark, str(tmp_path)).with_probabilities(table_of(spark, [("new", 0, ["a"])], EXAMPLES))
     assert scored.first().probabilities == [pytest.approx(expected, abs=0.001)]
 

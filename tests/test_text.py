@@ -2,6 +2,7 @@
 
 import random
 import sys
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from phrasemill.functions import ngrams, text
 from phrasemill.functions.sql import register_functions
 from phrasemill.operators.contractions import restore_contractions
-from phrasemill.operators.tokenize import one_row_per_ngram, with_record, with_terms, with_tokens
+from phrasemill.operators.counting import count_parsed_terms, count_terms
+from phrasemill.operators.tokenize import one_row_per_ngram, with_parsed, with_record, with_terms, with_tokens
 from phrasemill.storage.scratch import materialize
 from tests import by_hand
 from tests.support import rows_of, table_of
@@ -56,19 +58,19 @@ def bodies(spark, texts):
     return table_of(spark, [(body,) for body in texts], "body string").repartition(4)
 
 
-def by_body(df):
-    return {body: tuple(rest) for body, *rest in rows_of(df)}
+def keyed(df):
+    return {key: tuple(rest) for key, *rest in rows_of(df)}
 
 
 def test_known_records(spark):
-    assert by_body(with_record(bodies(spark, KNOWN_RECORDS))) == KNOWN_RECORDS
+    assert keyed(with_record(bodies(spark, KNOWN_RECORDS))) == KNOWN_RECORDS
 
 
 def test_each_stage_on_random_texts(spark):
     texts = random_texts(PIECES)
     normalized = bodies(spark, texts).withColumn("normalized", text.normalized_text("body"))
     stages = normalized.select("*", text.separated_text("normalized"), text.parsed_text("body"))
-    assert by_body(stages) == {
+    assert keyed(stages) == {
         body: (by_hand.normalized(body), by_hand.separated(body), by_hand.parsed(body)) for body in texts
     }
 
@@ -80,14 +82,14 @@ def test_each_stage_on_random_texts(spark):
 def test_records_of_random_texts(spark, alphabet, is_letter, legacy):
     texts = random_texts(PIECES)
     records = with_record(bodies(spark, texts), alphabet=alphabet, legacy=legacy)
-    assert by_body(records) == {body: by_hand.record(body, is_letter, legacy) for body in texts}
+    assert keyed(records) == {body: by_hand.record(body, is_letter, legacy) for body in texts}
 
 
 def test_feature_lists_of_random_texts(spark):
     texts = [None, *random_texts(PIECES)]
     lists = with_tokens(with_terms(bodies(spark, texts))).withColumn("parsed", text.parsed_text("body"))
     counted = lists.withColumn("parsed", F.zeroifnull(ngrams.term_count("parsed")))
-    assert by_body(counted) == {
+    assert keyed(counted) == {
         body: (by_hand.terms(body), by_hand.tokens(body), len(by_hand.terms(body))) for body in texts
     }
 
@@ -99,10 +101,19 @@ def test_ngram_rows_of_random_texts(spark):
     assert [(row[0], row[-1]) for row in in_order] == [(body, term) for body in texts for term in by_hand.terms(body)]
 
 
+def test_both_ways_of_counting_the_terms_of_random_texts(spark):
+    texts = [None, *random_texts(PIECES), *random_texts(["a ", "a ", "b ", "b ", "c ", ". ", "a_b "])]
+    occurrences = Counter(term for body in texts for term in by_hand.terms(body))
+    documents = Counter(term for body in texts for term in set(by_hand.terms(body)))
+    expected = {term: (count, documents[term]) for term, count in occurrences.items()}
+    assert keyed(count_parsed_terms(with_parsed(bodies(spark, texts)))) == expected
+    assert keyed(count_terms(with_terms(bodies(spark, texts)))) == expected
+
+
 def test_links_that_form_as_others_are_removed(spark):
     texts = ["hthttp://a tp b", "ht" * 300 + "http " + "tp " * 300 + "end", *random_texts(LINK_PIECES)]
     stripped = bodies(spark, texts).select("body", text.without_links("body"), text.link_count("body"))
-    assert by_body(stripped) == {body: by_hand.without_links(body) for body in texts}
+    assert keyed(stripped) == {body: by_hand.without_links(body) for body in texts}
     assert by_hand.without_links(texts[1]) == ("end", 301)
 
 
@@ -111,12 +122,12 @@ def test_exactly_the_white_space_characters_become_spaces(spark):
     neighbours = [chr(ord(space) + step) for space in spaces for step in (-1, 1)]
     texts = [f"a{character}{character}b" for character in (*spaces, *neighbours, "\N{BYTE ORDER MARK}")]
     normalized = bodies(spark, texts).select("body", text.normalized_text("body"))
-    assert by_body(normalized) == {body: ("a b" if body[1].isspace() else body,) for body in texts}
+    assert keyed(normalized) == {body: ("a b" if body[1].isspace() else body,) for body in texts}
 
 
 def test_very_long_texts_are_cleaned_whole(spark):
     texts = ["one long sentence " * 20_000 + "end", "".join(random_texts(PIECES)), "pp " * 10_000 + "hthttp tp x"]
-    assert by_body(with_record(bodies(spark, texts))) == {body: by_hand.record(body) for body in texts}
+    assert keyed(with_record(bodies(spark, texts))) == {body: by_hand.record(body) for body in texts}
 
 
 def test_sql_functions_work_nested_and_on_a_stored_record(spark):
@@ -124,9 +135,9 @@ def test_sql_functions_work_nested_and_on_a_stored_record(spark):
     raw = bodies(spark, KNOWN_RECORDS)
     stored = materialize(raw.selectExpr("body", "sanitize(body) AS cleaned"), "records")
     joined = {body: (None if body is None else " ".join(record[1:]),) for body, record in KNOWN_RECORDS.items()}
-    assert by_body(stored.select("body", "cleaned.*")) == KNOWN_RECORDS
-    assert by_body(stored.selectExpr("body", "join_ngrams(cleaned)")) == joined
-    assert by_body(raw.selectExpr("body", "join_ngrams(sanitize(body))")) == joined
+    assert keyed(stored.select("body", "cleaned.*")) == KNOWN_RECORDS
+    assert keyed(stored.selectExpr("body", "join_ngrams(cleaned)")) == joined
+    assert keyed(raw.selectExpr("body", "join_ngrams(sanitize(body))")) == joined
     assert spark.sql("SELECT sanitize_unicode('Café au lait').trigrams").first()[0] == "café_au_lait"
 
 
@@ -134,7 +145,7 @@ def test_sql_labels_are_never_null(spark):
     register_functions(spark, "is_positive", "is_negative")
     flags = spark.sql("SELECT x, is_positive(x), is_negative(x) FROM VALUES 1, -1, 0, -99, NULL AS labels(x)")
     neither = dict.fromkeys([0, -99, None], (False, False))
-    assert by_body(flags) == {1: (True, False), -1: (False, True), **neither}
+    assert keyed(flags) == {1: (True, False), -1: (False, True), **neither}
 
 
 @pytest.mark.parametrize("max_inline", [0, 10])

@@ -69,6 +69,12 @@ def test_terms_and_vectors_equal_those_of_count_vectorizer(tmp_path, documents,
     assert by_term(ours.vectorize(documents, binary=binary), ours.terms) == expected
 
 
+def test_a_null_list_gives_an_empty_vector(spark, tmp_path, documents):
+    vocabulary = Vocabulary.fit(count_terms(documents), str(tmp_path))
+    vector = vocabulary.vectorize(table_of(spark, [(None,)], "terms array<string>")).first().vector
+    assert (vector.size, vector.numNonzeros()) == (len(vocabulary.terms), 0)
+
+
 def test_vectors_are_spelled_out_in_code_point_order(tmp_path, documents):
     vocabulary = Vocabulary.fit(count_terms(documents), str(tmp_path))
     spelled = vocabulary.spell_out(materialize(vocabulary.vectorize(documents), "vectors"))
