@@ -1,4 +1,4 @@
-"""Corpus statistics from mergeable sketches: tasks exchange small summaries, never the n-grams themselves."""
+"""Corpus statistics from mergeable sketches, where exact answers would need a shuffle of every distinct value."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -75,7 +75,8 @@ def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
     with stored_corpus(Archive(spark, tables), "id") as documents:
-        stored, vocabulary = write_vectors(documents, count_parsed_terms(documents), new_folder(spark, "vectors"))
+        counts = count_parsed_terms(documents)
+        stored, vocabulary = write_vectors(documents.drop("parsed"), counts, new_folder(spark, "vectors"))
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression would triple the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Most n-grams are new to a task, so they would only ever miss the small first-level table of an aggregation.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",

@@ -10,8 +10,9 @@ from phrasemill.operators import vocabulary as vocabulary_module
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.vocabulary import LARGEST_MAX_SIZE, Vocabulary
-from phrasemill.plans.vocabularies import sweep_floors
+from phrasemill.plans.vocabularies import binary_training_set, count_vectors, sweep_floors
 from phrasemill.storage.scratch import materialize
+from phrasemill.storage.tables import Table
 from tests.support import assert_same_rows, rows_of, stopped_before_completing, table_of
 
 # The ligature comes before the emoji in code point order, but after it in UTF-16.
@@ -84,6 +85,17 @@ def test_vectors_are_spelled_out_in_code_point_order(tmp_path, documents):
     }
 
 
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [(count_vectors, ["id", "vector"]), (binary_training_set, ["id", "positive", "negative", "vector"])],
+)
+def test_vectors_are_stored_without_their_texts_and_beside_their_vocabulary(spark, odd_tables, query, columns):
+    output = query(spark, odd_tables).inputFiles()[0].rpartition("/vectors/")[0]
+    stored = Table(spark, f"{output}/vectors").read()
+    assert stored.columns == columns
+    assert stored.first().vector.size == len(Vocabulary.load(spark, f"{output}/vocabulary").terms)
+
+
 def test_the_sweep_agrees_with_a_fit_at_each_floor(documents):
     def expected(floor):
         qualifying = most_frequent(floor)
