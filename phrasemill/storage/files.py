@@ -1,5 +1,8 @@
 """Listings and small marker files, on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,11 +13,22 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names inside a folder that match a glob pattern; none if the folder doesn't exist."""
     file_system, location = locate(spark, folder)
@@ -34,12 +48,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, content: str) -> None:
-    """Create a file that appears under its name only once it is complete."""
+    with created(spark, path) as stream:
+        stream.write(content.encode())
+
+
+@contextmanager
+def created(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    """The output stream of a new file, which appears under its name only once the block has ended well."""
     file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(content.encode())
+        yield stream
     finally:
         stream.close()
     if not file_system.rename(draft, location):

@@ -1,6 +1,6 @@
 """Scratch space in the shared folder named by ``spark.checkpoint.dir``, which outlives any executor."""
 
-import tempfile
+import os
 import uuid
 from typing import Self
 
@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.storage import files
 
+LOCAL_SCRATCH_VARIABLE = "PHRASEMILL_LOCAL_SCRATCH"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session that names none gets a temporary one."""
+    """The cluster's checkpoint folder.
+
+    A local session that names none uses the folder in ``PHRASEMILL_LOCAL_SCRATCH``, or else one in its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/phrasemill-scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,6 +30,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job saves ``name``: in the caller's ``output`` folder or, without one, in the scratch space."""
+    return f"{output}/{name}" if output else new_folder(spark, name)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and go on from there, with its lineage cut."""
     return _write_and_read(df, new_folder(df.sparkSession, purpose))
@@ -37,16 +46,31 @@ class Intermediates:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = new_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, location = files.locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        self._remove(self._folder)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        return _write_and_read(df, f"{self._folder}/{uuid.uuid4().hex}")
+        path = self.new_path()
+        stored = _write_and_read(df, path)
+        self._paths[stored] = path
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove a table from :meth:`materialize` before the block ends. Any other table is left alone."""
+        if stored in self._paths:
+            self._remove(self._paths.pop(stored))
+
+    def _remove(self, path: str) -> None:
+        file_system, location = files.locate(self._spark, path)
+        file_system.delete(location, True)
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
