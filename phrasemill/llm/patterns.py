@@ -52,16 +52,18 @@ def exact_patterns(histogram: np.ndarray) -> np.ndarray:
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Repeat counts, none negative, that bring the patterns' lengths near the histogram in the sum of squares.
+    """Repeat counts, none negative, that bring the patterns' lengths near the histogram.
+
+    What is minimized is the sum of squares of the tokens that each length has too many or too few. So where not all
+    pieces fit, short ones are left over, and those pack well afterwards.
 
     Few patterns are needed. So accelerated projected gradient steps work on a small set, which is renewed in turns with
     the patterns of steepest descent for each length.
     """
+    weights = np.linspace(0, 1, len(histogram)) ** 2
 
     def shortfall(chosen: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        missing = histogram - np.bincount(chosen.ravel(), np.tile(repeats, 3), len(histogram))
-        missing[0] = 0
-        return missing
+        return weights * (histogram - np.bincount(chosen.ravel(), np.tile(repeats, 3), len(histogram)))
 
     fitted = np.zeros(patterns.shape[1])
     tie_breaks = 1 + 1e-9 * np.random.default_rng(0).random(len(fitted))
@@ -75,8 +77,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
             np.maximum.at(steepest, lengths, descent)
             working |= (descent == steepest[lengths]) & (descent > 0)
         chosen = patterns[:, working]
-        uses = np.bincount(chosen.ravel(), minlength=len(histogram))
-        uses[0] = 0
+        uses = weights * np.bincount(chosen.ravel(), minlength=len(histogram))
         step = 1 / uses[chosen].sum(axis=0)
         repeats = ahead = fitted[working]
         for number in range(_STEPS_PER_PRICING):
