@@ -1,6 +1,7 @@
 """NumPy steps for ragged data: many lists held as one flat array and the offsets at which each list starts."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -48,10 +49,28 @@ def run_lengths(heads: np.ndarray) -> np.ndarray:
 
 def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct values in order of appearance, and where each of those first occurs."""
-    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
+    numbers, _ = pd.factorize(values, size_hint=len(values) // 4 + 1)
     return numbers, np.flatnonzero(run_heads(np.maximum.accumulate(numbers)))
 
 
+def find_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that also occur earlier, and for each the first place of its hash.
+
+    Where most hashes are distinct, this beats a hash table: one sort of their low bits, with the places packed below
+    them, rules out all that stand alone.
+    """
+    place_bits = len(hashes).bit_length()
+    packed = np.sort(hashes << place_bits | np.arange(len(hashes), dtype=np.uint64))
+    alike = np.zeros(len(hashes) + 1, bool)
+    alike[1:-1] = packed[1:] ^ packed[:-1] < 1 << place_bits
+    suspects = (packed[alike[1:] | alike[:-1]] & (1 << place_bits) - 1).view(np.int64)
+    heads = run_heads(hashes[suspects])
+    if heads.sum() > (alike[1:] & ~alike[:-1]).sum():
+        suspects = suspects[np.argsort(hashes[suspects], kind="stable")]
+        heads = run_heads(hashes[suspects])
+    return suspects[~heads], np.repeat(suspects[heads], run_lengths(heads) - 1)
+
+
 def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

@@ -1,7 +1,9 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
+import os
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from phrasemill.llm.arrays import binary_column, number_distinct, offsets_of, owners, ranges
 from phrasemill.llm.frames import ids_and_texts
-from phrasemill.llm.tasks import map_batches, text_portions
+from phrasemill.llm.tasks import map_batches, portions, text_portions
 from phrasemill.llm.words import Words
 from phrasemill.operators.partitioning import spread
 
@@ -23,6 +25,7 @@ SEQUENCE_TOKENS = 2048
 MAX_REMEMBERED_IDS = 10_000_000
 
 _PORTION_BYTES = 4 * 2**20
+_ENCODED_BYTES = 2**12
 
 # The encoder of the job that this worker last served, so that its next task needn't learn the same words again.
 _encoder_of_job: dict[str, "_Encoder"] = {}
@@ -84,13 +87,17 @@ class _Encoder:
     """Turns texts into their flat ids and the number of ids of each."""
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        blocks = (texts.slice(*rows).fill_null("").to_pylist() for rows in portions(texts, _ENCODED_BYTES))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = [encoding.ids for block in blocks for encoding in encode(block)]
         return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

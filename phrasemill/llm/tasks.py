@@ -21,6 +21,9 @@ from phrasemill.storage.scratch import new_folder
 # A step needs some dozens of bytes of memory for each byte of text that it works on at once.
 PORTION_BYTES = 2 * 2**20
 
+# The work arrays of this much text stay in a processor's cache.
+CACHED_BYTES = 2**18
+
 _contexts_with_package: WeakSet = WeakSet()
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from phrasemill.llm.arrays import binary_column, binary_parts, mix, offsets_of, ranges
+from phrasemill.llm.tasks import CACHED_BYTES
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -52,12 +53,16 @@ class Words:
             content = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(remaining, 8)]
             return mix(content + remaining.view(np.uint64) * MULTIPLIERS[1])
 
-        hashes = block(self.starts, self.ends)
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        further = (self.ends[long] - self.starts[long] - 1) // 8
-        word = np.repeat(long, further)
-        np.add.at(hashes, word, block(self.starts[word] + 8 * ranges(1, further), self.ends[word]))
-        return hashes
+        def whole(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            hashes = block(starts, ends)
+            long = np.flatnonzero(ends - starts > 8)
+            further = (ends[long] - starts[long] - 1) // 8
+            word = np.repeat(long, further)
+            np.add.at(hashes, word, block(starts[word] + 8 * ranges(1, further), ends[word]))
+            return hashes
+
+        stretches = len(self.data) // CACHED_BYTES + 1
+        return np.concatenate([*map(whole, np.array_split(self.starts, stretches), np.array_split(self.ends, stretches))])
 
 
 def span_hashes(
