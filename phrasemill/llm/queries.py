@@ -102,7 +102,7 @@ def is_held_out() -> Column:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words each document loses to passages of 50 words that an earlier one has, and a digest of the rest."""
     shortened = remove_repeats(read_table(spark, tables, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
