@@ -1,10 +1,6 @@
 """Run NumPy and Arrow steps in Spark's tasks, on portions of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import phrasemill
 from phrasemill.llm.arrays import offsets_of, run_heads, run_lengths
 from phrasemill.operators.partitioning import shuffle_partitions
-from phrasemill.storage import files
-from phrasemill.storage.scratch import new_folder
+from phrasemill.shipping import ship_package
 
 # A step needs some dozens of bytes of memory for each byte of text that it works on at once.
 PORTION_BYTES = 2 * 2**20
@@ -24,26 +18,6 @@ PORTION_BYTES = 2 * 2**20
 # The work arrays of this much text stay in a processor's cache.
 CACHED_BYTES = 2**18
 
-_contexts_with_package: WeakSet = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, by way of the shared scratch folder."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    package = Path(phrasemill.__file__).parent
-    # A package that is no folder was submitted as an archive, which the executors have too.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{new_folder(spark, 'package')}.zip"
-        with files.created(spark, path) as stream:
-            stream.write(content.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _contexts_with_package.add(spark.sparkContext)
-
 
 def portions(column: pa.Array, size: int = PORTION_BYTES) -> Iterator[tuple[int, int]]:
     """The first row and row count of slices that hold about ``size`` bytes, or list items. No value is ever cut."""
