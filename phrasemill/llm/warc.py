@@ -10,7 +10,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -69,9 +70,9 @@ def write_warc(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(address)
+        store, root = open_folder(address)
         members = (gzip.compress(record.as_py(), 1, mtime=0) for batch in batches for record in batch["record"])
-        for number, first in zip(count(), members):
+        for number, first in enumerate(members):
             # A task that runs twice writes two drafts, which become the same file.
             file, draft = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.warc.gz", f"_{uuid.uuid4().hex}"
             with store.open_output_stream(f"{root}/{draft}", buffer_size=PORTION_BYTES) as stream:
@@ -94,7 +95,7 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     The columns are ``file`` (relative to the folder), ``offset``, ``stored``, ``record_id`` and ``target_uri``. A record
     runs from its version line, or the gzip member that starts with one, up to the next. No stated length is trusted, so
     damage affects one record only, and every byte of a file belongs to exactly one. Unreadable headers are null. An
-    empty file is one empty record. In an uncompressed file, an archived WARC file counts as further records.
+    empty file has no record. In an uncompressed file, an archived WARC file counts as further records.
     """
     address = files.qualified(spark, folder)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
@@ -107,7 +108,7 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(address)
+        store, root = open_folder(address)
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
             file, start = split["file"], split["start"]
             with store.open_input_file(f"{root}/{file}") as source:
@@ -119,6 +120,11 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     return map_batches(splits.repartition(shuffle_partitions(spark)), read, schema)
 
 
+def open_folder(address: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a folder as Hadoop names it."""
+    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def _split_records(source: pa.NativeFile, start: int, end: int, compressed: bool) -> Iterator[list[tuple[int, bytes]]]:
     """The offsets and bytes of the records that begin from ``start`` up to ``end``, a block's worth at a time."""
     size, begun = source.size(), 0 if start == 0 else None
