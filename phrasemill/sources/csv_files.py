@@ -4,29 +4,24 @@ In both, fields may be enclosed in double quotes, inner quotes are doubled, a ba
 is trimmed.
 """
 
-import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from phrasemill.operators.partitioning import estimated_bytes
 from phrasemill.sources.csv_records import QUOTED_FIELD
+from phrasemill.storage import files
 from phrasemill.storage.versions import VersionedFolder
 
-log = logging.getLogger(__name__)
-
 # How files spell the first column, ``input_id``.
 ID_HEADING = "Input_id"
 
-# One file is written by one task, which is only reasonable up to a point.
-MAX_SINGLE_FILE_BYTES = 512 * 2**20
+SINGLE_FILE = "export.csv"
 
 _FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -72,22 +67,27 @@ def _is_int(text: Column) -> Column:
 def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
     """Replace the export in ``folder`` by UTF-8 files with headers, and return their path.
 
-    Null is written as nothing and the empty string as ``""``. ``single_file`` asks for one file. It is meant for
-    stored tables, whose size is known; one over ``MAX_SINGLE_FILE_BYTES`` is written in parallel all the same.
+    Null is written as nothing and the empty string as ``""``. The rows are always formatted in parallel. With
+    ``single_file`` the parts are then joined behind one header, whatever their size.
     """
-    if single_file and estimated_bytes(rows) <= MAX_SINGLE_FILE_BYTES:
-        rows = rows.coalesce(1)
-    elif single_file:
-        log.warning("%s is too large for one file and is written as several", folder)
-    with VersionedFolder(rows.sparkSession, folder).new_version() as path:
-        rows.withColumnRenamed("input_id", ID_HEADING).write.options(**_DIALECT).csv(path)
+    spark = rows.sparkSession
+    with VersionedFolder(spark, folder).new_version() as path:
+        rows.withColumnRenamed("input_id", ID_HEADING).write.options(**_DIALECT).csv(path, header=not single_file)
+        if single_file:
+            parts = [f"{path}/{name}" for name in files.list_names(spark, path, "part-*")]
+            files.join_parts(spark, f"{path}/{SINGLE_FILE}", header_line(rows.schema) + "\n", parts)
     return path
 
 
+def header_line(schema: StructType) -> str:
+    return ",".join(ID_HEADING if name == "input_id" else name for name in schema.names)
+
+
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the current export in ``folder`` back, keeping null and the empty string apart."""
     reader = spark.read.options(
         **_DIALECT,
+        header=True,
         multiLine=True,
         mode="FAILFAST",
         # The reader turns an unquoted empty field into this value and that into null, so no real text may equal it.

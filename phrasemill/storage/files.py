@@ -1,7 +1,7 @@
 """Listings and small marker files, on any file system that the session can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,6 +38,20 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed or written to. No file is opened."""
+    if not exists(spark, path):
+        return ""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.selectExpr("concat_ws(' ', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
@@ -64,3 +78,26 @@ def created(spark: SparkSession, path: str) -> Iterator[JavaObject]:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def join_parts(spark: SparkSession, path: str, start: str, parts: Sequence[str]) -> None:
+    """Make the file ``path`` of a text and the files that this run has just written beside it, which go into it.
+
+    A file system that can chain files, as HDFS can, moves no byte. On others the bytes are copied as they are.
+    """
+    file_system, location = locate(spark, path)
+    sources = [locate(spark, part)[1] for part in parts]
+    filled = [source for source in sources if file_system.getFileStatus(source).getLen()]
+    if filled and file_system.hasPathCapability(location, "fs.capability.paths.concat"):
+        create_text(spark, path, start)
+        chain = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(filled))
+        chain[:] = filled
+        file_system.concat(location, chain)
+    else:
+        with created(spark, path) as stream:
+            stream.write(start.encode())
+            for source in filled:
+                with closing(file_system.open(source)) as content:
+                    content.transferTo(stream)
+    for source in sources:
+        file_system.delete(source, False)
