@@ -1,14 +1,18 @@
 """Cut CSV files into records, where a quoted field may span lines. The columns are those of ``sources.lines``.
 
-Spark's multi-line CSV reader gives each file to a single task and doesn't keep the text of a bad record. Here files
-become *blocks*, texts of moderate size that begin with a record, and one pattern cuts each block. A small file is a
-block as it stands. A large one is read by many tasks, which have to find out where its records begin.
+A record spans lines only if its quotes are sound and it has the expected number of fields. Otherwise its first line
+stands alone, to be rejected, and reading goes on with the next. So an unclosed quote costs one line and no more.
+
+Spark's multi-line CSV reader gives each file to a single task and doesn't keep the text of a bad record. Here one
+pattern cuts *blocks*, texts of moderate size that begin and end between records. A small file is a block as it stands.
+A large one is read by many tasks in chunks, whose middles are blocks. Only the few lines at the seams between chunks
+have to be looked at together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasemill.sources.lines import drop_carriage_return, numbered, scan_lines
+from phrasemill.sources.lines import drop_carriage_return, line_feeds, located, numbered, scan_lines
 from phrasemill.storage.scratch import materialize
 
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
@@ -17,11 +21,20 @@ LINES_PER_CHUNK = 50_000
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
-# Only a quote at the start of a field opens it, so a stray quote spoils its own record and no other. A field that is
-# never closed runs to the end of the file.
-_CLOSED_FIELD = rf'(?:{QUOTED_FIELD}|(?!"))[^,\n]*+'
-_ANY_FIELD = rf"(?:{_CLOSED_FIELD}|(?s:.*+))"
-_RECORD = rf"(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n?"
+_SOUND_FIELD = rf'(?:{QUOTED_FIELD}|[^",\n]*+)'
+
+# What a line can be to a record that spans lines: its first line, one in the middle, or its last. A line that opens has
+# an odd number of quotes and one that continues an even number, so no line does both.
+_IN_QUOTES = r'(?:[^"\n]++|"")*+'
+_FIELD_IN_LINE = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
+_OPENS = rf'(?:{_FIELD_IN_LINE},)*+"{_IN_QUOTES}'
+_CONTINUES = rf'{_IN_QUOTES}(?:",{_OPENS})?'
+_CLOSES = rf'{_IN_QUOTES}"(?:,{_FIELD_IN_LINE})*+\r?'
+
+# No record goes on past a line that neither opens nor continues.
+_UNSETTLED_LINES = rf"(?:(?:{_OPENS}|{_CONTINUES})\n)*+"
+_HEAD = rf"\A{_UNSETTLED_LINES}(?:[^\n]*+\n)?"
+_TAIL = rf"(?md)^{_OPENS}\n{_UNSETTLED_LINES}\z"
 
 _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
@@ -29,80 +42,125 @@ _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 def read_csv_records(
     spark: SparkSession,
     folder: str,
+    fields: int,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     lines_per_chunk: int = LINES_PER_CHUNK,
 ) -> DataFrame:
-    """The records of all CSV files under a path. Those of small, uncompressed files need no shuffle."""
+    """The records of all CSV files under a path, each under the number of its first line.
+
+    Those of small, uncompressed files need no shuffle, and the others one.
+    """
     small = (F.col("_metadata.file_size") <= max_whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
     whole_files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(small)
     blocks = whole_files.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(0).cast("bigint").alias("first_id"),
+        F.lit(1).cast("bigint").alias("first_id"),
         F.substr("value", F.col("value").startswith(BYTE_ORDER_MARK).cast("int") + 1).alias("text"),
     )
+    records = _records_of_blocks(blocks, fields)
     large_files = scan_lines(spark, folder).where(~small)
     if not large_files.isEmpty():
-        blocks = blocks.unionByName(_blocks(_chunks(numbered(large_files), lines_per_chunk)))
-    cut = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 1)).alias("place", "line")
-    records = blocks.select("first_id", "file_name", cut)
-    return drop_carriage_return(records.selectExpr("first_id + place AS line_id", "file_name", "line"))
+        chunks = _chunks(numbered(located(large_files)), lines_per_chunk)
+        records = records.union(_records_of_blocks(chunks.select("file_name", "middle.*"), fields))
+        records = records.union(_records_of_seams(chunks, fields))
+    return drop_carriage_return(records)
+
+
+def _records_of_blocks(blocks: DataFrame, fields: int) -> DataFrame:
+    record = rf"(?!\z)({_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{fields - 1}}}\r?(?=\n|\z)|[^\n]*+)\n?"
+    # A null stands for each further line of a record, so that places in the list are line numbers.
+    by_line = F.transform(
+        F.regexp_extract_all("text", F.lit(record), 1),
+        lambda found: F.concat(F.array(found), F.array_repeat(F.lit(None).cast("string"), line_feeds(found))),
+    )
+    lines = blocks.select("first_id", "file_name", F.posexplode(F.flatten(by_line)).alias("place", "line"))
+    return lines.where("line IS NOT NULL").selectExpr("first_id + place AS line_id", "file_name", "line")
 
 
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Join lines into chunks, and work each out for both cases: that it starts inside a quoted field, or not.
+    """Join lines into chunks, each in three parts of a ``first_id`` and a ``text``.
 
-    ``opens`` and ``stays_open`` say whether it ends inside one if it started outside, or inside. ``overhang`` is the
-    number of its characters that in the second case finish an earlier record, or null if none do.
+    The ``head`` may belong to a record from an earlier chunk, and the ``tail`` may begin one that ends in a later chunk.
+    The ``middle`` is a block whatever the other chunks hold.
     """
+
+    def part(name: str, first_id: Column) -> Column:
+        return F.struct(first_id.alias("first_id"), F.col(name).alias("text")).alias(name)
+
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    chunks = lines.groupBy("file_name", F.expr(f"line_id div {lines_per_chunk}")).agg(
-        F.min("line_id").alias("first_id"), F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
+    chunks = lines.groupBy("file_name", F.expr(f"line_id div {lines_per_chunk}").alias("chunk")).agg(
+        F.min("line_id").alias("first_id"),
+        F.max("line_id").alias("last_id"),
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"),
     )
-    continued = F.concat(F.lit('"'), "text")
-    first_record = F.regexp_substr(continued, F.lit(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"))
-    described = chunks.select(
-        "file_name",
-        "first_id",
-        "text",
-        _ends_inside_quotes(F.col("text")).alias("opens"),
-        _ends_inside_quotes(continued).alias("stays_open"),
-        (F.length(first_record) - 1).alias("overhang"),
+    parts = (
+        chunks.withColumn("head", F.regexp_extract("text", _HEAD, 0))
+        .withColumn("rest", F.substr("text", F.length("head") + 1))
+        .withColumn("tail", F.regexp_extract("rest", _TAIL, 0))
+        .withColumn("middle", F.left("rest", F.length("rest") - F.length("tail")))
+        .select(
+            "file_name",
+            "chunk",
+            part("head", F.col("first_id")),
+            part("middle", F.col("first_id") + line_feeds(F.col("head"))),
+            part("tail", F.col("last_id") + 1 - line_feeds(F.col("tail"))),
+        )
     )
-    return materialize(described, "csv-chunks")
-
+    return materialize(parts, "csv-chunks")
 
-def _ends_inside_quotes(text: Column) -> Column:
-    return ~text.rlike(rf"\A(?:{_CLOSED_FIELD}[,\n])*+\z")
 
-
-def _blocks(chunks: DataFrame) -> DataFrame:
-    """Hand the overhang of each chunk back to the chunk in which its record began."""
-    parts = """array(
-        struct(earlier_id AS first_id, first_id AS place, if(cut IS NULL, text, left(text, cut)) AS text),
-        struct(first_id, first_id AS place, substr(text, cut + 1) AS text))"""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    return (
-        chunks.join(_cuts(chunks), ["file_name", "first_id"])
-        .selectExpr("file_name", f"inline({parts})")
-        .where(F.col("text") != "")
-        .groupBy("file_name", "first_id")
-        .agg(F.array_join(in_order, "").alias("text"))
+def _records_of_seams(chunks: DataFrame, fields: int) -> DataFrame:
+    each_line = F.posexplode(F.regexp_extract_all("text", F.lit(r"([^\n]*+)\n"), 1)).alias("place", "line")
+    lines = (
+        chunks.select("file_name", "chunk", F.inline(F.array("head", "tail")))
+        .select("file_name", "chunk", "first_id", each_line)
+        .selectExpr("first_id + place AS line_id", "file_name", "chunk", "line")
     )
+    spans = materialize(_spans(lines, fields), "csv-spans")
+    covers = "file_name = span_file AND chunk = span_chunk AND line_id BETWEEN first_id AND last_id"
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    joined = lines.join(spans, F.expr(covers)).groupBy("first_id", "file_name").agg(F.array_join(in_order, "\n"))
+    return lines.join(spans, F.expr(covers), "left_anti").drop("chunk").union(joined)
 
 
-def _cuts(chunks: DataFrame) -> DataFrame:
-    """For each chunk, the ``cut`` at which its own block begins (null if none does) and the block before that.
+def _spans(seam_lines: DataFrame, fields: int) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of each record that spans seam lines, once for each chunk that it touches.
 
-    A chunk that ends the same way however it starts settles the state, and after it each chunk that ``opens`` toggles
-    the state. The windows see one narrow row per chunk, never the text.
+    A line that opens can only be closed by the next one that doesn't continue. The windows see a few narrow rows per
+    chunk, never the text.
     """
-    in_file = Window.partitionBy("file_name").orderBy("first_id")
-    since_settled = Window.partitionBy("file_name", "settled").orderBy("first_id")
-    block_id = F.when(F.col("cut").isNotNull(), F.col("first_id"))
+
+    def is_a(kind: str) -> Column:
+        return F.col("line").rlike(rf"\A{kind}\z")
+
+    def separators(text: Column) -> Column:
+        return F.regexp_count(F.regexp_replace(text, f'"{_IN_QUOTES}"?', ""), F.lit(","))
+
+    in_file = Window.partitionBy("file_name").orderBy("line_id")
+
+    def following(name: str) -> Column:
+        return F.lead(name).over(in_file)
+
+    described = seam_lines.select(
+        "file_name",
+        "chunk",
+        "line_id",
+        F.when(is_a(_OPENS), separators(F.col("line")) + 1).alias("fields_begun"),
+        separators(F.concat(F.lit('"'), "line")).alias("fields_added"),
+        is_a(_CONTINUES).alias("continues"),
+        is_a(_CLOSES).alias("closes"),
+    )
+    fits = following("closes") & (F.col("fields_begun") + following("added_so_far") - F.col("added_so_far") == fields)
+    # A line that closes one record can't open another, so of fitting lines in a row every second one begins a record.
+    last_misfit = F.max(F.when(~F.col("fits"), F.col("row")).otherwise(0)).over(in_file)
     return (
-        chunks.withColumn("settled", F.count_if(F.col("opens") == F.col("stays_open")).over(in_file))
-        .withColumn("ends_open", F.count_if("opens").over(since_settled) % 2 == 1)
-        .withColumn("cut", F.when(F.lag("ends_open").over(in_file), F.col("overhang")).otherwise(0))
-        .withColumn("earlier_id", F.max(block_id).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("file_name", "first_id", "cut", "earlier_id")
+        described.where("NOT continues OR fields_added > 0")
+        .withColumn("added_so_far", F.sum("fields_added").over(in_file))
+        .where("NOT continues")
+        .withColumns({"fits": fits.eqNullSafe(True), "row": F.row_number().over(in_file)})
+        .withColumns({"last_id": following("line_id"), "last_chunk": following("chunk")})
+        .withColumn("fits_in_a_row", F.col("row") - last_misfit)
+        .where("fits_in_a_row % 2 = 1")
+        .selectExpr("file_name", "explode(sequence(chunk, last_chunk))", "line_id", "last_id")
+        .toDF("span_file", "span_chunk", "first_id", "last_id")
     )

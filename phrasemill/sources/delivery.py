@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from phrasemill.functions.labels import TARGETS, in_domain
-from phrasemill.sources.csv_files import check_csv_records
+from phrasemill.sources.csv_files import check_csv_records, header_line
 from phrasemill.sources.csv_records import read_csv_records
 from phrasemill.sources.json_lines import check_json_lines
 from phrasemill.sources.lines import read_lines
@@ -30,17 +30,25 @@ class FileKind:
     schema: StructType
     validate: Callable[[DataFrame, StructType], DataFrame]
     compression: str = "none"
+    has_header: bool = False
     multi_line: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+    @property
+    def header(self) -> str | None:
+        return header_line(self.schema) if self.has_header else None
+
+    def read(self, spark: SparkSession, folder: str, count_lines: bool = True) -> DataFrame:
         """``line_id``, ``file_name`` and ``line`` of all files under a path, compressed or not.
 
-        Of another job's output folder, only the current version is read.
+        Of another job's output folder, only the current version is read. ``line_id`` is the number of the line in its
+        file; without ``count_lines``, which can save a pass, it is only sure to rise.
         """
         versions = VersionedFolder(spark, folder)
         path = versions.current().path if versions.exists() else folder
-        return read_csv_records(spark, path) if self.multi_line else read_lines(spark, path)
+        if self.multi_line:
+            return read_csv_records(spark, path, len(self.schema))
+        return read_lines(spark, path, count_lines)
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``status`` and, if that is ``accepted``, its typed fields."""
@@ -72,7 +80,11 @@ SUBMISSIONS = FileKind(
     renames={"id": "submission_id"},
 )
 RATINGS = FileKind(
-    "ratings", "label_lines", _schema(input_id=TEXT, labeldem=LABEL, labelgop=LABEL, labeldjt=LABEL), _check_ratings
+    "ratings",
+    "label_lines",
+    _schema(input_id=TEXT, labeldem=LABEL, labelgop=LABEL, labeldjt=LABEL),
+    _check_ratings,
+    has_header=True,
 )
 JOINED = FileKind(
     "joined",
@@ -90,6 +102,7 @@ JOINED = FileKind(
         title=TEXT,
     ),
     check_csv_records,
+    has_header=True,
     multi_line=True,
 )
 KINDS = {kind.name: kind for kind in (COMMENTS, SUBMISSIONS, RATINGS, JOINED)}

@@ -3,25 +3,25 @@
 They are unpacked into files and read from there, so that reprocessing one runs the same readers as a live delivery.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasemill.operators.key_filter import likely_partners
 from phrasemill.operators.partitioning import cores, estimated_bytes
 from phrasemill.sources.archive import Archive
-from phrasemill.sources.csv_records import BYTE_ORDER_MARK, QUOTED_FIELD
 from phrasemill.sources.delivery import FileKind
-from phrasemill.storage.scratch import new_folder
+from phrasemill.sources.lines import line_feeds
+from phrasemill.storage.scratch import Intermediates, materialize
 
-# Of stored, compressed lines; the text of an unpacked file is a few times that. Multi-line CSV files are kept small
-# enough to be read whole, which needs no shuffle.
+log = logging.getLogger(__name__)
+
+# Of stored, compressed lines; the text of an unpacked file is a few times that.
 BYTES_PER_FILE = 64 * 2**20
-BYTES_PER_MULTI_LINE_FILE = 8 * 2**20
 MIN_BYTES_PER_FILE = 64 * 2**10
 
-_SOUND_FIELD = rf'(?:{QUOTED_FIELD}|[^",\n]*+)'
-
 
 @dataclass(frozen=True)
 class ArchivedDelivery:
@@ -35,52 +35,52 @@ class ArchivedDelivery:
         return self.archive.table(kind.archive_table).toDF("line_id", "file_name", "line")
 
     def lines(self, kind: FileKind) -> DataFrame:
-        """The lines as read from the unpacked files, under the names and numbers that they have there."""
-        return self._unpack(kind, self._file_count(kind)).unionByName(self._left_packed(kind))
-
-    def identified_lines(self, kind: FileKind) -> DataFrame:
-        """The same lines under the ``line_id`` and ``file_name`` that they have in the archive.
+        """The lines as read from unpacked files, under the ``line_id`` and ``file_name`` they have in the archive.
 
-        The n-th line read from a file is the n-th stored line that went into it. One shuffle by file pairs them up.
+        Every line goes into a file, however broken. A file can't give back all of them as they were: a reader takes a
+        last carriage return for a line end, and sees the lines of a malformed record one by one. Only such lines are
+        taken from the table after all, and their number is logged.
         """
-        files = self._file_count(kind)
-        stored = self.stored_lines(kind).where(_survives_a_file(kind))
-        names = stored.select(_file_no(files), "line_id", "file_name", F.lit(True).alias("stored"))
-        file_no = F.regexp_extract("file_name", r"/part-(\d+)-[^/]*\z", 1).cast("int").alias("file_no")
-        texts = self._unpack(kind, files).select(file_no, "line_id", "line")
-        paired = (
-            names.unionByName(texts, allowMissingColumns=True)
-            .repartitionById(files, "file_no")
-            .withColumn("place", F.row_number().over(Window.partitionBy("file_no", "stored").orderBy("line_id")))
-            .groupBy("file_no", "place")
-            .agg(F.max_by("line_id", "stored").alias("line_id"), *(F.max(c).alias(c) for c in ("file_name", "line")))
-        )
-        return paired.drop("file_no", "place").unionByName(self._left_packed(kind))
+        stored, files = self.stored_lines(kind), self._file_count(kind)
+        # Dealt evenly, so that no task has to write all of a huge delivered file.
+        dealt = stored.withColumn("file_no", F.pmod(F.hash("line_id"), files))
+        if kind.header:
+            headers = self.archive.spark.range(files, numPartitions=1).select(F.col("id").cast("int").alias("file_no"))
+            dealt = dealt.unionByName(headers.withColumn("line", F.lit(kind.header)), allowMissingColumns=True)
+
+        with Intermediates(self.archive.spark, f"{kind.name}-files") as scratch:
+            folder = scratch.new_path()
+            writer = dealt.repartitionById(files, "file_no").sortWithinPartitions("line_id").select("line").write
+            writer.option("maxRecordsPerFile", 0).text(folder, kind.compression if self.compressed else "none")
+            read = kind.read(self.archive.spark, folder, count_lines=False)
+            identified = materialize(_identified(read, dealt, files), f"{kind.name}-lines")
+
+        altered = identified.where("NOT intact").select("line_id")
+        count = altered.count()
+        if not count:
+            return identified.drop("intact")
+        log.info("%d lines of %s can't be kept in a file and are read from the table", count, kind.archive_table)
+        originals = likely_partners(stored, altered, "line_id").join(altered, "line_id", "left_semi")
+        return identified.where("intact").drop("intact").union(originals)
 
     def _file_count(self, kind: FileKind) -> int:
         size = estimated_bytes(self.stored_lines(kind))
-        needed = size // (BYTES_PER_MULTI_LINE_FILE if kind.multi_line else BYTES_PER_FILE)
-        return max(needed, min(size // MIN_BYTES_PER_FILE + 1, cores(self.archive.spark)))
-
-    def _unpack(self, kind: FileKind, files: int) -> DataFrame:
-        """Deal the lines evenly into files, so that no task has to write all of a huge one, and read them again."""
-        folder = new_folder(self.archive.spark, f"{kind.name}-files")
-        dealt = self.stored_lines(kind).where(_survives_a_file(kind)).repartitionById(files, _file_no(files))
-        writer = dealt.sortWithinPartitions("line_id").select("line").write.option("maxRecordsPerFile", 0)
-        writer.text(folder, compression=kind.compression if self.compressed else "none")
-        return kind.read(self.archive.spark, folder)
-
-    def _left_packed(self, kind: FileKind) -> DataFrame:
-        """The lines that a file wouldn't give back as they are. They go to validation directly."""
-        return self.stored_lines(kind).where(~_survives_a_file(kind))
-
-
-def _file_no(files: int) -> Column:
-    return F.pmod(F.hash("line_id"), files).alias("file_no")
-
-
-def _survives_a_file(kind: FileKind) -> Column:
-    """False for a line whose ends a reader would take for markup, or that would fall apart or swallow the next."""
-    line = F.col("line")
-    delimited = line.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z") if kind.multi_line else ~line.contains("\n")
-    return delimited & ~line.startswith(BYTE_ORDER_MARK) & ~line.endswith("\r")
+        return max(size // BYTES_PER_FILE, min(size // MIN_BYTES_PER_FILE + 1, cores(self.archive.spark)))
+
+
+def _identified(read: DataFrame, dealt: DataFrame, files: int) -> DataFrame:
+    """Each stored line's id and file name, the line that was read at its place, and whether that is ``intact``."""
+    height = (line_feeds(F.col("line")) + 1).alias("height")
+    names = dealt.select("file_no", "line_id", "file_name", height, F.xxhash64("line").alias("digest"))
+    file_no = F.regexp_extract("file_name", r"/part-(\d+)-[^/]*\z", 1).cast("int").alias("file_no")
+    is_stored = F.col("digest").isNotNull()
+    place = F.sum("height").over(Window.partitionBy("file_no", is_stored).orderBy("line_id")) - F.col("height")
+    return (
+        names.unionByName(read.select(file_no, "line_id", height, "line"), allowMissingColumns=True)
+        .repartitionById(files, "file_no")
+        .withColumns({"place": place, "line_id": F.when(is_stored, F.col("line_id"))})
+        .groupBy("file_no", "place")
+        .agg(*(F.max(name).alias(name) for name in ("line_id", "file_name", "line", "digest")))
+        .where("line_id IS NOT NULL")
+        .selectExpr("line_id", "file_name", "line", "xxhash64(line) = digest AS intact")
+    )

@@ -1,22 +1,26 @@
 """Read text files as numbered lines.
 
-The readers give ``line_id`` (rising within a file), ``file_name`` and ``line`` (the text as delivered, without its
-line end). Keeping the text is what lets a load put a rejected line aside unchanged.
+The readers give ``line_id`` (the line's number in its file, from 1), ``file_name`` and ``line`` (the text as delivered,
+without its line end). Keeping the text is what lets a load put a rejected line aside unchanged.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all UTF-8 files under a path. Large plain and bz2 files are split over tasks, without a shuffle."""
-    return drop_carriage_return(numbered(scan_lines(spark, folder)))
+def read_lines(spark: SparkSession, folder: str, count_lines: bool = True) -> DataFrame:
+    """The lines of all UTF-8 files under a path. Large plain and bz2 files are split over tasks, without a shuffle.
+
+    Without ``count_lines`` the files are read only once, and ``line_id`` merely rises within a file.
+    """
+    lines = located(scan_lines(spark, folder))
+    return drop_carriage_return(numbered(lines) if count_lines else _in_order(lines).drop("split"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the files that land in a folder. Spark can't number the rows of a stream, so ``line_id`` is null."""
+    """The :func:`located` lines of the files that land in a folder. Only a batch of them can be :func:`numbered`."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
-    return drop_carriage_return(_as_lines(text, F.lit(None).cast("bigint")))
+    return drop_carriage_return(located(text))
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,9 +28,29 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
 
 
-def numbered(scan: DataFrame) -> DataFrame:
-    """Name and number the rows of a text scan. Spark hands out the splits of a file in order, so the ids rise."""
-    return _as_lines(scan, F.monotonically_increasing_id())
+def located(scan: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan with its ``file_name`` and the ``split`` of that file which it was read from."""
+    split = F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split")
+    return scan.select(F.col("_metadata.file_path").alias("file_name"), split, F.col("value").alias("line"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Number :func:`located` lines within their files. A first pass counts each split's lines, so no text is shuffled.
+
+    The counts are broadcast. There is one per split, and Spark has to hold a list of all splits to plan the scan.
+    """
+    ordered = _in_order(lines).withColumn("split_key", F.xxhash64("file_name", "split"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    splits = (
+        ordered.groupBy("file_name", "split", "split_key")
+        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
+        .select("split_key", "first_id", "lines", (lines_so_far - F.col("lines")).alias("lines_before"))
+    )
+    place = F.col("line_id") - F.col("first_id") + 1
+    number = F.when(place.between(1, F.col("lines")), F.col("lines_before") + place).otherwise(
+        F.raise_error(F.concat("file_name", F.lit(" changed, or was split differently, while it was read")))
+    )
+    return ordered.join(F.broadcast(splits), "split_key", "left").select(number.alias("line_id"), "file_name", "line")
 
 
 def drop_carriage_return(lines: DataFrame) -> DataFrame:
@@ -34,6 +58,10 @@ def drop_carriage_return(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)"))
 
 
-def _as_lines(scan: DataFrame, line_id: Column) -> DataFrame:
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    return scan.select(line_id.alias("line_id"), file_name, F.col("value").alias("line"))
+def line_feeds(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    """Spark hands out the splits of a file in order, so these ids rise; within a split they are consecutive."""
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
