@@ -4,19 +4,27 @@ The ``read_*`` queries unpack the archived delivery to files, load these into a
 return every line's status with the fields of the accepted ones.
 """
 
+import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phrasemill.concurrency import map_concurrently
 from phrasemill.operators.partitioning import spread
+from phrasemill.plans.ingest import delivered_files
 from phrasemill.sources.archive import Archive
-from phrasemill.sources.delivery import COMMENTS, JOINED, KINDS, RATINGS, SUBMISSIONS, FileKind, Load
-from phrasemill.sources.json_lines import count_field_types
+from phrasemill.sources.delivery import COMMENTS, JOINED, KINDS, RATINGS, SUBMISSIONS, FileKind, LineSource, Load
+from phrasemill.sources.json_fields import check_fields, count_field_types
 from phrasemill.sources.line_tables import ArchivedDelivery
-from phrasemill.storage.scratch import materialize, new_folder
+from phrasemill.storage.scratch import new_folder, output_folder
 from phrasemill.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
+DUMPS = (COMMENTS, SUBMISSIONS)
+
 
 def accepted_rows(archive: Archive, kind: FileKind) -> DataFrame:
     """Load the archived lines into scratch space, rejected ones aside, and return the typed rows."""
@@ -30,6 +38,23 @@ def run_load(spark: SparkSession, source: str, output: str, kind: str) -> DataFr
     return count_statuses(load.stored)
 
 
+def run_field_check(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Check the fields of the dumps in ``source/comments`` and ``source/submissions`` before they are ingested.
+
+    A renamed or retyped key would become a column of nulls. The findings are stored as the table ``output``.
+    """
+    return check_dumps(spark, delivered_files(spark, source), output)
+
+
+def check_dumps(spark: SparkSession, lines_of: LineSource, output: str) -> DataFrame:
+    """Store the findings on both dumps, and warn of each expected field that is missing, all null or mistyped."""
+    findings = Table(spark, output).write(_of_both_dumps(spark, lambda kind: check_fields(lines_of(kind), kind.schema)))
+    faults = findings.where("finding NOT IN ('ok', 'extra')").groupBy("dump_name", "field_name", "finding")
+    for fault in sorted(faults.agg(F.count("*"), F.min("file_name")).collect()):
+        log.warning("%s: the field %s is %s in %d file(s), such as %s", *fault)
+    return findings
+
+
 def count_statuses(checked: DataFrame, *by: str) -> DataFrame:
     """Per file and status, the number of lines, the first of them and their share of the file."""
     file_lines = F.sum("line_count").over(Window.partitionBy(*by, "file_name"))
@@ -40,40 +65,41 @@ def count_statuses(checked: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def read_comment_dump(spark: SparkSession, tables: str) -> DataFrame:
+def read_comment_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate the bz2-compressed JSON-lines comment dump."""
-    return _load_outcomes(Archive(spark, tables), COMMENTS)
+    return _load_outcomes(Archive(spark, tables), COMMENTS, output)
 
 
-def read_submission_dump(spark: SparkSession, tables: str) -> DataFrame:
+def read_submission_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate the bz2-compressed JSON-lines submission dump, of whose many keys only id and texts matter."""
-    return _load_outcomes(Archive(spark, tables), SUBMISSIONS)
+    return _load_outcomes(Archive(spark, tables), SUBMISSIONS, output)
 
 
-def read_label_csv(spark: SparkSession, tables: str) -> DataFrame:
+def read_label_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate the rating CSV files. Unusual integers are accepted, with ``in_domain`` false."""
-    return _load_outcomes(Archive(spark, tables), RATINGS)
+    return _load_outcomes(Archive(spark, tables), RATINGS, output)
 
 
-def read_joined_csv(spark: SparkSession, tables: str) -> DataFrame:
+def read_joined_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate the ten-column joined CSV files, whose bodies hold line breaks, commas and quotes."""
-    return _load_outcomes(Archive(spark, tables), JOINED).withColumnRenamed("line_id", "record_id")
+    return _load_outcomes(Archive(spark, tables), JOINED, output).withColumnRenamed("line_id", "record_id")
 
 
 def dump_schema_listing(spark: SparkSession, tables: str) -> DataFrame:
     """Every field of the two JSON dumps, nested ones too, with each type it takes and the lines that carry it."""
     delivery = ArchivedDelivery(Archive(spark, tables))
-    comments, submissions = (
-        count_field_types(spread(delivery.stored_lines(kind))).select(F.lit(kind.name).alias("dump_name"), "*")
-        for kind in (COMMENTS, SUBMISSIONS)
-    )
-    counts = materialize(comments.unionByName(submissions), "field-types")
+    counts = _of_both_dumps(spark, lambda kind: count_field_types(spread(delivery.stored_lines(kind))))
     whole_line = F.col("field_path").isNull()
     one_per_dump = counts.where(whole_line).select("dump_name", F.col("line_count").alias("object_lines"))
     return counts.where(~whole_line).join(F.broadcast(one_per_dump), "dump_name")
 
 
-def load_reject_report(spark: SparkSession, tables: str) -> DataFrame:
+def dump_field_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """For each delivered dump file and field, whether it holds what the ingest expects."""
+    return check_dumps(spark, ArchivedDelivery(Archive(spark, tables)).lines, output_folder(spark, output, "findings"))
+
+
+def load_reject_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Account for every delivered line: per file and status, the number of lines, the first one and their share."""
     delivery = ArchivedDelivery(Archive(spark, tables))
     statuses = (
@@ -83,9 +109,14 @@ def load_reject_report(spark: SparkSession, tables: str) -> DataFrame:
         for kind in KINDS.values()
     )
     report = count_statuses(reduce(DataFrame.unionByName, statuses), "table_name")
-    return Table(spark, new_folder(spark, "reject-report")).write(report)
+    return Table(spark, output_folder(spark, output, "report")).write(report)
+
+
+def _load_outcomes(archive: Archive, kind: FileKind, output: str | None) -> DataFrame:
+    checked = kind.check(ArchivedDelivery(archive).lines(kind))
+    return Load.write(checked, output_folder(archive.spark, output, kind.name)).outcomes()
 
 
-def _load_outcomes(archive: Archive, kind: FileKind) -> DataFrame:
-    lines = ArchivedDelivery(archive).identified_lines(kind)
-    return Load.write(kind.check(lines), new_folder(archive.spark, kind.name)).outcomes()
+def _of_both_dumps(spark: SparkSession, report: Callable[[FileKind], DataFrame]) -> DataFrame:
+    reports = map_concurrently(spark, lambda kind: report(kind).select(F.lit(kind.name).alias("dump_name"), "*"), DUMPS)
+    return reduce(DataFrame.unionByName, reports)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phrasemill.concurrency import map_concurrently
 from phrasemill.operators.joins import join_by_link, join_by_same_id
@@ -12,7 +13,7 @@ from phrasemill.sources.archive import Archive
 from phrasemill.sources.csv_files import export_csv, read_csv_export
 from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, SUBMISSIONS, FileKind, LineSource, Load
 from phrasemill.sources.line_tables import ArchivedDelivery
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 from phrasemill.storage.stages import Stages
 
 log = logging.getLogger(__name__)
@@ -26,13 +27,18 @@ def delivered_files(spark: SparkSession, source: str) -> LineSource:
 
 
 def load_delivery(lines_of: LineSource, stages: Stages) -> list[DataFrame]:
-    """The accepted ratings, comments and submissions, each loaded as the stage of that name. Logs their schemas."""
+    """The accepted ratings, comments and submissions, each loaded as the stage of that name.
+
+    Logs their schemas, and warns of each field that has no value in any accepted line.
+    """
 
     def load(kind: FileKind) -> DataFrame:
         if stages.due(kind.name):
             Load.write(kind.check(lines_of(kind)), stages.path(kind.name))
         accepted = Load.read(stages.spark, stages.path(kind.name)).accepted()
         log.info("%s were read as\n%s", kind.name, accepted.schema.treeString())
+        for name in _empty_columns(accepted):
+            log.warning("no accepted line of the %s has a value for %s; was it renamed or retyped?", kind.name, name)
         return accepted
 
     return map_concurrently(stages.spark, load, (RATINGS, COMMENTS, SUBMISSIONS))
@@ -62,17 +68,24 @@ def run_export(spark: SparkSession, source: str, output: str) -> DataFrame:
     return read_csv_export(spark, output, JOINED.schema)
 
 
-def ingest_labeled_comments(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_labeled_comments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The delivery's rated comments with the title of the submission they were posted under."""
-    return ingest(ArchivedDelivery(Archive(spark, tables)).lines, Stages(spark, new_folder(spark, "ingest")))
+    return ingest(ArchivedDelivery(Archive(spark, tables)).lines, Stages(spark, output_folder(spark, output)))
 
 
-def ingest_same_id_join(spark: SparkSession, tables: str) -> DataFrame:
+def ingest_same_id_join(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The delivery's ratings whose id names both a comment and a submission, and so could mean either."""
-    stages = Stages(spark, new_folder(spark, "ingest"))
+    stages = Stages(spark, output_folder(spark, output))
     return ingest(ArchivedDelivery(Archive(spark, tables)).lines, stages, join_by_same_id)
 
 
-def archive_joined_export(spark: SparkSession, tables: str) -> DataFrame:
+def archive_joined_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The archive's rated comments with their titles, after a lossless trip through many CSV files."""
-    return run_export(spark, tables, new_folder(spark, "export"))
+    return run_export(spark, tables, output_folder(spark, output, "rated_csv"))
+
+
+def _empty_columns(rows: DataFrame) -> list[str]:
+    """The columns that are null throughout a table with rows. Its first rows usually show that there are none."""
+    first_rows = rows.head(100)
+    suspects = [name for name in rows.columns if first_rows and all(row[name] is None for row in first_rows)]
+    return [name for name in suspects if rows.where(F.col(name).isNotNull()).isEmpty()]

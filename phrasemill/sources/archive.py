@@ -14,7 +14,7 @@ SCHEMAS = {
     "forum_comments": """
         id string, body string, created_utc bigint, link_id string, author_flair_text string, author string,
         community string, parent_id string, score bigint, retrieved_on bigint""",
-    "forum_submissions": "id string, title string, selftext string, retrieved_on bigint",
+    "forum_submissions": "id string, title string, selftext string, score bigint, retrieved_on bigint",
     "comment_labels": "input_id string, labeldem int, labelgop int, labeldjt int",
     "comment_lines": _LINES,
     "submission_lines": _LINES,

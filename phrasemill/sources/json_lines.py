@@ -1,14 +1,12 @@
-"""Validate and decode lines of JSON, and discover their ragged schema."""
+"""Validate and decode lines of JSON."""
 
-import json
 import uuid
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
+
+STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 
 _NO_LIMIT = str(2**31 - 1)
 
@@ -22,82 +20,58 @@ _EXACTLY_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A text that no line holds.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
+# Everything from the end of one number up to the next, and that number.
+_NEXT_NUMBER = rf'\G((?:{STRING_TOKEN}|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
+
+# How the parser spells a number, or an array or object with numbers, in a field of text.
+_RESPELLED = r'\A(?:-?\d[-.\dE]*+\z|"-?Infinity"\z|[\[{](?=.*(?:\d|Infinity)).*[\]}]\z)'
+
 
 def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add a ``status`` and, for accepted lines, the string and bigint fields of ``schema``, which must have ``id``.
 
     The status is ``blank``, ``malformed`` (not exactly one JSON object), ``no_id`` or ``accepted``. A string field
-    that holds another kind of value gets its JSON text. A bigint may be quoted; anything else in its place is null.
+    that holds another kind of value gets its JSON text, with numbers as they were written. A bigint may be quoted;
+    anything else in its place is null.
     """
-    as_text = ", ".join(f"{name}: string" for name in schema.names)
-    # from_json ignores whatever follows the first value. Parsed in a list ahead of a mark that it can't know, a line
-    # has to be exactly one value.
-    mark = f"mark_{uuid.uuid4().hex}"
-    listed = F.concat(F.lit(f'{{"{mark}":['), "line", F.lit(f',{{"id":"{mark}"}}]}}'))
-    list_schema = f"{mark} array<struct<{as_text}>>, corrupt string"
-    decoded = lines.withColumn("decoded", F.from_json(listed, list_schema, _EXACTLY_JSON))
-
-    post, after = (F.get(F.col("decoded")[mark], place) for place in (0, 1))
-    well_formed = F.col("decoded.corrupt").isNull() & post.isNotNull() & after["id"].eqNullSafe(mark)
+    post, texts = F.col("post"), [field.name for field in schema if field.dataType != LongType()]
     status = (
         F.when(F.col("line").rlike(r"\A[ \t]*+\z"), "blank")
-        .when(~well_formed, "malformed")
+        .when(post.isNull(), "malformed")
         .when(F.coalesce(post["id"], F.lit("")) == "", "no_id")
         .otherwise("accepted")
     )
-    fields = {field.name: F.when(F.col("status") == "accepted", _typed(post[field.name], field)) for field in schema}
-    return decoded.withColumn("status", status).withColumns(fields).drop("decoded")
+    values = {name: _as_written(post[name], name) if name in texts else as_bigint(post[name]) for name in schema.names}
+    fields = {name: F.when(F.col("status") == "accepted", value) for name, value in values.items()}
+    return with_post(lines, schema.names).withColumn("status", status).withColumns(fields).drop("post")
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    if field.dataType == LongType():
-        return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
-    return text
+def with_post(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``post``: the given keys, ``id`` among them, as text; null unless the line is exactly one JSON object."""
+    # from_json ignores whatever follows the first value. Parsed in a list ahead of a mark that it can't know, a line
+    # has to be exactly one value.
+    listed = F.concat(F.lit(f'{{"{_MARK}":['), "line", F.lit(f',{{"id":"{_MARK}"}}]}}'))
+    list_schema = f"{_MARK} array<struct<{', '.join(f'{key}: string' for key in keys)}>>, corrupt string"
+    post, after = (F.get(F.col("decoded")[_MARK], place) for place in (0, 1))
+    well_formed = F.col("decoded.corrupt").isNull() & after["id"].eqNullSafe(_MARK)
+    decoded = lines.withColumn("decoded", parse(listed, list_schema))
+    return decoded.withColumn("post", F.when(well_formed, post)).drop("decoded")
 
 
-def count_field_types(lines: DataFrame) -> DataFrame:
-    """For each ``field_path`` and ``json_type``, the ``line_count`` of lines with such a value, at any depth.
+def parse(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _EXACTLY_JSON)
 
-    Only lines that are one JSON object count; that object is itself listed, under a null path. Spark's schema
-    inference merges mixed types and drops empty objects, so lines are walked in Python, and each batch sends on
-    only its counts. The helpers are local so that they travel with the task; executors don't need this package.
-    """
-    type_names = {
-        str: "string",
-        int: "integer",
-        float: "float",
-        bool: "boolean",
-        type(None): "null",
-        dict: "object",
-        list: "array",
-    }
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(line: str, decoder: json.JSONDecoder) -> set[tuple[str | None, str]]:
-        try:
-            root = decoder.decode(line)
-        except (ValueError, RecursionError):
-            return set()
-        found = set()
-        waiting = [(None, root)] if isinstance(root, dict) else []
-        while waiting:
-            path, value = waiting.pop()
-            found.add((path, type_names[type(value)]))
-            if isinstance(value, dict):
-                waiting += ((key if path is None else f"{path}.{key}", inner) for key, inner in value.items())
-            elif isinstance(value, list):
-                waiting += ((f"{path}[]", inner) for inner in value)
-        return found
-
-    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Only the type of an integer matters, and Python refuses to convert a very long one.
-        decoder = json.JSONDecoder(parse_constant=refuse, parse_int=len)
-        for batch in batches:
-            counts = Counter(field for line in batch["line"] for field in fields_of(line, decoder))
-            rows = [(path, json_type, count) for (path, json_type), count in counts.items()]
-            yield pd.DataFrame(rows, columns=["field_path", "json_type", "line_count"])
-
-    counted = lines.select("line").mapInPandas(count_batches, "field_path string, json_type string, line_count bigint")
-    return counted.groupBy("field_path", "json_type").agg(F.sum("line_count").alias("line_count"))
+
+def as_bigint(text: Column) -> Column:
+    """The number, if the text is an optional sign and digits that fit 64 bits."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
+
+
+def _as_written(value: Column, key: str) -> Column:
+    """The parser passes numbers through doubles. Where it may have, parse again with each number as a marked string."""
+    marked = F.regexp_replace("line", _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    exact = F.regexp_replace(parse(marked, f"{key} string")[key], f'"?{_MARK}"?', "")
+    return F.when(value.rlike(_RESPELLED), exact).otherwise(value)

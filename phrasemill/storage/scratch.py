@@ -30,9 +30,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    """Where a job saves ``name``: in the caller's ``output`` folder or, without one, in the scratch space."""
-    return f"{output}/{name}" if output else new_folder(spark, name)
+def output_folder(spark: SparkSession, output: str | None, *subfolders: str) -> str:
+    """Where a job saves something: in the caller's ``output`` folder or, without one, in the scratch space."""
+    return "/".join([output or new_folder(spark, "output"), *subfolders])
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

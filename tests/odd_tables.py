@@ -23,7 +23,7 @@ COLUMNS = {
         "score": LONG,
         "retrieved_on": LONG,
     },
-    "forum_submissions": {"id": TEXT, "title": TEXT, "selftext": TEXT, "retrieved_on": LONG},
+    "forum_submissions": {"id": TEXT, "title": TEXT, "selftext": TEXT, "score": LONG, "retrieved_on": LONG},
     "comment_labels": {"input_id": TEXT, "labeldem": INT, "labelgop": INT, "labeldjt": INT},
     "comment_lines": LINES,
     "submission_lines": LINES,
@@ -73,7 +73,8 @@ def write_odd_tables(folder):
 
     comments = [comment(no, 100) for no in range(90)] + [comment(no, 200) for no in range(0, 90, 4)]
     comments += [("c90", "Good good, a b cc!", TIMES[3], "t3_s0", None, "user_1", "talk", "t1_c90", 1, 100)] * 56
-    submissions = [(id, text(), text(), at) for id in ("s0", "s1", "s2", "s3", "t3_s4", "s5", "c1") for at in (1, 2)]
+    votes = {"s0": 1000, "s1": 999, "s2": 0, "s3": -1, "t3_s4": None, "s5": 9, "c1": 10}
+    submissions = [(id, text(), text(), score if at == 2 else 5, at) for id, score in votes.items() for at in (1, 2)]
     submissions += submissions[:2]
     delivered = [comment(pick([1, *range(70, 120)]), pick([None, 50, 100, 200, 300])) for _ in range(90)]
     joined = [
@@ -86,7 +87,7 @@ def write_odd_tables(folder):
     bad_csv = ["", "c1,1", ",1,1,1", "c1,1,x,1", '"c1,1,1,1', 'c"1,1,1,1']
     bad_csv += ["c1,1,1,1\r", "c1, 1,1,1", "c1,1,1,2147483648"]
     bad_records = ["", 'c1,"never closed,1,1,1,17,t3_s0,,c1,t', 'c1,a"b,1,1,1,17,t3_s0,,c1,t']
-    bad_records += ["c1,b,1.0,1,1,17,t3_s0,,c1,t"]
+    bad_records += ["c1,b,1.0,1,1,17,t3_s0,,c1,t", 'c1,"too few\nc2,b,1,1,1,17,t3_s0,,c2,t\nfields",1']
 
     def numbered(lines):
         order = random.Random(3).sample(lines, len(lines))

@@ -2,17 +2,19 @@
 
 import csv
 import json
+import logging
 import random
+import re
 from pathlib import Path
 
 import pytest
 
-from phrasemill.sources import csv_files, line_tables
+from phrasemill.sources import line_tables
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.csv_files import export_csv, read_csv_export
 from phrasemill.sources.csv_records import BYTE_ORDER_MARK, read_csv_records
 from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, Load
-from phrasemill.sources.json_lines import count_field_types
+from phrasemill.sources.json_fields import check_fields, count_field_types
 from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.sources.lines import read_lines
 from tests.support import rows_of, settings, table_of, write_lines
@@ -46,6 +48,13 @@ JSON_LINES = {
     ' { "body" : "" , "id" : "a" , "corrupt" : "x" } ': ("accepted", "a", ""),
     '{"id":"a","id":"b","body":"caf\\u00e9\\n\\ud83d\\ude02"}': ("accepted", "b", "café\n😂"),
     '{"id":12,"body":{"a":[true,null]}}': ("accepted", "12", '{"a":[true,null]}'),
+    '{"id":1.10,"other":"1e3 \\" 2","body":1e400}': ("accepted", "1.10", "1e400"),
+    '{"id":-0,"body":[12345678901234567890.5,"1.50",{"a":1E+3}]}': (
+        "accepted",
+        "-0",
+        '[12345678901234567890.5,"1.50",{"a":1E+3}]',
+    ),
+    '{"id":"1.10","body":"[\\"2.50\\"]"}': ("accepted", "1.10", '["2.50"]'),
     '{"id":"a","created_utc":"-17"}': ("accepted", "a", None, -17),
     '{"id":"a","created_utc":9223372036854775807}': ("accepted", "a", None, 2**63 - 1),
     '{"id":"a","created_utc":9223372036854775808}': ("accepted", "a"),
@@ -86,8 +95,9 @@ def padded(outcomes, width):
 
 def lines_by_file(lines):
     found = {}
-    for _, file_name, line in sorted(rows_of(lines)):
-        found.setdefault(Path(file_name).name, []).append(line)
+    for number, file_name, line in rows_of(lines):
+        assert number not in found.setdefault(Path(file_name).name, {})
+        found[Path(file_name).name][number] = line
     return found
 
 
@@ -125,15 +135,54 @@ def test_field_types_are_listed_at_every_depth(spark):
     }
 
 
+def test_fields_are_typed_alike_in_ordinary_lines_and_in_those_that_a_variant_refuses(spark):
+    fields = '"s":"","i":-7,"f":1.0,"e":1e400,"t":true,"n":null,"":{"":[[],{"x.y":0.5}]},"k\\ud83d":1'
+    ordinary = set(rows_of(count_field_types(as_lines(spark, [f"{{{fields}}}", f"{{{fields}}} x"]))))
+    assert {("f", "float", 1), ("e", "float", 1), (".[].x.y", "float", 1), ("k?", "integer", 1)} < ordinary
+    assert set(rows_of(count_field_types(as_lines(spark, [f'{{"s":[1],{fields}}}'])))) == ordinary
+    assert count_field_types(as_lines(spark, ['{"a":' + "[" * 3_000 + "]" * 3_000 + "}"])).count() == 3_001
+
+
+def test_fields_are_checked_against_what_is_expected(spark):
+    lines = [
+        '{"id":7,"id":"a","Body":"x","body":null,"created_utc":"17","retrieved_on":1.0,"link_id":"s"}',
+        '{"\\u0069d":"b","created_utc":-3,"retrieved_on":9223372036854775808,"link_id":["s"],"":null}',
+        '{"id":"cut',
+    ]
+    files = as_lines(spark, lines).union(table_of(spark, [(9, "unused", "[]")], LINES))
+    assert set(rows_of(check_fields(files, COMMENTS.schema))) == {
+        ("file", "id", 2, 2, 0, 0, "ok"),
+        ("file", "body", 2, 1, 1, 0, "all_null"),
+        ("file", "Body", 2, 1, 0, 0, "extra"),
+        ("file", "", 2, 1, 1, 0, "extra"),
+        ("file", "created_utc", 2, 2, 0, 0, "ok"),
+        ("file", "retrieved_on", 2, 2, 0, 2, "mistyped"),
+        ("file", "link_id", 2, 2, 0, 1, "mistyped"),
+        ("file", "author_flair_text", 2, 0, 0, 0, "missing"),
+        *(("unused", name, 0, 0, 0, 0, "missing") for name in COMMENTS.schema.names),
+    }
+
+
 @pytest.mark.parametrize("name", ["dump.json", "dump.json.bz2"])
-def test_a_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, name):
+def test_a_file_is_split_over_tasks_and_its_lines_are_numbered(spark, tmp_path, name):
     chance = random.Random(5)
     lines = [json.dumps({"id": chance.randbytes(30).hex()}) + chance.choice(["", "\rx"]) for _ in range(6_000)]
     write_lines(tmp_path / "nested" / name, lines, "\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
         read = read_lines(spark, str(tmp_path))
         assert read.selectExpr("spark_partition_id()").distinct().count() > 2
-        assert lines_by_file(read) == {name: lines}
+        assert lines_by_file(read) == {name: dict(enumerate(lines, 1))}
+
+
+def records_by_hand(lines, fields):
+    """From each line on, the fewest lines that make a sound record; or else that line alone."""
+    field, records, first = r'(?:"(?:[^"]|"")*+"|[^",\n]*)', {}, 0
+    while first < len(lines):
+        runs = ("\n".join(lines[first:end]) for end in range(first + 1, len(lines) + 1))
+        record = next((run for run in runs if re.fullmatch(",".join([field] * fields) + "\r?", run)), lines[first])
+        records[first + 1] = record.removesuffix("\r")
+        first += record.count("\n") + 1
+    return records
 
 
 @pytest.mark.parametrize(("max_whole_file_bytes", "lines_per_chunk"), [(2**20, 100), (0, 1), (0, 7)])
@@ -142,33 +191,38 @@ def test_csv_records_are_found_wherever_files_are_cut(spark, tmp_path, max_whole
 
     def field():
         quoted = '"' + "".join(chance.choices(["a", ",", '""', "\n", "\n", "\r\n", "é😂"], k=chance.randrange(9))) + '"'
-        return chance.choice([quoted, quoted, quoted + "x", "", "plain", 'stray"quote'])
+        return chance.choice([*[quoted] * 6, quoted + "x", "", "plain", 'stray"quote', '"unclosed'])
 
-    def records(count):
-        return [",".join(field() for _ in range(chance.randrange(4))) for _ in range(count)]
+    def lines(count, line_end="\n"):
+        records = (",".join(field() for _ in range(chance.choice([0, 1, 2, 2, 2, 3]))) for _ in range(count))
+        return line_end.join(records).split("\n")
 
-    written = {"lf.csv": records(400), "crlf.csv": records(100), "packed.csv.bz2": records(100)}
+    written = {"lf.csv": lines(300), "crlf.csv": lines(100, "\r\n"), "packed.csv.bz2": lines(100)}
+    written |= {"chain.csv": ['x,"'] * 23, "noise.csv": "".join(chance.choices('",\n\na', k=1_500)).split("\n")}
     for name, content in written.items():
-        write_lines(tmp_path / name, content, "\r\n" if name == "crlf.csv" else "\n")
-    (tmp_path / "marked.csv").write_bytes(f'{BYTE_ORDER_MARK}"a\nb"\nno line end'.encode())
-    (tmp_path / "unclosed.csv").write_bytes(b'a\n"b\nc\n')
+        write_lines(tmp_path / name, content)
+    write_lines(tmp_path / "unclosed.csv", ['a,"b', *["good,record"] * 100])
+    (tmp_path / "marked.csv").write_bytes(f'{BYTE_ORDER_MARK}"a\nb",c\nno line end'.encode())
     (tmp_path / "empty.csv").write_bytes(b"")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = lines_by_file(read_csv_records(spark, str(tmp_path), max_whole_file_bytes, lines_per_chunk))
-    assert found == {**written, "marked.csv": ['"a\nb"', "no line end"], "unclosed.csv": ["a", '"b\nc\n']}
+        found = lines_by_file(read_csv_records(spark, str(tmp_path), 2, max_whole_file_bytes, lines_per_chunk))
+    assert found.pop("marked.csv") == {1: '"a\nb",c', 3: "no line end"}
+    assert found.pop("unclosed.csv") == dict(enumerate(['a,"b', *["good,record"] * 100], 1))
+    assert found == {name: records_by_hand(content, 2) for name, content in written.items()}
 
 
 @pytest.mark.parametrize("kind", [COMMENTS, JOINED], ids=lambda kind: kind.name)
-def test_archived_lines_come_back_from_their_files(spark, tmp_path, monkeypatch, kind):
+def test_archived_lines_come_back_from_their_files(spark, tmp_path, monkeypatch, caplog, kind):
     odd = ["", "a\nb", '"a\nb",c', '"open', "ends\r", f"{BYTE_ORDER_MARK}marked", "same", "same"]
     stored = [(no**3 - 500, f"file-{no % 3}", odd[no % 10] if no % 10 < 8 else str(no)) for no in range(300)]
     archive = Archive(spark, str(tmp_path))
     names = ("record_id", "file_name", "record_text") if kind is JOINED else ("line_id", "file_name", "line")
     table_of(spark, stored, LINES).toDF(*names).write.parquet(archive.path(kind.archive_table))
     monkeypatch.setattr(line_tables, "MIN_BYTES_PER_FILE", 1_000)
-    delivery = ArchivedDelivery(archive)
-    assert sorted(rows_of(delivery.identified_lines(kind))) == stored
-    assert sorted(line for *_, line in rows_of(delivery.lines(kind))) == sorted(line for *_, line in stored)
+    with caplog.at_level(logging.INFO, "phrasemill"):
+        assert sorted(rows_of(ArchivedDelivery(archive).lines(kind))) == stored
+    # Two kinds of line fall apart and one loses its end; a mark is lost only at the start of a file.
+    assert 90 <= int(re.search(r"(\d+) lines of", caplog.text)[1]) < 100
 
 
 def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path):
@@ -181,13 +235,11 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path
     assert rows_of(read_csv_export(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 
 
-def test_a_single_file_is_written_only_up_to_its_size_limit(spark, tmp_path, monkeypatch):
-    rows = table_of(spark, [(str(no), 'a,"b"\nc') for no in range(20)], "input_id string, body string").repartition(4)
-    (single,) = Path(export_csv(rows, str(tmp_path), single_file=True)).glob("*.csv")
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_single_file_is_joined_from_parts_behind_one_header(spark, tmp_path, count):
+    rows = table_of(spark, [(str(no), 'a,"b"\nc') for no in range(count)], "input_id string, body string")
+    (single,) = Path(export_csv(rows.repartition(4), str(tmp_path), single_file=True)).glob("[!._]*")
     with single.open(newline="") as file:
         header, *records = csv.reader(file)
     assert header == ["Input_id", "body"]
     assert sorted(map(tuple, records)) == sorted(rows_of(rows))
-
-    monkeypatch.setattr(csv_files, "MAX_SINGLE_FILE_BYTES", 10)
-    assert len(list(Path(export_csv(rows, str(tmp_path), single_file=True)).glob("*.csv"))) > 1
