@@ -12,8 +12,8 @@ from phrasemill.functions import ngrams
 
 _TERMS_OF_A_WINDOW = """stack(3,
     a, last_a,
-    if(b != '', concat(a, '_', b), NULL), last_a OR last_b,
-    if(b != '' AND c != '', concat(a, '_', b, '_', c), NULL), last_a OR last_b OR last_c
+    if(b != '', concat(a, '{0}', b), NULL), last_a OR last_b,
+    if(b != '' AND c != '', concat(a, '{0}', b, '{0}', c), NULL), last_a OR last_b OR last_c
 ) AS (term, once_per_document)"""
 
 
@@ -49,25 +49,28 @@ def count_parsed_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFram
     # Where words hold "_", different windows can spell one term. Such a text is recast as one sentence per term.
     parsed = F.col("parsed")
     unambiguous = F.when(parsed.contains("_"), F.array_join(ngrams.terms("parsed"), ".")).otherwise(parsed)
-    # Reading the text twice keeps the split out of that interpreted step, and in the generated code after it.
-    words = F.when(parsed != "", ngrams.words_and_gaps("parsed"))
+    return _count_windows(documents.select(*by, unambiguous.alias("parsed")), "_", by)
+
+
+def count_parsed_phrases(documents: DataFrame) -> DataFrame:
+    """The counts of all runs of one to three words, with each ``term`` written with spaces between its words."""
+    return _count_windows(documents, " ", ())
+
+
+def _count_windows(documents: DataFrame, separator: str, by: Sequence[str]) -> DataFrame:
+    # Reading the text twice keeps the split out of the interpreted step that makes the text, and in generated code.
+    words = F.when(F.col("parsed") != "", ngrams.words_and_gaps("parsed"))
     occurrences = (
-        documents.select(*by, unambiguous.alias("parsed"))
-        .select(*by, words.alias("words"))
+        documents.select(*by, words.alias("words"))
         .select(*by, F.sort_array(ngrams.sliding("words", "a", "b", "c")).alias("windows"))
         .select(*by, F.inline(ngrams.sliding("windows", "own", "following")))
         .select(*by, "own.*", *(F.expr(f"NOT own.{word} <=> following.{word} AS last_{word}") for word in "abc"))
         .where(F.col("a") != "")
-        .selectExpr(*by, _TERMS_OF_A_WINDOW)
+        .selectExpr(*by, _TERMS_OF_A_WINDOW.format(separator))
     )
     return _totals(occurrences.where(F.col("term").isNotNull()), by)
 
 
-def add_counts(counts: DataFrame) -> DataFrame:
-    """Merge rows of :func:`count_terms` that were taken from different documents."""
-    return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
-
-
 def _totals(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
     documents = F.count_if("once_per_document").alias("documents")
     return occurrences.groupBy(*by, "term").agg(F.count("*").alias("occurrences"), documents)

@@ -3,48 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import run_concurrently
-from phrasemill.operators.counting import add_counts, count_parsed_terms
+from phrasemill.operators.counting import count_parsed_terms
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import with_parsed
-from phrasemill.storage.versions import MAX_LAYERS, VersionedFolder
+from phrasemill.storage.scratch import Intermediates
+from phrasemill.storage.tables import LayeredTable, stacked
 
+# A row holds either a term's counts or the name of a merged file, so that both are committed together.
+_ROWS = "term string, occurrences bigint, documents bigint, file_name string"
 
-class TermCountStore:
-    """Counts in layers. A merge adds its own counts together with the names of the files behind them.
 
-    So a merge costs only as much as its new texts. Once more than ``max_layers`` have piled up, they are summed into
-    one.
-    """
+class TermCountStore(LayeredTable):
+    """Counts in layers. A merge adds its own counts and the names of the files behind them, and reads no old text."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_layers: int = MAX_LAYERS):
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, _summed)
         self._spark = spark
-        self._versions = VersionedFolder(spark, folder)
-        self._max_layers = max_layers
 
     def counts(self) -> DataFrame:
         """Each ``term`` with its ``occurrences`` and ``documents`` over all merged files."""
-        layers = self._read("counts", "term string, occurrences bigint, documents bigint")
-        return add_counts(layers) if len(self._versions.layers()) > 1 else layers
+        return self._rows().where("term IS NOT NULL").drop("file_name")
 
     def merged_files(self) -> DataFrame:
-        return self._read("files", "file_name string")
+        return self._rows().where("file_name IS NOT NULL").select("file_name")
 
     def merge(self, comments: DataFrame) -> None:
         """Add the terms of each ``body``, except where its ``file_name`` has been merged before."""
-        merged = self.merged_files().withColumn("merged", F.lit(True))
-        fresh = join_lookup(comments.select("file_name", "body"), merged, "file_name", "left").where("merged IS NULL")
-        self._write(count_parsed_terms(with_parsed(fresh)), fresh.select("file_name").distinct(), full_copy=False)
-        if len(self._versions.layers()) > self._max_layers:
-            self._write(self.counts(), self.merged_files(), full_copy=True)
-
-    def _write(self, counts: DataFrame, files: DataFrame, full_copy: bool) -> None:
-        with self._versions.new_version(full_copy=full_copy) as path:
-            run_concurrently(
-                self._spark,
-                lambda: counts.write.parquet(f"{path}/counts"),
-                lambda: files.write.parquet(f"{path}/files"),
-            )
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{layer.path}/{table}" for layer in self._versions.layers()))
+        fresh = comments.select("file_name", "body")
+        with Intermediates(self._spark, "merged-files") as scratch:
+            if self.exists():
+                merged = scratch.materialize(self.merged_files().withColumn("merged", F.lit(True)))
+                fresh = join_lookup(fresh, merged, "file_name", "left").where("merged IS NULL")
+            names = fresh.select("file_name").distinct()
+            self.add(count_parsed_terms(with_parsed(fresh)).unionByName(names, allowMissingColumns=True))
+
+    def merge_batch(self, comments: DataFrame, batch_no: int) -> None:
+        """Add the terms of a stream's batch, unless that has been done."""
+        if batch_no > self.last_batch():
+            counts = count_parsed_terms(with_parsed(comments))
+            self.add(counts.withColumn("file_name", F.lit(None).cast("string")), batch_no)
+
+    def _rows(self) -> DataFrame:
+        return self.read() if self.exists() else self._spark.read.schema(_ROWS).parquet()
+
+
+def _summed(layers: list[DataFrame]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("occurrences", "documents"))
+    return stacked(layers).groupBy("term", "file_name").agg(*sums)

@@ -1,32 +1,46 @@
 """The output folder of a job with several stages."""
 
+import logging
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+from phrasemill.storage import files
 from phrasemill.storage.tables import Table
 from phrasemill.storage.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 
 class Stages:
-    """One versioned subfolder per stage. A stage is finished only once its version is complete."""
+    """One versioned subfolder per stage. A stage is finished only once its version is complete.
+
+    Every stage is due, unless ``outdated`` names the versions that don't count; then all others do.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, resume: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, outdated: Mapping[str, str | None] | None = None):
         self.spark = spark
         self.folder = folder
-        self._resume = resume
+        self._outdated = outdated
 
     @classmethod
     def resuming(cls, spark: SparkSession, folder: str, source: str) -> Self:
-        """Stages that keep what an earlier run finished. That run must have had the same ``source``."""
-        run = VersionedFolder(spark, f"{folder}/run")
-        if not run.exists():
-            with run.new_version(source=source):
-                pass
-        earlier = run.current().properties["source"]
-        if earlier != source:
-            raise ValueError(f"{folder} holds a run over {earlier}; use another output folder for {source}")
-        return cls(spark, folder, resume=True)
+        """Stages that keep what an earlier run finished, which must have had the same ``source``.
+
+        If a file under it has been added, removed or changed since, all stages are done again.
+        """
+        run, fingerprint = VersionedFolder(spark, f"{folder}/run"), files.fingerprint(spark, source)
+        earlier = run.properties()
+        if earlier and earlier["source"] != source:
+            raise ValueError(f"{folder} holds a run over {earlier['source']}; use another output folder for {source}")
+        if earlier.get("fingerprint") == fingerprint:
+            return cls(spark, folder, earlier["outdated"])
+        if earlier:
+            log.warning("the files under %s have changed, so all stages in %s are done again", source, folder)
+        outdated = {stage: cls(spark, folder)._version(stage) for stage in files.list_names(spark, folder, "*")}
+        with run.new_version(source=source, fingerprint=fingerprint, outdated=outdated):
+            return cls(spark, folder, outdated)
 
     def path(self, stage: str) -> str:
         return f"{self.folder}/{stage}"
@@ -36,4 +50,7 @@ class Stages:
 
     def due(self, stage: str) -> bool:
         """Whether this run has to do the stage."""
-        return not (self._resume and VersionedFolder(self.spark, self.path(stage)).exists())
+        return self._outdated is None or self._version(stage) in (None, self._outdated.get(stage))
+
+    def _version(self, stage: str) -> str | None:
+        return next((version.name for version in self.table(stage).history()), None)

@@ -1,7 +1,8 @@
-"""Parquet output in versioned folders: replaced as a whole, part by part, or key by key."""
+"""Parquet output in versioned folders: replaced as a whole, part by part, or in layers."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from pyspark.sql.types import StructType
 from phrasemill.operators.key_filter import likely_partners, without_partners
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.storage import files
-from phrasemill.storage.versions import MAX_LAYERS, Version, VersionedFolder
+from phrasemill.storage.versions import Version, VersionedFolder
+
+# A layer is merged with all later ones once they hold this many times its bytes.
+MERGE_RATIO = 2.5
 
 
 class Table(VersionedFolder):
@@ -33,71 +37,117 @@ class PartedTable:
     """A table divided by a column, such as a month or a batch number. A write replaces the parts it has rows for."""
 
     def __init__(self, spark: SparkSession, folder: str, by: str):
-        self._table = Table(spark, folder)
+        self._versions = VersionedFolder(spark, folder)
         self._by = by
 
     def write(self, rows: DataFrame) -> None:
-        # Divided by a copy, the column itself stays in the files, so parts of several versions read as one table.
-        self._table.write(rows.withColumn("part", F.col(self._by)), partition_by=["part"])
+        # Each marker lists all parts, so a reader needs only the newest.
+        holders = self._versions.properties().get("holders", {})
+        with self._versions.new_version(holders=holders) as path:
+            # Divided by a copy, the column itself stays in the files, so parts of several versions read as one table.
+            rows.withColumn("part", F.col(self._by)).write.partitionBy("part").parquet(path)
+            for name in files.list_names(self._versions.spark, path, "part=*"):
+                holders[name.removeprefix("part=")] = basename(path)
 
     def parts(self) -> dict[str, str]:
         """The name of each finished part, with the folder that holds its newest rows."""
-        paths = {}
-        for version in self._table.history():
-            for name in files.list_names(self._table.spark, version.path, "part=*"):
-                paths.setdefault(name.removeprefix("part="), f"{version.path}/{name}")
-        return paths
+        holders = self._versions.properties().get("holders", {})
+        return {part: f"{self._versions.folder}/{version}/part={part}" for part, version in holders.items()}
 
-    def read(self, schema: str) -> DataFrame:
-        """The columns named in ``schema`` from all finished parts; no rows if there are none."""
-        return self._table.spark.read.schema(schema).parquet(*self.parts().values())
+    def read(self, schema: str, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        """The columns named in ``schema`` from the ``wanted`` finished parts; no rows if there are none."""
+        paths = [path for part, path in self.parts().items() if wanted(part)]
+        return self._versions.spark.read.schema(schema).parquet(*paths)
 
 
-class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that change.
+class LayeredTable:
+    """A table that grows by layers, which ``combine`` makes into its content, oldest first.
 
-    A read lays the sets of changes over the last full copy. Once more than ``max_layers`` have piled up, they are
-    folded into a new full copy. Keys are never null.
+    Layers are merged by size: one is rewritten only when the later ones have far outgrown it. So the number of layers,
+    and the number of times that a row is written, grow with the logarithm of the number of additions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_layers: int = MAX_LAYERS):
-        self._table = Table(spark, folder)
-        self._keys = list(keys)
-        self._max_layers = max_layers
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[list[DataFrame]], DataFrame]):
+        self._versions = VersionedFolder(spark, folder)
+        self._combine = combine
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self._versions.exists()
+
+    def last_batch(self) -> int:
+        """The number that came with the last addition, or -1."""
+        return self._versions.properties().get("batch_no", -1)
 
     def replace(self, rows: DataFrame) -> None:
-        self._table.write(rows, full_copy=True)
+        self._write(rows, {}, -1)
+
+    def add(self, rows: DataFrame, batch_no: int = -1) -> None:
+        """Add a layer, all of it or nothing."""
+        sizes = self._write(rows, self._sizes(), batch_no)
+        later, kept = sum(sizes.values()), {}
+        for name, size in sizes.items():
+            later -= size
+            if later > MERGE_RATIO * size:
+                self._write(self._combine(self.layers()[len(kept) :]), kept, batch_no)
+                return
+            kept[name] = size
+
+    def layers(self) -> list[DataFrame]:
+        properties = self._versions.current().properties
+        reader = self._versions.spark.read.schema(StructType.fromJson(properties["schema"]))
+        return [reader.parquet(f"{self._versions.folder}/{name}") for name in properties["sizes"]]
+
+    def read(self) -> DataFrame:
+        layers = self.layers()
+        return self._combine(layers) if len(layers) > 1 else layers[0]
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs any more, for a retention job to remove."""
+        return self._versions.superseded(self._sizes())
+
+    def retire(self) -> None:
+        """Remove those of them that this object wrote."""
+        self._versions.retire(self._sizes())
+
+    def _sizes(self) -> dict[str, int]:
+        return self._versions.properties().get("sizes", {})
+
+    def _write(self, rows: DataFrame, sizes: dict[str, int], batch_no: int) -> dict[str, int]:
+        """Write a layer on top of those in ``sizes``, and enter it there. Each marker lists all layers."""
+        with self._versions.new_version(schema=rows.schema.jsonValue(), sizes=sizes, batch_no=batch_no) as path:
+            rows.write.parquet(path)
+            sizes[basename(path)] = files.size(self._versions.spark, path)
+        return sizes
+
+
+class KeyedTable(LayeredTable):
+    """A table with one row per key, where an upsert writes only the rows that change. Keys are never null."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+        super().__init__(spark, folder, self._overlay)
+        self._keys = list(keys)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or overwrite one row per key of ``changes``, all or none. Doing it twice does no harm."""
-        self._table.write(changes, full_copy=False)
-        if len(self._table.layers()) > self._max_layers:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        return self._overlay(lambda layer: layer)
+        self.add(changes)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``wanted``."""
         keys = wanted.select(self._keys).distinct()
-        candidates = self._overlay(lambda layer: likely_partners(layer, keys, *self._keys))
+        candidates = self._overlay([likely_partners(layer, keys, *self._keys) for layer in self.layers()])
         return candidates.join(keys, self._keys, "left_semi")
 
-    def _overlay(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each key's newest row among those that ``narrow`` leaves of the layers."""
-        layers = self._table.layers()
-        if not layers:
-            raise FileNotFoundError(f"nothing has been written to {self._table.folder}")
-        full_copy, *change_sets = (narrow(self._table.read(layer)) for layer in layers)
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        """Each key's newest row. Those of the oldest layer that no other can replace aren't shuffled."""
+        oldest, *change_sets = layers
         if not change_sets:
-            return full_copy
-        changes = reduce(
-            DataFrame.unionByName, (rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(change_sets))
-        )
-        untouched = without_partners(full_copy, changes, *self._keys)
+            return oldest
+        changes = stacked([rows.withColumn("change_no", F.lit(no)) for no, rows in enumerate(change_sets)])
+        untouched = without_partners(oldest, changes, *self._keys)
         if len(change_sets) > 1:
             changes = latest_rows(changes, self._keys, by="change_no")
-        return untouched.unionByName(changes.drop("change_no")).select(full_copy.columns)
+        return untouched.unionByName(changes.drop("change_no")).select(oldest.columns)
+
+
+def stacked(layers: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, layers)

@@ -1,14 +1,15 @@
-"""Replace a job's output atomically without deleting anything.
+"""Replace a job's output atomically.
 
 Each write goes to a new numbered subfolder (``v000001``, ``v000002``, ...) and ends with a marker file. Readers take
 the newest subfolder that has its marker, so a stop at any moment leaves either the old content or the new. A folder
-has one writer at a time. Superseded versions are left to the retention rules of the storage.
+has one writer at a time. Superseded versions stay, unless the run that wrote them retires them.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,25 +18,31 @@ from phrasemill.storage import files
 
 MARKER = "_COMPLETE.json"
 
-# How many layers a reader should have to combine before they are folded into a full copy.
-MAX_LAYERS = 16
-
 
 @dataclass(frozen=True)
 class Version:
     path: str
     properties: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return basename(self.path)
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._written: set[str] = set()
 
     @contextmanager
     def new_version(self, **properties: Any) -> Iterator[str]:
-        """Give an unused path to write to. It becomes the current version if the block ends without an error."""
+        """Give an unused path to write to. It becomes the current version if the block ends without an error.
+
+        The marker gets the ``properties`` as they are at that time, so the block may still fill a list among them.
+        """
         path = self._path(max(self._numbers(), default=0) + 1)
+        self._written.add(path)
         yield path
         files.create_text(self.spark, f"{path}/{MARKER}", json.dumps(properties))
 
@@ -46,14 +53,24 @@ class VersionedFolder:
             if files.exists(self.spark, marker):
                 yield Version(self._path(number), json.loads(files.read_text(self.spark, marker)))
 
-    def layers(self) -> list[Version]:
-        """For content written as a series of changes: the versions since the last ``full_copy``, oldest first."""
-        layers = []
-        for version in self.history():
-            layers.insert(0, version)
-            if version.properties["full_copy"]:
-                break
-        return layers
+    def properties(self) -> dict[str, Any]:
+        """Those of the current version; none before the first write."""
+        return next((version.properties for version in self.history()), {})
+
+    def superseded(self, live: Collection[str] = ()) -> list[str]:
+        """The paths of the versions before the current one, other than those named in ``live``."""
+        current = self.current().name
+        older = (self._path(number) for number in sorted(self._numbers()) if number < int(current[1:]))
+        return [path for path in older if basename(path) not in live]
+
+    def retire(self, live: Collection[str] = ()) -> None:
+        """Remove the :meth:`superseded` versions that this object wrote. Those of earlier runs always stay."""
+        if not self._written:
+            return
+        for path in self._written.intersection(self.superseded(live)):
+            file_system, location = files.locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""

@@ -7,8 +7,8 @@ import pytest
 
 from phrasemill.storage.scratch import Intermediates, materialize, shared_root
 from phrasemill.storage.stages import Stages
-from phrasemill.storage.tables import KeyedTable, PartedTable, Table
-from tests.support import rows_of, stopped_before_completing, table_of
+from phrasemill.storage.tables import KeyedTable, LayeredTable, PartedTable, Table, stacked
+from tests.support import rows_of, stopped_before_completing, table_of, versions_in
 
 PAIRS = "key string, value int"
 
@@ -36,17 +36,38 @@ def test_a_write_replaces_only_its_own_parts(spark, tmp_path):
     table.write(table_of(spark, [("b", 4), ("c", 5)], PAIRS))
     with stopped_before_completing(tmp_path):
         table.write(table_of(spark, [("a", 6), ("d", 7)], PAIRS))
+    (tmp_path / "v000001" / "_COMPLETE.json").write_text("older markers aren't read")
     assert rows_of(table.read(PAIRS)) == [("a", 1), ("b", 4), ("c", 5)]
 
 
 def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {}, {"a": 5, "d": 5}):
         table.upsert(table_of(spark, changes.items(), PAIRS))
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_many_small_additions_rewrite_a_row_only_a_few_times(spark, tmp_path):
+    LayeredTable(spark, str(tmp_path), stacked).replace(spark.range(0))
+    rewritten = []
+
+    def combine(layers):
+        rewritten.append(stacked(layers).count())
+        return stacked(layers).coalesce(1)
+
+    table = LayeredTable(spark, str(tmp_path), combine)
+    for batch_no in range(64):
+        table.add(spark.range(batch_no * 1_000, (batch_no + 1) * 1_000, numPartitions=1), batch_no)
+    assert sum(rewritten) <= 4 * 64_000
+    assert len(table.layers()) <= 8 and table.last_batch() == 63
+
+    table.retire()
+    assert table.superseded() == [f"{tmp_path}/v000001"], "an earlier run's version stays"
+    assert len(versions_in(tmp_path)) == len(table.layers()) + 1
+    assert table.read().distinct().count() == table.read().count() == 64_000
+
+
 def test_a_lookup_in_a_large_table_finds_the_newest_rows(shuffling_spark, tmp_path):
     table = KeyedTable(shuffling_spark, str(tmp_path), ["key"])
     table.replace(shuffling_spark.range(5_000).selectExpr("string(id) AS key", "0 AS value"))
