@@ -68,11 +68,9 @@ def find_hot_keys(
     return spark.createDataFrame(hottest.toArrow())
 
 
-def join_in_slices(
-    left: DataFrame, right: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner", min_left_slices: int = 1
-) -> DataFrame:
-    """Join tables or streams, with each row in one slice of its own side and copied to every slice of the other."""
-    slices = {"left": F.greatest("left_slices", F.lit(min_left_slices)), "right": F.greatest("right_slices", F.lit(1))}
+def join_in_slices(left: DataFrame, right: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner") -> DataFrame:
+    """Join with each row in one slice of its own side, and copied to every slice of the other."""
+    slices = {side: F.greatest(f"{side}_slices", F.lit(1)) for side in _SIDES}
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id separates exact copies of a row. Unlike a random salt, it is the same when a task is rerun.

@@ -7,13 +7,13 @@ from phrasemill.functions import vectors
 from phrasemill.functions.labels import MAIN_TARGET
 from phrasemill.models.logistic import TextModels
 from phrasemill.operators.partitioning import cores
-from phrasemill.operators.skew import find_hot_keys
 from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import rated_vocabulary
 from phrasemill.sources.archive import SCHEMAS, Archive
 from phrasemill.sources.delivery import COMMENTS
 from phrasemill.sources.lines import stream_lines
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage import files
+from phrasemill.storage.scratch import output_folder
 from phrasemill.streaming.arrivals import arriving_rows, replay
 from phrasemill.streaming.enrichment import AttachTitles, Featurize, SanitizeDumps, ScoreComments
 from phrasemill.streaming.stateful import DailyTopBigrams, LatestComments, PairRatings, RunningVocabulary
@@ -30,43 +30,42 @@ def run_stream_scoring(spark: SparkSession, source: str, output: str, models: st
     return ScoreComments(spark, output, TextModels.load(spark, models)).run(comments, follow=follow)
 
 
-def stream_sanitize_dump(spark: SparkSession, tables: str) -> DataFrame:
+def stream_sanitize_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The parsed text and n-grams of every accepted line of the arriving comment dump."""
     lines = replay(Archive(spark, tables), COMMENTS.archive_table, "line_id", "file_name", "line")
-    return SanitizeDumps(spark, new_folder(spark, "stream")).run(lines).drop("file_name")
+    return SanitizeDumps(spark, _job_folder(spark, output)).run(lines).drop("file_name")
 
 
-def stream_comment_titles(spark: SparkSession, tables: str) -> DataFrame:
+def stream_comment_titles(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every arriving comment whose submission is known, with the latest title of that."""
-    job = AttachTitles(spark, new_folder(spark, "stream"), Archive(spark, tables).latest_titles())
+    job = AttachTitles(spark, _job_folder(spark, output), Archive(spark, tables).latest_titles())
     return job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "link_id"))
 
 
-def stream_ratings_meet_comments(spark: SparkSession, tables: str) -> DataFrame:
+def stream_ratings_meet_comments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every pair of an arriving rating and an arriving fetch of its comment, with both training labels."""
     archive = Archive(spark, tables)
-    hot_ids = find_hot_keys("id", archive.comments(), archive.ratings().withColumnRenamed("input_id", "id"))
     ratings = replay(archive, "comment_labels", "input_id", MAIN_TARGET)
     comments = _arriving_comments(spark, tables, "id", "retrieved_on", "body")
-    return PairRatings(spark, new_folder(spark, "stream"), hot_ids).run(ratings, comments)
+    return PairRatings(spark, _job_folder(spark, output)).run(ratings, comments)
 
 
-def stream_latest_comments(spark: SparkSession, tables: str) -> DataFrame:
+def stream_latest_comments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One cleaned, current row per comment, while its fetches arrive out of order."""
     comments = _arriving_comments(spark, tables, "id", "retrieved_on", "score", "body")
-    return LatestComments(spark, new_folder(spark, "stream")).run(comments)
+    return LatestComments(spark, _job_folder(spark, output)).run(comments)
 
 
-def stream_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+def stream_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vocabulary from running term counts; in the end it equals that of a fit on the whole corpus."""
-    job = RunningVocabulary(spark, new_folder(spark, "stream"))
+    job = RunningVocabulary(spark, _job_folder(spark, output))
     job.run(_arriving_comments(spark, tables, "body"))
     return job.vocabulary().entries.drop("term_index")
 
 
-def stream_featurize(spark: SparkSession, tables: str) -> DataFrame:
+def stream_featurize(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every arriving comment as ``term:count`` pairs under the rated vocabulary, and how many terms fall outside."""
-    job = Featurize(spark, new_folder(spark, "stream"), rated_vocabulary(Archive(spark, tables)))
+    job = Featurize(spark, _job_folder(spark, output), rated_vocabulary(Archive(spark, tables)))
     stored = job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
     return job.vocabulary.spell_out(stored).select(
         "id",
@@ -76,17 +75,25 @@ def stream_featurize(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def stream_daily_top_bigrams(spark: SparkSession, tables: str) -> DataFrame:
+def stream_daily_top_bigrams(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each day's ten most used bigrams, corrected as late comments arrive."""
     comments = _arriving_comments(spark, tables, "created_utc", "body")
-    return DailyTopBigrams(spark, new_folder(spark, "stream")).run(comments)
+    return DailyTopBigrams(spark, _job_folder(spark, output)).run(comments)
 
 
-def stream_score_comments(spark: SparkSession, tables: str) -> DataFrame:
+def stream_score_comments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every arriving comment's probabilities of positive and negative sentiment under models saved beforehand."""
-    job = ScoreComments(spark, new_folder(spark, "stream"), fit_sentiment_models(Archive(spark, tables)))
+    job = ScoreComments(spark, _job_folder(spark, output), fit_sentiment_models(Archive(spark, tables)))
     return job.run(_arriving_comments(spark, tables, "id", "retrieved_on", "body"))
 
 
 def _arriving_comments(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
     return replay(Archive(spark, tables), "forum_comments", *columns)
+
+
+def _job_folder(spark: SparkSession, output: str | None) -> str:
+    """A replay starts from the archive's first row, so a job that went on from an earlier one would see rows twice."""
+    folder = output_folder(spark, output, "stream")
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} holds an earlier replay; use another output folder")
+    return folder

@@ -17,28 +17,41 @@ from phrasemill.operators.partitioning import cached, fits_broadcast
 from phrasemill.operators.tokenize import with_record, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.delivery import COMMENTS, Load, with_area
+from phrasemill.sources.lines import numbered
 from phrasemill.storage.tables import PartedTable, Table
 from phrasemill.storage.versions import VersionedFolder
 from phrasemill.streaming.job import AppendingJob, StreamJob
 
 
-class SanitizeDumps(AppendingJob):
-    """Clean arriving lines of comment dumps. The rejected ones go to the quarantine area in the same commit."""
+class SanitizeDumps(StreamJob):
+    """Clean arriving lines of comment dumps. The rejected ones go to the quarantine in the same commit.
 
-    SCHEMA = """
+    Lines that come without a ``line_id`` get their number in their file. Each batch is one part of the table, so a
+    batch that is replayed replaces itself.
+    """
+
+    _SCHEMA = """
         line_id bigint, file_name string, status string, line string, area string,
         id string, parsed string, unigrams string, bigrams string, trigrams string"""
-    PARTITION_BY = ("area",)
 
-    def rows(self, lines: DataFrame) -> DataFrame:
-        checked = COMMENTS.check(lines).select("line_id", "file_name", "status", "line", "id", "body")
-        return with_area(with_record(checked).drop("body"))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._rows = PartedTable(spark, f"{folder}/rows", "batch_area")
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return lines.writeStream.foreachBatch(self._write_batch)
 
     def result(self) -> DataFrame:
-        return Load(super().result()).accepted()
+        return Load(self._rows.read(self._SCHEMA)).accepted()
 
     def quarantine(self) -> DataFrame:
-        return Load(super().result()).quarantine()
+        return Load(self._rows.read(self._SCHEMA, lambda part: part.endswith("quarantine"))).quarantine()
+
+    def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        lines = batch if "line_id" in batch.columns else numbered(batch)
+        checked = COMMENTS.check(lines).select("line_id", "file_name", "status", "line", "id", "body")
+        cleaned = with_area(with_record(checked).drop("body"))
+        self._rows.write(cleaned.withColumn("batch_area", F.concat(F.lit(f"{batch_no}-"), "area")))
 
 
 class AttachTitles(StreamJob):

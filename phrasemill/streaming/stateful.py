@@ -4,85 +4,94 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from phrasemill.concurrency import run_concurrently
 from phrasemill.functions.labels import MAIN_TARGET, flags
 from phrasemill.functions.posts import utc_day
 from phrasemill.functions.text import parsed_text
 from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.skew import join_in_slices
+from phrasemill.operators.skew import join_pairs
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import one_row_per_ngram
 from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.storage.tables import KeyedTable, Table
-from phrasemill.streaming.job import AppendingJob, StreamJob
+from phrasemill.storage.tables import KeyedTable, LayeredTable, PartedTable, stacked
+from phrasemill.streaming.job import StreamJob
 
 
-class PairRatings(AppendingJob):
+class PairRatings(StreamJob):
     """Append every pair of a rating and a fetch of its comment, whichever arrives first and however far apart.
 
-    That promise means that no row can leave the state, so an id with very many rows is split over tasks. The split
-    can't change once rows are stored. ``hot_ids``, from ``find_hot_keys`` over comments and ratings, sets it for ids
-    known to be hot when the job first starts. The fetches of all others are dealt into ``MIN_SLICES``, just in case.
+    No row may ever be forgotten, so both sides wait in tables rather than in stream state. Each batch is joined to the
+    stored other side, and that join splits whichever ids are hot by then. A batch is one part of each table, so a batch
+    that is replayed replaces itself.
     """
 
-    SCHEMA = "id string, retrieved_on bigint, body string, labeldjt int, positive boolean, negative boolean"
-    MIN_SLICES = 4
+    _FETCHES = "id string, retrieved_on bigint, body string"
+    _RATINGS = f"id string, {MAIN_TARGET} int"
 
-    def __init__(self, spark: SparkSession, folder: str, hot_ids: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        if hot_ids is None:
-            hot_ids = spark.createDataFrame([], "hot_key string, left_slices bigint, right_slices bigint")
-        own_copy = Table(spark, f"{folder}/hot-ids")
-        self._hot_ids = own_copy.read() if own_copy.exists() else own_copy.write(hot_ids)
+        self._fetches, self._ratings, self._pairs = (
+            PartedTable(spark, f"{folder}/{name}", "batch_no") for name in ("fetches", "ratings", "rows")
+        )
+
+    def writer(self, ratings: DataFrame, comments: DataFrame) -> DataStreamWriter:
+        fetches = comments.select("id", "retrieved_on", "body", F.lit(False).alias("is_rating"))
+        labels = ratings.select(F.col("input_id").alias("id"), MAIN_TARGET, F.lit(True).alias("is_rating"))
+        return fetches.unionByName(labels, allowMissingColumns=True).writeStream.foreachBatch(self._write_batch)
 
-    def rows(self, ratings: DataFrame, comments: DataFrame) -> DataFrame:
-        fetches = comments.select("id", "retrieved_on", "body")
-        labels = ratings.select(F.col("input_id").alias("id"), MAIN_TARGET)
-        pairs = join_in_slices(fetches, labels, "id", self._hot_ids, min_left_slices=self.MIN_SLICES)
-        return pairs.withColumns(flags())
+    def result(self) -> DataFrame:
+        return self._pairs.read(f"{self._FETCHES}, {MAIN_TARGET} int, positive boolean, negative boolean")
+
+    def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        arrivals, part = batch.withColumn("batch_no", F.lit(batch_no)), str(batch_no)
+        run_concurrently(
+            self.spark,
+            lambda: self._fetches.write(arrivals.where("NOT is_rating").drop("is_rating", MAIN_TARGET)),
+            lambda: self._ratings.write(arrivals.where("is_rating").select("id", MAIN_TARGET, "batch_no")),
+        )
+        new_fetches = self._fetches.read(self._FETCHES, lambda name: name == part)
+        old_fetches = self._fetches.read(self._FETCHES, lambda name: name != part)
+        new_ratings = self._ratings.read(self._RATINGS, lambda name: name == part)
+        pairs = join_pairs(old_fetches, new_ratings, "id")
+        pairs = pairs.unionByName(join_pairs(self._ratings.read(self._RATINGS), new_fetches, "id"))
+        self._pairs.write(pairs.withColumns({**flags(), "batch_no": F.lit(batch_no)}))
 
 
-class UpsertingJob(StreamJob):
-    """A job that keeps ``folder/rows``, a table of ``SCHEMA`` with one row per value of ``KEYS``.
+class LatestComments(StreamJob):
+    """Keep one cleaned row per comment, from its newest fetch, and count the rows seen of it.
 
-    A running aggregate in Spark's state store emits only the keys that a batch changed, with their new totals.
-    Upserting totals makes a replayed batch harmless, and the work of a batch depends on its own size.
+    There is no stream state. Each batch becomes a layer of the table, once, and reading the table combines the layers.
     """
 
-    SCHEMA: str
-    KEYS: tuple[str, ...]
+    SCHEMA = "id string, retrieved_on bigint, score bigint, parsed string, rows_seen bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/rows", self.KEYS)
+        self.table = LayeredTable(spark, f"{folder}/rows", lambda layers: _newest(stacked(layers)))
 
-    def result(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else self.spark.read.schema(self.SCHEMA).parquet()
-
-    def _upserting(self, totals: DataFrame) -> DataStreamWriter:
-        return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._upsert(changed))
-
-    def _upsert(self, changed: DataFrame) -> None:
-        self._table.upsert(changed)
+    def writer(self, comments: DataFrame) -> DataStreamWriter:
+        parsed, once = parsed_text("body").alias("parsed"), F.lit(1).alias("rows_seen")
+        return comments.select("id", "retrieved_on", "score", parsed, once).writeStream.foreachBatch(self._upsert)
 
+    def result(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else self.spark.read.schema(self.SCHEMA).parquet()
 
-class LatestComments(UpsertingJob):
-    """Keep one cleaned row per comment, from its newest fetch, and count the rows seen of it."""
+    def _upsert(self, batch: DataFrame, batch_no: int) -> None:
+        self.table.retire()
+        if batch_no > self.table.last_batch():
+            self.table.add(_newest(batch), batch_no)
 
-    SCHEMA = "id string, retrieved_on bigint, score bigint, parsed string, rows_seen bigint"
-    KEYS = ("id",)
 
-    def writer(self, comments: DataFrame) -> DataStreamWriter:
-        newest = F.max_by(F.struct("retrieved_on", "score", "body"), "retrieved_on").alias("newest")
-        current = comments.groupBy("id").agg(newest, F.count("*").alias("rows_seen"))
-        parsed = parsed_text("newest.body").alias("parsed")
-        return self._upserting(current.select("id", "newest.retrieved_on", "newest.score", parsed, "rows_seen"))
+def _newest(fetches: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("retrieved_on", "score", "parsed"), "retrieved_on").alias("newest")
+    return fetches.groupBy("id").agg(newest, F.sum("rows_seen").alias("rows_seen")).select("id", "newest.*", "rows_seen")
 
 
 class RunningVocabulary(StreamJob):
     """Keep the counts of all terms, so that a current vocabulary can be fitted at any time.
 
     Most terms are seen once and never again. Looking each up in the state store would cost more than all the rest of
-    the job, so every batch goes into a :class:`TermCountStore` instead, under a name that makes it count once.
+    the job, so every batch goes into a :class:`TermCountStore` instead, under its number, so that it counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -100,21 +109,34 @@ class RunningVocabulary(StreamJob):
         return Vocabulary.fit(self.result(), f"{self.folder}/vocabulary")
 
     def _merge_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self._store.merge(batch.withColumn("file_name", F.lit(f"batch-{batch_no}")))
+        self._store.retire()
+        self._store.merge_batch(batch, batch_no)
 
 
-class DailyTopBigrams(UpsertingJob):
-    """Keep each day's most used bigrams; a late comment corrects the day on which it was posted."""
+class DailyTopBigrams(StreamJob):
+    """Keep each day's most used bigrams; a late comment corrects the day on which it was posted.
+
+    A running count in Spark's state store emits the totals that a batch changed. Upserting totals makes a replayed
+    batch harmless.
+    """
 
     SCHEMA = "utc_day date, place int, bigram string, occurrences bigint"
-    KEYS = ("utc_day", "place")
     PLACES = 10
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/rows", ["utc_day", "place"])
+
     def writer(self, comments: DataFrame) -> DataStreamWriter:
         bigrams = one_row_per_ngram(comments.select(utc_day(), "body"), sizes=[2]).withColumnRenamed("ngram", "bigram")
-        return self._upserting(bigrams.groupBy("utc_day", "bigram").agg(F.count("*").alias("occurrences")))
+        totals = bigrams.groupBy("utc_day", "bigram").agg(F.count("*").alias("occurrences"))
+        return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._upsert(changed))
+
+    def result(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else self.spark.read.schema(self.SCHEMA).parquet()
 
     def _upsert(self, changed: DataFrame) -> None:
+        self.table.retire()
         # Counts only rise, so a day's new leaders are among its old leaders and the best of what just changed.
         challengers = self._leaders(changed).withColumn("touched", F.lit(True))
         contest = (
@@ -124,7 +146,7 @@ class DailyTopBigrams(UpsertingJob):
             .groupBy("utc_day", "bigram")
             .agg(F.max("occurrences").alias("occurrences"))
         )
-        super()._upsert(self._leaders(contest))
+        self.table.upsert(self._leaders(contest))
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         top = top_per_group(counts, ["utc_day"], "occurrences", "bigram", self.PLACES)

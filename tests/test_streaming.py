@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from phrasemill.operators.skew import find_hot_keys
+from phrasemill.operators import skew
 from phrasemill.plans import streams_sql
 from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import rated_vocabulary
@@ -14,7 +14,7 @@ from phrasemill.sources.archive import SCHEMAS, Archive
 from phrasemill.streaming.arrivals import arriving_rows, replay
 from phrasemill.streaming.enrichment import AttachTitles, Featurize, SanitizeDumps, ScoreComments
 from phrasemill.streaming.stateful import DailyTopBigrams, LatestComments, PairRatings, RunningVocabulary
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_lines
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_of, versions_in, write_lines
 
 COMMENTS = "forum_comments"
 
@@ -57,15 +57,33 @@ def test_attach_titles(spark, odd_tables, tmp_path, run_with_a_crash):
     assert 0 < job.unmatched().count() == archive.comments().count() - job.result().count()
 
 
-@pytest.mark.parametrize("knows_hot_ids", [False, True])
-def test_pair_ratings(spark, odd_tables, tmp_path, run_with_a_crash, knows_hot_ids):
-    archive = Archive(spark, odd_tables)
-    ratings = archive.ratings().withColumnRenamed("input_id", "id")
-    hot_ids = find_hot_keys("id", archive.comments(), ratings, rows_per_slice=1) if knows_hot_ids else None
-    job = run_with_a_crash(PairRatings(spark, f"{tmp_path}/job", hot_ids), "comment_labels", COMMENTS)
+def test_pair_ratings(spark, odd_tables, tmp_path, run_with_a_crash):
+    job = run_with_a_crash(PairRatings(spark, f"{tmp_path}/job"), "comment_labels", COMMENTS)
     assert_matches_sql(job.result(), streams_sql.STREAM_RATINGS_MEET_COMMENTS, odd_tables)
 
 
+def test_an_id_that_turns_hot_later_is_split_on_either_side(shuffling_spark, tmp_path, monkeypatch):
+    spark, split, join_in_slices = shuffling_spark, set(), skew.join_in_slices
+
+    def recording(left, right, key, hot_keys, how):
+        split.update(row.hot_key for row in hot_keys.collect())
+        return join_in_slices(left, right, key, hot_keys, how)
+
+    def land(table, column, ids):
+        table_of(spark, zip(ids), f"{column} string").coalesce(1).write.parquet(f"{tmp_path}/{table}", "append")
+        return arriving_rows(spark, f"{tmp_path}/{table}", SCHEMAS[table], files_per_batch=1)
+
+    monkeypatch.setattr(skew, "join_in_slices", recording)
+    job = PairRatings(spark, f"{tmp_path}/job")
+    for rated, fetched in ((["fetched often"], ["rated often"]), (["rated often"] * 60_000, ["fetched often"] * 70_000)):
+        assert not split
+        query = job.start(land("comment_labels", "input_id", rated), land(COMMENTS, "id", fetched), availableNow=True)
+        query.awaitTermination()
+    assert split == {"fetched often", "rated often"}
+    assert rows_of(job.result().groupBy("id").count()) == [("fetched often", 70_000), ("rated often", 60_000)]
+    assert query.lastProgress.stateOperators == []
+
+
 def test_latest_comments(spark, odd_tables, tmp_path, run_with_a_crash):
     job = run_with_a_crash(LatestComments(spark, f"{tmp_path}/job"), COMMENTS)
     assert_matches_sql(job.result(), streams_sql.STREAM_LATEST_COMMENTS, odd_tables)
@@ -76,6 +94,18 @@ def test_running_vocabulary(spark, odd_tables, tmp_path, run_with_a_crash):
     assert_matches_sql(job.vocabulary().entries.drop("term_index"), streams_sql.STREAM_VOCABULARY, odd_tables)
 
 
+@pytest.mark.parametrize(("job_type", "store"), [(LatestComments, "rows"), (RunningVocabulary, "counts")])
+def test_a_long_run_merges_and_retires_its_layers(spark, odd_tables, tmp_path, job_type, store):
+    Archive(spark, odd_tables).comments().repartition(9).write.parquet(f"{tmp_path}/inbox")
+    job = job_type(spark, f"{tmp_path}/job")
+    result = job.run(arriving_rows(spark, f"{tmp_path}/inbox", SCHEMAS[COMMENTS], files_per_batch=1))
+    assert "v000001" not in versions_in(tmp_path / "job" / store)
+    if job_type is LatestComments:
+        assert_matches_sql(result, streams_sql.STREAM_LATEST_COMMENTS, odd_tables)
+    else:
+        assert_matches_sql(result.where("documents >= 5"), streams_sql.STREAM_VOCABULARY, odd_tables)
+
+
 def test_daily_top_bigrams(spark, odd_tables, tmp_path, run_with_a_crash):
     job = run_with_a_crash(DailyTopBigrams(spark, f"{tmp_path}/job"), COMMENTS)
     assert_matches_sql(job.result(), streams_sql.STREAM_DAILY_TOP_BIGRAMS, odd_tables)
@@ -95,8 +125,8 @@ def test_score_comments(spark, odd_tables, tmp_path, run_with_a_crash):
 
 
 def test_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, odd_tables, tmp_path):
-    comments = replay(Archive(spark, odd_tables), COMMENTS, "id", "retrieved_on", "score", "body")
-    query = LatestComments(spark, str(tmp_path)).start(comments, availableNow=True)
+    comments = replay(Archive(spark, odd_tables), COMMENTS, "created_utc", "body")
+    query = DailyTopBigrams(spark, str(tmp_path)).start(comments, availableNow=True)
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
@@ -104,9 +134,10 @@ def test_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, odd_tables,
 
 def test_dump_files_are_cleaned_once_as_they_land(spark, tmp_path):
     for name in ("first.json", "second.json.bz2"):
-        write_lines(tmp_path / "inbox" / name, [f'{{"id":"{name}","body":"Hi there"}}', ""])
+        write_lines(tmp_path / "inbox" / name, ["", f'{{"id":"{name}","body":"Hi there"}}', ""])
         cleaned = run_stream_sanitize(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
-    assert rows_of(cleaned.select("id", "bigrams")) == [("first.json", "hi_there"), ("second.json.bz2", "hi_there")]
+    traced = cleaned.where("endswith(file_name, id)").select("id", "line_id", "bigrams")
+    assert rows_of(traced) == [("first.json", 2, "hi_there"), ("second.json.bz2", 2, "hi_there")]
 
 
 @pytest.mark.parametrize("files_per_core", [0, 4], ids=["copied", "in place"])
