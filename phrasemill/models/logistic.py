@@ -187,4 +187,7 @@ def _regress(examples: DataFrame, count: int, size: int, recipe: Recipe) -> Logi
         tol=recipe.tolerance,
         maxIter=MAX_ITERATIONS,
     )
-    return regression.fit(examples.withColumn("weight", F.lit(1.0)).unionByName(ballast))
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)).unionByName(ballast))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"{recipe} has not converged in {MAX_ITERATIONS} iterations")
+    return model

@@ -1,13 +1,12 @@
 """Evaluate classifiers on examples that neither they nor their vocabulary have seen."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import map_concurrently
+from phrasemill.concurrency import JOBS_AT_ONCE, map_concurrently
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.operators.counting import one_row_per_occurrence
 from phrasemill.operators.partitioning import merge_tiny
@@ -16,9 +15,6 @@ from phrasemill.storage.scratch import materialize, new_folder
 
 FOLDS = 5
 
-# Models that are only evaluated and then dropped needn't converge as far as those that are kept.
-FOLD_TOLERANCE = 1e-3
-
 PROBABILITY_BANDS = 10_000
 
 
@@ -47,20 +43,25 @@ class CrossValidation:
         qualifying = counts.where(F.col("documents")[folds] >= MIN_DOCUMENTS)
         self._counts = merge_tiny(materialize(qualifying, "fold-counts"))
 
-    def held_out_probabilities(self, recipes: Sequence[Recipe]) -> DataFrame:
+    def held_out_probabilities(self, recipes: Sequence[Recipe], save_final_in: str | None = None) -> DataFrame:
         """Score each example with models learned from the other folds only.
 
         Gives ``id``, ``fold``, ``recipe_no``, ``label`` and the classes' ``probabilities``, for every recipe under
-        which the example has a label.
+        which the example has a label. With ``save_final_in``, the :meth:`final_models` are saved there meanwhile.
         """
-        rough = [replace(recipe, tolerance=max(recipe.tolerance, FOLD_TOLERANCE)) for recipe in recipes]
         labels = F.array(*(recipe.label for recipe in recipes)).alias("label")
 
-        def score(fold: int) -> DataFrame:
-            scored = self._fit_without(fold, rough).with_probabilities(self._examples.where(F.col("fold") == fold))
+        def score(fold: int) -> DataFrame | None:
+            models = self._fit_without(fold, recipes)
+            if fold == self._folds:
+                return models.save(save_final_in)
+            scored = models.with_probabilities(self._examples.where(F.col("fold") == fold))
             return materialize(scored.select("id", "fold", labels, "probabilities"), "held-out")
 
-        scored = reduce(DataFrame.unionByName, map_concurrently(self._spark, score, range(self._folds)))
+        # Every fit caches its training vectors. A fold fits its recipes side by side, so folds overlap only as far as
+        # that leaves room.
+        folds, at_once = range(self._folds + bool(save_final_in)), max(JOBS_AT_ONCE // len(recipes), 1)
+        scored = reduce(DataFrame.unionByName, map_concurrently(self._spark, score, folds, at_once)[: self._folds])
         outcomes = F.posexplode(F.arrays_zip("label", "probabilities")).alias("recipe_no", "outcome")
         by_recipe = scored.select("id", "fold", outcomes).select("id", "fold", "recipe_no", "outcome.*")
         return by_recipe.dropna(subset="label")

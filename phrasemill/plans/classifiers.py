@@ -6,14 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasemill.concurrency import run_concurrently
 from phrasemill.functions.labels import NEGATIVE, POSITIVE, TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
 from phrasemill.operators.counting import count_terms
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import materialize, new_folder
+from phrasemill.storage.scratch import materialize, output_folder
 
 INVERSE_PENALTIES = (10, 100, 1000)
 INTERCEPT = "(intercept)"
@@ -25,17 +24,6 @@ def fit_sentiment_models(archive: Archive) -> TextModels:
         return TextModels.fit(examples, fit_vocabulary(count_terms(examples)), [Recipe(task) for task in TASKS])
 
 
-def validate_and_save(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:
-    """Return the held-out probabilities, and meanwhile save models learned from all examples in ``output``."""
-    validation = CrossValidation(examples)
-    held_out, _ = run_concurrently(
-        examples.sparkSession,
-        lambda: validation.held_out_probabilities(recipes),
-        lambda: validation.final_models(recipes).save(output),
-    )
-    return held_out
-
-
 def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:
     """Compare recipes by mean held-out AUC, then refit each label's best on all examples and save it in ``output``.
 
@@ -61,24 +49,25 @@ def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFra
     return report.drop("recipe_no")
 
 
-def positive_classifier(spark: SparkSession, tables: str) -> DataFrame:
+def positive_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each rated example's held-out probability of being positive toward the main target."""
-    return _evaluate_task(Archive(spark, tables), "positive")
+    return _evaluate_task(Archive(spark, tables), "positive", output)
 
 
-def negative_classifier(spark: SparkSession, tables: str) -> DataFrame:
+def negative_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each rated example's held-out probability of being negative toward the main target."""
-    return _evaluate_task(Archive(spark, tables), "negative")
+    return _evaluate_task(Archive(spark, tables), "negative", output)
 
 
-def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
+def three_target_classifiers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """For each target, the held-out prediction of negative, neutral or positive beside every usable label."""
     class_numbers = {
         target: F.when(F.col(target).between(NEGATIVE, POSITIVE), F.col(target) - NEGATIVE) for target in TARGETS
     }
     recipes = [Recipe(target, classes=3) for target in TARGETS]
     with rated_examples(Archive(spark, tables)) as examples:
-        held_out = validate_and_save(examples.withColumns(class_numbers), recipes, new_folder(spark, "models"))
+        validation = CrossValidation(examples.withColumns(class_numbers))
+        held_out = validation.held_out_probabilities(recipes, save_final_in=output_folder(spark, output, "models"))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
     return held_out.select(
         "id",
@@ -89,7 +78,7 @@ def three_target_classifiers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
+def classifier_tuning(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """For both labels, how count and presence vectors do under three penalties, and which setting is chosen."""
     recipes = [
         Recipe(task, binary=binary, inverse_penalty=inverse_penalty)
@@ -98,7 +87,7 @@ def classifier_tuning(spark: SparkSession, tables: str) -> DataFrame:
         for inverse_penalty in INVERSE_PENALTIES
     ]
     with rated_examples(Archive(spark, tables)) as examples:
-        return tune(examples, recipes, new_folder(spark, "models"))
+        return tune(examples, recipes, output_folder(spark, output, "models"))
 
 
 def classifier_threshold_curve(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,10 +100,10 @@ def classifier_calibration(spark: SparkSession, tables: str) -> DataFrame:
     return calibration_table(_held_out_tasks(Archive(spark, tables)))
 
 
-def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
+def logistic_term_weights(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A sentiment lexicon: each term's weight, and the intercept, in the converged positive and negative models."""
     models = fit_sentiment_models(Archive(spark, tables))
-    models.save(new_folder(spark, "models"))
+    models.save(output_folder(spark, output, "models"))
     entries = models.vocabulary.entries.toArrow().sort_by("term_index")
     lexicon = {"task": [], "term": [], "documents": [], "weight": []}
     for classifier in models.classifiers:
@@ -127,9 +116,10 @@ def logistic_term_weights(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(pa.table(lexicon), "task string, term string, documents bigint, weight double")
 
 
-def _evaluate_task(archive: Archive, task: str) -> DataFrame:
+def _evaluate_task(archive: Archive, task: str, output: str | None) -> DataFrame:
+    models = output_folder(archive.spark, output, "models")
     with rated_examples(archive) as examples:
-        scores = validate_and_save(examples, [Recipe(task)], new_folder(archive.spark, "models"))
+        scores = CrossValidation(examples).held_out_probabilities([Recipe(task)], save_final_in=models)
     return scores.select("id", (F.col("label") == 1).alias(task), "fold", _probability_of_true())
 
 

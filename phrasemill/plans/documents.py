@@ -13,7 +13,7 @@ from phrasemill.operators.partitioning import spread
 from phrasemill.operators.tokenize import with_parsed, with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import Intermediates, new_folder
+from phrasemill.storage.scratch import Intermediates, output_folder
 
 
 @contextmanager
@@ -33,9 +33,13 @@ def rated_examples(archive: Archive) -> Iterator[DataFrame]:
 
     The join comes first, so only rated comments are cleaned. The result is stored for the length of a block.
     """
-    as_numbers = {task: flag.cast("int") for task, flag in flags().items()}
     with Intermediates(archive.spark, "examples") as scratch:
-        yield scratch.materialize(with_terms(_rated_bodies(archive)).drop("body").withColumns(as_numbers))
+        yield scratch.materialize(as_examples(_rated_bodies(archive)))
+
+
+def as_examples(rated: DataFrame) -> DataFrame:
+    """Replace each rated ``body`` by its ``terms``, and add both flags as 0 or 1."""
+    return with_terms(rated).drop("body").withColumns({task: flag.cast("int") for task, flag in flags().items()})
 
 
 def rated_vocabulary(archive: Archive) -> Vocabulary:
@@ -43,9 +47,9 @@ def rated_vocabulary(archive: Archive) -> Vocabulary:
     return fit_vocabulary(count_parsed_terms(with_parsed(_rated_bodies(archive))))
 
 
-def fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The vocabulary with the default floor and cap, saved in scratch space."""
-    return Vocabulary.fit(counts, new_folder(counts.sparkSession, "vocabulary"))
+def fit_vocabulary(counts: DataFrame, output: str | None = None) -> Vocabulary:
+    """The vocabulary with the default floor and cap, saved in ``output/vocabulary`` or in scratch space."""
+    return Vocabulary.fit(counts, output_folder(counts.sparkSession, output, "vocabulary"))
 
 
 def _rated_bodies(archive: Archive) -> DataFrame:
