@@ -1,11 +1,14 @@
-"""Multinomial naive Bayes with add-one smoothing, as a plain table: learning is one aggregation, scoring one join."""
+"""Multinomial naive Bayes with add-one smoothing, as a plain table: learning is one aggregation, scoring none."""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.operators.vocabulary import Vocabulary
+from phrasemill.functions import vectors
+from phrasemill.operators.vocabulary import Vocabulary, constant_array
 
 # The priors are a row of the model, under a term that every document gets once. No real term holds a bracket.
 PRIOR = "(prior)"
@@ -32,15 +35,64 @@ def fit_naive_bayes(examples: DataFrame, vocabulary: Vocabulary, labels: Sequenc
     return smoothed_counts.select("term", *(share(label, value) for label, value in classes))
 
 
-def score_naive_bayes(documents: DataFrame, model: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """``<label>_log_odds`` for documents with a unique ``id``. The model is no larger than its vocabulary."""
-    weights = model.select("term", *(F.log(F.col(f"{label}_1") / F.col(f"{label}_0")).alias(label) for label in labels))
-    return (
-        documents.select("id", _terms_and_prior())
-        .join(F.broadcast(weights), "term")
-        .groupBy("id")
-        .agg(*(F.sum(label).alias(f"{label}_log_odds") for label in labels))
+def score_naive_bayes(counted: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
+    """Add ``<label>_log_odds`` from each count ``vector``, within its row."""
+    scores = (
+        F.aggregate(_contributions(label), F.element_at(f"{label}_ratios", -1), lambda total, part: total + part)
+        for label in labels
     )
+    named = (score.alias(f"{label}_log_odds") for label, score in zip(labels, scores))
+    return _with_log_ratios(counted, model, vocabulary, labels).select(*counted.columns, *named)
+
+
+def explain_naive_bayes(
+    counted: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str], places: int
+) -> DataFrame:
+    """Add ``reasons``: for each label, the terms of the count ``vector`` that raise and lower its log odds most.
+
+    A reason has ``task``, ``direction``, ``place``, ``term_index``, ``occurrences`` and ``contribution``.
+    """
+
+    def strongest(ranked: Column, label: str, direction: str, sign: int) -> Column:
+        leaders = F.filter(F.slice(ranked, 1, places), lambda term: F.signum(term["contribution"]) == sign)
+        return F.transform(
+            leaders,
+            lambda term, place: F.struct(
+                F.lit(label).alias("task"),
+                F.lit(direction).alias("direction"),
+                (place + 1).alias("place"),
+                *(term[name].alias(name) for name in ("term_index", "occurrences", "contribution")),
+            ),
+        )
+
+    def reasons(label: str) -> Column:
+        terms = F.arrays_zip(
+            _contributions(label).alias("contribution"),
+            vectors.indices("vector").alias("term_index"),
+            vectors.counts("vector").alias("occurrences"),
+        )
+        both_ends = F.transform(
+            F.array(F.sort_array(terms)),
+            lambda rising: F.concat(strongest(F.reverse(rising), label, "for", 1), strongest(rising, label, "against", -1)),
+        )
+        return both_ends[0]
+
+    weighted = _with_log_ratios(counted, model, vocabulary, labels)
+    return weighted.select(*counted.columns, F.concat(*map(reasons, labels)).alias("reasons"))
+
+
+def _with_log_ratios(rows: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
+    """Add ``<label>_ratios``: the log of class 1 over class 0 for each term in index order, and last for the prior."""
+    table = model.toArrow()
+    table = table.take(pc.index_in(pa.array([*vocabulary.terms, PRIOR]), table["term"].combine_chunks()))
+    ratios = {f"{label}_ratios": pc.ln(pc.divide(table[f"{label}_1"], table[f"{label}_0"])) for label in labels}
+    spark = rows.sparkSession
+    return rows.withColumns({name: constant_array(spark, values.combine_chunks()) for name, values in ratios.items()})
+
+
+def _contributions(label: str) -> Column:
+    entries = vectors.indices("vector"), vectors.counts("vector")
+    return F.zip_with(*entries, lambda place, count: F.col(f"{label}_ratios")[place] * count)
 
 
 def _terms_and_prior() -> Column:

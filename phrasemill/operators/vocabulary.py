@@ -60,7 +60,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read the vocabulary saved in ``folder``, or by the job that wrote to ``folder``."""
         table = Table(spark, folder)
+        if "max_size" not in table.properties():
+            table = Table(spark, f"{folder}/vocabulary")
         version = table.current()
         return cls(table.read(version), version.properties["min_documents"], version.properties["max_size"])
 
@@ -115,13 +118,13 @@ class Vocabulary:
 
         in_order = F.sort_array(F.zip_with(vectors.indices(vector), vectors.counts(vector), pack))
         return (
-            stored.withColumns({name: _constant(stored.sparkSession, values) for name, values in lookups.items()})
+            stored.withColumns({name: constant_array(stored.sparkSession, values) for name, values in lookups.items()})
             .withColumn("features", F.array_join(F.transform(in_order, spell), " "))
             .drop(*lookups)
         )
 
 
-def _constant(spark: SparkSession, values: pa.Array) -> Column:
+def constant_array(spark: SparkSession, values: pa.Array) -> Column:
     """An array as a subquery, which unlike a literal isn't spelled out wherever the plan is printed."""
     return spark.createDataFrame(pa.table({"items": pa.ListArray.from_arrays([0, len(values)], values)})).scalar()
 

@@ -6,17 +6,23 @@ from pyspark.sql import functions as F
 from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, TASKS
 from phrasemill.functions.posts import submission_id, utc_day
 from phrasemill.models.logistic import TextModels
-from phrasemill.models.naive_bayes import fit_naive_bayes, score_naive_bayes
+from phrasemill.models.naive_bayes import explain_naive_bayes, fit_naive_bayes, score_naive_bayes
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.operators.tokenize import with_terms, with_words
+from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.plans.classifiers import fit_sentiment_models
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 from phrasemill.storage.tables import Table
 
+REASONS_PER_DIRECTION = 3
+
+# Each band of votes, from the highest, with its least score.
+SCORE_BANDS = {"1000+": 1000, "100-999": 100, "10-99": 10, "1-9": 1, "0": 0, "negative": -(2**63)}
+
 
 def latest_scores(archive: Archive, models: TextModels, *columns: str) -> DataFrame:
     """``id``, the given columns and the probabilities of each comment's latest fetch.
@@ -38,9 +44,9 @@ def run_scoring(spark: SparkSession, source: str, output: str) -> DataFrame:
     return Table(spark, f"{output}/scores").write(scores)
 
 
-def score_comments(spark: SparkSession, tables: str) -> DataFrame:
+def score_comments(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every comment's probability of being positive, and of being negative, toward the main target."""
-    return run_scoring(spark, tables, new_folder(spark, "scores"))
+    return run_scoring(spark, tables, output_folder(spark, output))
 
 
 def predicted_sentiment_by_day(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,13 +65,42 @@ def predicted_sentiment_by_submission(spark: SparkSession, tables: str) -> DataF
     return archive.latest_titles().join(_mean_scores(archive, "link_id", submission_id()), "submission_id")
 
 
-def naive_bayes_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def predicted_sentiment_by_score(spark: SparkSession, tables: str) -> DataFrame:
+    """The mean probabilities by band of the comment's own votes, and by band of its submission's."""
+    archive = Archive(spark, tables)
+    scored = latest_scores(archive, fit_sentiment_models(archive), "score", "link_id")
+    # Summed up first, so that even a huge thread meets its submission as a few rows.
+    threads = scored.groupBy(submission_id(), _score_band().alias("own_band")).agg(
+        F.count("*").alias("comments"), *(F.sum(f"p_{task}").alias(task) for task in TASKS)
+    )
+    votes = latest_rows(archive.submissions().select("submission_id", "score", "retrieved_on"), ["submission_id"])
+    bands = F.stack(F.lit(2), F.lit("comment"), "own_band", F.lit("submission"), _score_band())
+    means = ((F.sum(task) / F.sum("comments")).alias(f"mean_{task}") for task in TASKS)
+    return (
+        threads.join(votes, "submission_id", "left")
+        .select(bands.alias("score_kind", "score_band"), "comments", *TASKS)
+        .groupBy("score_kind", "score_band")
+        .agg(F.sum("comments").alias("comment_count"), *means)
+    )
+
+
+def naive_bayes_sentiment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A reproducible baseline: every comment's log odds of both labels under a saved naive Bayes model."""
     archive = Archive(spark, tables)
-    with rated_examples(archive) as examples:
-        model = fit_naive_bayes(examples, fit_vocabulary(count_terms(examples)), TASKS)
-        saved = Table(spark, new_folder(spark, "naive-bayes")).write(model)
-    return score_naive_bayes(with_terms(archive.latest_comments("body")), saved, TASKS)
+    model, vocabulary = _fit_baseline(archive, output)
+    scored = score_naive_bayes(_count_vectors(archive, vocabulary), model, vocabulary, TASKS)
+    latest = (F.max_by(f"{task}_log_odds", "retrieved_on").alias(f"{task}_log_odds") for task in TASKS)
+    return scored.groupBy("id").agg(*latest)
+
+
+def sentiment_explanations(spark: SparkSession, tables: str) -> DataFrame:
+    """For every comment and both labels, the three terms that raise its baseline log odds most, and that lower them."""
+    archive = Archive(spark, tables)
+    model, vocabulary = _fit_baseline(archive)
+    explained = explain_naive_bayes(_count_vectors(archive, vocabulary), model, vocabulary, TASKS, REASONS_PER_DIRECTION)
+    reasons = latest_rows(explained.drop("vector")).select("id", F.inline("reasons"))
+    named = reasons.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
+    return named.select("id", "task", "direction", "place", "term", "occurrences", "contribution")
 
 
 def word_polarity_propagation(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,3 +120,19 @@ def _mean_scores(archive: Archive, column: str, group: Column) -> DataFrame:
     scored = latest_scores(archive, fit_sentiment_models(archive), column)
     means = (F.avg(f"p_{task}").alias(f"mean_{task}") for task in TASKS)
     return scored.groupBy(group).agg(F.count("*").alias("comment_count"), *means)
+
+
+def _score_band() -> Column:
+    bands = (F.when(F.col("score") >= least, name) for name, least in SCORE_BANDS.items())
+    return F.coalesce(*bands, F.lit("unknown"))
+
+
+def _fit_baseline(archive: Archive, output: str | None = None) -> tuple[DataFrame, Vocabulary]:
+    with rated_examples(archive) as examples:
+        vocabulary = fit_vocabulary(count_terms(examples), output)
+        saved = Table(archive.spark, output_folder(archive.spark, output, "likelihoods"))
+        return saved.write(fit_naive_bayes(examples, vocabulary, TASKS)), vocabulary
+
+
+def _count_vectors(archive: Archive, vocabulary: Vocabulary) -> DataFrame:
+    return vocabulary.vectorize(with_terms(archive.bodies("id", "retrieved_on"))).drop("body", "terms")

@@ -18,6 +18,20 @@ def _log_odds(label: str) -> str:
     FROM docs LEFT JOIN {cells("docs")} USING (doc) LEFT JOIN weights USING (term) GROUP BY id)"""
 
 
+def _reasons(label: str) -> str:
+    return f"""(
+    WITH counts AS (
+        SELECT term, sum(tf * {label}::INT) + 1 AS ones, sum(tf * (NOT {label})::INT) + 1 AS zeros
+        FROM {cells("examples")} SEMI JOIN vocab USING (term) JOIN examples USING (doc) GROUP BY term),
+    weights AS (SELECT term, ln((ones / sum(ones) OVER ()) / (zeros / sum(zeros) OVER ())) AS weight FROM counts)
+    SELECT id, '{label}' AS task, if(weight > 0, 'for', 'against') AS direction,
+           row_number() OVER (
+               PARTITION BY id, weight > 0 ORDER BY abs(tf * weight) DESC, sign(weight) * term_index DESC)::INT AS place,
+           term, tf AS occurrences, tf * weight AS contribution
+    FROM docs JOIN {cells("docs")} USING (doc) JOIN weights USING (term) JOIN vocab USING (term)
+    WHERE weight <> 0 QUALIFY place <= 3)"""
+
+
 def _iteration(no: int) -> str:
     return f"""
 words_{no} AS MATERIALIZED (
@@ -32,6 +46,11 @@ WITH examples AS MATERIALIZED {EXAMPLES}, vocab AS MATERIALIZED {vocabulary("exa
      docs AS MATERIALIZED {documents(LATEST_COMMENTS, "id")}
 SELECT * FROM {_log_odds("positive")} JOIN {_log_odds("negative")} USING (id)"""
 
+SENTIMENT_EXPLANATIONS = f"""
+WITH examples AS MATERIALIZED {EXAMPLES}, vocab AS MATERIALIZED {vocabulary("examples")},
+     docs AS MATERIALIZED {documents(LATEST_COMMENTS, "id")}
+FROM {_reasons("positive")} UNION ALL FROM {_reasons("negative")}"""
+
 WORD_POLARITY_PROPAGATION = f"""
 WITH edges AS MATERIALIZED (
     SELECT id, word, anchor
