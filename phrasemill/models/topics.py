@@ -1,98 +1,159 @@
-"""Discussion topics by latent Dirichlet allocation.
+"""Discussion topics by latent Dirichlet allocation, with online variational Bayes (Hoffman, Blei and Bach, 2010).
 
-A single comment is too short to show which words go together. So topics are learned from *pools*, each of a few dozen
+A single comment is too short to show which terms go together. So topics are learned from *pools*, each of a few dozen
 comments from one thread (Mehrotra et al., SIGIR 2013), and are then assigned comment by comment.
+
+Spark ML's optimizer draws its mini-batches at random and so never sees some pools. Here the pools are dealt into
+mini-batches, and each takes part in every epoch. All terms of the vocabulary count, the common ones with less weight.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
-from phrasemill.operators.counting import count_terms
-from phrasemill.operators.partitioning import cached, spread
+from phrasemill.operators.partitioning import for_iteration, spread
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.vocabulary import Vocabulary
+from phrasemill.shipping import ship_package
+from phrasemill.storage.scratch import Intermediates
 from phrasemill.storage.tables import Table
 
+# A task works on about this many entries of count vectors at once, with a value per entry and topic.
+_ENTRIES_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class TopicSettings:
     topics: int = 20
     leading_terms: int = 10
-    # Terms in more than this share of the comments belong to every topic and would lead them all.
-    max_document_share: float = 0.03
-    # Every task holds a weight per topic and term.
-    vocabulary_size: int = 8_192
+    # Common terms belong to every topic. One in more than this share of the comments is weighted down by the square.
+    full_weight_share: float = 0.015
     comments_per_pool: int = 30
-    # The online optimizer learns from this many mini-batches, each a share of the pools.
-    iterations: int = 20
-    batch_share: float = 0.2
+    mini_batches: int = 4
+    epochs: int = 4
+    # How often a pool's or comment's topic shares are estimated anew.
+    inference_steps: int = 20
     seed: int = 1
 
 
-def write_topics(comments: DataFrame, output: str, settings: TopicSettings = TopicSettings()) -> DataFrame:
-    """Learn topics from stored comments (a unique ``id``, ``submission_id``, ``terms``) and give each its main one.
+def write_topics(
+    comments: DataFrame, vocabulary: Vocabulary, output: str, settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Learn topics from comments (a unique ``id``, ``submission_id``, a count ``vector``) and give each its main one.
 
-    ``output`` gets the tables ``vocabulary``, ``topics`` and ``assignments``. The result has ``id``, ``topic``, its
-    ``topic_share`` of the comment and its ``leading_terms``, all three null for a comment without a vocabulary term.
+    ``output`` gets the tables ``topics``, with each topic's ``weights`` by term index, and ``assignments``. The result
+    has ``id``, ``topic``, its ``topic_share`` of the comment and its ``leading_terms``. All three are null only for a
+    comment without a vocabulary term.
     """
     spark = comments.sparkSession
-    telling = count_terms(comments).where(F.col("documents") <= settings.max_document_share * comments.count())
-    vocabulary = Vocabulary.fit(telling, f"{output}/vocabulary", max_size=settings.vocabulary_size)
-    if vocabulary.terms:
-        model = _learn(vocabulary.vectorize(_pools(comments, settings.comments_per_pool)), settings)
-        topics = _name_terms(model.describeTopics(settings.leading_terms), vocabulary)
-        assignments = _main_topics(vocabulary.vectorize(comments), model)
-    else:
-        topics = spark.createDataFrame([], "topic int, leading_terms string")
-        assignments = comments.selectExpr("id", "int(NULL) AS topic", "double(NULL) AS topic_share")
-    topics = Table(spark, f"{output}/topics").write(topics)
-    assignments = Table(spark, f"{output}/assignments").write(assignments)
+    ship_package(spark)
+    with Intermediates(spark, "topics") as scratch:
+        counted = scratch.materialize(comments.select("id", "submission_id", vectors.entries("vector").alias("entries")))
+        documents = vocabulary.entries.toArrow().sort_by("term_index")["documents"].to_numpy()
+        emphasis = np.minimum(settings.full_weight_share * counted.count() / documents, 1) ** 2
+        weights = _learn(_mini_batches(counted, settings, scratch), emphasis, settings)
+
+        model = spark.sparkContext.broadcast((_term_odds(weights), emphasis.astype(np.float32)))
+        assign = partial(_main_topics, model=model, steps=settings.inference_steps)
+        assigned = spread(counted).mapInArrow(assign, "id string, topic int, topic_share double")
+        assignments = Table(spark, f"{output}/assignments").write(assigned)
+
+    described = {
+        "topic": np.arange(settings.topics, dtype=np.int32),
+        "leading_terms": _leading_terms(weights, vocabulary.terms, settings.leading_terms),
+        "weights": pa.array(list(weights), pa.list_(pa.float64())),
+    }
+    topics = Table(spark, f"{output}/topics").write(spark.createDataFrame(pa.table(described)))
     return assignments.join(F.broadcast(topics), "topic", "left").select("id", "topic", "topic_share", "leading_terms")
 
 
-def _pools(comments: DataFrame, comments_per_pool: int) -> DataFrame:
-    """The ``terms`` of each pool. A long thread is dealt into as many pools as it takes to keep them small."""
-    pools_needed = comments.groupBy("submission_id").agg(F.ceil(F.count("*") / comments_per_pool).alias("pools"))
-    pooled = (
-        join_lookup(comments, pools_needed, "submission_id")
-        .groupBy("submission_id", F.pmod(F.xxhash64("id"), "pools"))
-        .agg(F.flatten(F.collect_list("terms")).alias("terms"))
-    )
-    return spread(pooled.select(F.sort_array("terms").alias("terms")), source=comments)
-
-
-def _learn(pools: DataFrame, settings: TopicSettings) -> LDAModel:
-    lda = LDA(
-        featuresCol="vector",
-        k=settings.topics,
-        maxIter=settings.iterations,
-        subsamplingRate=settings.batch_share,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    )
-    with cached(pools.select("vector")) as counts:
-        return lda.fit(counts)
-
-
-def _name_terms(described: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    by_weight = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return (
-        described.select("topic", F.posexplode("termIndices").alias("place", "term_index"))
-        .join(vocabulary.entries, "term_index")
-        .groupBy("topic")
-        .agg(F.array_join(by_weight, " ").alias("leading_terms"))
+def _mini_batches(comments: DataFrame, settings: TopicSettings, scratch: Intermediates) -> list[DataFrame]:
+    """The ``entries`` of the pools. A long thread is dealt into as many pools as it takes to keep them small."""
+    needed = F.ceil(F.count("*") / settings.comments_per_pool).alias("pools")
+    pool = F.xxhash64("submission_id", F.pmod(F.xxhash64("id"), "pools")).alias("pool")
+    pools = (
+        join_lookup(comments, scratch.materialize(comments.groupBy("submission_id").agg(needed)), "submission_id")
+        .groupBy(pool)
+        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
+        .select("entries", F.pmod("pool", settings.mini_batches).alias("mini_batch"))
     )
-
-
-def _main_topics(counts: DataFrame, model: LDAModel) -> DataFrame:
-    shares = F.when(vectors.nonzeros("vector") > 0, vector_to_array("topicDistribution")).alias("shares")
-    largest = F.array_max("shares")
-    main_topic = (F.array_position("shares", largest) - 1).cast("int")
-    mixtures = model.transform(counts).select("id", shares)
-    return mixtures.select("id", main_topic.alias("topic"), largest.alias("topic_share"))
+    stored = Table(comments.sparkSession, scratch.new_path()).write(spread(pools, comments), ["mini_batch"])
+    return [for_iteration(stored.where(F.col("mini_batch") == number)) for number in range(settings.mini_batches)]
+
+
+def _learn(mini_batches: list[DataFrame], emphasis: np.ndarray, settings: TopicSettings) -> np.ndarray:
+    """The weights ``[topic, term]``. Their size is bounded by the vocabulary's."""
+    weights = np.random.default_rng(settings.seed).gamma(100, 0.01, (settings.topics, len(emphasis)))
+    for number, pools in enumerate(mini_batches * settings.epochs if len(emphasis) else []):
+        model = pools.sparkSession.sparkContext.broadcast((_term_odds(weights), emphasis.astype(np.float32)))
+        count = partial(_expected_counts, model=model, steps=settings.inference_steps)
+        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts")
+        counts = pools.mapInArrow(count, "topic bigint, counts array<double>").groupBy("topic").agg(total).toArrow()
+        model.destroy()
+        if len(counts):
+            seen = np.stack(counts.sort_by("topic")["counts"].to_numpy())
+            weights += (1 / settings.topics + len(mini_batches) * seen - weights) / np.sqrt(number + 2)
+    return weights
+
+
+def _expected_counts(batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(model.value[0].shape)
+    for _, terms, by_topic, _ in _infer(batches, model, steps):
+        for totals, own in zip(counts, by_topic):
+            np.add.at(totals, terms, own.astype(np.float64))
+    if counts.any():
+        yield pa.record_batch({"topic": np.arange(len(counts)), "counts": list(counts)})
+
+
+def _main_topics(batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int) -> Iterator[pa.RecordBatch]:
+    for rows, _, _, totals in _infer(batches, model, steps):
+        silent = ~totals.any(axis=0)
+        topics, shares = totals.argmax(axis=0).astype(np.int32), totals.max(axis=0) / (totals.sum(axis=0) + silent)
+        yield pa.record_batch(
+            {"id": rows["id"], "topic": pa.array(topics, mask=silent), "topic_share": pa.array(shares, mask=silent)}
+        )
+
+
+def _infer(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Share out the weighted counts. Gives some rows, their entries' terms, ``[topic, entry]`` and ``[topic, row]``."""
+    term_odds, emphasis = model.value
+    for batch in batches:
+        at_once = _ENTRIES_AT_ONCE * len(batch) // (len(batch["entries"].flatten()) + 1) + 1
+        for rows in (batch.slice(start, at_once) for start in range(0, len(batch), at_once)):
+            terms, counts = (field.to_numpy() for field in rows["entries"].flatten().flatten())
+            lengths = rows["entries"].value_lengths().to_numpy()
+            starts = (np.cumsum(lengths) - lengths)[lengths > 0]
+            odds, weighted = term_odds.take(terms, axis=1), emphasis[terms] * counts.astype(np.float32)
+            totals = np.zeros((len(odds), len(rows)))
+            for _ in range(steps):
+                by_topic = np.repeat(_exp_digamma(totals + 1 / len(odds)), lengths, axis=1)
+                by_topic *= odds
+                by_topic *= weighted / by_topic.sum(axis=0)
+                totals[:, lengths > 0] = np.add.reduceat(by_topic, starts, axis=1)
+            yield rows, terms, by_topic, totals
+
+
+def _term_odds(weights: np.ndarray) -> np.ndarray:
+    return _exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True))
+
+
+def _exp_digamma(values: np.ndarray) -> np.ndarray:
+    """The usual approximation in two pieces."""
+    return np.where(values < 1, values**2 / 2, values - 0.5).astype(np.float32)
+
+
+def _leading_terms(weights: np.ndarray, terms: list[str], count: int) -> list[str]:
+    """Each topic's terms with the greatest weight times the share of the term that falls to the topic."""
+    relevance = weights**2 / weights.sum(axis=0)
+    return [" ".join(terms[index] for index in np.argsort(-topic, kind="stable")[:count]) for topic in relevance]

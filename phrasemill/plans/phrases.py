@@ -1,18 +1,22 @@
 """Which words and phrases stand out: by community, by thread, over time, by label and by topic."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.functions import ngrams
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
-from phrasemill.operators.counting import count_parsed_terms, count_terms, tally
-from phrasemill.operators.ranking import top_per_group
-from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_parsed, with_words
+from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms, count_terms, tally
+from phrasemill.operators.ranking import latest_rows, top_per_group
+from phrasemill.operators.skew import join_lookup
+from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_parsed
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
-from phrasemill.plans.documents import fit_vocabulary, rated_examples
+from phrasemill.plans.documents import fit_vocabulary, rated_examples, stored_corpus
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import Intermediates, materialize, new_folder
+from phrasemill.storage.scratch import materialize, output_folder
 
 TERMS_PER_COMMUNITY = 20
 PHRASES_PER_SUBMISSION = 5
@@ -40,13 +44,17 @@ def rising_terms_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """For each month that follows one with documents, the 50 terms whose documents grew most, smoothed by one."""
     archive = Archive(spark, tables)
     month = F.trunc(utc_day(), "month").alias("month")
-    counts = count_parsed_terms(with_parsed(archive.bodies("created_utc").select(month, "body")), by=["month"])
+    # Told that no month is null, Spark adds no filter to one side of the join below, and both share one shuffle.
+    dated = archive.bodies("created_utc").select(F.coalesce(month, F.lit(date.max)).alias("month"), "body")
+    counts = count_parsed_terms(with_parsed(dated), by=["month"]).drop("occurrences")
 
-    history = Window.partitionBy("term").orderBy("month")
-    seen_last_month = F.add_months(F.lag("month").over(history), 1) == F.col("month")
+    # Only the frequent terms travel again, to where the counts of the month before already lie.
+    frequent = counts.where(F.col("documents") >= MIN_DOCUMENTS).withColumn("previous_month", F.add_months("month", -1))
+    previous = counts.toDF("previous_month", "term", "previous_documents")
     grown = (
-        counts.withColumn("previous_documents", F.when(seen_last_month, F.lag("documents").over(history)).otherwise(0))
-        .where(F.col("documents") >= MIN_DOCUMENTS)
+        frequent.hint("shuffle_hash")
+        .join(previous, ["previous_month", "term"], "left")
+        .fillna({"previous_documents": 0})
         .withColumn("growth", (F.col("documents") + 1) / (F.col("previous_documents") + 1))
     )
     following_months = archive.comments().select(F.add_months(month, 1).alias("month")).distinct()
@@ -66,12 +74,33 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
     return tested.select("task", "term", "with_label", "without_label", "chi_square", "direction")
 
 
-def comment_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """Each comment's main topic with that topic's leading words, learned from the word counts of the latest fetches."""
-    comments = Archive(spark, tables).latest_comments("link_id", "body")
-    words = with_words(comments, name="terms").select("id", submission_id(), "terms")
-    with Intermediates(spark, "words") as scratch:
-        return write_topics(scratch.materialize(words), new_folder(spark, "topics"))
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """How much more often each bigram and trigram of at least 5 documents occurs than its words' shares predict."""
+    counts = count_parsed_phrases(with_parsed(Archive(spark, tables).bodies()))
+    # Rare phrases matter only for the totals, so they become one nameless row per size.
+    phrase = F.when(F.col("documents") >= MIN_DOCUMENTS, F.col("term")).alias("phrase")
+    sums = (F.sum(name).alias(name) for name in ("occurrences", "documents"))
+    counts = materialize(counts.groupBy(phrase, ngrams.item_count("term").alias("n")).agg(*sums), "phrases")
+    totals = dict(counts.groupBy("n").sum("occurrences").collect())
+    runs = F.element_at(F.array(*(F.lit(float(totals.get(n, 0))) for n in ngrams.SIZES)), F.col("n"))
+
+    named = counts.where("phrase IS NOT NULL")
+    shares = named.where("n = 1").select(F.col("phrase").alias("word"), (F.col("occurrences") / runs).alias("share"))
+    words = named.where("n > 1").withColumn("word", F.explode(F.split("phrase", " ")))
+    expected = join_lookup(words, shares, "word", "left").groupBy(counts.columns).agg(F.product("share").alias("share"))
+    return (
+        expected.select(*counts.columns, (runs * F.col("share")).alias("expected_occurrences"))
+        .withColumn("lift", F.col("occurrences") / F.col("expected_occurrences"))
+    )
+
+
+def comment_topics(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each comment's main topic with that topic's leading terms, learned from the count vectors of the latest fetches."""
+    output = output_folder(spark, output)
+    with stored_corpus(Archive(spark, tables), "id", "retrieved_on", "link_id") as documents:
+        vocabulary = fit_vocabulary(count_parsed_terms(documents), output)
+        counted = vocabulary.vectorize(documents).select("id", "retrieved_on", submission_id(), "vector")
+        return write_topics(latest_rows(counted), vocabulary, output)
 
 
 def _independence_test(task: str, totals: Row) -> Column:

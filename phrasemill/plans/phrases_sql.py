@@ -6,6 +6,7 @@ from phrasemill.plans.shared_sql import (
     SUBMISSION_ID,
     UTC_DAY,
     cells,
+    cleaned,
     ngram_rows,
     vocabulary,
 )
@@ -52,3 +53,20 @@ SELECT task, term, a::BIGINT AS with_label, b::BIGINT AS without_label,
        (a + b + c + d) * (a * d - b * c) ** 2 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_square,
        sign(a * d - b * c)::INT AS direction
 FROM tables"""
+
+PHRASE_COLLOCATIONS = f"""
+WITH runs AS MATERIALIZED (
+    SELECT doc, n, unnest([s[i : i + n - 1] FOR i IN range(1, len(s) - n + 2)]) AS words
+    FROM (SELECT doc, unnest(sentences) AS s
+          FROM (SELECT row_number() OVER () AS doc, sentences FROM {cleaned("forum_comments")})),
+         (VALUES (1), (2), (3)) AS sizes(n)),
+counts AS MATERIALIZED (
+    SELECT words, n, count(*) AS occurrences, count(DISTINCT doc) AS documents,
+           sum(count(*)) OVER (PARTITION BY n) AS total
+    FROM runs GROUP BY words, n),
+shares AS MATERIALIZED (SELECT words[1] AS word, occurrences / total AS share FROM counts WHERE n = 1)
+SELECT array_to_string(words, ' ') AS phrase, n, occurrences, documents,
+       total * a.share * b.share * coalesce(c.share, 1) AS expected_occurrences,
+       occurrences / expected_occurrences AS lift
+FROM counts JOIN shares a ON a.word = words[1] JOIN shares b ON b.word = words[2]
+LEFT JOIN shares c ON c.word = words[3] WHERE documents >= 5"""

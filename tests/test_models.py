@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from phrasemill.concurrency import map_concurrently
 from phrasemill.functions.labels import TARGETS, TASKS
+from phrasemill.models import logistic
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.models.topics import TopicSettings, write_topics
 from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
 from phrasemill.operators.counting import count_terms
 from phrasemill.plans import classifiers, phrases, scoring, streams
 from phrasemill.plans.documents import fit_vocabulary
 from phrasemill.plans.shared_sql import LATEST_COMMENTS, LATEST_TITLES, RATED_COMMENTS, SUBMISSION_ID, UTC_DAY
 from phrasemill.plans.vocabularies_sql import BINARY_TRAINING_SET
+from phrasemill.sources.archive import Archive
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, table_of
 
 EXAMPLES = "id string, label int, terms array<string>"
@@ -31,11 +32,13 @@ def auc(labels, scores):
 
 
 @pytest.mark.parametrize("query", [classifiers.positive_classifier, classifiers.negative_classifier])
-def test_held_out_examples_are_ranked_well(spark, tables, query):
+@pytest.mark.parametrize(("folder", "least_auc"), [("tables", 0.70), ("large_tables", 0.80)])
+def test_held_out_examples_are_ranked_well(spark, request, query, folder, least_auc):
+    tables = request.getfixturevalue(folder)
     result = query(spark, tables)
     task, scored = result.columns[1], result.toPandas()
     assert_same_rows(result.select("id", task), sql_rows(f"SELECT id, {task} FROM {RATED_COMMENTS}", tables))
-    assert auc(scored[task], scored.probability) >= 0.70
+    assert auc(scored[task], scored.probability) >= least_auc
     assert scored.probability.between(0, 1).all()
     assert scored.groupby("id").fold.nunique().max() == 1
     assert scored.fold.value_counts(normalize=True).reindex(range(5)).between(0.15, 0.25).all()
@@ -77,6 +80,13 @@ def test_the_lexicon_is_at_the_minimum_of_its_objective(spark, tables):
     assert {term: documents for _, term, documents, _ in lexicon} == holders
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    examples = table_of(spark, [(f"c{no}", no % 2, [f"w{no % 4}", f"v{no % 3}"]) for no in range(40)], EXAMPLES)
+    with pytest.raises(RuntimeError, match="not converged"):
+        CrossValidation(examples, folds=2).held_out_probabilities([Recipe("label")])
+
+
 def test_tuning_chooses_and_saves_the_better_recipe(spark, tmp_path):
     # The label shows only in how often a term occurs, so presence vectors can't learn it.
     examples = table_of(spark, [(f"c{no}", no % 2, ["very"] * (1 + no % 2)) for no in range(80)], EXAMPLES)
@@ -89,12 +99,13 @@ def test_tuning_chooses_and_saves_the_better_recipe(spark, tmp_path):
     assert [saved.recipe for saved in TextModels.load(spark, str(tmp_path)).classifiers] == recipes[2:]
 
 
-def test_the_chosen_setting_is_the_best_of_its_task(spark, tables):
-    report = classifiers.classifier_tuning(spark, tables).toPandas()
+@pytest.mark.parametrize(("folder", "least_auc"), [("tables", 0.75), ("large_tables", 0.84)])
+def test_the_chosen_setting_is_the_best_of_its_task(spark, request, folder, least_auc):
+    report = classifiers.classifier_tuning(spark, request.getfixturevalue(folder)).toPandas()
     assert len(report.drop_duplicates(["task", "vector_kind", "inverse_penalty"])) == len(report) == 12
     for _, settings in report.groupby("task"):
         (chosen,) = settings.mean_auc[settings.chosen]
-        assert chosen == settings.mean_auc.max() >= 0.75
+        assert chosen == settings.mean_auc.max() >= least_auc
 
 
 @pytest.mark.parametrize(
@@ -146,11 +157,12 @@ def test_the_threshold_curve_is_exact_at_every_cut_off(spark):
     )
 
 
-def test_some_cut_off_separates_the_held_out_classes(spark, tables):
-    curve = classifiers.classifier_threshold_curve(spark, tables).toPandas()
+@pytest.mark.parametrize(("folder", "least_gap"), [("tables", 0.25), ("large_tables", 0.40)])
+def test_some_cut_off_separates_the_held_out_classes(spark, request, folder, least_gap):
+    curve = classifiers.classifier_threshold_curve(spark, request.getfixturevalue(folder)).toPandas()
     gaps = curve.true_flags / curve.actual_true - curve.false_flags / curve.actual_false
     assert len(curve) == 202
-    assert (gaps.groupby(curve.task).max() >= 0.25).all()
+    assert (gaps.groupby(curve.task).max() >= least_gap).all()
 
 
 def test_calibration_bands_include_their_lower_edge_and_the_last_also_one(spark):
@@ -204,6 +216,39 @@ def test_group_means_are_those_of_the_stored_scores(spark, tables, scores, query
     assert_matches_sql(query(spark, tables), statement, tables, tolerance=1e-4)
 
 
+def test_vote_bands_have_the_means_of_the_stored_scores(spark, tables, scores):
+    statement = f"""
+        SELECT score_kind,
+               CASE WHEN votes IS NULL THEN 'unknown' WHEN votes < 0 THEN 'negative' WHEN votes = 0 THEN '0'
+                    ELSE ['1-9', '10-99', '100-999', '1000+'][least(length(votes::TEXT), 4)] END AS score_band,
+               count(*) AS comment_count, avg(p_positive) AS mean_positive, avg(p_negative) AS mean_negative
+        FROM (SELECT *, unnest(['comment', 'submission']) AS score_kind, unnest([score, thread_score]) AS votes
+              FROM {LATEST_COMMENTS} JOIN {scores[1]} USING (id)
+              LEFT JOIN (SELECT id AS thread, arg_max_null(score, retrieved_on) AS thread_score
+                         FROM forum_submissions GROUP BY id) ON thread = {SUBMISSION_ID})
+        GROUP BY ALL"""
+    assert_matches_sql(scoring.predicted_sentiment_by_score(spark, tables), statement, tables, tolerance=1e-4)
+
+
+@pytest.mark.parametrize(
+    ("query", "group"),
+    [
+        (scoring.predicted_sentiment_by_day, UTC_DAY),
+        (scoring.predicted_sentiment_by_flair, "author_flair_text"),
+        (scoring.predicted_sentiment_by_submission, SUBMISSION_ID),
+    ],
+    ids=["day", "flair", "submission"],
+)
+def test_group_means_follow_the_ratings(spark, large_tables, query, group):
+    statement = f"""
+        SELECT {group}, avg((labeldjt IS NOT DISTINCT FROM 1)::INT), avg((labeldjt IS NOT DISTINCT FROM -1)::INT)
+        FROM {LATEST_COMMENTS} JOIN comment_labels ON id = input_id GROUP BY ALL HAVING count(*) >= 30"""
+    predicted = {row[0]: row[-2:] for row in rows_of(query(spark, large_tables))}
+    groups = np.array([(*shares, *predicted[key]) for key, *shares in sql_rows(statement, large_tables) if key in predicted])
+    assert len(groups) >= 10
+    assert (np.corrcoef(groups.T).diagonal(2) >= 0.5).all()
+
+
 def test_streamed_scores_agree_with_the_stored_ones(spark, tables, scores):
     streamed = streams.stream_score_comments(spark, tables).toPandas()
     assert [(len(streamed),)] == sql_rows("SELECT count(*) FROM forum_comments", tables)
@@ -211,20 +256,20 @@ def test_streamed_scores_agree_with_the_stored_ones(spark, tables, scores):
     assert_same_rows(scores[0], latest.itertuples(index=False), tolerance=1e-4)
 
 
-def test_planted_topics_are_found(spark, tmp_path):
-    chance = random.Random(1)
-    themes = ("sport", "food", "space")
+def test_planted_topics_are_found_and_every_comment_with_a_known_term_has_one(spark, tmp_path):
+    chance, themes = random.Random(1), ("sport", "food", "space")
     rows = [
-        (f"{theme} {no}", f"{theme} {no % 20}", ["the", *(f"{theme}{chance.randrange(12)}" for _ in range(6))])
-        for no, theme in enumerate(themes * 200)
+        (f"{theme} {no}", f"t3_{no % 90}", ", ".join(["the", *(f"{theme}{chance.randrange(60)}" for _ in range(8))]), 1)
+        for no, theme in enumerate(themes * 900)
     ]
-    rows.append(("silent 0", "", ["the"]))
-    comments = table_of(spark, rows, "id string, submission_id string, terms array<string>")
-    settings = TopicSettings(topics=6, leading_terms=3, max_document_share=0.5, comments_per_pool=4)
-    leaders = defaultdict(set)
-    for name, _, _, leading_terms in rows_of(write_topics(comments, str(tmp_path), settings)):
+    rows += [("plain 0", "t3_0", "The", 1), ("silent 0", "t3_0", "unheard", 2), ("silent 0", "t3_0", "the", 1)]
+    comments = table_of(spark, rows, "id string, link_id string, body string, retrieved_on bigint")
+    comments.write.parquet(Archive(spark, str(tmp_path)).path("forum_comments"))
+    leaders = defaultdict(Counter)
+    for name, _, _, leading_terms in rows_of(phrases.comment_topics(spark, str(tmp_path))):
         leaders[name.split()[0]].update(term.rstrip("0123456789") for term in (leading_terms or "").split())
-    assert leaders == {theme: {theme} for theme in themes} | {"silent": set()}
+    assert all(leaders[theme][theme] >= 0.95 * leaders[theme].total() > 0 for theme in themes)
+    assert leaders["plain"] and not leaders["silent"]
 
 
 def test_odd_and_empty_tables_give_whole_results(spark, odd_tables, empty_tables):

@@ -32,7 +32,7 @@ SHAPES = {
     "title_context_features": (2, 2),
     "community_term_arrays": (1, 2),
     "top_phrases_by_submission": (1, 4),
-    "rising_terms_by_month": (1, 4),
+    "naive_bayes_sentiment": (1, 1),
     "label_flags": (0, 0),
     "label_conflicts": (0, 1),
     "labeled_comments": (0, 2),
@@ -65,6 +65,19 @@ def test_groups_are_cut_to_their_leaders_before_they_are_gathered(plan_at_scale,
     assert re.search(r"row_number\(\), \d+, Partial", plan_at_scale(name))
 
 
+@pytest.mark.parametrize("name", ["naive_bayes_sentiment", "sentiment_explanations"])
+def test_comments_are_scored_before_their_latest_fetch_is_found(plan_at_scale, name):
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan_at_scale(name))
+    assert not re.search("body|terms|vector", shuffled)
+
+
+def test_the_counts_of_all_months_are_made_and_shuffled_once(shuffling_spark, small_tables):
+    rising = QUERIES["rising_terms_by_month"](shuffling_spark, small_tables)
+    rising.collect()
+    executed = rising._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (executed.count("Generate stack"), executed.count("ReusedExchange")) == (1, 1)
+
+
 def test_a_vocabulary_is_looked_into_in_place_and_never_copied_into_rows(plan_at_scale):
     plan = plan_at_scale("binary_training_set")
     assert "Subquery" in plan
