@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS
-from phrasemill.plans import catalog, cleaning, deliveries, features, ingest, scoring, stores, streams
+from phrasemill.plans import catalog, cleaning, deliveries, features, ingest, refresh, scoring, stores, streams
 from phrasemill.session import build_session
 from phrasemill.sources.delivery import KINDS
 
@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("load", deliveries.run_load).add_argument("--kind", choices=KINDS, required=True)
+    command("check-fields", deliveries.run_field_check)
     command("ingest", ingest.run_ingest).add_argument("--same-id", action="store_true")
     feature_job = command("features", features.run_features)
     feature_job.add_argument("--min-documents", type=int, default=MIN_DOCUMENTS, help="a token's fewest documents")
@@ -55,6 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", stores.run_backfill).add_argument("--redo", nargs="+", default=(), metavar="MONTH")
     command("merge", stores.run_merge).add_argument("--archive", required=True, metavar="FOLDER")
     command("score", scoring.run_scoring)
+    command("refresh", refresh.run_refresh).add_argument("--archive", required=True, metavar="FOLDER")
+    command("score-dump", refresh.run_dump_scoring).add_argument("--models", required=True, metavar="FOLDER")
     command("stream-sanitize", streams.run_stream_sanitize).add_argument("--follow", action="store_true")
     stream_scores = command("stream-score", streams.run_stream_scoring)
     stream_scores.add_argument("--models", required=True, metavar="FOLDER")
