@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.labels import TARGETS
 from phrasemill.functions.posts import submission_id
+from phrasemill.operators.partitioning import fits_broadcast
 from phrasemill.operators.skew import join_lookup, join_pairs
+from phrasemill.storage.scratch import materialize
 
 COMMENT_COLUMNS = ("id", "body", "created_utc", "link_id", "author_flair_text")
 
@@ -29,6 +31,9 @@ def attach_titles(comments: DataFrame, titles: DataFrame, how: str = "inner") ->
 def join_by_link(ratings: DataFrame, comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Rated comments with the title of their submission, in the ten columns of the joined CSV."""
     rated = attach_ratings(comments.select(*COMMENT_COLUMNS), ratings)
+    if not fits_broadcast(submissions.select("submission_id", "title")):
+        # The second join then reads its input twice, first to find hot threads.
+        rated = materialize(rated, "rated")
     return attach_submissions(rated, submissions).select(
         F.col("id").alias("input_id"),
         "body",
