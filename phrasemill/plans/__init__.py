@@ -1,6 +1,6 @@
 """Complete jobs and reports.
 
 A *query* is a function of ``(spark, tables)``: it reads the folder of Parquet tables named by ``tables`` and
-returns a DataFrame. Queries that write something along the way do so in a new folder of the shared scratch
-space; the ``run_*`` functions beside them do the same work between folders of the caller's choice.
+returns a DataFrame. Queries that save something along the way, such as a vocabulary or a model, also take an ``output``
+folder for it, and use the shared scratch space without one. The ``run_*`` functions work on delivered files instead.
 """

@@ -15,6 +15,7 @@ from phrasemill.plans import (
     ingest,
     phrases,
     ratings,
+    refresh,
     scoring,
     stores,
     streams,
@@ -38,6 +39,7 @@ _MODULES = (
     phrases,
     estimates,
     classifiers,
+    refresh,
     scoring,
     streams,
 )
@@ -49,10 +51,15 @@ def all_queries() -> dict[str, Query]:
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "tables"]
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "tables"]
     }
 
 
 def run_query(spark: SparkSession, source: str, output: str, name: str) -> DataFrame:
-    """Run a query over the archive ``source`` and store its result as the table ``output``."""
-    return Table(spark, output).write(all_queries()[name](spark, source))
+    """Run a query over the archive ``source`` and store its result as the table ``output``.
+
+    What else the query saves goes into subfolders of ``output``, such as ``vocabulary``, ``vectors`` and ``models``.
+    """
+    query = all_queries()[name]
+    saves = "output" in inspect.signature(query).parameters
+    return Table(spark, output).write(query(spark, source, output) if saves else query(spark, source))

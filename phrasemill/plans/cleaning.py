@@ -14,7 +14,7 @@ from phrasemill.operators.tokenize import one_row_per_sentence, with_record
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS, SUBMISSIONS, Load
 from phrasemill.sources.line_tables import ArchivedDelivery
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 
 
 def run_sanitize_comments(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -42,16 +42,16 @@ def sanitize_submission_lines(lines: DataFrame, output: str) -> DataFrame:
     return Load.write(with_record(checked).drop("body"), output).accepted()
 
 
-def sanitize_comment_dump(spark: SparkSession, tables: str) -> DataFrame:
+def sanitize_comment_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The cleaning job over the delivered comment files."""
-    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).identified_lines(COMMENTS)
-    return sanitize_comment_lines(lines, new_folder(spark, "cleaned")).drop("file_name")
+    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).lines(COMMENTS)
+    return sanitize_comment_lines(lines, output_folder(spark, output, "cleaned")).drop("file_name")
 
 
-def sanitize_submission_dump(spark: SparkSession, tables: str) -> DataFrame:
+def sanitize_submission_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The cleaning job over the delivered submission files; title and self text are cleaned apart."""
-    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).identified_lines(SUBMISSIONS)
-    return sanitize_submission_lines(lines, new_folder(spark, "cleaned")).drop("file_name")
+    lines = ArchivedDelivery(Archive(spark, tables), compressed=False).lines(SUBMISSIONS)
+    return sanitize_submission_lines(lines, output_folder(spark, output, "cleaned")).drop("file_name")
 
 
 def sanitize_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from phrasemill.operators.joins import attach_titles
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import one_row_per_ngram, or_empty, with_terms, with_tokens
 from phrasemill.sources.archive import Archive
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 from phrasemill.storage.tables import Table
 
 
@@ -43,11 +43,11 @@ def token_arrays(spark: SparkSession, tables: str) -> DataFrame:
     return comments.select("id", "retrieved_on", F.posexplode_outer("tokens").alias("token_no", "token"))
 
 
-def term_arrays(spark: SparkSession, tables: str) -> DataFrame:
+def term_arrays(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store each comment's terms as an array, and return them as text with their number."""
     comments = with_terms(Archive(spark, tables).bodies("id"))
     arrays = comments.select("id", F.when(F.col("body").isNotNull(), F.col("terms")).alias("terms"))
-    stored = Table(spark, new_folder(spark, "terms")).write(arrays)
+    stored = Table(spark, output_folder(spark, output, "terms")).write(arrays)
     term_count = F.coalesce(F.array_size("terms"), F.lit(0)).alias("term_count")
     return stored.select("id", F.array_join("terms", " ").alias("terms"), term_count)
 

@@ -23,7 +23,7 @@ from phrasemill.sources.archive import Archive
 from phrasemill.sources.csv_files import export_csv
 from phrasemill.sources.delivery import COMMENTS, JOINED, LineSource, Load
 from phrasemill.sources.line_tables import ArchivedDelivery
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 from phrasemill.storage.stages import Stages
 
 PREVIEW_ROWS = 20
@@ -83,7 +83,8 @@ def run_features(
 def run_dumps_to_features(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Ingest the delivery under ``source`` and make its features in one restartable run.
 
-    Started again with the same folders after a stop, the job does only the stages that hadn't finished.
+    Started again with the same folders after a stop, the job does only the stages that hadn't finished. If the
+    delivered files have changed meanwhile, it does them all again.
     """
     features, _ = _ingest_and_featurize(delivered_files(spark, source), Stages.resuming(spark, output, source))
     return features
@@ -100,32 +101,32 @@ def featurize_comment_lines(lines: DataFrame, vocabulary: Vocabulary, output: st
     return Load.write(vectorized.select(*lines.columns, "status", "id", _token_count(), "vector"), output).accepted()
 
 
-def sentiment_features(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The feature job over the delivered joined CSV, with each vector spelled out as ``token:count`` pairs."""
-    job = FeatureJob(Stages(spark, new_folder(spark, "features")))
+    job = FeatureJob(Stages(spark, output_folder(spark, output)))
     records = job.records(ArchivedDelivery(Archive(spark, tables)).lines)
     vocabulary = job.vocabulary(records)
     return _spelled_out(job.features(records, vocabulary), vocabulary)
 
 
-def dumps_to_features(spark: SparkSession, tables: str) -> DataFrame:
+def dumps_to_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Ingest and feature job in one restartable run over the delivered dumps and ratings."""
-    stages = Stages.resuming(spark, new_folder(spark, "dumps-to-features"), tables)
+    stages = Stages.resuming(spark, output_folder(spark, output), tables)
     return _spelled_out(*_ingest_and_featurize(ArchivedDelivery(Archive(spark, tables)).lines, stages))
 
 
-def sentiment_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The feature job's vocabulary, as loaded from its saved copy."""
-    entries = _joined_vocabulary(Archive(spark, tables)).entries
+    entries = _joined_vocabulary(Archive(spark, tables), output).entries
     return entries.withColumnsRenamed({"term": "token", "term_index": "token_index"})
 
 
-def featurize_new_dump(spark: SparkSession, tables: str) -> DataFrame:
+def featurize_new_dump(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The unrated comment dump under the feature job's saved vocabulary, and how many tokens fall outside it."""
     archive = Archive(spark, tables)
-    vocabulary = _joined_vocabulary(archive)
-    lines = ArchivedDelivery(archive, compressed=False).identified_lines(COMMENTS)
-    spelled = vocabulary.spell_out(featurize_comment_lines(lines, vocabulary, new_folder(spark, "vectors")))
+    vocabulary = _joined_vocabulary(archive, output)
+    lines = ArchivedDelivery(archive, compressed=False).lines(COMMENTS)
+    spelled = vocabulary.spell_out(featurize_comment_lines(lines, vocabulary, output_folder(spark, output, "vectors")))
     unknown_count = (F.col("token_count") - vectors.total_count("vector")).alias("unknown_count")
     return spelled.select("line_id", "id", "token_count", unknown_count, "features")
 
@@ -152,8 +153,8 @@ def _ingest_and_featurize(lines_of: LineSource, stages: Stages) -> tuple[DataFra
     return job.features(records, vocabulary), vocabulary
 
 
-def _joined_vocabulary(archive: Archive) -> Vocabulary:
-    job = FeatureJob(Stages(archive.spark, new_folder(archive.spark, "features")))
+def _joined_vocabulary(archive: Archive, output: str | None) -> Vocabulary:
+    job = FeatureJob(Stages(archive.spark, output_folder(archive.spark, output)))
     return job.vocabulary(job.records(ArchivedDelivery(archive).lines))
 
 

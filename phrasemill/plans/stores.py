@@ -9,7 +9,7 @@ from phrasemill.operators.comment_stores import CleanedStore, CommentStore, Late
 from phrasemill.plans.deliveries import accepted_rows
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS, Load
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 
 
 def run_backfill(spark: SparkSession, source: str, output: str, redo: Collection[str] = ()) -> DataFrame:
@@ -33,20 +33,20 @@ def run_merge(spark: SparkSession, source: str, output: str, archive: str) -> Da
     return comments.read()
 
 
-def comment_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def comment_store_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The archive's comments after merging in the delivered dump, with what the merge did to each."""
-    return _start_and_merge(CommentStore(spark, new_folder(spark, "comment-store")), Archive(spark, tables))
+    return _start_and_merge(CommentStore(spark, output_folder(spark, output, "comments")), Archive(spark, tables))
 
 
-def cleaned_store_refresh(spark: SparkSession, tables: str) -> DataFrame:
+def cleaned_store_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The cleaned comments after merging in the delivered dump, cleaning only new and changed bodies."""
-    store = CleanedStore(spark, new_folder(spark, "cleaned-store"))
+    store = CleanedStore(spark, output_folder(spark, output, "cleaned"))
     return _start_and_merge(store, Archive(spark, tables)).drop("body")
 
 
-def cleaned_store_backfill(spark: SparkSession, tables: str) -> DataFrame:
+def cleaned_store_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Clean the whole archive into a table divided by month, and count each month's rows, characters and n-grams."""
-    return run_backfill(spark, tables, new_folder(spark, "backfill"))
+    return run_backfill(spark, tables, output_folder(spark, output, "months"))
 
 
 def _start_and_merge(store: LatestFetchStore, archive: Archive) -> DataFrame:

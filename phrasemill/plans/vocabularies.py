@@ -14,7 +14,7 @@ from phrasemill.plans.deliveries import accepted_rows
 from phrasemill.plans.documents import fit_vocabulary, rated_examples, rated_vocabulary, stored_corpus
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import COMMENTS
-from phrasemill.storage.scratch import new_folder
+from phrasemill.storage.scratch import output_folder
 from phrasemill.storage.tables import Table
 
 FLOORS = (1, 2, 3, 5, 10, 20, 50, 100)
@@ -67,16 +67,16 @@ def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     return count_parsed_terms(with_parsed(Archive(spark, tables).bodies()))
 
 
-def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+def corpus_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The saved vocabulary of the whole corpus: the 262,144 most frequent terms of those in at least 5 documents."""
-    return fit_vocabulary(term_frequencies(spark, tables)).entries
+    return fit_vocabulary(term_frequencies(spark, tables), output).entries
 
 
-def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
+def count_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
     with stored_corpus(Archive(spark, tables), "id") as documents:
         counts = count_parsed_terms(documents)
-        stored, vocabulary = write_vectors(documents.drop("parsed"), counts, new_folder(spark, "vectors"))
+        stored, vocabulary = write_vectors(documents.drop("parsed"), counts, output_folder(spark, output))
     return stored.select(
         "id",
         F.lit(len(vocabulary.terms)).alias("vector_size"),
@@ -86,31 +86,31 @@ def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def document_term_counts(spark: SparkSession, tables: str) -> DataFrame:
+def document_term_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The document-term matrix as a table of plain rows. Terms are counted within the row, without a shuffle."""
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on") as documents:
-        vocabulary = fit_vocabulary(count_parsed_terms(documents))
+        vocabulary = fit_vocabulary(count_parsed_terms(documents), output)
         cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
         named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
         matrix = named.select("id", "retrieved_on", "term", "occurrences")
-        return Table(spark, new_folder(spark, "matrix")).write(matrix)
+        return Table(spark, output_folder(spark, output, "matrix")).write(matrix)
 
 
-def binary_training_set(spark: SparkSession, tables: str) -> DataFrame:
+def binary_training_set(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store presence vectors of the rated comments with 0/1 labels, and return each as its sorted terms."""
     with rated_examples(Archive(spark, tables)) as examples:
-        labelled, output = examples.select("id", "terms", *TASKS), new_folder(spark, "training-set")
+        labelled, output = examples.select("id", "terms", *TASKS), output_folder(spark, output)
         stored, vocabulary = write_vectors(labelled, count_terms(labelled), output, binary=True)
     return vocabulary.spell_out(stored, counts=False).select("id", "features", vectors.nonzeros("vector"), *TASKS)
 
 
-def vocabulary_incremental_merge(spark: SparkSession, tables: str) -> DataFrame:
+def vocabulary_incremental_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vocabulary after adding the delivered dump to the archive's stored counts, with each term's old index.
 
     Both vocabularies stay in their folder, as successive versions.
     """
     archive = Archive(spark, tables)
-    output = new_folder(spark, "term-counts")
+    output = output_folder(spark, output)
     store = TermCountStore(spark, f"{output}/counts")
     store.merge(archive.bodies().withColumn("file_name", F.lit(archive.path("forum_comments"))))
     old = Vocabulary.fit(store.counts(), f"{output}/vocabulary").entries

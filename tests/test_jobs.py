@@ -2,11 +2,15 @@
 
 import csv
 import json
+import shutil
+from collections import Counter
 
 import pytest
 
 from phrasemill import cli
+from phrasemill.models.logistic import TextModels
 from phrasemill.operators.comment_stores import CleanedStore, CommentStore, MonthlyStore
+from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.plans.features import run_dumps_to_features
 from phrasemill.plans.ingest_sql import ARCHIVE_JOINED_EXPORT
@@ -98,6 +102,43 @@ def test_dumps_to_features_resumes_after_every_stage(spark, delivery, tmp_path):
     assert len(versions_in(tmp_path / "broken" / "ratings")) == 1
 
 
+def test_dumps_to_features_starts_over_when_a_file_is_added(spark, delivery, tmp_path, caplog):
+    source = shutil.copytree(delivery, tmp_path / "source")
+    assert run_dumps_to_features(spark, str(source), f"{tmp_path}/job").count() == len(BODIES)
+    assert "has a value for author_flair_text" in caplog.text and "for body" not in caplog.text
+    write_lines(source / "ratings" / "more.csv", ["c1,1,1,1", "c2,1,1,1"])
+    with stopped_before_completing(tmp_path / "job" / "records"):
+        run_dumps_to_features(spark, str(source), f"{tmp_path}/job")
+    assert run_dumps_to_features(spark, str(source), f"{tmp_path}/job").count() == len(BODIES) + 2
+
+
+def test_an_unclosed_quote_costs_the_feature_job_one_line(spark, run, tmp_path):
+    good = [f'c{no},"two\nlines",1,1,1,17,t3_s,,c{no},title' for no in range(100)]
+    write_lines(tmp_path / "in" / "joined.csv", [JOINED.header, 'c,"never closed,1,1,1,17,t3_s,,c,title', *good])
+    run("features", tmp_path / "in", tmp_path / "job")
+    assert Table(spark, f"{tmp_path}/job/features").read().count() == 100
+    quarantine = Load.read(spark, f"{tmp_path}/job/records").quarantine()
+    assert rows_of(quarantine.select("line_id", "status")) == [(1, "header"), (2, "malformed")]
+
+
+def test_a_field_check_warns_of_what_is_missing(spark, run, delivery, tmp_path, caplog):
+    run("check-fields", delivery, tmp_path)
+    faults = Table(spark, str(tmp_path)).read().where("finding != 'ok'").select("field_name", "finding")
+    assert rows_of(faults) == [("author_flair_text", "missing"), ("selftext", "missing")]
+    assert "submissions: the field selftext is missing in 1 file(s)" in caplog.text
+
+
+def test_what_a_query_saves_can_be_applied_from_its_output_folder(spark, run, odd_tables, tmp_path):
+    for name in ("count_vectors", "logistic_term_weights"):
+        run("query", odd_tables, tmp_path / name, "--name", name)
+    comments = Archive(spark, odd_tables).comments()
+    applied = Vocabulary.load(spark, f"{tmp_path}/count_vectors").vectorize(with_terms(comments))
+    stored = Table(spark, f"{tmp_path}/count_vectors/vectors").read()
+    assert Counter(applied.select(stored.columns).collect()) == Counter(stored.collect())
+    scored = TextModels.load(spark, f"{tmp_path}/logistic_term_weights/models").with_scores(comments)
+    assert scored.select("p_positive").distinct().count() > 10
+
+
 def test_sanitizing_both_kinds_of_dump(spark, run, delivery, tmp_path):
     run("sanitize-comments", delivery / "comments", tmp_path / "comments")
     cleaned = Load.read(spark, f"{tmp_path}/comments").accepted().drop("line_id", "file_name")
