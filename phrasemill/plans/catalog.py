@@ -51,7 +51,8 @@ def all_queries() -> dict[str, Query]:
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "tables"]
+        if inspect.isfunction(member) and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "tables"]
     }
 
 
