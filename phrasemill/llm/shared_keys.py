@@ -10,8 +10,9 @@ one round trip of two shuffles, packed into a few bytes each:
 3. The answers meet the held occurrences again, portion by portion.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from phrasemill.llm.arrays import binary_column, binary_parts, number_distinct, offsets_of, ranges, run_heads
-from phrasemill.llm.tasks import bucket_count, map_batches, map_groups, text_portions
+from phrasemill.llm.arrays import binary_parts, find_repeats, offsets_of, run_heads
+from phrasemill.llm.tasks import CACHED_BYTES, bucket_count, map_batches, map_groups, portions, text_portions
 
 KEYS_PER_BUCKET = 750_000
 
@@ -70,7 +71,7 @@ class KeyExchange:
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion, batch in enumerate(text_portions(batches), TaskContext.get().partitionId() << 32):
-                yield from self._send(extract(batch), portion, buckets)
+                yield from self._send(_extract_in_blocks(batch, extract), portion, buckets)
 
         # A task that is run again must form the same portions, even if its rows arrive in another order.
         sent = map_batches(texts.sortWithinPartitions("doc_id", "text"), send, _PARCELS)
@@ -78,30 +79,29 @@ class KeyExchange:
         return map_groups(answered, "portion", lambda parcels: conclude(*self._receive(parcels)), schema)
 
     def _send(self, found: Occurrences, portion: int, buckets: int) -> Iterator[pa.RecordBatch]:
-        numbers, firsts, repeated, totals = self._tally(found.keys)
-        bucket = (found.routes[firsts] % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        sent, bucket = found.keys.take(firsts[order]), bucket[order]
-        sent["value"] = totals[order]
-        sent["row"][repeated[order]] = _DELEGATE
-        starts = np.flatnonzero(run_heads(bucket))
-        yield _parcels(bucket[starts], portion, _SENT, sent, np.append(starts, len(sent)))
+        repeats, firsts = self._combine_into_firsts(found.keys)
+        held = found.keys.compress(_marked(len(found.keys), repeats, firsts))
+        found.keys["row"][firsts] = _DELEGATE
+        bucket = ((found.routes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+        bucket[repeats] = buckets
+        order = np.argsort(bucket, kind="stable")[: len(bucket) - len(repeats)]
+        starts = np.flatnonzero(run_heads(bucket[order]))
+        yield _parcels(bucket[order[starts]], portion, _SENT, found.keys.take(order), [*starts, len(order)])
         # These only pass through the first shuffle, in a bucket of their own.
-        for kind, records in ((_HELD, found.keys.compress(repeated[numbers])), (_DOCUMENTS, found.documents)):
-            yield _parcels(~portion, portion, kind, records, np.array([0, len(records)]))
+        for kind, records in ((_HELD, held), (_DOCUMENTS, found.documents)):
+            yield _parcels(~portion, portion, kind, records, [0, len(records)])
 
     def _answer(self, parcels: pa.Table) -> pa.Table:
         bucket = parcels["bucket"][0].as_py()
         if bucket < 0:
             return parcels
         keys, offsets = _unpack(parcels["content"], self.key_type)
-        numbers, _, repeated, totals = self._tally(keys)
-        shared = np.flatnonzero(repeated[numbers] | (keys["row"] == _DELEGATE))
-        answers = keys.take(shared)
-        answers["value"] = totals[numbers[shared]]
+        repeats, firsts = self._combine_into_firsts(keys)
+        keys["value"][repeats] = keys["value"][firsts]
+        shared = np.flatnonzero(_marked(len(keys), repeats, firsts) | (keys["row"] == _DELEGATE))
         counts = np.diff(np.searchsorted(shared, offsets))
-        senders = parcels["portion"].to_numpy()[counts > 0]
-        return pa.Table.from_batches([_parcels(bucket, senders, _SENT, answers, offsets_of(counts[counts > 0]))])
+        senders, bounds = parcels["portion"].to_numpy()[counts > 0], offsets_of(counts[counts > 0])
+        return pa.Table.from_batches([_parcels(bucket, senders, _SENT, keys.take(shared), bounds)])
 
     def _receive(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         def records(kind: int, record_type: np.dtype) -> np.ndarray:
@@ -113,15 +113,13 @@ class KeyExchange:
         occurrences = np.concatenate([answers.compress(answers["row"] != _DELEGATE), held])
         return records(_DOCUMENTS, self.document_type), occurrences
 
-    def _tally(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each record's key number; and per key its first record, whether it has more, and its combined value."""
-        numbers, firsts = number_distinct(keys["key"])
-        later = np.ones(len(keys), bool)
-        later[firsts] = False
-        totals, repeated = keys["value"][firsts], np.zeros(len(firsts), bool)
-        self.combine.at(totals, numbers[later], keys["value"][later])
-        repeated[numbers[later]] = True
-        return numbers, firsts, repeated, totals
+    def _combine_into_firsts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each key's first record the value of all; return the places of the others, and of their firsts."""
+        repeats, firsts = find_repeats(keys["key"])
+        totals = keys["value"].copy()
+        self.combine.at(totals, firsts, totals[repeats])
+        keys["value"] = totals
+        return repeats, firsts
 
 
 def records_of(record_type: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -132,36 +130,41 @@ def records_of(record_type: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def _extract_in_blocks(batch: pa.RecordBatch, extract: Callable[[pa.RecordBatch], Occurrences]) -> Occurrences:
+    blocks = []
+    for start, count in portions(batch["text"], CACHED_BYTES):
+        blocks.append(extract(batch.slice(start, count)))
+        blocks[-1].keys["row"] += start
+    joined = (np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype) for parts in zip(*blocks))
+    return Occurrences(*joined)
+
+
+def _marked(size: int, *places: np.ndarray) -> np.ndarray:
+    marks = np.zeros(size, bool)
+    marks[np.concatenate(places)] = True
+    return marks
+
+
 def _parcels(
-    bucket: np.ndarray | int, portion: np.ndarray | int, kind: int, records: np.ndarray, offsets: np.ndarray
+    bucket: np.ndarray | int, portion: np.ndarray | int, kind: int, records: np.ndarray, offsets: Sequence[int]
 ) -> pa.RecordBatch:
-    width, count = records.dtype.itemsize, len(offsets) - 1
-    by_record, content = records.view(np.uint8).reshape(-1, width), np.empty(records.nbytes, np.uint8)
-    for byte, places in enumerate(_byte_places(offsets, width)):
-        content[places] = by_record[:, byte]
+    """A parcel holds the first bytes of all its records, then all second bytes, and so on, which compresses well."""
+    by_byte = records.view(np.uint8).reshape(-1, records.dtype.itemsize).T
+    contents = pa.array([by_byte[:, start:end].copy().tobytes() for start, end in pairwise(offsets)], pa.binary())
     return pa.record_batch(
         {
-            "bucket": np.full(count, bucket, np.int64),
-            "portion": np.full(count, portion, np.int64),
-            "kind": np.full(count, kind, np.int8),
-            "content": binary_column(content, offsets * width),
+            "bucket": np.full(len(contents), bucket, np.int64),
+            "portion": np.full(len(contents), portion, np.int64),
+            "kind": np.full(len(contents), kind, np.int8),
+            "content": contents,
         }
     )
 
 
 def _unpack(contents: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of some parcels, and the offsets at which each parcel's begin."""
     content, bounds = binary_parts(contents)
-    width = record_type.itemsize
-    by_byte = np.empty((width, len(content) // width), np.uint8)
-    for byte, places in enumerate(_byte_places(bounds // width, width)):
-        by_byte[byte] = content[places]
-    return np.ascontiguousarray(by_byte.T).reshape(-1).view(record_type), bounds // width
-
-
-def _byte_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Where each byte of the records lies: a parcel has all first bytes, then all second ones, so it compresses."""
-    lengths = np.diff(offsets)
-    places, stride = ranges(offsets[:-1] * width, lengths), np.repeat(lengths, lengths)
-    for _ in range(width):
-        yield places
-        places += stride
+    width, records = record_type.itemsize, np.empty_like(content)
+    for start, end in pairwise(bounds.tolist()):
+        records[start:end].reshape(-1, width)[:] = content[start:end].reshape(width, -1).T
+    return records.view(record_type), bounds // width
