@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.llm.arrays import list_column, mix, number_distinct, offsets_of, owners, ranges
+from phrasemill.llm.arrays import find_repeats, list_column, mix, offsets_of, owners, ranges
 from phrasemill.llm.components import connected_components
 from phrasemill.llm.frames import ids_and_texts, text_bytes, unused_name
 from phrasemill.llm.shared_keys import KeyExchange, Occurrences, records_of
@@ -34,7 +34,7 @@ from phrasemill.storage.scratch import Intermediates, materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# The most prefix matches that a document may ask for, and so the depth to which all prefixes are indexed.
+# The most prefix matches that a document may ask for.
 MAX_MATCHES = 8
 
 # Documents whose prefix holds a shingle with more documents than this are first tried against one leader.
@@ -153,28 +153,30 @@ class _Join:
         return votes.agg(F.mode("other_id", deterministic=True).alias("other_id")).where("doc_id != other_id")
 
     def candidates(self, sets: DataFrame, scratch: Intermediates) -> DataFrame:
-        """The pairs of different ``crowd`` whose prefixes share as many tokens as the larger set asks for."""
+        """The pairs of different ``crowd`` whose prefixes share as many tokens as both sets ask for."""
         postings = scratch.materialize(self._postings(sets, "crowd"))
         lists = (
             postings.groupBy("token", "crowd")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("token")
             .agg(
                 F.max_by("crowd", "count").alias("main_crowd"),
+                F.min("size").alias("least_size"),
                 F.ceil(F.sum("count") / TILE).alias("rows"),
                 F.ceil((F.sum("count") - F.max("count")) / TILE).alias("columns"),
             )
         )
         # Every pair has a member outside its list's largest crowd. A list without such a member is done with.
-        mixed = scratch.materialize(postings.join(scratch.materialize(lists.where("columns > 0")), "token"))
+        mixed = postings.join(scratch.materialize(lists.where("columns > 0")), "token")
+        hopeful = self._similar(F.col("remaining") + F.col("matches") - 1, F.col("size"), F.col("least_size"))
+        mixed = scratch.materialize(mixed.where(hopeful))
         one = _tiled(mixed, own="row", every="column").alias("one")
         other = _tiled(mixed.where("crowd != main_crowd"), own="column", every="row").alias("other")
 
         def both(name: str) -> tuple[Column, Column]:
             return F.col(f"one.{name}"), F.col(f"other.{name}")
 
-        wishes = (F.struct(f"{side}.size", f"{side}.matches") for side in ("one", "other"))
-        matches, sizes = F.greatest(*wishes)["matches"], both("size")
+        matches, sizes = F.least(*both("matches")), both("size")
         hits = one.join(other, ["token", "row", "column"]).where(
             F.expr("one.crowd != other.crowd AND (one.crowd = one.main_crowd OR one.doc_id > other.doc_id)")
             & self._similar(F.least(*both("shared")), *sizes)
@@ -203,11 +205,11 @@ class _Join:
         return common * self.threshold.denominator >= (size + other_size - common) * self.threshold.numerator
 
     def _postings(self, sets: DataFrame, *carried: str) -> DataFrame:
-        """A row per token of each longest prefix. ``remaining`` counts the set's tokens from that one on."""
+        """A row per token of each set's prefix. ``remaining`` counts the set's tokens from that one on."""
         shared = F.size("tokens").cast("bigint")
         top, bottom = self.threshold.as_integer_ratio()
         least_overlap = F.expr(f"(size * {top} + {bottom - 1}) div {bottom}")
-        prefix = F.slice("tokens", 1, (shared - least_overlap + MAX_MATCHES).cast("int"))
+        prefix = F.slice("tokens", 1, (shared - least_overlap + F.col("matches")).cast("int"))
         postings = sets.select(
             "doc_id", "size", "matches", *carried, shared.alias("shared"), F.posexplode(prefix).alias("place", "token")
         )
@@ -219,16 +221,17 @@ class _Join:
         counts = words.counts() - widths + (widths > 0)
         starts, row = ranges(words.offsets[:-1], counts), owners(counts)
         hashes = span_hashes(words.hashes(), starts, starts + widths[row])
-        _, distinct = number_distinct(hashes + row.view(np.uint64))
-        hashes, row = hashes[distinct], row[distinct]
+        repeats, _ = find_repeats(hashes + row.view(np.uint64))
+        sizes = counts - np.bincount(row[repeats], minlength=len(batch))
+        hashes, row = np.delete(hashes, repeats), owners(sizes)
 
         digests = np.zeros(len(batch), np.uint64)
-        np.add.at(digests, row, hashes)
+        digests[sizes > 0] = np.add.reduceat(hashes, offsets_of(sizes)[:-1][sizes > 0])
         documents = records_of(
             _EXCHANGE.document_type,
             doc_id=batch["doc_id"].fill_null(0).to_numpy(),
             no_id=batch["doc_id"].is_null().to_numpy(zero_copy_only=False),
-            size=np.bincount(row, minlength=len(batch)),
+            size=sizes,
             digest=digests,
         )
         keys = hashes >> (64 - _HASH_BITS)
@@ -240,9 +243,11 @@ class _Join:
         can_link = self._similar(shared, sizes, shared) & (shared > 0) & ~documents["no_id"]
         shingles = shingles.compress(can_link[shingles["row"]])
         tokens = _tokens(shingles["key"], shingles["value"])
-        order = np.lexsort((tokens, shingles["row"]))
+        order = np.argsort(tokens)
+        order = order[np.argsort(shingles["row"].astype(np.min_scalar_type(len(documents)))[order], kind="stable")]
         matches = np.zeros(len(documents), np.int64)
-        matches[can_link] = cheapest_matches(shingles["value"][order], shared[can_link], sizes[can_link], self.threshold)
+        frequencies = shingles["value"][order]
+        matches[can_link] = cheapest_matches(frequencies, shared[can_link], sizes[can_link], self.threshold)
         return pa.table(
             {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy()),
@@ -259,14 +264,17 @@ def cheapest_matches(frequencies: np.ndarray, shared: np.ndarray, sizes: np.ndar
 
     ``frequencies`` holds the ascending document frequencies of each set's ``shared`` shingles. Filtering costs a step
     per posting of the prefix. A candidate uses up as many postings as it needs matches, and costs a step per shingle.
+    Long posting lists come from near copies, so the prefix is taken to be that for a partner of the same size.
     """
-    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)[:, None]
-    matches = np.minimum(np.arange(1, MAX_MATCHES + 1), least_overlap)
+    top, bottom = threshold.as_integer_ratio()
+    sizes, starts = sizes[:, None], offsets_of(shared)[:-1, None]
+    matches = np.minimum(np.arange(1, MAX_MATCHES + 1), -(-sizes * top // bottom))
+    overlap = -(-2 * sizes * top // (top + bottom))
+    prefix = np.maximum(shared[:, None] - overlap + matches, 0)
     others_before = np.concatenate([[0], np.cumsum(frequencies - 1, dtype=np.float64)])
-    starts = offsets_of(shared)[:-1, None]
-    postings = others_before[starts + shared[:, None] - least_overlap + matches] - others_before[starts]
-    candidates = np.minimum.accumulate(postings / matches, axis=1)
-    return (postings + candidates * sizes[:, None]).argmin(axis=1) + 1
+    postings = others_before[starts + prefix] - others_before[starts]
+    costs = postings + np.minimum.accumulate(postings / matches, axis=1) * sizes
+    return np.where(costs == costs.min(axis=1, keepdims=True), matches, 0).max(axis=1)
 
 
 def _tokens(keys: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
