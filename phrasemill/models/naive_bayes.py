@@ -73,7 +73,7 @@ def explain_naive_bayes(
         )
         both_ends = F.transform(
             F.array(F.sort_array(terms)),
-            lambda rising: F.concat(strongest(F.reverse(rising), label, "for", 1), strongest(rising, label, "against", -1)),
+            lambda up: F.concat(strongest(F.reverse(up), label, "for", 1), strongest(up, label, "against", -1)),
         )
         return both_ends[0]
 

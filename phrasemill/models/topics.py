@@ -57,7 +57,8 @@ def write_topics(
     spark = comments.sparkSession
     ship_package(spark)
     with Intermediates(spark, "topics") as scratch:
-        counted = scratch.materialize(comments.select("id", "submission_id", vectors.entries("vector").alias("entries")))
+        entries = vectors.entries("vector").alias("entries")
+        counted = scratch.materialize(comments.select("id", "submission_id", entries))
         documents = vocabulary.entries.toArrow().sort_by("term_index")["documents"].to_numpy()
         emphasis = np.minimum(settings.full_weight_share * counted.count() / documents, 1) ** 2
         weights = _learn(_mini_batches(counted, settings, scratch), emphasis, settings)

@@ -31,10 +31,12 @@ FROM objects, json_tree(line) AS node WHERE node.fullkey <> '$' GROUP BY ALL"""
 DUMP_FIELD_CHECK = """
 WITH lines AS MATERIALIZED (
     SELECT dump_name, file_name, if(json_type(if(json_valid(line), line, NULL)) = 'OBJECT', line, NULL) AS object
-    FROM (SELECT 'comments' AS dump_name, * FROM comment_lines UNION ALL SELECT 'submissions', * FROM submission_lines)),
+    FROM (SELECT 'comments' AS dump_name, * FROM comment_lines
+          UNION ALL SELECT 'submissions', * FROM submission_lines)),
 files AS (SELECT dump_name, file_name, count(object) AS object_lines FROM lines GROUP BY ALL),
 expected AS (
-    SELECT 'comments' AS dump_name, unnest(['id', 'body', 'link_id', 'author_flair_text']) AS field_name, true AS is_text
+    SELECT 'comments' AS dump_name, unnest(['id', 'body', 'link_id', 'author_flair_text']) AS field_name,
+           true AS is_text
     UNION ALL SELECT 'comments', unnest(['created_utc', 'retrieved_on']), false
     UNION ALL SELECT 'submissions', unnest(['id', 'title', 'selftext']), true),
 found AS (

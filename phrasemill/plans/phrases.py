@@ -95,7 +95,7 @@ def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def comment_topics(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each comment's main topic with that topic's leading terms, learned from the count vectors of the latest fetches."""
+    """Each comment's main topic with its leading terms, learned from the count vectors of the latest fetches."""
     output = output_folder(spark, output)
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on", "link_id") as documents:
         vocabulary = fit_vocabulary(count_parsed_terms(documents), output)

@@ -63,7 +63,7 @@ def run_dump_scoring(spark: SparkSession, source: str, output: str, models: str)
 
 
 def model_refresh(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """For both labels, how the current and the retrained model do on the delivery's last week, and which is published."""
+    """For both labels, how the current and a retrained model do on the delivery's last week, and which is published."""
     archive = Archive(spark, tables)
     return refresh_models(archive, ArchivedDelivery(archive).lines, output_folder(spark, output))
 

@@ -97,7 +97,8 @@ def sentiment_explanations(spark: SparkSession, tables: str) -> DataFrame:
     """For every comment and both labels, the three terms that raise its baseline log odds most, and that lower them."""
     archive = Archive(spark, tables)
     model, vocabulary = _fit_baseline(archive)
-    explained = explain_naive_bayes(_count_vectors(archive, vocabulary), model, vocabulary, TASKS, REASONS_PER_DIRECTION)
+    counted = _count_vectors(archive, vocabulary)
+    explained = explain_naive_bayes(counted, model, vocabulary, TASKS, REASONS_PER_DIRECTION)
     reasons = latest_rows(explained.drop("vector")).select("id", F.inline("reasons"))
     named = reasons.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
     return named.select("id", "task", "direction", "place", "term", "occurrences", "contribution")

@@ -26,7 +26,8 @@ def _reasons(label: str) -> str:
     weights AS (SELECT term, ln((ones / sum(ones) OVER ()) / (zeros / sum(zeros) OVER ())) AS weight FROM counts)
     SELECT id, '{label}' AS task, if(weight > 0, 'for', 'against') AS direction,
            row_number() OVER (
-               PARTITION BY id, weight > 0 ORDER BY abs(tf * weight) DESC, sign(weight) * term_index DESC)::INT AS place,
+               PARTITION BY id, weight > 0
+               ORDER BY abs(tf * weight) DESC, sign(weight) * term_index DESC)::INT AS place,
            term, tf AS occurrences, tf * weight AS contribution
     FROM docs JOIN {cells("docs")} USING (doc) JOIN weights USING (term) JOIN vocab USING (term)
     WHERE weight <> 0 QUALIFY place <= 3)"""

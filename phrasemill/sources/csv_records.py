@@ -80,8 +80,8 @@ def _records_of_blocks(blocks: DataFrame, fields: int) -> DataFrame:
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Join lines into chunks, each in three parts of a ``first_id`` and a ``text``.
 
-    The ``head`` may belong to a record from an earlier chunk, and the ``tail`` may begin one that ends in a later chunk.
-    The ``middle`` is a block whatever the other chunks hold.
+    The ``head`` may belong to a record from an earlier chunk, and the ``tail`` may begin one that ends in a later
+    chunk. The ``middle`` is a block whatever the other chunks hold.
     """
 
     def part(name: str, first_id: Column) -> Column:

@@ -5,7 +5,6 @@ Where a key repeats within an object, its last value counts. Half a surrogate pa
 
 import json
 import re
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +64,8 @@ def count_field_types(lines: DataFrame) -> DataFrame:
     if refused.isEmpty():
         return found
     ship_package(lines.sparkSession)
-    more = refused.select(F.inline(F.udf(_fields_of, _FIELDS, useArrow=True)(F.make_valid_utf8("refused_line"))), "line_count")
+    fields_of = F.udf(_fields_of, _FIELDS, useArrow=True)
+    more = refused.select(F.inline(fields_of(F.make_valid_utf8("refused_line"))), "line_count")
     return found.union(more).groupBy("field_path", "json_type").agg(F.sum("line_count").alias("line_count"))
 
 
@@ -75,7 +75,8 @@ def check_fields(lines: DataFrame, expected: StructType) -> DataFrame:
     The finding is the first that applies of ``extra``, ``missing``, ``all_null``, ``mistyped`` and ``ok``. A string
     field expects strings, and a bigint field integers of 64 bits, quoted or not.
     """
-    # The parser gives every value as text. With a sign put at the start of each string, strings can be told from others.
+    # The parser gives every value as text. With a sign put at the start of each string, strings can be told from
+    # others.
     signed = F.regexp_replace("line", r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
     name, value = F.substr("key", F.lit(2)), F.col("value")
     numbers = [field.name for field in expected if field.dataType == LongType()]
@@ -151,7 +152,8 @@ def _outline(line: str) -> dict[str, Any]:
             if token in ("[", "{"):
                 open_values.append(value := [] if token == "[" else {})
             else:
-                value = _TYPE_BY_FIRST_CHARACTER.get(token[0]) or ("integer" if token.lstrip("-").isdigit() else "float")
+                number_type = "integer" if token.lstrip("-").isdigit() else "float"
+                value = _TYPE_BY_FIRST_CHARACTER.get(token[0], number_type)
             if key is None:
                 parent.append(value)
             else:

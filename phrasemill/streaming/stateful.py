@@ -84,7 +84,8 @@ class LatestComments(StreamJob):
 
 def _newest(fetches: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("retrieved_on", "score", "parsed"), "retrieved_on").alias("newest")
-    return fetches.groupBy("id").agg(newest, F.sum("rows_seen").alias("rows_seen")).select("id", "newest.*", "rows_seen")
+    per_comment = fetches.groupBy("id").agg(newest, F.sum("rows_seen").alias("rows_seen"))
+    return per_comment.select("id", "newest.*", "rows_seen")
 
 
 class RunningVocabulary(StreamJob):

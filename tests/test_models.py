@@ -244,7 +244,8 @@ def test_group_means_follow_the_ratings(spark, large_tables, query, group):
         SELECT {group}, avg((labeldjt IS NOT DISTINCT FROM 1)::INT), avg((labeldjt IS NOT DISTINCT FROM -1)::INT)
         FROM {LATEST_COMMENTS} JOIN comment_labels ON id = input_id GROUP BY ALL HAVING count(*) >= 30"""
     predicted = {row[0]: row[-2:] for row in rows_of(query(spark, large_tables))}
-    groups = np.array([(*shares, *predicted[key]) for key, *shares in sql_rows(statement, large_tables) if key in predicted])
+    rated = sql_rows(statement, large_tables)
+    groups = np.array([(*shares, *predicted[key]) for key, *shares in rated if key in predicted])
     assert len(groups) >= 10
     assert (np.corrcoef(groups.T).diagonal(2) >= 0.5).all()
 

@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from phrasemill.plans.ingest_sql import INGEST_LABELED_COMMENTS
 from phrasemill.plans.refresh import HELD_OUT_SECONDS, load_published, model_refresh, run_dump_scoring, run_refresh
 from phrasemill.plans.shared_sql import RATED_COMMENTS

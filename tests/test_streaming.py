@@ -75,7 +75,8 @@ def test_an_id_that_turns_hot_later_is_split_on_either_side(shuffling_spark, tmp
 
     monkeypatch.setattr(skew, "join_in_slices", recording)
     job = PairRatings(spark, f"{tmp_path}/job")
-    for rated, fetched in ((["fetched often"], ["rated often"]), (["rated often"] * 60_000, ["fetched often"] * 70_000)):
+    first, second = (["fetched often"], ["rated often"]), (["rated often"] * 60_000, ["fetched often"] * 70_000)
+    for rated, fetched in (first, second):
         assert not split
         query = job.start(land("comment_labels", "input_id", rated), land(COMMENTS, "id", fetched), availableNow=True)
         query.awaitTermination()
