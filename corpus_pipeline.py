@@ -17,7 +17,7 @@ from phrasemill.storage.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop documents that have no letters or are mostly in none of them."""
+    """Learn the languages that ``lang`` names, and drop documents without letters or mostly in none of them."""
     return LanguageModel.fit(docs).keep_known(docs)
 
 
