@@ -20,7 +20,6 @@ from phrasemill.storage.versions import VersionedFolder
 RANGE_BYTES = 2**18
 FAN_OUT = 64
 
-_SIDES = ("original", "replica")
 _NODES = "file string, offset bigint, digest binary"
 _LEAVES = f"{_NODES}, length bigint, record_id string, target_uri string"
 
@@ -83,38 +82,38 @@ class MerkleForest:
 def audit_replica(original: MerkleForest, replica: MerkleForest) -> DataFrame:
     """A row for each ``file`` and ``offset`` at which the replicas don't hold the same record; none if they are equal.
 
-    ``finding`` is ``changed``, ``missing`` (from the replica) or ``extra``. Records that lost or added bytes have pushed
-    to other offsets are missing at the old and extra at the new. The other columns are ``record_id``, ``target_uri``
-    and each side's ``length`` and ``digest``.
+    ``finding`` is ``changed``, ``missing`` (from the replica) or ``extra``. Records that lost or added bytes have
+    pushed to other offsets are missing at the old and extra at the new. The other columns are ``record_id``,
+    ``target_uri`` and each side's ``length`` and ``digest``.
     """
     if (original.range_bytes, original.fan_out) != (replica.range_bytes, replica.fan_out):
         raise ValueError("the trees were built with different ranges")
-    place = ["file", "offset"]
+    place, trees = ["file", "offset"], {"original": original, "replica": replica}
     with Intermediates(original.spark, "fixity") as scratch:
         differing = None
         for level in range(max(original.height, replica.height), -1, -1):
-            sides = (tree.level(level).withColumn("is_replica", F.lit(no == 1)) for no, tree in enumerate((original, replica)))
+            sides = (tree.level(level).withColumn("side", F.lit(side)) for side, tree in trees.items())
             nodes = DataFrame.unionByName(*sides)
             if differing is not None:
                 nodes = nodes.withColumn("parent", F.col("offset") - F.col("offset") % original.span(level + 1))
                 parents = scratch.materialize(differing.select("file", F.col("offset").alias("parent")))
                 nodes = nodes.join(parents, ["file", "parent"], "left_semi")
             details = F.struct(*(name for name in original.level(level).columns if name not in place))
-            by_side = (F.min(F.when(F.col("is_replica") == (side == "replica"), details)).alias(side) for side in _SIDES)
+            by_side = (F.min(F.when(F.col("side") == side, details)).alias(side) for side in trees)
             differing = nodes.groupBy(place).agg(*by_side).where("NOT original.digest <=> replica.digest")
         findings = differing.selectExpr(
             *place,
             "CASE WHEN replica IS NULL THEN 'missing' WHEN original IS NULL THEN 'extra' ELSE 'changed' END AS finding",
             *(f"coalesce(original.{name}, replica.{name}) AS {name}" for name in ("record_id", "target_uri")),
-            *(f"{side}.length AS {side}_length" for side in _SIDES),
-            *(f"lower(hex({side}.digest)) AS {side}_digest" for side in _SIDES),
+            *(f"{side}.length AS {side}_length" for side in trees),
+            *(f"lower(hex({side}.digest)) AS {side}_digest" for side in trees),
         )
         return materialize(findings, "fixity-findings")
 
 
 def _parents(nodes: DataFrame, span: int) -> DataFrame:
     children = F.array_sort(F.collect_list(F.struct("offset", "digest")))
-    listing = F.array_join(F.transform(children, lambda child: F.concat_ws(":", child.offset, F.hex(child.digest))), " ")
+    listing = F.array_join(F.transform(children, lambda node: F.concat_ws(":", node.offset, F.hex(node.digest))), " ")
     ranges = nodes.groupBy("file", (F.col("offset") - F.col("offset") % span).alias("start"))
     return ranges.agg(F.unhex(F.sha2(listing, 256)).alias("digest")).withColumnRenamed("start", "offset")
 

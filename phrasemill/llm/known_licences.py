@@ -22,7 +22,8 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 """
 
 _ISC_GRANT = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"""
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted"""
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 _ISC_DISCLAIMER = """.
 
@@ -125,7 +126,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
     rows = list(TEXTS.items())
     for licence, other_names in NAMES.items():
         names = (licence, f"{licence} License", *other_names)
-        rows += [(licence, f"{label}: {name}") for label, name in product(("SPDX-License-Identifier", "License"), names)]
+        rows += [(licence, " ".join(words)) for words in product(("SPDX-License-Identifier:", "License:"), names)]
         rows += [(licence, " ".join(words)) for words in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, names)]
         if licence in TEXTS:
             rows += [(licence, f"{article} {name}\n{TEXTS[licence]}") for article, name in product(("", "The"), names)]

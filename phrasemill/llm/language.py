@@ -42,11 +42,12 @@ SHARE_TOLERANCE = 1e-3
 
 _PORTION_BYTES = 4 * 2**20
 _LANGUAGES_HELD_BY_A_TASK = 16
+_MIXTURE = "array<struct<language string, share double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_odds[language, cell]`` compares a language's n-grams with uniform ones; ``log_priors`` follow text sizes."""
+    """``log_odds[language, cell]`` compares a language's n-grams with uniform ones; ``log_priors`` follow its size."""
 
     languages: tuple[str, ...]
     log_odds: np.ndarray
@@ -84,7 +85,7 @@ class LanguageModel:
         identify = column_function(
             documents.sparkSession,
             lambda: shared.value._identify,
-            "lang_pred string, score double, unknown_share double, languages array<struct<language string, share double>>",
+            f"lang_pred string, score double, unknown_share double, languages {_MIXTURE}",
             # The work arrays hold a value per word and language.
             size=_PORTION_BYTES * 8 // max(8, len(self.languages)),
         )
@@ -150,7 +151,7 @@ def _mixtures(evidence: np.ndarray, lengths: np.ndarray, log_priors: np.ndarray)
 
 
 def estimate_shares(likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximization for many documents: the shares of their ``allowed`` languages, and their log-likelihoods.
+    """Expectation-maximization for many documents: the shares of their ``allowed`` languages, and log-likelihoods.
 
     Each document stops when its own shares have settled, so its result doesn't depend on the others.
     """

@@ -89,7 +89,7 @@ def best_paths(trie: PieceTrie, words: pa.BinaryArray) -> BestPaths:
 
 
 class WordLattices:
-    """The lattices of some words after the forward pass. All start at node 0; other nodes are numbered by their byte."""
+    """The lattices of some words after the forward pass. All start at node 0; other nodes are numbered by byte."""
 
     def __init__(self, trie: PieceTrie, words: pa.BinaryArray):
         data, self._bounds = binary_parts(words)

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a list of the most similar ones found so far. In each pass it travels to some meeting places: its own,
-those of its neighbours, and a few cells cut by random hyperplanes, which also give the first lists. All vectors at a
-place are compared, so neighbours of neighbours meet, and each keeps the best that it is offered. A list that is full of
-links above the threshold is saturated and gets longer. An audit compares a sample's links with brute force, and the
+Every vector keeps a list of the most similar ones found so far. In each pass it travels to some meeting places: its
+own, those of its neighbours, and a few cells cut by random hyperplanes, which also give the first lists. All vectors at
+a place are compared, so neighbours of neighbours meet, and each keeps the best that it is offered. A list that is full
+of links above the threshold is saturated and gets longer. An audit compares a sample's links with brute force, and the
 passes end when no list is saturated, hardly any link is new, and the audited recall has reached its target.
 """
 
@@ -67,9 +67,9 @@ def near_duplicate_vectors(
     """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and the ``audited_recall`` of the whole run.
 
     Vectors of the same label and length link if their cosine, in double precision, is ``threshold`` or more; no other
-    pair ever does. ``component_id`` is the smallest id reachable over links, and ``kept`` says that it is the row's own.
-    The audit searches all rows for each of up to ``audit_size`` vectors, and takes the mean share of their links that
-    was found. If ``target_recall`` is out of reach, the job fails.
+    pair ever does. ``component_id`` is the smallest id reachable over links, and ``kept`` says that it is the row's
+    own. The audit searches all rows for each of up to ``audit_size`` vectors, and takes the mean share of their links
+    that was found. If ``target_recall`` is out of reach, the job fails.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Equal vectors are searched once and always link, as do repeated rows. Ties in similarity
@@ -88,9 +88,10 @@ def near_duplicate_vectors(
 
     with stored_steps(embeddings.sparkSession, "neighbours") as scratch:
         family = F.first(F.xxhash64("label", F.size("vector"))).alias("family")
+        vector = F.first("vector").alias("vector")
         alike = rows.where("key IS NOT NULL").groupBy("key")
         distinct = scratch.materialize(
-            alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("rows"), family, F.first("vector").alias("vector"))
+            alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("rows"), family, vector)
             # Ids that repeat could not tell the distinct vectors apart.
             .withColumn("id", F.xxhash64("first_id", "key"))
         )
@@ -108,7 +109,7 @@ def near_duplicate_vectors(
         verdicts = (
             own.join(linked_rows, "near", "left")
             .join(components, "node", "left")
-            .selectExpr("key", "rows - 1 + coalesce(linked_rows, 0) AS n_links", "coalesce(component, node) AS smallest")
+            .selectExpr("key", "rows - 1 + nvl(linked_rows, 0) AS n_links", "nvl(component, node) AS smallest")
         )
         judged = join_lookup(rows.select("vec_id", "key"), scratch.materialize(verdicts), "key", "left").select(
             "vec_id",
@@ -146,7 +147,8 @@ class _Descent:
     def true_links(self, nodes: DataFrame, audit_size: int) -> DataFrame:
         """By brute force, the number of links of each sampled vector that has any."""
         sample = nodes.orderBy("id").limit(audit_size).select("id", "family", "unit").toArrow()
-        search = partial(_count_links, sample=nodes.sparkSession.sparkContext.broadcast(sample), threshold=self.threshold)
+        shared = nodes.sparkSession.sparkContext.broadcast(sample)
+        search = partial(_count_links, sample=shared, threshold=self.threshold)
         counts = map_batches(nodes, search, "id bigint, true_links bigint").groupBy("id")
         return self.scratch.materialize(counts.agg(F.sum("true_links").alias("true_links")))
 
@@ -183,12 +185,12 @@ class _Descent:
         # Only a vector with more links than a slice holds needs to meet the other slices.
         met = F.explode(F.expr(f"if(capacity > {SLICE}, sequence(0, slices - 1), array(slice))"))
         visits = visits.withColumn("met", met).withColumns(
-            {"tile": F.xxhash64("place", F.least("slice", "met"), F.greatest("slice", "met")), "side": F.expr("sign(slice - met)")}
+            {"tile": F.expr("xxhash64(place, least(slice, met), slice + met)"), "side": F.expr("sign(slice - met)")}
         )
 
         visited = NEIGHBOUR_VISITS + CELL_VISITS + 1
         buckets = F.lit(bucket_count(spark, visited * state.volume, _VALUES_PER_BUCKET))
-        visits = visits.select("id", "unit", "floor", "capacity", "tile", "side", F.pmod("tile", buckets).alias("bucket"))
+        visits = visits.drop("place", "slices", "slice", "met").withColumn("bucket", F.pmod("tile", buckets))
         offers = map_groups(visits, "bucket", _compare, _OFFERS)
         received = graph.unionByName(offers, allowMissingColumns=True).withColumn("bucket", F.pmod("id", buckets))
         return map_groups(received, "bucket", partial(_keep_best, threshold=self.threshold), _GRAPH)
@@ -291,7 +293,8 @@ def _count_links(batches: Iterator[pa.RecordBatch], sample: Broadcast, threshold
     query_ids, query_families = queries["id"].to_numpy(), queries["family"].to_numpy()
     of_family = {query_families[rows.start]: (rows, units) for rows, units in _matrices(queries, "family")}
     counts = np.zeros(len(queries), np.int64)
-    for block in (batch.slice(start, SLICE).sort_by("family") for batch in batches for start in range(0, len(batch), SLICE)):
+    blocks = (batch.slice(start, SLICE) for batch in batches for start in range(0, len(batch), SLICE))
+    for block in (block.sort_by("family") for block in blocks):
         ids, families = block["id"].to_numpy(), block["family"].to_numpy()
         for rows, units in _matrices(block, "family"):
             if families[rows.start] in of_family:

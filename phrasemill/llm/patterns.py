@@ -29,7 +29,8 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
     left, repeats = histogram.tolist(), Counter()
     used = np.flatnonzero(fitted)
     rounded_down = [(place, int(fitted[place])) for place in used[np.argsort(-fitted[used], kind="stable")]]
-    rounded_up = [(place, 1) for place in used[np.argsort(-(fitted[used] % 1), kind="stable")] if fitted[place] % 1 >= 0.5]
+    fractions = fitted % 1
+    rounded_up = [(place, 1) for place in used[np.argsort(-fractions[used], kind="stable")] if fractions[place] >= 0.5]
     for place, wanted in rounded_down + rounded_up:
         lengths = tuple(length for length in candidates[:, place].tolist() if length)
         possible = min(wanted, *(left[length] // lengths.count(length) for length in lengths))
@@ -98,7 +99,8 @@ def best_fit(histogram: list[int]) -> list[Pattern]:
             each = min(room // length, waiting)
             filled = min(pattern.repeats, waiting // each)
             waiting -= filled * each
-            insort(by_room, (room - each * length, Pattern(filled, pattern.lengths + Counter({length: each}))), key=_room)
+            fuller = Pattern(filled, pattern.lengths + Counter({length: each}))
+            insort(by_room, (room - each * length, fuller), key=_room)
             if filled < pattern.repeats:
                 insort(by_room, (room, Pattern(pattern.repeats - filled, pattern.lengths)), key=_room)
     return [pattern for _, pattern in by_room if pattern.lengths]

@@ -40,7 +40,7 @@ def cut_into_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """A row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit values.
+    """A row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (32-bit, little-endian).
 
     A document is its token ids and then ``end_id``. Only one of over ``max_tokens`` is cut, into full pieces and a
     rest. ``tokenizer_file`` is a ``tokenizers`` file on the submitting machine. If that tokenizer drops white space and

@@ -2,7 +2,8 @@
 
 Recompression (Jeż, 2015) rewrites a text level by level. First each run of equal symbols becomes one symbol. Then the
 alphabet is split into left and right symbols, and each left symbol that precedes a right one is merged with it. A new
-symbol is named by a hash of its parts, and the split is a hash bit too, so all tasks agree on both without a dictionary.
+symbol is named by a hash of its parts, and the split is a hash bit too, so all tasks agree on both without a
+dictionary.
 
 Equal stretches of text are rewritten alike, except near their ends. A window's *core* is what is left when each step
 gives up the outermost symbols that might merge with something outside. Equal windows have equal cores at every level,
@@ -16,7 +17,8 @@ import numpy as np
 from phrasemill.llm.arrays import mix, run_heads
 from phrasemill.llm.words import MULTIPLIERS
 
-# A core with no more symbols than this is not compressed further. The longest of a few symbols is rarely a common phrase.
+# A core with no more symbols than this is not compressed further. The longest of a few symbols is rarely a common
+# phrase.
 LAST_CORE_SYMBOLS = 8
 
 

@@ -52,7 +52,8 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     def add_ones(totals: Column, counts: Column) -> Column:
         return F.transform(
-            totals, lambda total, bit: total + _shift("right", F.get(counts, bit % 8), bit.bitwiseAND(56)).bitwiseAND(255)
+            totals,
+            lambda total, bit: total + _shift("right", F.get(counts, bit % 8), bit - bit % 8).bitwiseAND(255),
         )
 
     def vote(hashes: Column) -> Column:

@@ -45,7 +45,8 @@ WINDOW_WORDS = 50
 # About how much text one anchor stands for, per word of the window.
 _BYTES_PER_ANCHOR_AND_WORD = 1
 
-# A key belongs to the windows that start at the words from "start" up to "end". Its value is the smallest id that has it.
+# A key belongs to the windows that start at the words from "start" up to "end". Its value is the smallest id that has
+# it.
 _EXCHANGE = KeyExchange(
     document_type=np.dtype([("doc_id", "i8"), ("text_hash", "i8")]),
     key_type=np.dtype([("key", "u8"), ("value", "i8"), ("row", "i4"), ("start", "i4"), ("end", "i4")]),
@@ -59,7 +60,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Every row with the repeated words cut from its text, and ``n_words`` and ``n_removed`` added or replaced.
 
-    A removed passage takes the white space after it along. All other bytes stay, so a text without repeats is unchanged.
+    A removed passage takes the white space after it along. All other bytes stay, so a text without repeats is
+    unchanged.
     """
     spans = repeated_spans(documents, window_words, id_column, text_column)
     found, kept = unused_name(documents, "spans"), unused_name(documents, "kept")

@@ -109,7 +109,7 @@ def judge_urls(
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    """After the first ``://``: the text up to ``/``, ``?`` or ``#`` with A-Z lower-cased, and on up to ``?`` or ``#``."""
+    """After the first ``://``: up to ``/``, ``?`` or ``#`` with A-Z lower-cased, and then up to ``?`` or ``#``."""
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 

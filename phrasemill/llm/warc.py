@@ -18,6 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from phrasemill.llm.tasks import PORTION_BYTES, map_batches
 from phrasemill.operators.partitioning import shuffle_partitions
@@ -28,6 +30,8 @@ from phrasemill.storage.scratch import materialize
 FILE_BYTES = 2**30
 SPLIT_BYTES = 64 * 2**20
 
+RECORDS = "file string, offset bigint, stored binary, record_id string, target_uri string"
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.\d\r\n")
 _END_OF_BLOCK = b"\r\n\r\n"
@@ -45,7 +49,7 @@ def write_warc(
     url_column: str = "url",
     content_column: str = "html",
 ) -> DataFrame:
-    """Write a ``resource`` record per row into the new ``folder``; return each ``file`` with its ``records`` and ``bytes``.
+    """Write a ``resource`` record per row into the new ``folder``; list each ``file``, its ``records`` and ``bytes``.
 
     Each record is a gzip member of its own. A null URL is written as ``about:blank`` and null content as empty.
     A record's id is derived from the row's three columns, so a repeated row gives the same record again. Other columns
@@ -57,7 +61,7 @@ def write_warc(
     files.make_folder(spark, folder)
     address = files.qualified(spark, folder)
 
-    rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(content_column).alias("body"))
+    rows = pages.select(id_column, url_column, content_column).toDF("id", "url", "body")
     body = F.coalesce(F.col("body").cast("binary"), F.lit(b""))
     name = F.md5(F.concat_ws(" ", "id", "url", F.xxhash64(body)))
     header = F.format_string(
@@ -92,10 +96,10 @@ def write_warc(
 def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Of each record in the ``.warc`` and ``.warc.gz`` files under ``folder``: its place, its bytes and two headers.
 
-    The columns are ``file`` (relative to the folder), ``offset``, ``stored``, ``record_id`` and ``target_uri``. A record
-    runs from its version line, or the gzip member that starts with one, up to the next. No stated length is trusted, so
-    damage affects one record only, and every byte of a file belongs to exactly one. Unreadable headers are null. An
-    empty file has no record. In an uncompressed file, an archived WARC file counts as further records.
+    The columns are ``file`` (relative to the folder), ``offset``, ``stored``, ``record_id`` and ``target_uri``. A
+    record runs from its version line, or the gzip member that starts with one, up to the next. No stated length is
+    trusted, so damage affects one record only, and every byte of a file belongs to exactly one. Unreadable headers are
+    null. An empty file has no record. In an uncompressed file, an archived WARC file counts as further records.
     """
     address = files.qualified(spark, folder)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
@@ -103,9 +107,7 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
         F.substring("path", len(address) + 2, 2**16).alias("file"),
         F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))).alias("start"),
     )
-    columns = pa.schema(
-        {"file": pa.string(), "offset": pa.int64(), "stored": pa.binary(), "record_id": pa.string(), "target_uri": pa.string()}
-    )
+    columns = pa.struct(to_arrow_schema(StructType.fromDDL(RECORDS)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(address)
@@ -114,10 +116,9 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
             with store.open_input_file(f"{root}/{file}") as source:
                 for records in _split_records(source, start, start + split_bytes, file.endswith(".gz")):
                     rows = [(file, offset, stored, *_headers(stored)) for offset, stored in records]
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, columns))
 
-    schema = "file string, offset bigint, stored binary, record_id string, target_uri string"
-    return map_batches(splits.repartition(shuffle_partitions(spark)), read, schema)
+    return map_batches(splits.repartition(shuffle_partitions(spark)), read, RECORDS)
 
 
 def open_folder(address: str) -> tuple[FileSystem, str]:
@@ -146,7 +147,8 @@ def _beginnings(source: pa.NativeFile, start: int, end: int, compressed: bool) -
     marker = _GZIP_MAGIC if compressed else b"WARC/"
     at = data.find(marker, start - first)
     while 0 <= at < end - first:
-        if (compressed or data.endswith(_END_OF_BLOCK, 0, at)) and _VERSION.match(_opening(data[at : at + _PROBE_BYTES], 16)):
+        in_place = compressed or data.endswith(_END_OF_BLOCK, 0, at)
+        if in_place and _VERSION.match(_opening(data[at : at + _PROBE_BYTES], 16)):
             yield first + at
         at = data.find(marker, at + 1)
 

@@ -62,7 +62,8 @@ class Words:
             return hashes
 
         stretches = len(self.data) // CACHED_BYTES + 1
-        return np.concatenate([*map(whole, np.array_split(self.starts, stretches), np.array_split(self.ends, stretches))])
+        starts, ends = np.array_split(self.starts, stretches), np.array_split(self.ends, stretches)
+        return np.concatenate(list(map(whole, starts, ends)))
 
 
 def span_hashes(

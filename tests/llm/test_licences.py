@@ -40,7 +40,8 @@ def test_notices_are_found_on_any_line_of_a_long_text(spark):
 
 
 def test_odd_rows_against_the_callers_own_licences(spark):
-    own = table_of(spark, [("B", "Use it."), ("A", "use  IT"), ("C", None), ("D", "..."), (None, "x")], "licence string, text string")
+    texts = [("B", "Use it."), ("A", "use  IT"), ("C", None), ("D", "..."), (None, "x")]
+    own = table_of(spark, texts, "licence string, text string")
     rows = [(None, "Use it"), (1, "use\nit!"), (1, "use\nit!"), (2, None), (3, ""), (4, "Copyright 2020 Example")]
     documents = table_of(spark, [(*row, 0, None) for row in rows], f"{DOCUMENTS}, digest int, licence string")
     digest = hashlib.sha256(b"use it").hexdigest()

@@ -16,7 +16,8 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch):
     chance = np.random.default_rng(5)
     centres = chance.standard_normal((900, 24))
     around = [centres[:150].repeat(3, 0), centres[[150]].repeat(300, 0)]
-    vectors = np.vstack([centres, *(near + noise * chance.standard_normal(near.shape) for near, noise in zip(around, (0.14, 0.03)))])
+    scattered = [near + noise * chance.standard_normal(near.shape) for near, noise in zip(around, (0.14, 0.03))]
+    vectors = np.vstack([centres, *scattered])
     vectors = np.vstack([vectors, vectors[-310:-290], 3 * vectors[:5]])
     labels = (chance.random(len(vectors)) < 0.2).astype(int)
 
@@ -38,7 +39,8 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch):
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     lonely = [(no, vector, 1) for no, vector in enumerate(unusable * 2, 100)]
-    lonely += [(None, [1.0, 0.0], 1), (20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0], 1)]
+    lonely += [(None, [1.0, 0.0], 1), (20, [1.0, 0.0], None), (21, [1.0, 0.0], None)]
+    lonely += [(22, [1.0, 0.0], 2), (23, [1.0], 1)]
     linked = [(3, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (2, [1e300, 1e299], 1), (4, [1e-300, 0.0], 1)]
     embeddings = table_of(spark, [(*row, "x") for row in lonely + linked], f"{EMBEDDINGS}, key string")
     assert_same_rows(

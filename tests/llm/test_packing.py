@@ -32,7 +32,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizers, name, word_by_
     tokenizer, expected = Tokenizer.from_file(str(tokenizers / name)), []
     for doc_id, text in documents:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 9], "<u4")
-        expected += [(doc_id, at // 64, at, len(ids[at : at + 64]), ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
+        for number, piece in enumerate(np.split(ids, range(64, len(ids), 64))):
+            expected.append((doc_id, number, 64 * number, len(piece), piece.tobytes()))
     table = table_of(spark, [(*row, "x") for row in documents], f"{DOCUMENTS}, length string")
     assert_same_rows(cut_into_pieces(table, str(tokenizers / name), 9, 64, word_by_word), expected)
 
@@ -58,7 +59,7 @@ def test_least_squares_finds_a_packing_that_best_fit_misses():
 def test_a_plan_has_room_for_exactly_the_histogram(pieces, mean):
     lengths = np.random.default_rng(1).geometric(1 / mean, pieces).clip(max=256)
     plan = plan_patterns(np.bincount(lengths, minlength=257))
-    room = sum((Counter({length: repeats * each for length, each in held.items()}) for repeats, held in plan), Counter())
+    room = sum((Counter({size: repeats * each for size, each in held.items()}) for repeats, held in plan), Counter())
     assert room == Counter(lengths.tolist())
     assert all(sum(held.elements()) <= 256 for _, held in plan)
     assert sum(repeats for repeats, _ in plan) <= 1.01 * lengths.sum() / 256 + 1
@@ -67,7 +68,8 @@ def test_a_plan_has_room_for_exactly_the_histogram(pieces, mean):
 def test_sequences_give_back_every_piece(spark, tokenizers):
     chance = random.Random(10)
     texts = [" ".join(prose(chance, chance.randrange(14), 90)) for _ in range(400)] + ["the same"] * 200 + TEXTS
-    pieces = cut_into_pieces(table_of(spark, enumerate(texts), DOCUMENTS), str(tokenizers / WORD_TOKENIZER), 0, 64, True)
+    documents = table_of(spark, enumerate(texts), DOCUMENTS)
+    pieces = cut_into_pieces(documents, str(tokenizers / WORD_TOKENIZER), 0, 64, word_by_word=True)
     packed = pack_pieces(pieces, 64)
     assert_gapless(packed, 64)
     assert rows_of(packed.drop("sequence_id", "offset")) == rows_of(pieces)

@@ -12,7 +12,8 @@ from phrasemill.llm.segmentation import PieceModel
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS
 from tests.support import rows_of, table_of
 
-TEXTS = ["The unbelievable tokenizers.", "  indented\n\tcode  ", "Größe naïve 東京 ᚠᚢ", "the the the", "a", *ODD_TEXTS[1:]]
+TEXTS = ["The unbelievable tokenizers.", "  indented\n\tcode  ", "Größe naïve 東京 ᚠᚢ", "the the the", "a"]
+TEXTS += ODD_TEXTS[1:]
 
 
 @pytest.fixture(scope="module")

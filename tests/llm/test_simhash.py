@@ -42,7 +42,8 @@ def test_likeness_falls_with_the_share_of_changed_words(spark):
     chance = random.Random(7)
     words = prose(chance, 1_000)
     pairs = [(cut, " ".join(words), " ".join(prose(chance, cut) + words[cut:])) for cut in (0, 10, 300, 1_000)]
-    scored = table_of(spark, pairs, "cut int, a string, b string").select("cut", likeness(*map(simhash, map(F.col, "ab"))))
+    score = likeness(simhash(F.col("a")), simhash(F.col("b")))
+    scored = table_of(spark, pairs, "cut int, a string, b string").select("cut", score)
     same, close, related, unrelated = (score for _, score in sorted(rows_of(scored)))
     assert 1 == same >= close > 0.9 > related > 0.65 > unrelated
 

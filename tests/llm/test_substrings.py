@@ -36,7 +36,8 @@ def test_exactly_the_words_of_earlier_windows_go(spark, width):
     passages = [prose(chance, size) for size in (49, 50, 51, 130)] + [["la"] * 70, ["tick", "tock"] * 45]
 
     def text():
-        parts = (chance.choice(passages)[chance.choice([0, 0, 1, 20]) :] + prose(chance, chance.randrange(9)) for _ in "ab")
+        copied = (chance.choice(passages)[chance.choice([0, 0, 1, 20]) :] for _ in range(2))
+        parts = (passage + prose(chance, chance.randrange(9)) for passage in copied)
         return "".join(word + chance.choice([" ", " ", "\n", " \t"]) for part in parts for word in part)
 
     long = prose(chance, 300_000)
@@ -57,7 +58,8 @@ def test_exactly_the_words_of_earlier_windows_go(spark, width):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "a b c"), (2, "x\na b\tc  y"), (2, "a c"), (3, None)]
-    documents = table_of(spark, [(*row, None, "k", "n") for row in rows], f"{DOCUMENTS}, spans int, kept string, n_words string")
+    columns = f"{DOCUMENTS}, spans int, kept string, n_words string"
+    documents = table_of(spark, [(*row, None, "k", "n") for row in rows], columns)
     shortened = remove_repeats(documents, 2)
     assert shortened.columns == [*documents.columns, "n_removed"]
     unchanged = [(*row, None, "k", len(words_of(row[1])), 0) for row in rows if row != rows[4]]

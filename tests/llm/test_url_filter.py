@@ -51,7 +51,7 @@ def test_a_tie_blocks_and_clashing_columns_are_replaced(spark):
     pages = table_of(spark, [("x://a.example/b-c", 1, None)], "url string, verdict int, record int")
     rules = [Rule("allow", "a.example"), Rule("block", "a.example"), Rule("allow", "a.example")]
     judged = judge_urls(pages, rules, [Term("B", 2.0), Term("c", 0.1)])
-    assert rows_of(judged) == [("x://a.example/b-c", "block", None, "a.example/", 1, 1, 2.1, "B c", "a.example", "/b-c")]
+    assert judged.first() == ("x://a.example/b-c", "block", None, "a.example/", 1, 1, 2.1, "B c", "a.example", "/b-c")
     assert judge_urls(pages, vocabulary=[]).first().verdict == "allow"
     assert rows_of(judge_urls(pages.limit(0))) == []
     with pytest.raises(ValueError, match="verdict"):

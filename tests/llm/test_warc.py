@@ -9,11 +9,10 @@ from datetime import UTC, datetime
 import pytest
 
 from phrasemill.llm.fixity import MerkleForest, audit_replica
-from phrasemill.llm.warc import read_records, write_warc
+from phrasemill.llm.warc import RECORDS, read_records, write_warc
 from tests.support import assert_same_rows, rows_of, table_of
 
 PAGES = "page_id bigint, url string, html string, record int"
-RECORDS = "file string, offset int, stored binary, record_id string, target_uri string"
 FETCHED = datetime(2024, 5, 1, tzinfo=UTC)
 
 
@@ -21,7 +20,8 @@ FETCHED = datetime(2024, 5, 1, tzinfo=UTC)
 def pages():
     chance = random.Random(12)
     rows = [(no, f"https://example.org/{no}", f"<p>é{chance.randbytes(300).hex()}", 0) for no in range(200)]
-    odd = [(None, None, None, None), (200, "x://a\r\nb", "", 0), (201, "x://long", chance.randbytes(2_500_000).hex(), 0)]
+    long = chance.randbytes(2_500_000).hex()
+    odd = [(None, None, None, None), (200, "x://a\r\nb", "", 0), (201, "x://long", long, 0)]
     return rows + rows[:1] + odd
 
 
@@ -44,7 +44,8 @@ def test_pages_come_back_from_their_records(spark, pages, original):
         assert header.startswith(b"WARC/1.1\r\n") and header.endswith(b"Content-Length: %d" % (len(block) - 4))
         assert (original / record.file).read_bytes()[record.offset :].startswith(record.stored)
         found.append((record.target_uri, block[:-4].decode()))
-    assert sorted(found) == sorted(((url or "about:blank").replace("\r\n", ""), html or "") for _, url, html, _ in pages)
+    written = (((url or "about:blank").replace("\r\n", ""), html or "") for _, url, html, _ in pages)
+    assert sorted(found) == sorted(written)
     assert len({record.record_id for record in records}) == len(set(pages))
     with pytest.raises(FileExistsError):
         write_warc(table_of(spark, [], PAGES), str(original), FETCHED)
@@ -52,7 +53,8 @@ def test_pages_come_back_from_their_records(spark, pages, original):
 
 def test_every_byte_of_plain_and_broken_files_is_in_one_record(spark, tmp_path):
     first, second = b"WARC/1.0\r\nwarc-record-id: <a>\r\n\r\nsee WARC/1.0\r\n\r\n", b"WARC/1.1\r\nWARC-Record-ID: <b>"
-    for name, content in {"plain.warc": first + second, "empty.warc": b"", "noise.warc.gz": b"\x1f\x8b\x08" * 9}.items():
+    contents = {"plain.warc": first + second, "empty.warc": b"", "noise.warc.gz": b"\x1f\x8b\x08" * 9}
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     assert_same_rows(
         read_records(spark, str(tmp_path), split_bytes=7).drop("target_uri"),
@@ -74,8 +76,9 @@ def test_the_audit_finds_what_a_comparison_of_all_records_does(spark, original,
     shutil.copy(intact, replica)
     (replica / "stray.warc.gz").write_bytes(intact.read_bytes() * 4)
 
-    ours, theirs = ({row[:2]: row.stored for row in read_records(spark, str(side)).collect()} for side in (original, replica))
-    expected = [(*place, "missing") for place in ours.keys() - theirs] + [(*place, "extra") for place in theirs.keys() - ours]
+    sides = (read_records(spark, str(side)).collect() for side in (original, replica))
+    ours, theirs = ({row[:2]: row.stored for row in records} for records in sides)
+    expected = [(*place, "missing" if place in ours else "extra") for place in ours.keys() ^ theirs]
     changed = [(*place, "changed") for place in ours.keys() & theirs if ours[place] != theirs[place]]
     assert len(changed) == 2
 
