@@ -1,6 +1,6 @@
 """Connected components of a graph that fits no single machine.
 
-Nodes are hashed into buckets. In each pass a bucket sees all links of its own nodes, merges what they connect, and
+Nodes are dealt into buckets. In each pass a bucket sees all links of its own nodes, merges what they connect, and
 replaces the links that it owns by links toward the smallest node it knows. A link is owned by the bucket of its larger
 and of its smaller end in turn, as in the small-star and large-star steps of Kiveris et al. (2014). Only one node per
 bucket points at a node elsewhere, so not even the root of a giant component draws more than one link from each bucket.
@@ -8,35 +8,44 @@ bucket points at a node elsewhere, so not even the root of a giant component dra
 
 from functools import partial
 from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.llm.arrays import mix, number_distinct
+from phrasemill.llm.arrays import number_distinct
 from phrasemill.llm.tasks import bucket_count, map_groups
+from phrasemill.operators.skew import find_hot_keys
 from phrasemill.storage.scratch import Intermediates
 
 LINKS_PER_BUCKET = 500_000
 
-_LINKS = "node bigint, parent bigint, component bigint, buckets array<bigint>, settled boolean"
+_LINKS = "node bigint, parent bigint, component bigint, settled boolean"
 
 
 def connected_components(links: DataFrame, scratch: Intermediates) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node that isn't that one itself.
 
-    ``links`` is a stored table of two bigint columns without nulls; repeats and loops do no harm. A node with a large
-    share of all links belongs in the second column. The result lasts as long as ``scratch``.
+    ``links`` is a stored table of two bigint columns without nulls; repeats and loops do no harm. The result lasts as
+    long as ``scratch``.
     """
     links = links.toDF("node", "parent")
-    buckets = bucket_count(links.sparkSession, 2 * links.count(), LINKS_PER_BUCKET)
-    dealt = links.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)))
+    # A node's bucket is its remainder by a prime, which Spark and NumPy agree on and which no stride of ids defeats.
+    buckets = _next_prime(bucket_count(links.sparkSession, 2 * links.count(), LINKS_PER_BUCKET))
+    # The first pass sees each link once, at an end that is no hub. It leaves a hub with one link per bucket.
+    hubs = F.broadcast(find_hot_keys("node", links))
+    spoke = F.when(F.col("hot_key").isNull(), F.col("node")).otherwise(F.col("parent"))
+    dealt = links.join(hubs, F.col("node") == F.col("hot_key"), "left")
+    dealt = dealt.select("node", "parent", F.pmod(spoke, buckets).alias("bucket"))
     forest = map_groups(dealt, "bucket", partial(_merge, buckets=buckets, owner=None), _LINKS)
+    both_ends = F.array_distinct(F.array(F.pmod("node", buckets), F.pmod("parent", buckets)))
     for number in count():
-        dealt = forest.select("node", "parent", F.explode(F.array_distinct("buckets")).alias("bucket"))
+        dealt = forest.select("node", "parent", F.explode(both_ends).alias("bucket"))
         step = partial(_merge, buckets=buckets, owner=number % 2)
-        forest = scratch.materialize(map_groups(dealt, "bucket", step, _LINKS))
+        earlier, forest = forest, scratch.materialize(map_groups(dealt, "bucket", step, _LINKS))
+        scratch.discard(earlier)
         if forest.where(~F.col("settled")).count() == 0:
             return forest.select("node", "component")
 
@@ -46,20 +55,18 @@ def _merge(links: pa.Table, buckets: int, owner: int | None) -> pa.Table:
     nodes, places = np.unique(np.stack([links["node"].to_numpy(), links["parent"].to_numpy()]), return_inverse=True)
     ends = np.sort(places.reshape(2, -1), axis=0)
     ends = ends[:, number_distinct(ends[0] * len(nodes) + ends[1])[1]]
-    home, root = (mix(nodes) % buckets).astype(np.int64), _smallest_reachable(len(nodes), *ends)
+    home, root = nodes % buckets, _smallest_reachable(len(nodes), *ends)
 
     child, parent = _two_level_links(np.arange(len(nodes)), root, home, buckets)
     settled = owner is not None and np.array_equal(ends[:, np.argsort(ends[1])], [parent, child])
     if owner is not None:
         owned = ends[:, home[ends[owner]] == links["bucket"][0].as_py()]
         child, parent = owned[::-1] if settled else _two_level_links(np.union1d(owned, root), root, home, buckets)
-    homes = pa.FixedSizeListArray.from_arrays(np.column_stack([home[child], home[parent]]).ravel(), 2)
     return pa.table(
         {
             "node": nodes[child],
             "parent": nodes[parent],
             "component": nodes[root[child]],
-            "buckets": homes.cast(pa.list_(pa.int64())),
             "settled": np.full(len(child), settled),
         }
     )
@@ -82,3 +89,7 @@ def _smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.nd
         while not np.array_equal(above := root[root], root):
             root = above
     return root
+
+
+def _next_prime(least: int) -> int:
+    return next(number for number in count(least) if all(number % factor for factor in range(2, isqrt(number) + 1)))
