@@ -24,7 +24,6 @@ SEQUENCE_TOKENS = 2048
 # A worker remembers the ids of the words that it has seen, and starts afresh beyond this many ids (about 100 MB).
 MAX_REMEMBERED_IDS = 10_000_000
 
-_PORTION_BYTES = 4 * 2**20
 _ENCODED_BYTES = 2**12
 
 # The encoder of the job that this worker last served, so that its next task needn't learn the same words again.
@@ -55,7 +54,7 @@ def cut_into_pieces(
     job = uuid.uuid4().hex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches, _PORTION_BYTES):
+        for batch in text_portions(batches):
             encoder = _encoder(job, definition.value)
             ids, counts = encoder.by_word(batch["text"]) if word_by_word else encoder.whole(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
