@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: identify languages, drop near duplicates, cut repeats, pack.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. It works on all that the
-stage before it kept, and all but the last return the columns that they were given. Each operator's docstring says what
-it does with nulls, repeated rows and empty tables.
+stage before it kept, and all but the last return the columns that they were given, whatever those are called. Texts of
+any length are read whole, and no rows give none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,34 @@ from phrasemill.llm.language import LanguageModel
 from phrasemill.llm.queries import packing_manifest, read_table
 from phrasemill.llm.steps import stored_steps
 from phrasemill.llm.substrings import remove_repeats
+from phrasemill.session import build_session
 from phrasemill.storage.scratch import materialize
+from phrasemill.storage.tables import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop documents without letters or mostly in none of them."""
+    """Learn the languages that ``lang`` names, and drop documents without letters or mostly in none of them.
+
+    So a null or empty text goes. A row with a null ``lang`` teaches nothing but is judged like any other, a tie between
+    languages keeps a document, and repeated rows stay or go together.
+    """
     return LanguageModel.fit(docs).keep_known(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on shingles of five words."""
+    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 on shingles of five words.
+
+    A similarity of exactly 0.8 links. A row without an id or without words stays, and a repeated row stays once.
+    """
     return keep_one_per_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a document with a smaller id has; drop a document that had nothing else."""
+    """Cut passages of 50 words or more that a document with a smaller id has; drop a document that had nothing else.
+
+    ``n_chars`` follows the cut. A row without an id or without words stays as it is, and rows with the same id don't
+    count against each other.
+    """
     shortened = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     left = shortened.where("n_removed = 0 OR n_removed < n_words")
     row = F.col("others").withField("text", F.col("text"))
@@ -38,7 +53,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    A null or empty text is one token, its end mark. Each row gets places of its own, even if its id is null or repeats.
+    """
     return packing_manifest(docs)
 
 
@@ -58,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "pipeline-result")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the table of packed pieces")
+    options, session = parser.parse_args(), build_session()
+    Table(session, options.output).write(run(session, options.tables))
