@@ -1,13 +1,14 @@
-"""Discussion topics by latent Dirichlet allocation, with online variational Bayes (Hoffman, Blei and Bach, 2010).
+"""Discussion topics by latent Dirichlet allocation, with stochastic collapsed inference (Foulds et al., KDD 2013).
 
 A single comment is too short to show which terms go together. So topics are learned from *pools*, each of a few dozen
 comments from one thread (Mehrotra et al., SIGIR 2013), and are then assigned comment by comment.
 
 Spark ML's optimizer draws its mini-batches at random and so never sees some pools. Here the pools are dealt into
-mini-batches, and each takes part in every epoch. All terms of the vocabulary count, the common ones with less weight.
+mini-batches, and each takes part in every epoch. All terms of the vocabulary count, each with an *emphasis* that grows
+with how much its comments cluster in pools. Common words and chance phrases don't cluster, and would drown the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,18 +31,25 @@ from phrasemill.storage.tables import Table
 # A task works on about this many entries of count vectors at once, with a value per entry and topic.
 _ENTRIES_AT_ONCE = 20_000
 
+# Pseudo-counts of each topic in a pool, and of each term at full emphasis in a topic.
+_TOPIC_PRIOR = 0.001
+_TERM_PRIOR = 0.1
+
+LEAST_EMPHASIS = 0.001
+
+# Added to a term's found and expected pairs of comments, so that a few chance meetings don't make a rare term telling.
+_PAIR_PRIOR = 4
+
 
 @dataclass(frozen=True)
 class TopicSettings:
     topics: int = 20
     leading_terms: int = 10
-    # Common terms belong to every topic. One in more than this share of the comments is weighted down by the square.
-    full_weight_share: float = 0.015
     comments_per_pool: int = 30
     mini_batches: int = 4
-    epochs: int = 4
+    epochs: int = 3
     # How often a pool's or comment's topic shares are estimated anew.
-    inference_steps: int = 20
+    inference_steps: int = 10
     seed: int = 1
 
 
@@ -59,9 +67,9 @@ def write_topics(
     with Intermediates(spark, "topics") as scratch:
         entries = vectors.entries("vector").alias("entries")
         counted = scratch.materialize(comments.select("id", "submission_id", entries))
-        documents = vocabulary.entries.toArrow().sort_by("term_index")["documents"].to_numpy()
-        emphasis = np.minimum(settings.full_weight_share * counted.count() / documents, 1) ** 2
-        weights = _learn(_mini_batches(counted, settings, scratch), emphasis, settings)
+        pools = _pools(counted, settings, scratch)
+        emphasis = _emphasis(pools, len(vocabulary.terms))
+        weights = _learn(pools, emphasis, settings)
 
         model = spark.sparkContext.broadcast((_term_odds(weights), emphasis.astype(np.float32)))
         assign = partial(_main_topics, model=model, steps=settings.inference_steps)
@@ -77,42 +85,69 @@ def write_topics(
     return assignments.join(F.broadcast(topics), "topic", "left").select("id", "topic", "topic_share", "leading_terms")
 
 
-def _mini_batches(comments: DataFrame, settings: TopicSettings, scratch: Intermediates) -> list[DataFrame]:
-    """The ``entries`` of the pools. A long thread is dealt into as many pools as it takes to keep them small."""
+def _pools(comments: DataFrame, settings: TopicSettings, scratch: Intermediates) -> DataFrame:
+    """The pools' sorted ``entries``. A long thread is dealt into as many pools as it takes to keep them small."""
     needed = F.ceil(F.count("*") / settings.comments_per_pool).alias("pools")
     pool = F.xxhash64("submission_id", F.pmod(F.xxhash64("id"), "pools")).alias("pool")
     pools = (
         join_lookup(comments, scratch.materialize(comments.groupBy("submission_id").agg(needed)), "submission_id")
         .groupBy(pool)
-        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
-        .select("entries", F.pmod("pool", settings.mini_batches).alias("mini_batch"))
+        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"), F.count("*").alias("size"))
+        .select("entries", "size", F.pmod("pool", settings.mini_batches).alias("mini_batch"))
     )
-    stored = Table(comments.sparkSession, scratch.new_path()).write(spread(pools, comments), ["mini_batch"])
-    return [for_iteration(stored.where(F.col("mini_batch") == number)) for number in range(settings.mini_batches)]
+    return Table(comments.sparkSession, scratch.new_path()).write(spread(pools, comments), ["mini_batch"])
+
 
+def _emphasis(pools: DataFrame, terms: int) -> np.ndarray:
+    """The cube of the share of a term's meetings, pairs of its comments in one pool, that chance doesn't explain."""
+    chance = pools.selectExpr("try_divide(sum(size * (size - 1)), pow(sum(size), 2))").first()[0] or 0
+    comments, meetings = _summed(pools, partial(_meetings, terms=terms), (2, terms))
+    expected = comments * (comments - 1) * chance
+    return np.maximum((1 - (expected + _PAIR_PRIOR) / (meetings + _PAIR_PRIOR)) ** 3, LEAST_EMPHASIS)
 
-def _learn(mini_batches: list[DataFrame], emphasis: np.ndarray, settings: TopicSettings) -> np.ndarray:
+
+def _learn(pools: DataFrame, emphasis: np.ndarray, settings: TopicSettings) -> np.ndarray:
     """The weights ``[topic, term]``. Their size is bounded by the vocabulary's."""
-    weights = np.random.default_rng(settings.seed).gamma(100, 0.01, (settings.topics, len(emphasis)))
-    for number, pools in enumerate(mini_batches * settings.epochs if len(emphasis) else []):
+    weights = np.random.default_rng(settings.seed).gamma(100, 0.01, (settings.topics, len(emphasis))) * emphasis
+    for number in range(settings.epochs * settings.mini_batches):
         model = pools.sparkSession.sparkContext.broadcast((_term_odds(weights), emphasis.astype(np.float32)))
         count = partial(_expected_counts, model=model, steps=settings.inference_steps)
-        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts")
-        counts = pools.mapInArrow(count, "topic bigint, counts array<double>").groupBy("topic").agg(total).toArrow()
+        seen = _summed(pools.where(F.col("mini_batch") == number % settings.mini_batches), count, weights.shape)
         model.destroy()
-        if len(counts):
-            seen = np.stack(counts.sort_by("topic")["counts"].to_numpy())
-            weights += (1 / settings.topics + len(mini_batches) * seen - weights) / np.sqrt(number + 2)
+        weights += (_TERM_PRIOR * emphasis + settings.mini_batches * seen - weights) / np.sqrt(number + 2)
     return weights
 
 
-def _expected_counts(batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int) -> Iterator[pa.RecordBatch]:
+def _summed(
+    pools: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of the matrices that ``count`` makes of each task's pools. Executors add them up, row by row."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"row": np.arange(shape[0]), "counts": list(count(batches))})
+
+    if 0 in shape:
+        return np.zeros(shape)
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts")
+    sums = for_iteration(pools).mapInArrow(rows, "row bigint, counts array<double>").groupBy("row").agg(total).toArrow()
+    return np.stack(sums.sort_by("row")["counts"].to_numpy()) if len(sums) else np.zeros(shape)
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], terms: int) -> np.ndarray:
+    counts = np.zeros((2, terms))
+    for batch in batches:
+        pool, term = batch["entries"].value_parent_indices().to_numpy(), batch["entries"].flatten().field(0).to_numpy()
+        cells, comments = np.unique(pool * terms + term, return_counts=True)
+        counts += [np.bincount(cells % terms, each, terms) for each in (comments, comments * (comments - 1))]
+    return counts
+
+
+def _expected_counts(batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int) -> np.ndarray:
     counts = np.zeros(model.value[0].shape)
     for _, terms, by_topic, _ in _infer(batches, model, steps):
         for totals, own in zip(counts, by_topic):
             np.add.at(totals, terms, own.astype(np.float64))
-    if counts.any():
-        yield pa.record_batch({"topic": np.arange(len(counts)), "counts": list(counts)})
+    return counts
 
 
 def _main_topics(batches: Iterator[pa.RecordBatch], model: Broadcast, steps: int) -> Iterator[pa.RecordBatch]:
@@ -138,7 +173,7 @@ def _infer(
             odds, weighted = term_odds.take(terms, axis=1), emphasis[terms] * counts.astype(np.float32)
             totals = np.zeros((len(odds), len(rows)))
             for _ in range(steps):
-                by_topic = np.repeat(_exp_digamma(totals + 1 / len(odds)), lengths, axis=1)
+                by_topic = np.repeat((totals + _TOPIC_PRIOR).astype(np.float32), lengths, axis=1)
                 by_topic *= odds
                 by_topic *= weighted / by_topic.sum(axis=0)
                 totals[:, lengths > 0] = np.add.reduceat(by_topic, starts, axis=1)
@@ -146,12 +181,7 @@ def _infer(
 
 
 def _term_odds(weights: np.ndarray) -> np.ndarray:
-    return _exp_digamma(weights) / _exp_digamma(weights.sum(axis=1, keepdims=True))
-
-
-def _exp_digamma(values: np.ndarray) -> np.ndarray:
-    """The usual approximation in two pieces."""
-    return np.where(values < 1, values**2 / 2, values - 0.5).astype(np.float32)
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _leading_terms(weights: np.ndarray, terms: list[str], count: int) -> list[str]:
