@@ -75,7 +75,8 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
         rows.withColumnRenamed("input_id", ID_HEADING).write.options(**_DIALECT).csv(path, header=not single_file)
         if single_file:
             parts = [f"{path}/{name}" for name in files.list_names(spark, path, "part-*")]
-            files.join_parts(spark, f"{path}/{SINGLE_FILE}", header_line(rows.schema) + "\n", parts)
+            files.create_text(spark, f"{path}/header", header_line(rows.schema) + "\n")
+            files.join_parts(spark, f"{path}/{SINGLE_FILE}", [f"{path}/header", *parts])
     return path
 
 

@@ -80,8 +80,8 @@ def created(spark: SparkSession, path: str) -> Iterator[JavaObject]:
         raise OSError(f"could not create {path}")
 
 
-def join_parts(spark: SparkSession, path: str, start: str, parts: Sequence[str]) -> None:
-    """Make the file ``path`` of a text and the files that this run has just written beside it, which go into it.
+def join_parts(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
+    """Make the file ``path`` of the files that this run has just written beside it, which go into it.
 
     A file system that can chain files, as HDFS can, moves no byte. On others the bytes are copied as they are.
     """
@@ -89,13 +89,12 @@ def join_parts(spark: SparkSession, path: str, start: str, parts: Sequence[str])
     sources = [locate(spark, part)[1] for part in parts]
     filled = [source for source in sources if file_system.getFileStatus(source).getLen()]
     if filled and file_system.hasPathCapability(location, "fs.capability.paths.concat"):
-        create_text(spark, path, start)
+        create_text(spark, path, "")
         chain = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(filled))
         chain[:] = filled
         file_system.concat(location, chain)
     else:
         with created(spark, path) as stream:
-            stream.write(start.encode())
             for source in filled:
                 with closing(file_system.open(source)) as content:
                     content.transferTo(stream)

@@ -17,6 +17,7 @@ from phrasemill.sources.delivery import COMMENTS, JOINED, RATINGS, Load
 from phrasemill.sources.json_fields import check_fields, count_field_types
 from phrasemill.sources.line_tables import ArchivedDelivery
 from phrasemill.sources.lines import read_lines
+from phrasemill.storage import files
 from tests.support import rows_of, settings, table_of, write_lines
 
 LINES = "line_id bigint, file_name string, line string"
@@ -235,8 +236,12 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path
     assert rows_of(read_csv_export(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 
 
-@pytest.mark.parametrize("count", [0, 20])
-def test_a_single_file_is_joined_from_parts_behind_one_header(spark, tmp_path, count):
+@pytest.mark.parametrize(("count", "can_chain"), [(0, True), (20, True), (20, False)])
+def test_a_single_file_is_joined_from_parts_behind_one_header(spark, tmp_path, monkeypatch, count, can_chain):
+    if can_chain:
+        # Without its checksums, the local file system offers to chain files as HDFS does.
+        locate, raw = files.locate, files.locate(spark, str(tmp_path))[0].getRawFileSystem()
+        monkeypatch.setattr(files, "locate", lambda spark, path: (raw, locate(spark, path)[1]))
     rows = table_of(spark, [(str(no), 'a,"b"\nc') for no in range(count)], "input_id string, body string")
     (single,) = Path(export_csv(rows.repartition(4), str(tmp_path), single_file=True)).glob("[!._]*")
     with single.open(newline="") as file:
