@@ -12,7 +12,7 @@ from phrasemill.models.logistic import TextModels
 from phrasemill.operators.comment_stores import CleanedStore, CommentStore, MonthlyStore
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import Vocabulary
-from phrasemill.plans.features import run_dumps_to_features
+from phrasemill.plans.features import run_dumps_to_features, sql_token_projection
 from phrasemill.plans.ingest_sql import ARCHIVE_JOINED_EXPORT
 from phrasemill.plans.stores_sql import CLEANED_STORE_BACKFILL
 from phrasemill.sources.archive import Archive
@@ -139,6 +139,12 @@ def test_what_a_query_saves_can_be_applied_from_its_output_folder(spark, run, od
     assert scored.select("p_positive").distinct().count() > 10
 
 
+def test_the_sql_projection_drops_its_view(spark, odd_tables):
+    projected = sql_token_projection(spark, odd_tables)
+    assert [table.name for table in spark.catalog.listTables() if table.name.startswith("joined")] == []
+    assert projected.count() > 0
+
+
 def test_sanitizing_both_kinds_of_dump(spark, run, delivery, tmp_path):
     run("sanitize-comments", delivery / "comments", tmp_path / "comments")
     cleaned = Load.read(spark, f"{tmp_path}/comments").accepted().drop("line_id", "file_name")
