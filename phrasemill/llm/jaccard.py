@@ -4,6 +4,10 @@ Shingles are ordered from rare to common over the whole corpus. Two sets that ov
 short prefixes of that order, and ``m`` shingles if both prefixes are made ``m - 1`` longer. Each document picks the
 ``m`` for which it expects the least work: longer prefixes mean more postings to join, but fewer candidates to verify.
 
+A third of the corpus may be copies of one text, or hold one shingle. Every aggregate is therefore partial before its
+shuffle, long posting lists are joined in tiles, and each lookup table is stored first, which lets adaptive execution
+split the partition of a hot key.
+
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle has its
 whole word sequence as its only shingle. Shingles are counted by 64-bit and matched by 48-bit hashes.
 
