@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``lang`` names, and drop documents without letters or mostly in none of them.
 
     So a null or empty text goes. A row with a null ``lang`` teaches nothing but is judged like any other, a tie between
-    languages keeps a document, and repeated rows stay or go together.
+    languages keeps a document, and repeated rows stay or go together. If no row names a language, none stays.
     """
     return LanguageModel.fit(docs).keep_known(docs)
 
