@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from phrasemill.llm.arrays import find_repeats
 from phrasemill.llm.components import connected_components
 from phrasemill.llm.tasks import portions
 from phrasemill.llm.words import Words, span_hashes
@@ -32,6 +33,13 @@ def test_a_span_hashes_by_its_words_and_their_order():
     assert len({ab, ba, bb}) == 3
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 7, 2**63, 2**63 + 1, 2**64 - 1])))
+def test_repeats_are_found_also_among_hashes_that_differ_only_in_high_bits(hashes):
+    found = zip(*find_repeats(np.array(hashes, np.uint64)))
+    assert dict(found) == {at: hashes.index(own) for at, own in enumerate(hashes) if hashes.index(own) < at}
+
+
 def test_portions_cover_all_rows_and_cut_none():
     assert list(portions(pa.array(["ab", None, "cd", "x" * 50, "e", ""]), 4)) == [(0, 3), (3, 1), (4, 2)]
     assert list(portions(pa.array([], pa.string()))) == []
