@@ -54,6 +54,7 @@ def _merge(links: pa.Table, buckets: int, owner: int | None) -> pa.Table:
     """One bucket's pass. It owns the links whose smaller (0) or larger (1) end it holds, or all (None)."""
     nodes, places = np.unique(np.stack([links["node"].to_numpy(), links["parent"].to_numpy()]), return_inverse=True)
     ends = np.sort(places.reshape(2, -1), axis=0)
+    ends = ends[:, ends[0] != ends[1]]
     ends = ends[:, number_distinct(ends[0] * len(nodes) + ends[1])[1]]
     home, root = nodes % buckets, _smallest_reachable(len(nodes), *ends)
 
@@ -62,6 +63,9 @@ def _merge(links: pa.Table, buckets: int, owner: int | None) -> pa.Table:
     if owner is not None:
         owned = ends[:, home[ends[owner]] == links["bucket"][0].as_py()]
         child, parent = owned[::-1] if settled else _two_level_links(np.union1d(owned, root), root, home, buckets)
+        if not settled and len(child) == 0:
+            # The bucket owns nothing in this pass, yet must be heard. The next pass ignores the loop.
+            child = parent = root[:1]
     return pa.table(
         {
             "node": nodes[child],

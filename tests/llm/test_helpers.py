@@ -55,3 +55,9 @@ def test_components_of_chains_stars_and_random_links(spark):
     with Intermediates(spark, "test") as scratch:
         found = rows_of(connected_components(table_of(spark, links, "a bigint, b bigint"), scratch))
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_a_node_that_owns_no_link_still_joins_its_neighbours(spark):
+    with Intermediates(spark, "test") as scratch:
+        found = rows_of(connected_components(table_of(spark, [(1, 3), (2, 3)], "a bigint, b bigint"), scratch))
+    assert found == [(2, 1), (3, 1)]
