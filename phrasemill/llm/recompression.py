@@ -26,8 +26,9 @@ def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The anchor of each window of ``width`` hashed ``words``; the windows begin at the ascending ``starts``."""
     found, is_found = np.zeros(len(starts), np.uint64), np.zeros(len(starts), bool)
     symbols, bounds = words, np.arange(len(words) + 1)
-    # Neighbouring windows come to share their core. From then on the first stands for them all.
-    window, low, high = np.arange(len(starts)), starts, starts + width
+    # Neighbouring windows come to share their core. From then on the first stands for them all, provided that no window
+    # between them has its anchor already; such a one ends a stretch.
+    window, low, high, stretch = np.arange(len(starts)), starts, starts + width, np.zeros(len(starts), np.int32)
     for level in count():
         if len(window) == 0:
             return found[is_found][np.cumsum(is_found) - 1]
@@ -37,8 +38,9 @@ def anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         if last.any():
             found[window[last]] = symbols[_longest(np.diff(bounds), low[last], high[last])]
             is_found[window[last]] = True
-        going_on = np.flatnonzero(run_heads(next_low, next_high, last) & ~last)
-        window, low, high = window[going_on], next_low[going_on], next_high[going_on]
+            stretch += np.cumsum(last)
+        going_on = np.flatnonzero(run_heads(next_low, next_high, last, stretch) & ~last)
+        window, low, high, stretch = (values[going_on] for values in (window, next_low, next_high, stretch))
         symbols, bounds = merged, np.append(bounds[heads], len(words))
 
 

@@ -26,6 +26,14 @@ def test_an_anchor_does_not_depend_on_what_surrounds_its_window(before, window,
     assert among_all[len(before)] == anchors(mix(np.array(window)), np.array([0]), len(window))[0]
 
 
+@pytest.mark.parametrize(("width", "vocabulary"), [(50, 10**9), (50, 3), (13, 40)])
+def test_every_window_has_the_anchor_that_it_has_alone(width, vocabulary):
+    text = mix(np.random.default_rng(width).integers(vocabulary, size=20_000))
+    windows = np.lib.stride_tricks.sliding_window_view(text, width)
+    starts = np.arange(len(windows))
+    assert np.count_nonzero(anchors(text, starts, width) != anchors(windows.ravel(), starts * width, width)) == 0
+
+
 def test_one_anchor_serves_many_windows():
     assert len(set(anchors(mix(np.arange(10_049)), np.arange(10_000), 50))) < 1_500
 
