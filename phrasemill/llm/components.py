@@ -40,6 +40,8 @@ def connected_components(links: DataFrame, scratch: Intermediates) -> DataFrame:
     dealt = links.join(hubs, F.col("node") == F.col("hot_key"), "left")
     dealt = dealt.select("node", "parent", F.pmod(spoke, buckets).alias("bucket"))
     forest = map_groups(dealt, "bucket", partial(_merge, buckets=buckets, owner=None), _LINKS)
+    # In a dense component all buckets come up with the same links to the root.
+    forest = forest.select("node", "parent").distinct()
     both_ends = F.array_distinct(F.array(F.pmod("node", buckets), F.pmod("parent", buckets)))
     for number in count():
         dealt = forest.select("node", "parent", F.explode(both_ends).alias("bucket"))
