@@ -7,12 +7,15 @@ longest first. The work depends on the length of a sequence, not on the number o
 
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _PRICINGS = 30
 _STEPS_PER_PRICING = 60
+_RELEASES = 4
+_TOLERATED_PADDING = 0.001
 
 
 class Pattern(NamedTuple):
@@ -37,7 +40,30 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
         repeats[lengths] += possible
         for length in lengths:
             left[length] -= possible
-    return [Pattern(count, Counter(lengths)) for lengths, count in repeats.items() if count] + best_fit(left)
+    exact = [Pattern(count, Counter(lengths)) for lengths, count in sorted(repeats.items()) if count]
+    return _with_residuals(exact, left)
+
+
+def _with_residuals(exact: list[Pattern], left: list[int]) -> list[Pattern]:
+    """Pack what is left.
+
+    If that takes much padding, the patterns may hold the very pieces that would fill it. They are then given up in
+    stages, those of the shortest pieces first, as far as that saves sequences.
+    """
+    capacity, plan = len(left) - 1, exact + best_fit(left)
+    tokens = sum(repeats * length * each for repeats, lengths in plan for length, each in lengths.items())
+    for start, end in pairwise(np.linspace(0, len(exact), _RELEASES + 1, dtype=int)):
+        if _sequences(plan) <= tokens / capacity * (1 + _TOLERATED_PADDING) + 1:
+            break
+        for repeats, lengths in exact[start:end]:
+            for length, each in lengths.items():
+                left[length] += repeats * each
+        plan = min(plan, exact[end:] + best_fit(left), key=_sequences)
+    return plan
+
+
+def _sequences(plan: list[Pattern]) -> int:
+    return sum(pattern.repeats for pattern in plan)
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
