@@ -41,10 +41,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def best_segmentations(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """The four best segmentations of each document, and whether each decodes to the text again."""
     model = PieceModel.load(_tokenizer_file(tokenizers, PIECE_MODEL))
-    decoded = model.decode(model.encode(read_table(spark, tables, "documents").select("doc_id", "text")))
-    return decoded.selectExpr(
-        "doc_id", "rank", "score", "array_size(ids) AS n_pieces", "ids", "decoded <=> text AS round_trip"
-    )
+    encoded = model.encode(read_table(spark, tables, "documents").select("doc_id", "text"), verify=True)
+    return encoded.selectExpr("doc_id", "rank", "score", "array_size(ids) AS n_pieces", "ids", "round_trip")
 
 
 def licence_findings(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from phrasemill.llm.arrays import binary_column, binary_parts, list_column, offsets_of, ranges
+from phrasemill.llm.arrays import binary_column, binary_parts, list_column, offsets_of, owners, ranges
 from phrasemill.llm.frames import with_fields
 from phrasemill.llm.lattice import PieceTrie, WordLattices, best_paths
-from phrasemill.llm.tasks import column_function
+from phrasemill.llm.tasks import column_function, portions
 from phrasemill.operators.partitioning import spread
 
 N_BEST = 4
@@ -33,6 +33,7 @@ UNKNOWN_PENALTY = 10.0
 
 # How much text all segmentations of one portion may spell together.
 _SEGMENTED_BYTES = 12 * 2**20
+_SPELLED_IDS = 2**17
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,13 @@ class PieceModel:
             raise ValueError(f"{model_file} has pieces that span words")
         return cls(serialized)
 
-    def encode(self, documents: DataFrame, n_best: int = N_BEST, text_column: str = "text") -> DataFrame:
+    def encode(
+        self, documents: DataFrame, n_best: int = N_BEST, verify: bool = False, text_column: str = "text"
+    ) -> DataFrame:
         """Each row once per segmentation of its whole text, with ``rank`` (from 1), ``score`` and ``ids``.
 
+        ``verify`` decodes the ids again at once, and adds ``round_trip``: whether they give back the text.
+
         A text with fewer than ``n_best`` segmentations gives all that it has: an empty text gives one, without ids,
         and a null text one whose score and ids are null. Equal scores are ranked in an order that depends on the text
         alone, so repeated rows get equal results. Other columns pass through, but those named like a new column are
@@ -65,8 +70,8 @@ class PieceModel:
         shared = documents.sparkSession.sparkContext.broadcast(self)
         segment = column_function(
             documents.sparkSession,
-            lambda: partial(shared.value._segment, n_best=n_best),
-            "array<struct<rank int, score double, ids array<int>>>",
+            lambda: partial(shared.value._segment, n_best=n_best, verify=verify),
+            f"array<struct<rank int, score double, ids array<int>{', round_trip boolean' if verify else ''}>>",
             size=_SEGMENTED_BYTES // max(n_best, N_BEST),
         )
         text = F.make_valid_utf8(F.col(text_column).cast("string"))
@@ -79,7 +84,7 @@ class PieceModel:
         spell nothing, and a null item, an id outside the vocabulary or a stray byte gives U+FFFD.
         """
         shared = rows.sparkSession.sparkContext.broadcast(self)
-        spell = column_function(rows.sparkSession, lambda: shared.value._spell, "binary")
+        spell = column_function(rows.sparkSession, lambda: shared.value._spell, "binary", _SPELLED_IDS)
         spelled = spell(F.col(ids_column).cast("array<int>"))
         return rows.withColumn(text_column, F.make_valid_utf8(spelled.cast("string")))
 
@@ -126,7 +131,7 @@ class PieceModel:
             spellings[number] = piece
         return pa.array([*spellings, invalid])
 
-    def _segment(self, texts: pa.Array, n_best: int) -> pa.ListArray:
+    def _segment(self, texts: pa.Array, n_best: int, verify: bool) -> pa.ListArray:
         words, first_words = self._words(texts)
         numbers = words.indices.to_numpy()
         best = best_paths(self._trie, words.dictionary)
@@ -153,8 +158,11 @@ class PieceModel:
         null = np.repeat(texts.is_null().to_numpy(zero_copy_only=False), counts)
         bounds = pa.array(offsets_of(list(map(len, spelled))), pa.int32())
         ids = pa.ListArray.from_arrays(bounds, np.concatenate(spelled), mask=pa.array(null))
-        fields = [ranges(1, counts).astype(np.int32), pa.array(np.array(scores), mask=null), ids]
-        return list_column(pa.StructArray.from_arrays(fields, ["rank", "score", "ids"]), counts)
+        fields = {"rank": ranges(1, counts).astype(np.int32), "score": pa.array(scores, mask=null), "ids": ids}
+        if verify:
+            decoded = pa.concat_arrays([self._spell(ids.slice(*rows)) for rows in portions(ids, _SPELLED_IDS)])
+            fields["round_trip"] = pc.equal(decoded, texts.cast(pa.binary()).take(owners(counts))).fill_null(True)
+        return list_column(pa.StructArray.from_arrays(list(fields.values()), list(fields)), counts)
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
         """The words of the normalized texts, each with the spaces before it, and each text's first word."""

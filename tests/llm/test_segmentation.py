@@ -67,6 +67,12 @@ def test_nulls_repeats_and_clashing_columns(spark, model):
     assert rows_of(model.decode(model.encode(documents.limit(0)))) == []
 
 
+def test_verifying_shows_the_one_character_that_does_not_come_back(spark, model):
+    documents = table_of(spark, enumerate([None, "", " plain é\n", "looks▁like a space"]), DOCUMENTS)
+    verified = model.encode(documents, 1, verify=True).select("doc_id", "round_trip")
+    assert rows_of(verified) == [(0, True), (1, True), (2, True), (3, False)]
+
+
 def test_decoding_marks_what_it_cannot_spell(spark, model, processor):
     word, stray_byte = processor.piece_to_id("▁word"), processor.piece_to_id("<0xE2>")
     lists = [None, [], [processor.bos_id(), word, processor.eos_id()], [word, None, -1, 10**6, 0], [stray_byte]]
