@@ -14,7 +14,7 @@ from phrasemill.operators.partitioning import cores, estimated_bytes
 from phrasemill.sources.archive import Archive
 from phrasemill.sources.delivery import FileKind
 from phrasemill.sources.lines import line_feeds
-from phrasemill.storage.scratch import Intermediates, materialize
+from phrasemill.storage.scratch import Intermediates, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,20 +48,23 @@ class ArchivedDelivery:
             headers = self.archive.spark.range(files, numPartitions=1).select(F.col("id").cast("int").alias("file_no"))
             dealt = dealt.unionByName(headers.withColumn("line", F.lit(kind.header)), allowMissingColumns=True)
 
+        result = new_folder(self.archive.spark, f"{kind.name}-lines")
         with Intermediates(self.archive.spark, f"{kind.name}-files") as scratch:
             folder = scratch.new_path()
             writer = dealt.repartitionById(files, "file_no").sortWithinPartitions("line_id").select("line").write
             writer.option("maxRecordsPerFile", 0).text(folder, kind.compression if self.compressed else "none")
             read = kind.read(self.archive.spark, folder, count_lines=False)
-            identified = materialize(_identified(read, dealt, files), f"{kind.name}-lines")
-
-        altered = identified.where("NOT intact").select("line_id")
-        count = altered.count()
-        if not count:
-            return identified.drop("intact")
-        log.info("%d lines of %s can't be kept in a file and are read from the table", count, kind.archive_table)
-        originals = likely_partners(stored, altered, "line_id").join(altered, "line_id", "left_semi")
-        return identified.where("intact").drop("intact").union(originals)
+            identified = _identified(read, dealt, files)
+            identified.write.parquet(result)
+
+        reader = self.archive.spark.read.schema(identified.schema)
+        altered = reader.parquet(result).where("NOT intact").select("line_id")
+        if count := altered.count():
+            log.info("%d lines of %s can't be kept in a file and are read from the table", count, kind.archive_table)
+            originals = likely_partners(stored, altered, "line_id").join(altered, "line_id", "left_semi")
+            # Added to the same table, because later steps would be planned and compiled for each side of a union.
+            originals.withColumn("intact", F.lit(True)).write.parquet(result, mode="append")
+        return reader.parquet(result).where("intact").drop("intact")
 
     def _file_count(self, kind: FileKind) -> int:
         size = estimated_bytes(self.stored_lines(kind))
