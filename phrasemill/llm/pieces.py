@@ -71,8 +71,9 @@ def cut_into_pieces(
                 }
             )
 
-    texts = spread(ids_and_texts(documents, id_column, text_column)).withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = ids_and_texts(documents, id_column, text_column).withColumn("text", F.make_valid_utf8("text"))
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_batches(spread(texts, source=documents), cut, schema)
 
 
 def _encoder(job: str, definition: str) -> "_Encoder":
