@@ -38,8 +38,8 @@ class MerkleForest:
     def build(cls, records: DataFrame, folder: str, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> Self:
         """Hash the rows of :func:`phrasemill.llm.warc.read_records` and save the trees in ``folder``.
 
-        Null bytes count as none, and a row without a file or an offset is no record. A repeated row changes the nodes
-        above it but is no finding. Other columns are ignored, and no rows give no trees.
+        Null bytes count as none, and a row without a file or an offset is no record. A repeated row counts once,
+        however often it comes. Other columns are ignored, and no rows give no trees.
         """
         if range_bytes < 1 or fan_out < 2:
             raise ValueError("a range needs a byte, and a node two children")
@@ -112,8 +112,9 @@ def audit_replica(original: MerkleForest, replica: MerkleForest) -> DataFrame:
 
 
 def _parents(nodes: DataFrame, span: int) -> DataFrame:
-    children = F.array_sort(F.collect_list(F.struct("offset", "digest")))
-    listing = F.array_join(F.transform(children, lambda node: F.concat_ws(":", node.offset, F.hex(node.digest))), " ")
+    # As a set, copies of a row merge before the shuffle, so a node's children are bounded by its range.
+    children = F.array_sort(F.collect_set(F.struct("offset", F.hex("digest").alias("digest"))))
+    listing = F.array_join(F.transform(children, lambda node: F.concat_ws(":", node.offset, node.digest)), " ")
     ranges = nodes.groupBy("file", (F.col("offset") - F.col("offset") % span).alias("start"))
     return ranges.agg(F.unhex(F.sha2(listing, 256)).alias("digest")).withColumnRenamed("start", "offset")
 

@@ -90,13 +90,14 @@ def test_the_audit_finds_what_a_comparison_of_all_records_does(spark, original,
 
 def test_a_root_hashes_its_records_in_order_and_odd_rows_are_no_finding(spark, tmp_path):
     rows = [("f", 9, None, None, None, 1), ("f", 0, b"a", None, None, 1)]
-    odd = [*rows, rows[0], (None, 1, b"", None, None, 1), ("f", None, b"", None, None, 1)]
+    odd = [*rows, *[rows[0]] * 5_000, (None, 1, b"", None, None, 1), ("f", None, b"", None, None, 1)]
     plain, other = (
         MerkleForest.build(table_of(spark, records, f"{RECORDS}, digest int"), str(tmp_path / name))
         for name, records in (("plain", rows), ("odd", odd))
     )
     listing = f"0:{hashlib.sha256(b'a').hexdigest()} 9:{hashlib.sha256().hexdigest()}".upper()
     assert rows_of(plain.roots()) == [("f", hashlib.sha256(listing.encode()).hexdigest())]
+    assert rows_of(other.roots()) == rows_of(plain.roots())
     assert rows_of(audit_replica(plain, other)) == []
 
 
