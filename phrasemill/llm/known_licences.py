@@ -4,6 +4,7 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The published wording of short licences, without their copyright lines.
 MIT = """
@@ -131,3 +132,13 @@ def known_licences(spark: SparkSession) -> DataFrame:
         if licence in TEXTS:
             rows += [(licence, f"{article} {name}\n{TEXTS[licence]}") for article, name in product(("", "The"), names)]
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["licence", "text"]))
+
+
+def read_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """``licence`` and ``text`` from a folder with a file per licence, named ``IDENTIFIER`` or ``IDENTIFIER.txt``.
+
+    That is the layout of the SPDX licence list's text files, which hold the long licences that aren't built in.
+    """
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    licence = F.regexp_replace(file_name, r"\.txt\z", "").alias("licence")
+    return spark.read.text(folder, wholetext=True).select(licence, F.make_valid_utf8("value").alias("text"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from phrasemill.llm.known_licences import known_licences
 from phrasemill.operators.partitioning import spread
 
-# The digests of up to this many known texts are broadcast; more are joined by a shuffle.
+# The digests of up to this many known texts, two each at most, are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_DIGESTS = 200_000
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
@@ -60,6 +60,9 @@ EQUIVALENT_PHRASES = {
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}©]{0,40}(?:copyright\W{0,4}(?:\(c\)|©|\d{4}|[\[<{](?:year|yyyy))|©|\(c\)\W*\d{4})"
 _RESERVATION = "all rights reserved"
 
+# The number or letter that begins a clause, such as "1." or "(b)".
+_CLAUSE_NUMBER = r"(?m)^\h*\(?(?:\d{1,2}|[a-z])[.)](?=\h)"
+
 
 def scan_licences(
     documents: DataFrame, licences: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text"
@@ -67,14 +70,16 @@ def scan_licences(
     """Per document: ``doc_id``, the ``digest`` of its entire text, the ``licence`` that it is, and its ``notices``.
 
     ``notices`` lists each ``line`` (from 1) that by itself is a known text, with its ``licence``. ``licences`` has the
-    columns ``licence`` and ``text``, and is :func:`known_licences` by default. Of known texts with one canonical form,
-    the first name is reported.
+    columns ``licence`` and ``text``, and is :func:`known_licences` by default. A known text also matches with its
+    clauses bulleted instead of numbered. Of known texts with one canonical form, the first name is reported.
 
     A text that is null or has no words outside copyright lines has a null digest and matches nothing. Rows with the
     same id, null included, and the same digest are one document. Texts are read whole, other columns are ignored, and
     no rows give none.
     """
     known = known_licences(documents.sparkSession) if licences is None else licences
+    layouts = F.array("text", F.regexp_replace("text", _CLAUSE_NUMBER, ""))
+    known = known.select("licence", F.explode(F.array_distinct(layouts)).alias("text"))
     known = known.select("licence", canonical_lines(F.col("text")).alias("lines"))
     known = known.select("licence", _digest(canonical_text(F.col("lines"))).alias("digest")).dropna()
     known = known.groupBy(F.col("digest").alias("part_digest")).agg(F.min("licence").alias("licence"))

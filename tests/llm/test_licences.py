@@ -4,7 +4,7 @@ import hashlib
 import re
 import textwrap
 
-from phrasemill.llm.known_licences import MIT, TEXTS
+from phrasemill.llm.known_licences import MIT, TEXTS, read_licences
 from phrasemill.llm.licences import scan_licences
 from tests.llm.corpora import DOCUMENTS
 from tests.support import assert_same_rows, physical_plan, rows_of, table_of
@@ -20,6 +20,7 @@ ENTIRE_TEXTS = {
     RESPELLED.replace(" and ", " & ").replace('"', "“"): "MIT",
     MIT.replace("above copyright", "above\ncopyright"): "MIT",
     f"(C) 1999 Example\nAll rights reserved.\n{TEXTS['BSD-3-Clause']}": "BSD-3-Clause",
+    re.sub(r"(?m)^\d\.", "  *", TEXTS["BSD-2-Clause"]): "BSD-2-Clause",
     MIT.replace("free of charge", "for a fee"): None,
     f"{MIT}\nThe Software shall be used for good.": None,
     MIT[:-12]: None,
@@ -50,3 +51,12 @@ def test_odd_rows_against_the_callers_own_licences(spark):
         [(None, digest, "A"), (1, digest, "A"), (2, None, None), (3, None, None), (4, None, None)],
     )
     assert rows_of(scan_licences(documents.limit(0), own)) == []
+
+
+def test_licences_are_read_from_a_folder(spark, tmp_path):
+    # These licences are made up for the test.
+    (tmp_path / "Share 1.0+.txt").write_text("Terms:\n (a) Share it.\n (b) See section 2. Enjoy.\n")
+    (tmp_path / "Keep-2").write_text("Keep it.")
+    texts = ["TERMS\n- share it\n- see section 2. Enjoy", "keep\nit", "Terms: share it, see section 3. Enjoy"]
+    scanned = scan_licences(table_of(spark, enumerate(texts), DOCUMENTS), read_licences(spark, str(tmp_path)))
+    assert_same_rows(scanned.select("doc_id", "licence"), enumerate(["Share 1.0+", "Keep-2", None]))
