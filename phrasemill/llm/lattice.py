@@ -28,9 +28,12 @@ _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [0x80, 0x40, 0x20, 0x10, 0x10])
 
 
 class PieceTrie:
-    """The pieces' ids by their bytes, and the score of every id. ``fallback[byte]`` spells unknown characters."""
+    """The pieces' ids by their bytes, and the score of every id.
 
-    def __init__(self, ids: dict[bytes, int], scores: np.ndarray, fallback: np.ndarray):
+    ``fallback`` spells unknown characters: it holds an id for each byte, or is the one id for any whole character.
+    """
+
+    def __init__(self, ids: dict[bytes, int], scores: np.ndarray, fallback: np.ndarray | int):
         self.scores, self.fallback = scores, fallback
         nodes = {b"": 1}
         for piece in ids:
@@ -61,9 +64,13 @@ class PieceTrie:
             start, node = start[alive], node[alive]
             if len(alive) == 0:
                 break
-        character = np.maximum.accumulate(np.where(width > 0, np.arange(len(data)), 0))
-        at = np.flatnonzero(~has_piece[character])
-        found.append((at, at + 1, self.fallback[data[at]]))
+        if isinstance(self.fallback, int):
+            at = np.flatnonzero(~has_piece & (width > 0))
+            found.append((at, at + width[at], np.full(len(at), self.fallback, np.int32)))
+        else:
+            character = np.maximum.accumulate(np.where(width > 0, np.arange(len(data)), 0))
+            at = np.flatnonzero(~has_piece[character])
+            found.append((at, at + 1, self.fallback[data[at]]))
         return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -28,7 +28,7 @@ N_BEST = 4
 
 SPACE = "▁"
 
-# How far a byte of an unknown character scores below the rarest piece.
+# How far an unknown character, or with byte fallback each of its bytes, scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
 # How much text all segmentations of one portion may spell together.
@@ -38,7 +38,10 @@ _SPELLED_IDS = 2**17
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece model that has byte fallback, and whose pieces have spaces only at their start."""
+    """A SentencePiece model whose pieces have spaces only at their start.
+
+    If it has byte fallback, unknown characters are spelled in bytes. Otherwise each run of them is one unknown id.
+    """
 
     serialized: bytes
 
@@ -47,8 +50,6 @@ class PieceModel:
         """Read a model file on the submitting machine."""
         serialized = Path(model_file).read_bytes()
         processor = SentencePieceProcessor(model_proto=serialized)
-        if not processor.is_byte(processor.piece_to_id("<0x00>")):
-            raise ValueError(f"{model_file} has no byte fallback")
         if any(SPACE in piece.lstrip(SPACE) for piece in processor.id_to_piece(list(range(len(processor))))):
             raise ValueError(f"{model_file} has pieces that span words")
         return cls(serialized)
@@ -81,7 +82,7 @@ class PieceModel:
         """Every row with the text that its ids spell, in place of any column of that name.
 
         That is the encoded text as the model normalizes it, with "▁" as a space. Null ids give null. Control pieces
-        spell nothing, and a null item, an id outside the vocabulary or a stray byte gives U+FFFD.
+        spell nothing, and a null item, an id that is unknown or outside the vocabulary, or a stray byte gives U+FFFD.
         """
         shared = rows.sparkSession.sparkContext.broadcast(self)
         spell = column_function(rows.sparkSession, lambda: shared.value._spell, "binary", _SPELLED_IDS)
@@ -92,7 +93,7 @@ class PieceModel:
         """The score of each id."""
         ids = np.array(list(self._ids.values()))
         stored = np.array(self._processor.get_score(ids.tolist()))
-        if np.array_equal(stored, stored.round()):
+        if not self._is_unigram:
             weights = 1 / np.arange(1, len(ids) + 1)
             stored = np.log(weights / weights.sum())
         scores = np.full(len(self._processor), stored.min() - UNKNOWN_PENALTY)
@@ -106,6 +107,14 @@ class PieceModel:
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized)
 
+    @cached_property
+    def _is_unigram(self) -> bool:
+        """The processor doesn't tell its model's type, but only that of a unigram model can rank segmentations."""
+        try:
+            return bool(self._processor.nbest_encode("a", nbest_size=2))
+        except RuntimeError:
+            return False
+
     @cached_property
     def _ids(self) -> dict[bytes, int]:
         """The ordinary pieces, with plain spaces."""
@@ -116,11 +125,14 @@ class PieceModel:
 
     @cached_property
     def _byte_ids(self) -> np.ndarray:
-        return np.array([self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        """The id of each byte; none without byte fallback."""
+        ids = (self._processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))
+        return np.fromiter(filter(self._processor.is_byte, ids), np.int32)
 
     @cached_property
     def _trie(self) -> PieceTrie:
-        return PieceTrie(self._ids, self.piece_scores(), self._byte_ids)
+        fallback = self._byte_ids if len(self._byte_ids) else self._processor.unk_id()
+        return PieceTrie(self._ids, self.piece_scores(), fallback)
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:
@@ -152,7 +164,7 @@ class PieceModel:
             for path in paths:
                 scores.append(best_score - path.loss)
                 parts = [part for pair in zip(fixed, path.ids) for part in pair]
-                spelled.append(np.concatenate([*parts, fixed[-1]], dtype=np.int32))
+                spelled.append(self._merge_unknown(np.concatenate([*parts, fixed[-1]], dtype=np.int32)))
 
         counts = np.array(counts)
         null = np.repeat(texts.is_null().to_numpy(zero_copy_only=False), counts)
@@ -164,6 +176,12 @@ class PieceModel:
             fields["round_trip"] = pc.equal(decoded, texts.cast(pa.binary()).take(owners(counts))).fill_null(True)
         return list_column(pa.StructArray.from_arrays(list(fields.values()), list(fields)), counts)
 
+    def _merge_unknown(self, ids: np.ndarray) -> np.ndarray:
+        if len(self._byte_ids):
+            return ids
+        unknown = ids == self._processor.unk_id()
+        return np.delete(ids, np.flatnonzero(unknown[:-1] & unknown[1:]))
+
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
         """The words of the normalized texts, each with the spaces before it, and each text's first word."""
         normalized = [self._processor.normalize(text or "").replace(SPACE, " ") for text in texts.to_pylist()]

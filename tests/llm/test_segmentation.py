@@ -2,7 +2,9 @@
 
 import heapq
 import random
+import struct
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -37,6 +39,47 @@ def best_scores(processor, scores, text, count):
     return reaching[-1]
 
 
+def unigram_model(scores, byte_fallback):
+    """The file of a unigram model that is made up for the test, in the wire format of protocol buffers."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, control, byte = 1, 2, 3, 6
+    pieces = [piece("<unk>", 0, unknown), piece("<s>", 0, control), piece("</s>", 0, control)]
+    pieces += [piece(f"<0x{value:02X}>", 0, byte) for value in range(256 * byte_fallback)]
+    pieces += [piece(text, score, normal) for text, score in scores.items()]
+    type_and_fallback = b"\x18\x01\x98\x02" + bytes([byte_fallback])
+    return b"".join(pieces) + field(2, type_and_fallback) + field(3, field(1, b"identity"))
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_a_unigram_model_gives_the_paths_that_its_own_processor_does(spark, tmp_path, byte_fallback):
+    chance = random.Random(5)
+    spellings = ["".join(letters) for size in range(4) for letters in product("abcdé", repeat=size)]
+    scores = {text: -chance.uniform(2, 12) for text in (*spellings[1:], *(f"▁{text}" for text in spellings))}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(scores, byte_fallback))
+    model = PieceModel.load(str(tmp_path / "unigram.model"))
+    processor = SentencePieceProcessor(model_proto=model.serialized)
+
+    texts = ["", "a", "abcdé", "  dab   céd ", "ab東京cd x é", "東"]
+    expected = [
+        (doc_id, rank, ids)
+        for doc_id, text in enumerate(texts)
+        for rank, ids in enumerate(processor.nbest_encode(text, nbest_size=8), 1)
+    ]
+    rows = model.decode(model.encode(table_of(spark, enumerate(texts), DOCUMENTS), 8)).collect()
+    assert sorted((row.doc_id, row.rank, row.ids) for row in rows) == expected
+    assert {row.decoded for row in rows if row.doc_id == 4} == {texts[4] if byte_fallback else "ab�cd � é"}
+
+
+def test_a_unigram_model_keeps_scores_that_are_whole_numbers():
+    assert PieceModel(unigram_model({"▁": -1, "a": -7, "b": -2}, False)).piece_scores()[3:].tolist() == [-1, -7, -2]
+
+
 @pytest.mark.parametrize("n_best", [1, 12])
 def test_the_best_paths_come_in_order_and_spell_the_text(spark, model, processor, n_best):
     chance = random.Random(4)
