@@ -5,6 +5,8 @@ own, those of its neighbours, and a few cells cut by random hyperplanes, which a
 a place are compared, so neighbours of neighbours meet, and each keeps the best that it is offered. A list that is full
 of links above the threshold is saturated and gets longer. An audit compares a sample's links with brute force, and the
 passes end when no list is saturated, hardly any link is new, and the audited recall has reached its target.
+
+Vectors are most of what is shuffled, so they travel in the precision they came in. Tasks widen and normalize them.
 """
 
 import logging
@@ -48,8 +50,9 @@ MAX_PASSES = 40
 
 _VALUES_PER_BUCKET = 2_000_000
 
-_NODE = "id bigint, family bigint, cell_bits int, unit array<double>"
+_NODE = "id bigint, family bigint, cell_bits int, vector {}"
 _GRAPH = f"{_NODE}, neighbours array<bigint>, cosines array<double>, capacity bigint, links bigint, gained boolean"
+_VISITS = "id bigint, vector {}, floor double, capacity bigint, places array<bigint>"
 _OFFERS = "id bigint, neighbours array<bigint>, cosines array<double>"
 
 _log = logging.getLogger(__name__)
@@ -75,10 +78,11 @@ def near_duplicate_vectors(
     non-finite component. Equal vectors are searched once and always link, as do repeated rows. Ties in similarity
     are broken by a hash, the same in every run. Other columns are ignored, and no rows give none.
     """
+    [(_, given_type)] = embeddings.select(vector_column).dtypes
     rows = embeddings.select(
         F.col(id_column).cast("bigint").alias("vec_id"),
         (F.col(label_column) if label_column else F.lit(0)).alias("label"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast(given_type if given_type == "array<float>" else "array<double>").alias("vector"),
     )
     usable = F.expr("""
         vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
@@ -122,21 +126,10 @@ def near_duplicate_vectors(
 
 
 def _nodes(distinct: DataFrame, scratch: Intermediates) -> DataFrame:
-    """Each distinct vector at unit length, with the number of hyperplanes that cuts its family into cells."""
+    """Each distinct vector, with the number of hyperplanes that cuts its family into cells."""
     bits = F.greatest(F.ceil(F.log2(F.count("*") / CELL_SIZE)), F.lit(0)).cast("int")
     families = scratch.materialize(distinct.groupBy("family").agg(bits.alias("cell_bits")))
-
-    def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, lengths = list_parts(batch["unit"])
-            starts = offsets_of(lengths)[:-1]
-            # Scaled first, so that no square overflows or vanishes.
-            values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
-            values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
-            yield batch.drop_columns("unit").append_column("unit", list_column(values, lengths))
-
-    nodes = join_lookup(distinct, families, "family", "left")
-    return map_batches(nodes.select("id", "family", "cell_bits", F.col("vector").alias("unit")), normalize, _NODE)
+    return join_lookup(distinct, families, "family", "left").select("id", "family", "cell_bits", "vector")
 
 
 @dataclass(frozen=True)
@@ -146,7 +139,7 @@ class _Descent:
 
     def true_links(self, nodes: DataFrame, audit_size: int) -> DataFrame:
         """By brute force, the number of links of each sampled vector that has any."""
-        sample = nodes.orderBy("id").limit(audit_size).select("id", "family", "unit").toArrow()
+        sample = nodes.orderBy("id").limit(audit_size).select("id", "family", "vector").toArrow()
         shared = nodes.sparkSession.sparkContext.broadcast(sample)
         search = partial(_count_links, sample=shared, threshold=self.threshold)
         counts = map_batches(nodes, search, "id bigint, true_links bigint").groupBy("id")
@@ -173,12 +166,10 @@ class _Descent:
         raise RuntimeError(f"the neighbour graph is unfinished after {MAX_PASSES} passes: {state.asDict()}")
 
     def _refined(self, graph: DataFrame, number: int, state: Row) -> DataFrame:
-        spark = graph.sparkSession
-        visits = map_batches(
-            graph,
-            partial(_plan_visits, number=number, threshold=self.threshold),
-            "id bigint, unit array<double>, floor double, capacity bigint, places array<bigint>",
-        ).select("id", "unit", "floor", "capacity", F.explode("places").alias("place"))
+        spark, vector_type = graph.sparkSession, dict(graph.dtypes)["vector"]
+        plan = partial(_plan_visits, number=number, threshold=self.threshold)
+        visits = map_batches(graph, plan, _VISITS.format(vector_type))
+        visits = visits.select("id", "vector", "floor", "capacity", F.explode("places").alias("place"))
         crowded = visits.groupBy("place").agg(F.ceil(F.count("*") / SLICE).alias("slices")).where("slices > 1")
         visits = visits.join(self.scratch.materialize(crowded), "place", "left").fillna({"slices": 1})
         visits = visits.withColumn("slice", F.pmod(F.xxhash64("id", "place"), F.col("slices")))
@@ -193,7 +184,7 @@ class _Descent:
         visits = visits.drop("place", "slices", "slice", "met").withColumn("bucket", F.pmod("tile", buckets))
         offers = map_groups(visits, "bucket", _compare, _OFFERS)
         received = graph.unionByName(offers, allowMissingColumns=True).withColumn("bucket", F.pmod("id", buckets))
-        return map_groups(received, "bucket", partial(_keep_best, threshold=self.threshold), _GRAPH)
+        return map_groups(received, "bucket", partial(_keep_best, threshold=self.threshold), _GRAPH.format(vector_type))
 
 
 def _progress(graph: DataFrame, audit: DataFrame) -> Row:
@@ -204,7 +195,7 @@ def _progress(graph: DataFrame, audit: DataFrame) -> Row:
             "count_if(gained) AS gained",
             f"count_if(gained AND capacity > {NEIGHBOURS} AND links * {GROWTH} = capacity) AS saturated",
             "coalesce(avg(least(links, true_links) / true_links), 1D) AS recall",
-            "coalesce(sum(size(unit) + capacity), 0) AS volume",
+            "coalesce(sum(size(vector) + capacity), 0) AS volume",
         )
         .first()
     )
@@ -224,13 +215,13 @@ def _plan_visits(batches: Iterator[pa.RecordBatch], number: int, threshold: floa
         fixed = np.column_stack([mix(batch["id"].to_numpy().view(np.uint64) ^ salt), _cells(batch, number)])
         row = np.concatenate([row[chosen], np.repeat(np.arange(len(batch)), fixed.shape[1])])
         places = np.concatenate([hosts[chosen], fixed.ravel()])[np.argsort(row, kind="stable")].view(np.int64)
-        columns = [batch["id"], batch["unit"], floor, batch["capacity"], list_column(places, np.bincount(row))]
-        yield pa.record_batch(columns, ["id", "unit", "floor", "capacity", "places"])
+        columns = [batch["id"], batch["vector"], floor, batch["capacity"], list_column(places, np.bincount(row))]
+        yield pa.record_batch(columns, ["id", "vector", "floor", "capacity", "places"])
 
 
 def _cells(nodes: pa.RecordBatch, number: int) -> np.ndarray:
     """For each vector, the cells that hold it under this pass's random hyperplanes."""
-    values, lengths = list_parts(nodes["unit"])
+    values, lengths = _unit_vectors(nodes["vector"])
     family, bits = nodes["family"].to_numpy(), nodes["cell_bits"].to_numpy().astype(np.int64)
     cells = np.zeros((len(nodes), CELL_VISITS), np.int64)
     for length in np.unique(lengths):
@@ -278,7 +269,7 @@ def _keep_best(received: pa.Table, threshold: float) -> pa.Table:
     links, lengths = (np.bincount(row[chosen], minlength=len(nodes)) for chosen in (is_link, kept))
     return pa.table(
         {
-            **{name: nodes[name] for name in ("id", "family", "cell_bits", "unit")},
+            **{name: nodes[name] for name in ("id", "family", "cell_bits", "vector")},
             "neighbours": list_column(neighbours[kept], lengths),
             "cosines": list_column(cosines[kept], lengths),
             "capacity": np.where(links == capacity, capacity * GROWTH, capacity),
@@ -304,8 +295,18 @@ def _count_links(batches: Iterator[pa.RecordBatch], sample: Broadcast, threshold
 
 
 def _matrices(rows: pa.Table | pa.RecordBatch, key: str) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each run of equal ``key``: its rows, and their ``unit`` vectors as a matrix."""
-    values, lengths = list_parts(rows["unit"])
+    """For each run of equal ``key``: its rows, and their vectors at unit length as a matrix."""
+    values, lengths = _unit_vectors(rows["vector"])
     starts, bounds = offsets_of(lengths), offsets_of(run_lengths(run_heads(rows[key].to_numpy()))).tolist()
     for first, end in zip(bounds, bounds[1:]):
         yield slice(first, end), values[starts[first] : starts[end]].reshape(end - first, -1)
+
+
+def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of the vectors at unit length, flat and in double precision, and how many each has."""
+    values, lengths = list_parts(vectors)
+    values, starts = values.astype(np.float64), offsets_of(lengths)[:-1]
+    # Scaled first, so that no square overflows or vanishes.
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+    return values, lengths

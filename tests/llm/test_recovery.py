@@ -4,10 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Event
 
+import numpy as np
 import pytest
 
 from phrasemill.llm import queries
-from tests.support import rows_of
+from phrasemill.llm.neighbours import near_duplicate_vectors
+from tests.llm.corpora import smallest_reachable
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @contextmanager
@@ -40,10 +43,23 @@ def losing_shuffle_output(spark):
     assert struck
 
 
-@pytest.mark.parametrize(
-    "query", [queries.jaccard_groups, queries.repeated_passages, queries.embedding_groups, queries.packed_pieces]
-)
+@pytest.mark.parametrize("query", [queries.jaccard_groups, queries.repeated_passages, queries.packed_pieces])
 def test_lost_shuffle_output_changes_no_result(spark, tables, query):
     expected = rows_of(query(spark, tables))
     with losing_shuffle_output(spark):
         assert rows_of(query(spark, tables)) == expected
+
+
+def test_single_precision_vectors_keep_all_their_links(spark):
+    chance = np.random.default_rng(6)
+    centres = chance.standard_normal((40, 16)).repeat(3, 0)
+    vectors = (centres + 0.14 * chance.standard_normal(centres.shape)).astype(np.float32).astype(np.float64)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.98) & ~np.eye(len(units), dtype=bool)
+    components = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
+    assert set(linked.sum(axis=1)) == {0, 1, 2}
+
+    embeddings = table_of(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<float>")
+    with losing_shuffle_output(spark):
+        found = near_duplicate_vectors(embeddings).select("vec_id", "n_links", "component_id")
+    assert_same_rows(found, [(no, int(links.sum()), components[no]) for no, links in enumerate(linked)])
