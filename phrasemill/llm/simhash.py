@@ -1,15 +1,23 @@
 """SimHash fingerprints (Charikar, 2002) and the search for near ones (Manku, Jain and Das Sarma, 2007).
 
+Within 3 of 64 bits lie little more than exact copies, and a radius that takes in edited copies takes in unrelated texts
+too. So near copies are told by wide fingerprints, with :func:`with_near_copies`.
+
 Everything here is a native Spark expression or join.
 """
 
+import math
+import random
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.llm.steps import stored_steps
 from phrasemill.operators.skew import join_lookup, join_pairs
-from phrasemill.storage.scratch import Intermediates, materialize
+from phrasemill.storage.scratch import materialize
 
 BITS = 64
 SHINGLE_WORDS = 5
@@ -18,6 +26,20 @@ RADIUS = 3
 # Six blocks give 20 tables with keys of about 32 bits. Beyond some billions of fingerprints, take more blocks.
 BLOCKS = 6
 
+# Texts with this Jaccard similarity of their terms differ in 39 +/- 6 of 256 bits, and unrelated ones in 128 +/- 8.
+COPY_SIMILARITY = 0.8
+COPY_RADIUS = 58
+WIDE_BITS = 256
+
+# Wide fingerprints get enough tables that at most this share of the pairs at COPY_SIMILARITY meet in none.
+MISSED_SHARE = 0.001
+
+# Keys are long enough for buckets of at most this mean size. Comparing costs far less than shuffling more tables.
+BUCKET_SIZE = 128
+
+# So many tables are shuffled at a time, which bounds the disk space per fingerprint.
+TABLES_PER_PASS = 24
+
 # A bucket of the tables with more fingerprints than this is compared in tiles.
 TILE = 2_000
 
@@ -25,6 +47,8 @@ TILE = 2_000
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 _TERMS_PER_COUNT = 127
 
+_PARTS = range(WIDE_BITS // BITS)
+
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a whole text, computed within its row.
@@ -33,10 +57,40 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     votes +1 or -1 on every bit, with the term's frequency as its weight, and a bit is set if the sum is above 0; a tie
     leaves it clear. A null text counts as empty, and a text without words has the fingerprint 0.
     """
+    return fingerprint_of(term_hashes(text, shingle_words))
 
-    def term_hashes(words: Column) -> Column:
+
+def term_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The hash of each occurrence of a term in a text; null if it has no words."""
+
+    def of_words(words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + no) for no in range(shingle_words))))
+        hashes = F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + no) for no in range(shingle_words))))
+        return F.when(F.size(words) > 0, hashes)
+
+    return _once(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), of_words)
+
+
+def wide_fingerprint_of(terms: Column) -> Column:
+    """The fingerprint of ``WIDE_BITS`` bits, as an array of longs, for the result of :func:`term_hashes`.
+
+    Each distinct term votes once, as it counts once in the Jaccard similarity. Ties are broken by a hash of the least
+    term: leaving those bits clear would make all short texts alike.
+    """
+
+    def voters(distinct: Column) -> Column:
+        tie_breaker = F.xxhash64(F.array_min(distinct))
+        return F.when(F.size(distinct) % 2 == 0, F.concat(distinct, F.array(tie_breaker))).otherwise(distinct)
+
+    def parts(hashes: Column) -> Column:
+        rehashed = F.transform(F.lit(list(_PARTS)), lambda no: F.transform(hashes, lambda term: F.xxhash64(no, term)))
+        return F.transform(rehashed, fingerprint_of)
+
+    return _once(_once(F.array_distinct(terms), voters), parts)
+
+
+def fingerprint_of(terms: Column) -> Column:
+    """The 64 bits that the result of :func:`term_hashes` votes for."""
 
     def count_ones(hashes: Column) -> Column:
         """Eight longs, in which byte ``b`` of long ``s`` counts the hashes that have bit ``8 * b + s``."""
@@ -63,11 +117,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         bits = F.transform(ones, lambda count, bit: _shift("left", (2 * count > F.size(hashes)).cast("bigint"), bit))
         return F.aggregate(bits, _long(0), lambda joined, bit: joined.bitwiseOR(bit))
 
-    def of_words(words: Column) -> Column:
-        return F.when(F.size(words) > 0, F.transform(F.array(term_hashes(words)), vote)[0]).otherwise(_long(0))
-
-    # As the only item of an array, a value is computed once however often the function of it reads it.
-    return F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)), of_words)[0]
+    return _once(terms, lambda hashes: F.when(F.size(hashes) > 0, vote(hashes)).otherwise(_long(0)))
 
 
 def distance(one: Column, other: Column) -> Column:
@@ -100,6 +150,71 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, blocks: int
     return near.select(own, other, distance(own, other).alias("distance"))
 
 
+def near_wide_fingerprints(fingerprints: DataFrame) -> Iterator[DataFrame]:
+    """Each ``fingerprint`` and greater ``other`` within ``COPY_RADIUS`` bits that meet in a table, once, in portions.
+
+    ``fingerprints`` is a stored table in which the column ``fingerprint`` has no repeats.
+    """
+    masks = table_masks(fingerprints.count())
+    for first in range(0, len(masks), TABLES_PER_PASS):
+        yield _first_meetings(fingerprints, masks[: first + TABLES_PER_PASS], first)
+
+
+def table_masks(fingerprints: int) -> list[int]:
+    """For a search among so many wide fingerprints, the bits that are each table's key; the same in every run.
+
+    Tables for all choices of blocks are out of reach at this radius, so the keys are random choices of bits. More
+    fingerprints get longer keys and more tables, so that ``MISSED_SHARE`` holds at every size.
+    """
+    key_bits = (fingerprints // BUCKET_SIZE).bit_length()
+    flip = math.acos(2 * COPY_SIMILARITY / (1 + COPY_SIMILARITY)) / math.pi
+    distances = range(COPY_RADIUS + 1)
+    missed = [math.comb(WIDE_BITS, bits) * flip**bits * (1 - flip) ** (WIDE_BITS - bits) for bits in distances]
+    apart = [1 - math.comb(WIDE_BITS - bits, key_bits) / math.comb(WIDE_BITS, key_bits) for bits in distances]
+    chance, masks = random.Random(0), []
+    while sum(missed) > MISSED_SHARE:
+        masks.append(sum(1 << bit for bit in chance.sample(range(WIDE_BITS), key_bits)))
+        missed = [share * again for share, again in zip(missed, apart)]
+    return masks
+
+
+def _first_meetings(fingerprints: DataFrame, masks: list[int], first_table: int) -> DataFrame:
+    """The near pairs of wide fingerprints that meet in a table from ``first_table`` on, and in none before it."""
+    longs = (", ".join(f"{_signed((mask >> BITS * no) % 2**BITS)}L" for no in _PARTS) for mask in masks)
+    all_masks = F.expr(f"array({', '.join(f'array({mask})' for mask in longs)})")
+    own, other = ([f"{side}_{no}" for no in _PARTS] for side in ("own", "other"))
+    tables = fingerprints.where("fingerprint IS NOT NULL").select(
+        *(F.col("fingerprint")[no].alias(own[no]) for no in _PARTS),
+        F.posexplode(F.slice(all_masks, first_table + 1, len(masks))).alias("table", "mask"),
+    )
+    key = F.xxhash64(*(F.col(own[no]).bitwiseAND(F.col("mask")[no]) for no in _PARTS))
+    # The remainder of a bucket by the number of tables is its table.
+    bucket = F.pmod(key, 2**62 // len(masks)) * len(masks) + first_table + F.col("table")
+    tables = tables.select(bucket.alias("bucket"), *own)
+    pairs = join_pairs(tables, tables.toDF("bucket", *other), "bucket", rows_per_slice=TILE)
+
+    differing = [F.col(own[no]).bitwiseXOR(F.col(other[no])) for no in _PARTS]
+    near = pairs.where((sum(map(F.bit_count, differing)) <= COPY_RADIUS) & (F.array(*own) < F.array(*other)))
+    met_before = F.exists(
+        F.slice(all_masks, 1, (F.col("bucket") % len(masks)).cast("int")),
+        lambda mask: reduce(lambda one, more: one & more, (differing[no].bitwiseAND(mask[no]) == 0 for no in _PARTS)),
+    )
+    # As a filter, this test would move into the join and keep Spark from compiling the loop over all candidates.
+    pair = F.struct(F.array(*own).alias("fingerprint"), F.array(*other).alias("other"))
+    return near.select(F.inline(F.when(~met_before, F.array(pair))))
+
+
+def with_near_copies(
+    documents: DataFrame, id_column: str = "doc_id", fingerprint_column: str = "wide_fingerprint"
+) -> DataFrame:
+    """As :func:`with_near_documents`, for the fingerprints of :func:`wide_fingerprint_of` and ``COPY_RADIUS``.
+
+    Of the pairs of texts at exactly ``COPY_SIMILARITY``, about 99.8% are expected to be found, and more of the closer
+    ones. A fingerprint only estimates similarity: many pairs from 0.6 up are near too, but hardly any below 0.4.
+    """
+    return _with_near_rows(documents, near_wide_fingerprints, id_column, fingerprint_column)
+
+
 def with_near_documents(
     documents: DataFrame,
     radius: int = RADIUS,
@@ -114,17 +229,24 @@ def with_near_documents(
     without a fingerprint is near nothing. Other columns pass through, but those named like a new column are replaced.
     No rows in, no rows out.
     """
+    return _with_near_rows(
+        documents, lambda classes: [near_fingerprints(classes, radius, blocks)], id_column, fingerprint_column
+    )
+
+
+def _with_near_rows(
+    documents: DataFrame, search: Callable[[DataFrame], Iterable[DataFrame]], id_column: str, fingerprint_column: str
+) -> DataFrame:
     keyed = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(fingerprint_column).alias("fingerprint")
     )
-    with Intermediates(documents.sparkSession, "simhash") as scratch:
+    with stored_steps(documents.sparkSession, "simhash") as scratch:
         keyed = scratch.materialize(keyed)
         totals = F.sum("rows").alias("rows"), F.min("first_id").alias("first_id")
         single = keyed.select("fingerprint", F.lit(1).alias("rows"), F.col("id").alias("first_id"))
         classes = scratch.materialize(single.groupBy("fingerprint").agg(*totals))
-        both_ways = near_fingerprints(classes, radius, blocks).selectExpr(
-            "stack(2, fingerprint, other, other, fingerprint) AS (near, fingerprint)"
-        )
+        pairs = reduce(DataFrame.union, map(scratch.materialize, search(classes)))
+        both_ways = pairs.selectExpr("stack(2, fingerprint, other, other, fingerprint) AS (near, fingerprint)")
         neighbours = both_ways.join(classes, "fingerprint").select("near", "rows", "first_id")
         around = scratch.materialize(classes.union(neighbours).groupBy("fingerprint").agg(*totals))
         row = (
@@ -136,8 +258,17 @@ def with_near_documents(
         return materialize(found.select("row.*"), "near-fingerprints")
 
 
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """As the only item of an array, a value is computed once however often the function of it reads it."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _signed(bits: int) -> int:
+    return bits - 2**BITS if bits >= 2 ** (BITS - 1) else bits
+
+
 def _long(bits: int) -> Column:
-    return F.lit(bits - 2**BITS if bits >= 2 ** (BITS - 1) else bits).cast("bigint")
+    return F.lit(_signed(bits)).cast("bigint")
 
 
 def _shift(direction: str, value: Column, by: Column) -> Column:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from phrasemill.llm import simhash as module
-from phrasemill.llm.simhash import likeness, simhash, with_near_documents
+from phrasemill.llm.simhash import (
+    likeness,
+    simhash,
+    table_masks,
+    term_hashes,
+    wide_fingerprint_of,
+    with_near_copies,
+    with_near_documents,
+)
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of, table_of
 
@@ -60,6 +68,29 @@ def test_all_fingerprints_within_the_radius_are_found(spark, monkeypatch, radius
     assert_same_rows(found.drop("fingerprint"), [(no, len(ids) - 1, ids[0]) for no, ids in enumerate(near)])
 
 
+@pytest.mark.parametrize("fingerprints", [0, 10**4, 10**6, 10**8])
+def test_near_copies_meet_in_a_table_at_every_size(fingerprints):
+    chance, masks = random.Random(9), table_masks(fingerprints)
+    # At a similarity of 0.8, a bit differs with this probability.
+    flips = [sum(1 << bit for bit in range(256) if chance.random() < 0.1515) for _ in range(3_000)]
+    assert sum(all(flipped & mask for mask in masks) for flipped in flips) <= 0.004 * len(flips)
+
+
+def test_a_crowd_of_near_copies_is_counted_once_across_tables_passes_and_tiles(spark, monkeypatch):
+    for name, value in {"TILE": 30, "BUCKET_SIZE": 4, "TABLES_PER_PASS": 8}.items():
+        monkeypatch.setattr(module, name, value)
+    chance = random.Random(10)
+    words = prose(chance, 200)
+    crowd = [" ".join(words + prose(chance, 10)) for _ in range(60)]
+    texts = crowd + [None, " "] + [" ".join(prose(chance, size)) for size in range(1, 21)]
+    wide = wide_fingerprint_of(term_hashes(F.col("text")))
+    found = with_near_copies(table_of(spark, enumerate(texts), DOCUMENTS).withColumn("wide_fingerprint", wide))
+    assert_same_rows(
+        found.select("doc_id", "n_near", "first_near_id"),
+        [(no, 59, 0) for no in range(60)] + [(60, 1, 60), (61, 1, 60)] + [(no, 0, no) for no in range(62, 82)],
+    )
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, 1, "a", 0), (5, 3, "b", None), (5, 3, "b", None), (6, None, "c", 0), (7, None, "d", 0)]
     documents = table_of(spark, rows, f"{FINGERPRINTS}, n_near string, rows int")
