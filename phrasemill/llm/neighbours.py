@@ -12,7 +12,7 @@ Vectors are most of what is shuffled, so they travel in the precision they came
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,12 @@ SLICE = 1024
 # The passes go on while more than this share of the linked vectors gain a link.
 SETTLED_SHARE = 0.001
 
+# The audit takes blocks of AUDIT_SIZE vectors until AUDIT_LINKED of them have a link. Each block meets all vectors, so
+# without a last block the audit of a table that has no links would compare all pairs.
 AUDIT_SIZE = 2_000
+AUDIT_LINKED = 100
+MAX_AUDIT_BLOCKS = 200
+
 TARGET_RECALL = 0.99
 MAX_PASSES = 40
 
@@ -71,8 +76,9 @@ def near_duplicate_vectors(
 
     Vectors of the same label and length link if their cosine, in double precision, is ``threshold`` or more; no other
     pair ever does. ``component_id`` is the smallest id reachable over links, and ``kept`` says that it is the row's
-    own. The audit searches all rows for each of up to ``audit_size`` vectors, and takes the mean share of their links
-    that was found. If ``target_recall`` is out of reach, the job fails.
+    own. The audit searches all rows for ``audit_size`` vectors at a time, until ``AUDIT_LINKED`` have a link or none is
+    left, and takes the mean share of their links that was found. If ``target_recall`` is out of reach, the job fails.
+    The recall is null where it is unknown: if no audited vector has a link, or too few do after ``MAX_AUDIT_BLOCKS``.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Equal vectors are searched once and always link, as do repeated rows. Ties in similarity
@@ -101,7 +107,8 @@ def near_duplicate_vectors(
         )
         nodes = scratch.materialize(_nodes(distinct, scratch))
         descent = _Descent(threshold, scratch)
-        graph, recall = descent.run(nodes, descent.true_links(nodes, audit_size), target_recall)
+        audit, conclusive = descent.audit(nodes, audit_size)
+        graph, recall = descent.run(nodes, audit, target_recall)
 
         found = graph.selectExpr("id", "explode(slice(neighbours, 1, int(links))) AS other")
         pairs = found.selectExpr("stack(2, id, other, other, id) AS (near, id)").distinct()
@@ -120,7 +127,7 @@ def near_duplicate_vectors(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("smallest", "vec_id").alias("component_id"),
             F.coalesce(F.col("smallest") == F.col("vec_id"), F.lit(True)).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall if conclusive else None).cast("double").alias("audited_recall"),
         )
         return materialize(judged, "near-duplicate-vectors")
 
@@ -137,15 +144,26 @@ class _Descent:
     threshold: float
     scratch: Intermediates
 
-    def true_links(self, nodes: DataFrame, audit_size: int) -> DataFrame:
+    def audit(self, nodes: DataFrame, block_size: int) -> tuple[DataFrame, bool]:
+        """The true links of a sample, and whether it holds enough linked vectors, or all, to tell a recall."""
+        waiting, blocks, linked, conclusive = nodes, [], 0, False
+        while not conclusive and len(blocks) < MAX_AUDIT_BLOCKS:
+            # The ids are hashes, so their order is a random one.
+            sample = waiting.orderBy("id").limit(block_size).select("id", "family", "vector").toArrow()
+            blocks.append(self.true_links(nodes, sample))
+            linked += blocks[-1].count()
+            waiting = nodes.where(F.col("id") > max(sample["id"].to_pylist(), default=None))
+            conclusive = linked >= AUDIT_LINKED or waiting.isEmpty()
+        return reduce(DataFrame.union, blocks), conclusive
+
+    def true_links(self, nodes: DataFrame, sample: pa.Table) -> DataFrame:
         """By brute force, the number of links of each sampled vector that has any."""
-        sample = nodes.orderBy("id").limit(audit_size).select("id", "family", "vector").toArrow()
         shared = nodes.sparkSession.sparkContext.broadcast(sample)
         search = partial(_count_links, sample=shared, threshold=self.threshold)
         counts = map_batches(nodes, search, "id bigint, true_links bigint").groupBy("id")
         return self.scratch.materialize(counts.agg(F.sum("true_links").alias("true_links")))
 
-    def run(self, nodes: DataFrame, audit: DataFrame, target_recall: float) -> tuple[DataFrame, float]:
+    def run(self, nodes: DataFrame, audit: DataFrame, target_recall: float) -> tuple[DataFrame, float | None]:
         graph = nodes.selectExpr(
             "*",
             "CAST(array() AS array<bigint>) AS neighbours",
@@ -161,7 +179,7 @@ class _Descent:
             state = _progress(graph, audit)
             _log.info("pass %d: %s", number + 1, state.asDict())
             settled = number > 0 and state.saturated == 0 and state.gained <= SETTLED_SHARE * state.linked
-            if settled and state.recall >= target_recall:
+            if settled and (state.recall is None or state.recall >= target_recall):
                 return graph, state.recall
         raise RuntimeError(f"the neighbour graph is unfinished after {MAX_PASSES} passes: {state.asDict()}")
 
@@ -194,7 +212,7 @@ def _progress(graph: DataFrame, audit: DataFrame) -> Row:
             "count_if(links > 0) AS linked",
             "count_if(gained) AS gained",
             f"count_if(gained AND capacity > {NEIGHBOURS} AND links * {GROWTH} = capacity) AS saturated",
-            "coalesce(avg(least(links, true_links) / true_links), 1D) AS recall",
+            "avg(least(links, true_links) / true_links) AS recall",
             "coalesce(sum(size(vector) + capacity), 0) AS volume",
         )
         .first()

@@ -49,6 +49,20 @@ def test_odd_vectors_link_with_nothing(spark):
     )
 
 
+def test_recall_is_unknown_without_a_link(spark):
+    found = near_duplicate_vectors(table_of(spark, [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], EMBEDDINGS))
+    assert_same_rows(found, [(1, 0, 1, True, None), (2, 0, 2, True, None)])
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
+def test_the_audit_goes_on_until_it_holds_the_rare_links(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_PASSES", 0)
+    vectors = np.vstack([np.eye(39), 2 * np.eye(39)[[0]]])
+    embeddings = table_of(spark, [(no, vector, 0) for no, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    with pytest.raises(RuntimeError, match="'recall': 0.0"):
+        near_duplicate_vectors(embeddings, audit_size=5)
+
+
 def test_no_vectors_give_no_rows(spark):
     assert rows_of(near_duplicate_vectors(table_of(spark, [], EMBEDDINGS))) == []
 
