@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from phrasemill.sources.csv_records import QUOTED_FIELD
 from phrasemill.storage import files
+from phrasemill.storage.scratch import Intermediates
 from phrasemill.storage.versions import VersionedFolder
 
 # How files spell the first column, ``input_id``.
@@ -72,14 +73,35 @@ def export_csv(rows: DataFrame, folder: str, single_file: bool = False) -> str:
     """
     spark = rows.sparkSession
     with VersionedFolder(spark, folder).new_version() as path:
-        rows.withColumnRenamed("input_id", ID_HEADING).write.options(**_DIALECT).csv(path, header=not single_file)
-        if single_file:
+        if not single_file:
+            rows.withColumnRenamed("input_id", ID_HEADING).write.options(**_DIALECT).csv(path, header=True)
+        elif files.can_chain(spark, path):
+            rows.write.options(**_DIALECT).csv(path)
             parts = [f"{path}/{name}" for name in files.list_names(spark, path, "part-*")]
             files.create_text(spark, f"{path}/header", header_line(rows.schema) + "\n")
             files.join_parts(spark, f"{path}/{SINGLE_FILE}", [f"{path}/header", *parts])
+        else:
+            _join_in_task(rows, path)
     return path
 
 
+def _join_in_task(rows: DataFrame, path: str) -> None:
+    """Format the rows in parallel, and stream the parts' lines into ``SINGLE_FILE`` in a task that Spark can retry."""
+    spark = rows.sparkSession
+    # Each part starts with a line that no record holds. The first one read becomes the header, and the others go.
+    headings = [uuid.uuid4().hex for _ in rows.columns]
+    with Intermediates(spark, "csv-parts") as scratch:
+        parts = scratch.new_path()
+        # Snappy files are never split, so the lines of a record stay together in whatever order the parts are read.
+        rows.toDF(*headings).write.options(**_DIALECT).csv(parts, header=True, compression="snappy")
+        lines = spark.read.text(parts, lineSep="\n").coalesce(1)
+        line = F.when(F.monotonically_increasing_id() == 0, header_line(rows.schema)).otherwise(F.col("value"))
+        joined = lines.select(line.alias("line")).where(F.col("line") != ",".join(headings))
+        joined.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
+    (name,) = files.list_names(spark, path, "part-*")
+    files.rename(spark, f"{path}/{name}", f"{path}/{SINGLE_FILE}")
+
+
 def header_line(schema: StructType) -> str:
     return ",".join(ID_HEADING if name == "input_id" else name for name in schema.names)
 

@@ -1,7 +1,7 @@
 """Listings and small marker files, on any file system that the session can reach."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -80,23 +80,30 @@ def created(spark: SparkSession, path: str) -> Iterator[JavaObject]:
         raise OSError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not create {new_path}")
+
+
+def can_chain(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` can join files by itself, as HDFS can."""
+    file_system, location = locate(spark, path)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def join_parts(spark: SparkSession, path: str, parts: Sequence[str]) -> None:
     """Make the file ``path`` of the files that this run has just written beside it, which go into it.
 
-    A file system that can chain files, as HDFS can, moves no byte. On others the bytes are copied as they are.
+    The file system does the work, so it must be one that :func:`can_chain`.
     """
     file_system, location = locate(spark, path)
     sources = [locate(spark, part)[1] for part in parts]
     filled = [source for source in sources if file_system.getFileStatus(source).getLen()]
-    if filled and file_system.hasPathCapability(location, "fs.capability.paths.concat"):
-        create_text(spark, path, "")
+    create_text(spark, path, "")
+    if filled:
         chain = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(filled))
         chain[:] = filled
         file_system.concat(location, chain)
-    else:
-        with created(spark, path) as stream:
-            for source in filled:
-                with closing(file_system.open(source)) as content:
-                    content.transferTo(stream)
     for source in sources:
         file_system.delete(source, False)

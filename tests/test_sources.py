@@ -236,6 +236,21 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, tmp_path
     assert rows_of(read_csv_export(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 
 
+@pytest.mark.parametrize("count", [0, 600])
+def test_a_task_joins_the_parts_unchanged_where_files_cannot_be_chained(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(files, "join_parts", lambda *_: pytest.fail("the parts were joined outside a task"))
+    # Made-up texts of the characters that a reader of lines might change.
+    chance, pieces = random.Random(3), [*' ",\\\n\r\0aé😂', "\r\n", "\n\n", "\nInput_id,body\n"]
+    records = [(f"{BYTE_ORDER_MARK}{no}", "".join(chance.choices(pieces, k=9))) for no in range(count)]
+    rows = table_of(spark, records, "input_id string, body string").repartition(4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.maxRecordsPerFile": "100"}):
+        (single,) = Path(export_csv(rows, str(tmp_path), single_file=True)).glob("[!._]*")
+    with single.open(newline="", encoding="utf-8") as file:
+        header, *written = csv.reader(file)
+    assert (single.name, header) == ("export.csv", ["Input_id", "body"])
+    assert sorted(map(tuple, written)) == sorted(records)
+
+
 @pytest.mark.parametrize(("count", "can_chain"), [(0, True), (20, True), (20, False)])
 def test_a_single_file_is_joined_from_parts_behind_one_header(spark, tmp_path, monkeypatch, count, can_chain):
     if can_chain:
