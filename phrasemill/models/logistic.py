@@ -1,6 +1,6 @@
 """Logistic regressions over term vectors, kept together with the vocabulary they were learned with."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.concurrency import map_concurrently, run_concurrently
 from phrasemill.functions.vectors import entry_sum
+from phrasemill.models.wide_logistic import LEFT_OUT, Regression, fit_regressions
 from phrasemill.operators.partitioning import for_iteration
 from phrasemill.operators.tokenize import with_terms
 from phrasemill.operators.vocabulary import Vocabulary
@@ -23,6 +24,9 @@ from phrasemill.storage.versions import VersionedFolder
 
 MAX_ITERATIONS = 1_000
 
+# Up to this many terms, gradients are small enough to be sent to Spark ML's optimizer in the driver.
+MAX_NARROW_TERMS = 2**14
+
 # Every feature's value in the ballast row (see ``_regress``), which moves no derivative by more than its inverse.
 BALLAST_VALUE = 1e8
 
@@ -87,17 +91,8 @@ class TextModels:
     @classmethod
     def fit(cls, examples: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> Self:
         """Learn one classifier per recipe from the ``terms`` and labels of the examples."""
-        spark = examples.sparkSession
-        needed = dict.fromkeys(name for recipe in recipes for name in (recipe.label, recipe.vector))
-        class_sizes = (
-            F.array(*(F.count_if(F.col(recipe.label) == class_no) for class_no in range(recipe.classes)))
-            for recipe in recipes
-        )
-        with Intermediates(spark, "training") as scratch:
-            vectors = for_iteration(scratch.materialize(_with_vectors(examples, vocabulary, recipes).select(*needed)))
-            tasks = zip(recipes, vectors.select(*class_sizes).first())
-            size = len(vocabulary.terms)
-            return cls(vocabulary, map_concurrently(spark, lambda task: _learn(vectors, size, *task), tasks))
+        fit = _fit_wide if is_wide(len(vocabulary.terms)) else _fit_narrow
+        return cls(vocabulary, fit(examples, vocabulary, recipes))
 
     def with_probabilities(self, documents: DataFrame) -> DataFrame:
         """Add ``probabilities``: for each classifier, those of its classes. Works row by row, also on streams."""
@@ -141,28 +136,70 @@ class TextModels:
         return cls(Vocabulary.load(spark, f"{path}/vocabulary"), classifiers)
 
 
+def is_wide(terms: int) -> bool:
+    """Whether models of so many terms are optimized on the executors, where all recipes share one cache of vectors."""
+    return terms > MAX_NARROW_TERMS
+
+
 def _with_vectors(documents: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> DataFrame:
     for name, binary in {recipe.vector: recipe.binary for recipe in recipes}.items():
         documents = vocabulary.vectorize(documents, name=name, binary=binary)
     return documents
 
 
-def _learn(vectors: DataFrame, size: int, recipe: Recipe, class_sizes: list[int]) -> Classifier:
-    """Regress each class against the commonest one (Begg and Gray, Biometrika 1984).
+def _fit_narrow(examples: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> list[Classifier]:
+    spark, size = examples.sparkSession, len(vocabulary.terms)
+    needed = dict.fromkeys(name for recipe in recipes for name in (recipe.label, recipe.vector))
+    with Intermediates(spark, "training") as scratch:
+        vectors = for_iteration(scratch.materialize(_with_vectors(examples, vocabulary, recipes).select(*needed)))
+
+        def solve(recipe: Recipe, class_sizes: list[int]) -> Iterator[np.ndarray]:
+            label = F.col(recipe.label)
+            for own, other in _pairs(class_sizes):
+                pair = vectors.where(label.isin(own, other)).select((label == own).cast("int"), recipe.vector)
+                model = _regress(pair.toDF("label", "features"), class_sizes[own] + class_sizes[other], size, recipe)
+                yield np.append(model.coefficients.toArray(), model.intercept)
+
+        tasks = _with_class_sizes(vectors, recipes)
+        return map_concurrently(spark, lambda task: _assemble(*task, size, solve(*task)), tasks)
+
+
+def _fit_wide(examples: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe]) -> list[Classifier]:
+    size, tasks, regressions, labels = len(vocabulary.terms), _with_class_sizes(examples, recipes), [], []
+    for recipe, class_sizes in tasks:
+        label, settings = F.col(recipe.label), (recipe.binary, 1 / recipe.inverse_penalty, recipe.tolerance)
+        for own, other in _pairs(class_sizes):
+            regressions.append(Regression(class_sizes[own], class_sizes[own] + class_sizes[other], *settings))
+            labels.append(F.when(label == own, 1).when(label == other, 0).otherwise(LEFT_OUT))
+    vectors = vocabulary.vectorize(examples.select("terms", F.array(*labels).alias("labels")))
+    solutions = iter(fit_regressions(vectors, size, regressions, MAX_ITERATIONS) if regressions else ())
+    return [_assemble(*task, size, solutions) for task in tasks]
+
+
+def _with_class_sizes(examples: DataFrame, recipes: Sequence[Recipe]) -> list[tuple[Recipe, list[int]]]:
+    class_sizes = (
+        F.array(*(F.count_if(F.col(recipe.label) == class_no) for class_no in range(recipe.classes)))
+        for recipe in recipes
+    )
+    return list(zip(recipes, examples.select(*class_sizes).first()))
+
+
+def _pairs(class_sizes: list[int]) -> list[tuple[int, int]]:
+    """Each class with examples is regressed against the commonest one (Begg and Gray, Biometrika 1984)."""
+    commonest = int(np.argmax(class_sizes))
+    return [(class_no, commonest) for class_no, own in enumerate(class_sizes) if own and class_no != commonest]
+
+
+def _assemble(recipe: Recipe, class_sizes: list[int], size: int, solutions: Iterator[np.ndarray]) -> Classifier:
+    """Take the next of the ``solutions``, term weights and then an intercept, for each of the :func:`_pairs`.
 
     Without terms, or without examples of a class, only the ratio of the class sizes can be learned.
     """
-    commonest = int(np.argmax(class_sizes))
-    intercepts, weights = np.zeros(recipe.classes), np.zeros((recipe.classes, size))
-    label = F.col(recipe.label)
-    for class_no in set(range(recipe.classes)) - {commonest}:
-        own, others = class_sizes[class_no], class_sizes[commonest]
-        if own and size:
-            pair = vectors.where(label.isin(class_no, commonest)).select((label == class_no).cast("int"), recipe.vector)
-            model = _regress(pair.toDF("label", "features"), own + others, size, recipe)
-            intercepts[class_no], weights[class_no] = model.intercept, model.coefficients.toArray()
-        else:
-            intercepts[class_no] = np.log(own / others if own else 1 / (others + 1))
+    others = max(class_sizes)
+    intercepts = np.log([own / others if own else 1 / (others + 1) for own in class_sizes])
+    weights = np.zeros((recipe.classes, size))
+    for (class_no, _), solution in zip(_pairs(class_sizes) if size else (), solutions):
+        weights[class_no], intercepts[class_no] = solution[:-1], solution[-1]
     return Classifier(recipe, class_sizes, (intercepts[1:] - intercepts[0]).tolist(), weights[1:] - weights[0])
 
 

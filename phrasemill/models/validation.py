@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.concurrency import JOBS_AT_ONCE, map_concurrently
-from phrasemill.models.logistic import Recipe, TextModels
+from phrasemill.models.logistic import Recipe, TextModels, is_wide
 from phrasemill.operators.counting import one_row_per_occurrence
 from phrasemill.operators.partitioning import merge_tiny
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS, Vocabulary
@@ -58,9 +58,10 @@ class CrossValidation:
             scored = models.with_probabilities(self._examples.where(F.col("fold") == fold))
             return materialize(scored.select("id", "fold", labels, "probabilities"), "held-out")
 
-        # Every fit caches its training vectors. A fold fits its recipes side by side, so folds overlap only as far as
-        # that leaves room.
-        folds, at_once = range(self._folds + bool(save_final_in)), max(JOBS_AT_ONCE // len(recipes), 1)
+        # Over a narrow vocabulary, every recipe of a fold caches its own training vectors, so folds overlap only as far
+        # as that leaves room.
+        caches_per_fold = 1 if is_wide(self._counts.count()) else len(recipes)
+        folds, at_once = range(self._folds + bool(save_final_in)), max(JOBS_AT_ONCE // caches_per_fold, 1)
         scored = reduce(DataFrame.unionByName, map_concurrently(self._spark, score, folds, at_once)[: self._folds])
         outcomes = F.posexplode(F.arrays_zip("label", "probabilities")).alias("recipe_no", "outcome")
         by_recipe = scored.select("id", "fold", outcomes).select("id", "fold", "recipe_no", "outcome.*")
