@@ -48,3 +48,7 @@ def test_a_wide_fit_that_has_not_converged_is_an_error(monkeypatch, training):
     monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
     with pytest.raises(RuntimeError, match="not converged"):
         fit_as_wide(monkeypatch, training, [Recipe("glad")])
+
+
+def test_pairs_of_classes_leave_out_other_and_null_labels(monkeypatch, training):
+    assert_same_as_spark_ml(monkeypatch, training, [Recipe("mood", classes=3), Recipe("glad", classes=3)])
