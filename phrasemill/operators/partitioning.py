@@ -12,6 +12,9 @@ SMALL_BYTES_PER_CORE = 32 * 2**20
 BYTES_PER_TASK = 128 * 2**20
 MIN_BYTES_PER_TASK = 4 * 2**20
 
+# Of stored, compressed text. The counts of its n-grams take some forty times as much memory.
+TEXT_BYTES_PER_TASK = 4 * 2**20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which for a file scan comes from the file sizes. Runs no job."""
@@ -36,6 +39,11 @@ def tasks_for(stored: DataFrame) -> int:
     return max(cores(stored.sparkSession), estimated_bytes(stored) // BYTES_PER_TASK)
 
 
+def counting_tasks(stored: DataFrame) -> int:
+    """Among how many tasks to deal a stored table of texts, so that each can count its n-grams without spilling."""
+    return max(cores(stored.sparkSession), estimated_bytes(stored) // TEXT_BYTES_PER_TASK)
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input over all cores ahead of CPU-heavy work. A large one is left as it is, without a shuffle.
 

@@ -1,10 +1,12 @@
-"""Pick the best rows of each group. Both steps shrink a group before the shuffle, so its size doesn't matter."""
+"""Pick the best rows of each group. Every step shrinks a group before gathering it, so its size doesn't matter."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasemill.operators.skew import ROWS_PER_SLICE, find_hot_keys
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str] = ("id",), by: str | Column = "retrieved_on") -> DataFrame:
     """One whole row per key: that with the greatest value of ``by``. Select the needed columns first."""
@@ -20,3 +22,27 @@ def top_per_group(rows: DataFrame, group: Sequence[str], score: str, tie_break:
     """
     ranking = Window.partitionBy(*group).orderBy(F.desc(score), tie_break)
     return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+
+
+def deal_groups(stored: DataFrame, group: str, tasks: int, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Bring each group into one task, with a null ``slice``. Only a large one is dealt into slices, by ``id``."""
+    large = find_hot_keys(group, stored, rows_per_slice=rows_per_slice)
+    if large.isEmpty():
+        sliced = stored.withColumn("slice", F.lit(None).cast("bigint"))
+        return sliced.repartition(tasks, group, "slice")
+    sized = stored.join(F.broadcast(large), F.col(group).eqNullSafe(F.col("hot_key")), "left")
+    sliced = sized.select(*stored.columns, F.pmod(F.xxhash64("id"), "left_slices").alias("slice"))
+    return sliced.repartition(tasks, group, "slice")
+
+
+def count_leading_items(dealt: DataFrame, group: str, items: str, places: int) -> DataFrame:
+    """Each ``item`` of an array column that may be among its group's first ``places``, with its number of ``rows``.
+
+    ``dealt`` comes from :func:`deal_groups`. A whole group is counted and ranked where it lies, so only its leaders
+    are shuffled. The counts of slices are all added up.
+    """
+    held = dealt.select(group, "slice", F.explode(F.array_distinct(items)).alias("item"))
+    place = F.row_number().over(Window.partitionBy(group, "slice").orderBy(F.desc("count"), "item"))
+    ranked = held.groupBy(group, "slice", "item").count().withColumn("place", place)
+    leading = ranked.where(F.col("slice").isNotNull() | (F.col("place") <= places))
+    return leading.groupBy(group, "item").agg(F.sum("count").alias("rows"))

@@ -9,8 +9,9 @@ from phrasemill.functions import ngrams
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
-from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms, count_terms, tally
-from phrasemill.operators.ranking import latest_rows, top_per_group
+from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms, count_terms
+from phrasemill.operators.partitioning import counting_tasks
+from phrasemill.operators.ranking import count_leading_items, deal_groups, latest_rows, top_per_group
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_parsed
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
@@ -33,8 +34,10 @@ def top_terms_by_community(spark: SparkSession, tables: str) -> DataFrame:
 def top_phrases_by_submission(spark: SparkSession, tables: str) -> DataFrame:
     """The 5 bigrams and trigrams that most comments of each thread use in their latest fetch, with its title."""
     archive = Archive(spark, tables)
-    comments = with_ngrams(archive.latest_comments("link_id", "body").select(submission_id(), "body"), 2, 3)
-    counts = tally(comments, "phrase", by=["submission_id"], documents=F.array_distinct("ngrams"))
+    latest = materialize(archive.latest_comments("link_id", "body").select("id", submission_id(), "body"), "latest")
+    threads = with_ngrams(deal_groups(latest, "submission_id", counting_tasks(latest)), 2, 3)
+    leading = count_leading_items(threads, "submission_id", "ngrams", PHRASES_PER_SUBMISSION)
+    counts = leading.withColumnsRenamed({"item": "phrase", "rows": "documents"})
     top = top_per_group(counts, ["submission_id"], "documents", "phrase", PHRASES_PER_SUBMISSION)
     titled = top.join(archive.latest_titles(), "submission_id")
     return titled.select("submission_id", "place", "title", "phrase", "documents")
