@@ -37,10 +37,12 @@ def fit_naive_bayes(examples: DataFrame, vocabulary: Vocabulary, labels: Sequenc
 
 def score_naive_bayes(counted: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
     """Add ``<label>_log_odds`` from each count ``vector``, within its row."""
-    scores = (
-        F.aggregate(_contributions(label), F.element_at(f"{label}_ratios", -1), lambda total, part: total + part)
-        for label in labels
-    )
+
+    def log_odds(ratios: Column) -> Column:
+        return F.aggregate(_contributions(ratios), F.element_at(ratios, -1), lambda total, part: total + part)
+
+    # As the start value of a fold over no items, the ratios are named only once.
+    scores = (F.aggregate(F.array(), f"{label}_ratios", lambda kept, _: kept, log_odds) for label in labels)
     named = (score.alias(f"{label}_log_odds") for label, score in zip(labels, scores))
     return _with_log_ratios(counted, model, vocabulary, labels).select(*counted.columns, *named)
 
@@ -67,7 +69,7 @@ def explain_naive_bayes(
 
     def reasons(label: str) -> Column:
         terms = F.arrays_zip(
-            _contributions(label).alias("contribution"),
+            _contributions(F.col(f"{label}_ratios")).alias("contribution"),
             vectors.indices("vector").alias("term_index"),
             vectors.counts("vector").alias("occurrences"),
         )
@@ -82,17 +84,20 @@ def explain_naive_bayes(
 
 
 def _with_log_ratios(rows: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
-    """Add ``<label>_ratios``: the log of class 1 over class 0 for each term in index order, and last for the prior."""
+    """Add ``<label>_ratios``: the log of class 1 over class 0 for each term in index order, and last for the prior.
+
+    The next step must name each only once. Spark then reads the array in place, instead of copying it into every row.
+    """
     table = model.toArrow()
     table = table.take(pc.index_in(pa.array([*vocabulary.terms, PRIOR]), table["term"].combine_chunks()))
     ratios = {f"{label}_ratios": pc.ln(pc.divide(table[f"{label}_1"], table[f"{label}_0"])) for label in labels}
-    spark = rows.sparkSession
+    # The generator keeps the ratios out of the step that makes the vectors, whose rows Spark has to write out.
+    spark, rows = rows.sparkSession, rows.withColumn("vector", F.explode(F.array("vector")))
     return rows.withColumns({name: constant_array(spark, values.combine_chunks()) for name, values in ratios.items()})
 
 
-def _contributions(label: str) -> Column:
-    entries = vectors.indices("vector"), vectors.counts("vector")
-    return F.zip_with(*entries, lambda place, count: F.col(f"{label}_ratios")[place] * count)
+def _contributions(ratios: Column) -> Column:
+    return F.zip_with(vectors.indices("vector"), vectors.counts("vector"), lambda place, count: ratios[place] * count)
 
 
 def _terms_and_prior() -> Column:

@@ -82,3 +82,10 @@ def test_a_vocabulary_is_looked_into_in_place_and_never_copied_into_rows(plan_at
     plan = plan_at_scale("binary_training_set")
     assert "Subquery" in plan
     assert not re.search("rank_at|term_at", plan)
+
+
+@pytest.mark.parametrize("name", ["naive_bayes_sentiment"])
+def test_likelihoods_are_looked_into_in_place_and_never_copied_into_rows(plan_at_scale, name):
+    plan = plan_at_scale(name)
+    assert "Subquery" in plan
+    assert "_ratios" not in plan
