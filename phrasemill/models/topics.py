@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
-from phrasemill.operators.partitioning import for_iteration, spread
+from phrasemill.operators.partitioning import counting_tasks, for_iteration, spread
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.shipping import ship_package
@@ -86,16 +86,27 @@ def write_topics(
 
 
 def _pools(comments: DataFrame, settings: TopicSettings, scratch: Intermediates) -> DataFrame:
-    """The pools' sorted ``entries``. A long thread is dealt into as many pools as it takes to keep them small."""
+    """The pools' sorted ``entries``. A long thread is dealt into as many pools as it takes to keep them small.
+
+    Only long threads are looked up, and they are mostly few enough to be broadcast. The entries are then shuffled
+    once, as two plain arrays, to tasks that can sort them in memory.
+    """
     needed = F.ceil(F.count("*") / settings.comments_per_pool).alias("pools")
-    pool = F.xxhash64("submission_id", F.pmod(F.xxhash64("id"), "pools")).alias("pool")
+    long_threads = scratch.materialize(comments.groupBy("submission_id").agg(needed).where(F.col("pools") > 1))
+    plain = comments.dropna(subset="submission_id").select(
+        "id", "submission_id", "entries.term_index", "entries.occurrences"
+    )
+    pool = F.xxhash64("submission_id", F.pmod(F.xxhash64("id"), F.coalesce("pools", F.lit(1)))).alias("pool")
+    entries = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("term_index", "occurrences")))).alias("entries")
     pools = (
-        join_lookup(comments, scratch.materialize(comments.groupBy("submission_id").agg(needed)), "submission_id")
-        .groupBy(pool)
-        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"), F.count("*").alias("size"))
+        join_lookup(plain, long_threads, "submission_id", "left")
+        .select(pool, "term_index", "occurrences")
+        .repartition(counting_tasks(comments), "pool")
+        .groupBy("pool")
+        .agg(entries, F.count("*").alias("size"))
         .select("entries", "size", F.pmod("pool", settings.mini_batches).alias("mini_batch"))
     )
-    return Table(comments.sparkSession, scratch.new_path()).write(spread(pools, comments), ["mini_batch"])
+    return Table(comments.sparkSession, scratch.new_path()).write(pools, ["mini_batch"])
 
 
 def _emphasis(pools: DataFrame, terms: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
 from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms, count_terms
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.partitioning import counting_tasks
 from phrasemill.operators.ranking import count_leading_items, deal_groups, latest_rows, top_per_group
 from phrasemill.operators.skew import join_lookup
@@ -101,9 +102,11 @@ def comment_topics(spark: SparkSession, tables: str, output: str | None = None)
     """Each comment's main topic with its leading terms, learned from the count vectors of the latest fetches."""
     output = output_folder(spark, output)
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on", "link_id") as documents:
-        vocabulary = fit_vocabulary(count_parsed_terms(documents), output)
-        counted = vocabulary.vectorize(documents).select("id", "retrieved_on", submission_id(), "vector")
-        return write_topics(latest_rows(counted), vocabulary, output)
+        vocabulary = fit_vocabulary(count_frequent_terms(documents), output)
+        # A text takes less room in a shuffle than its vector.
+        texts = documents.select("id", "retrieved_on", submission_id(), "parsed")
+        latest = latest_rows(texts.repartition(counting_tasks(texts), "id")).withColumn("terms", ngrams.terms("parsed"))
+        return write_topics(vocabulary.vectorize(latest), vocabulary, output)
 
 
 def _independence_test(task: str, totals: Row) -> Column:
