@@ -4,12 +4,14 @@ import random
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from phrasemill.models import logistic, wide_logistic
 from phrasemill.models.logistic import Recipe, TextModels
+from phrasemill.models.validation import CrossValidation, calibration_table
 from phrasemill.operators.counting import count_terms
 from phrasemill.plans.documents import fit_vocabulary
-from tests.support import table_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +25,13 @@ def training(spark):
     return examples, fit_vocabulary(count_terms(examples))
 
 
-def fit_as_wide(monkeypatch, training, recipes):
+def take_for_wide(monkeypatch):
     monkeypatch.setattr(logistic, "MAX_NARROW_TERMS", 0)
     monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("gradients are sent to the driver"))
+
+
+def fit_as_wide(monkeypatch, training, recipes):
+    take_for_wide(monkeypatch)
     return TextModels.fit(*training, recipes).classifiers
 
 
@@ -52,3 +58,20 @@ def test_a_wide_fit_that_has_not_converged_is_an_error(monkeypatch, training):
 
 def test_pairs_of_classes_leave_out_other_and_null_labels(monkeypatch, training):
     assert_same_as_spark_ml(monkeypatch, training, [Recipe("mood", classes=3), Recipe("glad", classes=3)])
+
+
+@pytest.fixture(scope="module")
+def held_out(spark):
+    """The cross-validated scores of wide models, and those of Spark ML's."""
+    rows = [(f"c{no}", int(no % 7 < 2 + 3 * (no % 2)), [f"w{no % 2}"]) for no in range(140)]
+    validation = CrossValidation(table_of(spark, rows, "id string, glad int, terms array<string>"), folds=2)
+    columns = "id", F.lit("glad").alias("task"), "label", F.col("probabilities")[1].alias("probability")
+    narrow = validation.held_out_probabilities([Recipe("glad")]).select(*columns)
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        take_for_wide(monkeypatch)
+        return validation.held_out_probabilities([Recipe("glad")]).select(*columns), narrow
+
+
+def test_wide_models_are_calibrated_alike(held_out):
+    wide, narrow = map(calibration_table, held_out)
+    assert_same_rows(wide, rows_of(narrow), tolerance=1e-4)
