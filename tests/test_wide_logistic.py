@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.models import logistic, wide_logistic
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.models.validation import CrossValidation, calibration_table
+from phrasemill.models.validation import CrossValidation, calibration_table, threshold_curve
 from phrasemill.operators.counting import count_terms
 from phrasemill.plans.documents import fit_vocabulary
 from tests.support import assert_same_rows, rows_of, table_of
@@ -75,3 +75,8 @@ def held_out(spark):
 def test_wide_models_are_calibrated_alike(held_out):
     wide, narrow = map(calibration_table, held_out)
     assert_same_rows(wide, rows_of(narrow), tolerance=1e-4)
+
+
+def test_wide_models_flag_alike_at_every_cut_off(held_out):
+    wide, narrow = (threshold_curve(scores, ["glad"]) for scores in held_out)
+    assert_same_rows(wide, rows_of(narrow))
