@@ -55,6 +55,12 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(tasks)
 
 
+def spread_for_counting(texts: DataFrame, source: DataFrame) -> DataFrame:
+    """As :func:`spread`, but the texts of a large ``source`` table are dealt into its :func:`counting_tasks`."""
+    tasks = counting_tasks(source)
+    return texts.repartition(tasks) if tasks > cores(texts.sparkSession) else spread(texts)
+
+
 def merge_tiny(stored: DataFrame) -> DataFrame:
     """Use fewer tasks than cores for a stored table so small that starting them would cost more than their work."""
     worthwhile = estimated_bytes(stored) // MIN_BYTES_PER_TASK + 1

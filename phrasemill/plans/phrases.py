@@ -27,7 +27,8 @@ RISING_TERMS_PER_MONTH = 50
 
 def top_terms_by_community(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most used words, bigrams and trigrams of each community, counting every fetch."""
-    counts = count_terms(one_row_per_size(Archive(spark, tables).bodies("community")), "ngrams", by=["community", "n"])
+    bodies = Archive(spark, tables).bodies_to_count("community")
+    counts = count_terms(one_row_per_size(bodies), "ngrams", by=["community", "n"])
     top = top_per_group(counts, ["community", "n"], "occurrences", "term", TERMS_PER_COMMUNITY)
     return top.select("community", "n", "place", F.col("term").alias("ngram"), "occurrences", "documents")
 
@@ -49,7 +50,7 @@ def rising_terms_by_month(spark: SparkSession, tables: str) -> DataFrame:
     archive = Archive(spark, tables)
     month = F.trunc(utc_day(), "month").alias("month")
     # Told that no month is null, Spark adds no filter to one side of the join below, and both share one shuffle.
-    dated = archive.bodies("created_utc").select(F.coalesce(month, F.lit(date.max)).alias("month"), "body")
+    dated = archive.bodies_to_count("created_utc").select(F.coalesce(month, F.lit(date.max)).alias("month"), "body")
     counts = count_parsed_terms(with_parsed(dated), by=["month"]).drop("occurrences")
 
     # Only the frequent terms travel again, to where the counts of the month before already lie.
@@ -80,7 +81,7 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
     """How much more often each bigram and trigram of at least 5 documents occurs than its words' shares predict."""
-    counts = count_parsed_phrases(with_parsed(Archive(spark, tables).bodies()))
+    counts = count_parsed_phrases(with_parsed(Archive(spark, tables).bodies_to_count()))
     # Rare phrases matter only for the totals, so they become one nameless row per size.
     phrase = F.when(F.col("documents") >= MIN_DOCUMENTS, F.col("term")).alias("phrase")
     sums = (F.sum(name).alias(name) for name in ("occurrences", "documents"))

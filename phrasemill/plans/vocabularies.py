@@ -64,7 +64,7 @@ def sweep_floors(counts: DataFrame, floors: tuple[int, ...] = FLOORS, max_size:
 
 def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Every term of the corpus with its occurrences and its number of documents."""
-    return count_parsed_terms(with_parsed(Archive(spark, tables).bodies()))
+    return count_parsed_terms(with_parsed(Archive(spark, tables).bodies_to_count()))
 
 
 def corpus_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def vocabulary_coverage_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_quirk_impact(spark: SparkSession, tables: str) -> DataFrame:
     """The vocabulary entries that legacy tokens add, lose or miscount compared with clean terms."""
-    parsed = with_parsed(Archive(spark, tables).bodies())
+    parsed = with_parsed(Archive(spark, tables).bodies_to_count())
     tokens, terms = F.array_distinct(ngrams.tokens("parsed")), F.array_distinct(ngrams.terms("parsed"))
     counts = tally(parsed, "feature", token_documents=tokens, term_documents=terms)
     as_token, as_term = F.col("token_documents"), F.col("term_documents")

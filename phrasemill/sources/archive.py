@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.operators.partitioning import spread
+from phrasemill.operators.partitioning import spread, spread_for_counting
 from phrasemill.operators.ranking import latest_rows
 
 _LINES = "line_id bigint, file_name string, line string"
@@ -51,6 +51,11 @@ class Archive:
         """``body`` and the given columns of every fetch, partitioned for cleaning."""
         return spread(self.comments().select(*columns, "body"))
 
+    def bodies_to_count(self, *columns: str) -> DataFrame:
+        """The same rows, in tasks small enough to hold the counts of all their n-grams."""
+        comments = self.comments()
+        return spread_for_counting(comments.select(*columns, "body"), comments)
+
     def latest_comments(self, *columns: str) -> DataFrame:
         """``id`` and the given columns of each comment's newest fetch."""
         needed = dict.fromkeys(["id", "retrieved_on", *columns])

@@ -89,3 +89,11 @@ def test_likelihoods_are_looked_into_in_place_and_never_copied_into_rows(plan_at
     plan = plan_at_scale(name)
     assert "Subquery" in plan
     assert "_ratios" not in plan
+
+
+@pytest.mark.parametrize("name", ["top_terms_by_community", "term_frequencies", "token_quirk_impact"])
+def test_more_text_is_counted_in_more_tasks_rather_than_larger_ones(plan_at_scale, monkeypatch, name):
+    for tasks in (1_000, 6_000):
+        size = tasks * partitioning.TEXT_BYTES_PER_TASK
+        monkeypatch.setattr(partitioning, "estimated_bytes", lambda _, size=size: size)
+        assert f"RoundRobinPartitioning({tasks})" in plan_at_scale(name)
