@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.ngrams import term_count
 from phrasemill.functions.posts import known_author, utc_month
-from phrasemill.operators.counting import count_parsed_terms
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.tokenize import one_row_per_ngram, with_parsed
 from phrasemill.plans.documents import fit_vocabulary, stored_corpus
 from phrasemill.sources.archive import Archive
@@ -84,7 +84,7 @@ def approx_term_reach(spark: SparkSession, tables: str) -> DataFrame:
     """About how many authors use each vocabulary term; many documents from few authors point to boilerplate."""
     authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", DISTINCT_AUTHOR_BITS)).alias("authors")
     with stored_corpus(Archive(spark, tables), "author") as documents:
-        vocabulary = fit_vocabulary(count_parsed_terms(documents)).entries
+        vocabulary = fit_vocabulary(count_frequent_terms(documents)).entries
         uses = (
             documents.where(known_author().isNotNull())
             .select(F.xxhash64("author").alias("author"), "terms")

@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from phrasemill.operators import frequent_terms
+from phrasemill.operators import counting, frequent_terms
 from phrasemill.operators.counting import count_parsed_terms
 from phrasemill.operators.frequent_terms import count_frequent_terms
+from phrasemill.plans.catalog import all_queries
 from phrasemill.storage.scratch import materialize
-from tests.support import rows_of, table_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,12 @@ def test_the_chosen_terms_and_their_counts_are_exact(monkeypatch, corpus, floor,
     counted = rows_of(count_frequent_terms(stored, floor, cap))
     assert chosen(counted) == chosen(everything)
     assert set(counted) < set(everything)
+
+
+@pytest.mark.parametrize("name", ["approx_term_reach"])
+def test_large_inputs_give_the_same_rows_without_a_count_of_every_term(spark, small_tables, monkeypatch, name):
+    query = all_queries()[name]
+    expected = rows_of(query(spark, small_tables))
+    monkeypatch.setattr(frequent_terms, "MAX_DIRECT_COUNTING_BYTES", 0)
+    monkeypatch.setattr(counting, "_totals", lambda *_: pytest.fail("every term is shuffled"))
+    assert_same_rows(query(spark, small_tables), expected)
