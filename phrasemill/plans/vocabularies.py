@@ -7,6 +7,7 @@ from phrasemill.functions import ngrams, vectors
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import utc_month
 from phrasemill.operators.counting import count_parsed_terms, count_terms, tally
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import with_parsed, with_terms
 from phrasemill.operators.vocabulary import MAX_SIZE, MIN_DOCUMENTS, Vocabulary
@@ -69,13 +70,14 @@ def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
 
 def corpus_vocabulary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The saved vocabulary of the whole corpus: the 262,144 most frequent terms of those in at least 5 documents."""
-    return fit_vocabulary(term_frequencies(spark, tables), output).entries
+    with stored_corpus(Archive(spark, tables)) as documents:
+        return fit_vocabulary(count_frequent_terms(documents), output).entries
 
 
 def count_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store a sparse count vector for every document, and return it as ``index:count`` pairs."""
     with stored_corpus(Archive(spark, tables), "id") as documents:
-        counts = count_parsed_terms(documents)
+        counts = count_frequent_terms(documents)
         stored, vocabulary = write_vectors(documents.drop("parsed"), counts, output_folder(spark, output))
     return stored.select(
         "id",
@@ -89,7 +91,7 @@ def count_vectors(spark: SparkSession, tables: str, output: str | None = None) -
 def document_term_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The document-term matrix as a table of plain rows. Terms are counted within the row, without a shuffle."""
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on") as documents:
-        vocabulary = fit_vocabulary(count_parsed_terms(documents), output)
+        vocabulary = fit_vocabulary(count_frequent_terms(documents), output)
         cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
         named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
         matrix = named.select("id", "retrieved_on", "term", "occurrences")
