@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.labels import NEGATIVE, POSITIVE, TARGETS, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
 from phrasemill.models.validation import CrossValidation, area_under_roc, calibration_table, threshold_curve
-from phrasemill.operators.counting import count_terms
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.plans.documents import fit_vocabulary, rated_examples
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize, output_folder
@@ -21,7 +21,8 @@ INTERCEPT = "(intercept)"
 def fit_sentiment_models(archive: Archive) -> TextModels:
     """The positive and the negative classifier for the main target, learned from all rated comments."""
     with rated_examples(archive) as examples:
-        return TextModels.fit(examples, fit_vocabulary(count_terms(examples)), [Recipe(task) for task in TASKS])
+        vocabulary = fit_vocabulary(count_frequent_terms(examples))
+        return TextModels.fit(examples, vocabulary, [Recipe(task) for task in TASKS])
 
 
 def tune(examples: DataFrame, recipes: Sequence[Recipe], output: str) -> DataFrame:

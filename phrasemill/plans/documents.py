@@ -10,7 +10,7 @@ from phrasemill.functions.labels import flags
 from phrasemill.operators.counting import count_parsed_terms
 from phrasemill.operators.joins import attach_ratings
 from phrasemill.operators.partitioning import spread
-from phrasemill.operators.tokenize import with_parsed, with_terms
+from phrasemill.operators.tokenize import or_empty, with_parsed
 from phrasemill.operators.vocabulary import Vocabulary
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import Intermediates, output_folder
@@ -29,7 +29,7 @@ def stored_corpus(archive: Archive, *columns: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def rated_examples(archive: Archive) -> Iterator[DataFrame]:
-    """Each rating with each fetch of its comment: ``id``, the three labels, ``terms``, and both flags as 0 or 1.
+    """Each rating with each fetch of its comment: ``id``, the three labels, and what :func:`as_examples` adds.
 
     The join comes first, so only rated comments are cleaned. The result is stored for the length of a block.
     """
@@ -38,8 +38,9 @@ def rated_examples(archive: Archive) -> Iterator[DataFrame]:
 
 
 def as_examples(rated: DataFrame) -> DataFrame:
-    """Replace each rated ``body`` by its ``terms``, and add both flags as 0 or 1."""
-    return with_terms(rated).drop("body").withColumns({task: flag.cast("int") for task, flag in flags().items()})
+    """Replace each rated ``body`` by its ``parsed`` text and its ``terms``, and add both flags as 0 or 1."""
+    examples = with_parsed(rated).drop("body").withColumn("terms", or_empty(ngrams.terms("parsed")))
+    return examples.withColumns({task: flag.cast("int") for task, flag in flags().items()})
 
 
 def rated_vocabulary(archive: Archive) -> Vocabulary:

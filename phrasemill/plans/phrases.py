@@ -71,7 +71,7 @@ def term_label_association(spark: SparkSession, tables: str) -> DataFrame:
     """For each term of the rated vocabulary and both labels, the chi-square statistic and the way the term leans."""
     label_counts = F.count("*").alias("examples"), *(F.count_if(F.col(task) == 1).alias(task) for task in TASKS)
     with rated_examples(Archive(spark, tables)) as examples:
-        vocabulary = fit_vocabulary(count_terms(examples)).entries.select("term")
+        vocabulary = fit_vocabulary(count_frequent_terms(examples)).entries.select("term")
         totals = examples.select(*label_counts).first()
         held = examples.select(F.explode(F.array_distinct("terms")).alias("term"), *TASKS)
         per_term = materialize(held.join(F.broadcast(vocabulary), "term").groupBy("term").agg(*label_counts), "terms")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from phrasemill.concurrency import map_concurrently
 from phrasemill.functions.labels import MAIN_TARGET, TASKS
 from phrasemill.models.logistic import Recipe, TextModels
-from phrasemill.operators.counting import count_terms
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.joins import join_by_link
 from phrasemill.operators.partitioning import spread
 from phrasemill.operators.skew import join_lookup
@@ -76,17 +76,18 @@ def load_published(spark: SparkSession, folder: str) -> dict[str, TextModels]:
 
 def refresh_models(archive: Archive, lines_of: LineSource, folder: str) -> DataFrame:
     """Fit, save, compare and publish; return the comparison. A candidate must have a strictly lower log loss."""
-    spark, columns = archive.spark, ["id", "terms", *TASKS]
+    spark, columns = archive.spark, ["id", "parsed", "terms", *TASKS]
     ratings, comments, submissions = load_delivery(lines_of, Stages(spark, f"{folder}/delivery"))
     delivered = join_by_link(ratings, comments, submissions).select("id", "created_utc", "body", MAIN_TARGET)
     with rated_examples(archive) as old, Intermediates(spark, "refresh") as scratch:
-        new = scratch.materialize(as_examples(spread(delivered, source=comments)))
+        # Cleaning comes last, so the terms, six times as large as their texts, are written once and never shuffled.
+        new = scratch.materialize(delivered)
         held_out = scratch.materialize(_held_out_ids(old, new).withColumn("held_out", F.lit(True)))
-        new = scratch.materialize(join_lookup(new, held_out, "id", "left"))
+        new = scratch.materialize(as_examples(spread(join_lookup(new, held_out, "id", "left"), source=new)))
         training = {CURRENT: old, CANDIDATE: old.select(columns).union(new.where("held_out IS NULL").select(columns))}
 
         def fit(name: str) -> TextModels:
-            vocabulary = fit_vocabulary(count_terms(training[name]))
+            vocabulary = fit_vocabulary(count_frequent_terms(training[name]))
             TextModels.fit(training[name], vocabulary, [Recipe(task) for task in TASKS]).save(f"{folder}/{name}")
             return TextModels.load(spark, f"{folder}/{name}")
 

@@ -7,7 +7,7 @@ from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, TASKS
 from phrasemill.functions.posts import submission_id, utc_day
 from phrasemill.models.logistic import TextModels
 from phrasemill.models.naive_bayes import explain_naive_bayes, fit_naive_bayes, score_naive_bayes
-from phrasemill.operators.counting import count_terms
+from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.ranking import latest_rows
 from phrasemill.operators.tokenize import with_terms, with_words
@@ -130,7 +130,7 @@ def _score_band() -> Column:
 
 def _fit_baseline(archive: Archive, output: str | None = None) -> tuple[DataFrame, Vocabulary]:
     with rated_examples(archive) as examples:
-        vocabulary = fit_vocabulary(count_terms(examples), output)
+        vocabulary = fit_vocabulary(count_frequent_terms(examples), output)
         saved = Table(archive.spark, output_folder(archive.spark, output, "likelihoods"))
         return saved.write(fit_naive_bayes(examples, vocabulary, TASKS)), vocabulary
 

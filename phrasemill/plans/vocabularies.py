@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions import ngrams, vectors
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import utc_month
-from phrasemill.operators.counting import count_parsed_terms, count_terms, tally
+from phrasemill.operators.counting import count_parsed_terms, tally
 from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.tokenize import with_parsed, with_terms
@@ -102,7 +102,7 @@ def binary_training_set(spark: SparkSession, tables: str, output: str | None = N
     """Store presence vectors of the rated comments with 0/1 labels, and return each as its sorted terms."""
     with rated_examples(Archive(spark, tables)) as examples:
         labelled, output = examples.select("id", "terms", *TASKS), output_folder(spark, output)
-        stored, vocabulary = write_vectors(labelled, count_terms(labelled), output, binary=True)
+        stored, vocabulary = write_vectors(labelled, count_frequent_terms(examples), output, binary=True)
     return vocabulary.spell_out(stored, counts=False).select("id", "features", vectors.nonzeros("vector"), *TASKS)
 
 

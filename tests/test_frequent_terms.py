@@ -40,7 +40,7 @@ def test_the_chosen_terms_and_their_counts_are_exact(monkeypatch, corpus, floor,
     assert set(counted) < set(everything)
 
 
-@pytest.mark.parametrize("name", ["approx_term_reach", "document_term_counts"])
+@pytest.mark.parametrize("name", ["approx_term_reach", "document_term_counts", "model_refresh"])
 def test_large_inputs_give_the_same_rows_without_a_count_of_every_term(spark, small_tables, monkeypatch, name):
     query = all_queries()[name]
     expected = rows_of(query(spark, small_tables))
