@@ -80,3 +80,8 @@ def test_wide_models_are_calibrated_alike(held_out):
 def test_wide_models_flag_alike_at_every_cut_off(held_out):
     wide, narrow = (threshold_curve(scores, ["glad"]) for scores in held_out)
     assert_same_rows(wide, rows_of(narrow))
+
+
+def test_wide_models_score_each_held_out_example_alike(held_out):
+    wide, narrow = held_out
+    assert_same_rows(wide, rows_of(narrow), tolerance=1e-4)
