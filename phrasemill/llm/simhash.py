@@ -3,7 +3,7 @@
 Within 3 of 64 bits lie little more than exact copies, and a radius that takes in edited copies takes in unrelated texts
 too. So near copies are told by wide fingerprints, with :func:`with_near_copies`.
 
-Everything here is a native Spark expression or join.
+Fingerprints and lists of pairs are native Spark expressions and joins. Near copies are counted by ``near_counts``.
 """
 
 import math
@@ -15,9 +15,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.llm.near_counts import count_first_meetings
 from phrasemill.llm.steps import stored_steps
 from phrasemill.operators.skew import join_lookup, join_pairs
-from phrasemill.storage.scratch import materialize
+from phrasemill.storage.scratch import Intermediates, materialize
 
 BITS = 64
 SHINGLE_WORDS = 5
@@ -180,7 +181,7 @@ def table_masks(fingerprints: int) -> list[int]:
 
 def _first_meetings(fingerprints: DataFrame, masks: list[int], first_table: int) -> DataFrame:
     """The near pairs of wide fingerprints that meet in a table from ``first_table`` on, and in none before it."""
-    longs = (", ".join(f"{_signed((mask >> BITS * no) % 2**BITS)}L" for no in _PARTS) for mask in masks)
+    longs = (", ".join(f"{part}L" for part in _signed_parts(mask)) for mask in masks)
     all_masks = F.expr(f"array({', '.join(f'array({mask})' for mask in longs)})")
     own, other = ([f"{side}_{no}" for no in _PARTS] for side in ("own", "other"))
     tables = fingerprints.where("fingerprint IS NOT NULL").select(
@@ -212,7 +213,14 @@ def with_near_copies(
     Of the pairs of texts at exactly ``COPY_SIMILARITY``, about 99.8% are expected to be found, and more of the closer
     ones. A fingerprint only estimates similarity: many pairs from 0.6 up are near too, but hardly any below 0.4.
     """
-    return _with_near_rows(documents, near_wide_fingerprints, id_column, fingerprint_column)
+
+    def neighbours(classes: DataFrame, scratch: Intermediates) -> Iterator[DataFrame]:
+        masks = [_signed_parts(mask) for mask in table_masks(classes.count())]
+        for first in range(0, len(masks), TABLES_PER_PASS):
+            shares = count_first_meetings(classes, masks[: first + TABLES_PER_PASS], first, COPY_RADIUS, TILE)
+            yield scratch.materialize(shares)
+
+    return _with_near_rows(documents, neighbours, id_column, fingerprint_column)
 
 
 def with_near_documents(
@@ -229,14 +237,22 @@ def with_near_documents(
     without a fingerprint is near nothing. Other columns pass through, but those named like a new column are replaced.
     No rows in, no rows out.
     """
-    return _with_near_rows(
-        documents, lambda classes: [near_fingerprints(classes, radius, blocks)], id_column, fingerprint_column
-    )
+
+    def neighbours(classes: DataFrame, scratch: Intermediates) -> Iterator[DataFrame]:
+        pairs = scratch.materialize(near_fingerprints(classes, radius, blocks))
+        both_ways = pairs.selectExpr("stack(2, fingerprint, other, other, fingerprint) AS (near, fingerprint)")
+        yield both_ways.join(classes, "fingerprint").select("near", "rows", "first_id")
+
+    return _with_near_rows(documents, neighbours, id_column, fingerprint_column)
 
 
 def _with_near_rows(
-    documents: DataFrame, search: Callable[[DataFrame], Iterable[DataFrame]], id_column: str, fingerprint_column: str
+    documents: DataFrame,
+    neighbours: Callable[[DataFrame, Intermediates], Iterable[DataFrame]],
+    id_column: str,
+    fingerprint_column: str,
 ) -> DataFrame:
+    """``neighbours`` gives tables of a fingerprint with the ``rows`` and ``first_id`` of some classes near it."""
     keyed = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(fingerprint_column).alias("fingerprint")
     )
@@ -245,10 +261,8 @@ def _with_near_rows(
         totals = F.sum("rows").alias("rows"), F.min("first_id").alias("first_id")
         single = keyed.select("fingerprint", F.lit(1).alias("rows"), F.col("id").alias("first_id"))
         classes = scratch.materialize(single.groupBy("fingerprint").agg(*totals))
-        pairs = reduce(DataFrame.union, map(scratch.materialize, search(classes)))
-        both_ways = pairs.selectExpr("stack(2, fingerprint, other, other, fingerprint) AS (near, fingerprint)")
-        neighbours = both_ways.join(classes, "fingerprint").select("near", "rows", "first_id")
-        around = scratch.materialize(classes.union(neighbours).groupBy("fingerprint").agg(*totals))
+        shares = reduce(DataFrame.union, neighbours(classes, scratch), classes)
+        around = scratch.materialize(shares.groupBy("fingerprint").agg(*totals))
         row = (
             F.col("row")
             .withField("n_near", F.coalesce(F.col("rows") - 1, _long(0)))
@@ -267,6 +281,10 @@ def _signed(bits: int) -> int:
     return bits - 2**BITS if bits >= 2 ** (BITS - 1) else bits
 
 
+def _signed_parts(wide: int) -> list[int]:
+    return [_signed((wide >> BITS * no) % 2**BITS) for no in _PARTS]
+
+
 def _long(bits: int) -> Column:
     return F.lit(_signed(bits)).cast("bigint")
 

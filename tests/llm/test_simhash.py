@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from phrasemill.llm import simhash as module
 from phrasemill.llm.simhash import (
     likeness,
+    near_wide_fingerprints,
     simhash,
     table_masks,
     term_hashes,
@@ -91,6 +92,28 @@ def test_a_crowd_of_near_copies_is_counted_once_across_tables_passes_and_tiles(s
     )
 
 
+def test_near_copies_are_counted_as_their_pairs_would_be_but_without_listing_them(spark, monkeypatch):
+    for name, value in {"TILE": 20, "BUCKET_SIZE": 16}.items():
+        monkeypatch.setattr(module, name, value)
+    chance = random.Random(12)
+    centres = [chance.getrandbits(256) for _ in range(3)]
+    flips = (sum(1 << bit for bit in chance.sample(range(256), chance.randrange(45))) for _ in range(200))
+    values = [chance.choice(centres) ^ flipped for flipped in flips]
+    prints = [tuple(signed((value >> 64 * no) % 2**64) for no in range(4)) for value in values + values[:30]]
+    rows = [(f"d{no}" if no % 50 else None, own) for no, own in enumerate(prints)]
+    near = {own: {own} for own in prints}
+    for pairs in near_wide_fingerprints(table_of(spark, zip(near), "fingerprint array<bigint>")):
+        for one, other in rows_of(pairs):
+            near[tuple(one)].add(tuple(other))
+            near[tuple(other)].add(tuple(one))
+    around = [(name, [other for other, theirs in rows if theirs in near[own]]) for name, own in rows]
+    expected = [(name, len(names) - 1, min(filter(None, names), default=None)) for name, names in around]
+
+    monkeypatch.setattr(module, "join_pairs", lambda *_, **__: pytest.fail("all pairs are listed"))
+    documents = table_of(spark, [*rows, ("blank", None)], "doc_id string, wide_fingerprint array<bigint>")
+    assert_same_rows(with_near_copies(documents).drop("wide_fingerprint"), [*expected, ("blank", 0, "blank")])
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, 1, "a", 0), (5, 3, "b", None), (5, 3, "b", None), (6, None, "c", 0), (7, None, "d", 0)]
     documents = table_of(spark, rows, f"{FINGERPRINTS}, n_near string, rows int")
