@@ -1,28 +1,20 @@
 """Count the near fingerprints that meet in hash tables, without listing their pairs.
 
-A crowd of near copies has as many pairs as the square of its size. Each task therefore sums up its comparisons at
-once, and gives one row per fingerprint that has partners there. A large bucket is dealt into slices, and each two of
-them make a *tile* that is compared apart from the others.
+A crowd of near copies has as many pairs as the square of its size. A semi join therefore only picks the fingerprints
+that have a partner in their bucket. Those are gathered into an array, over which each sums up its partners within one
+row. A large bucket is dealt into slices, and each two of them make a *tile* that is compared apart from the others.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from math import ceil
+from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.llm.tasks import bucket_count, map_groups
+from phrasemill.operators.partitioning import shuffle_partitions
 from phrasemill.operators.skew import find_hot_keys
 
-# A task takes the buckets of one table in groups of at most about this many fingerprints.
-FINGERPRINTS_PER_GROUP = 50_000
-
-_MASKS_AT_ONCE = 16
-
 
 def count_first_meetings(
     classes: DataFrame, masks: Sequence[Sequence[int]], first_table: int, radius: int, tile: int
@@ -32,15 +24,28 @@ def count_first_meetings(
     ``classes`` is a stored table of these three columns, with distinct arrays of longs as fingerprints. Each mask holds
     the key bits of one table, long by long. Partners count if they first meet in a table from ``first_table`` on.
     """
-    known = classes.select("fingerprint", "rows", "first_id").where("fingerprint IS NOT NULL")
-    tables, parts = len(masks) - first_table, [f"part_{no}" for no in range(len(masks[0]))]
-    arrays = (f"array({', '.join(f'{bits}L' for bits in mask)})" for mask in masks[first_table:])
-    members = known.select(
-        *(F.col("fingerprint")[no].alias(part) for no, part in enumerate(parts)),
-        "rows",
-        "first_id",
-        F.posexplode(F.expr(f"array({', '.join(arrays)})")).alias("table", "mask"),
+    parts = [f"part_{no}" for no in range(len(masks[0]))]
+    known = classes.where("fingerprint IS NOT NULL").select(
+        *(F.col("fingerprint")[no].alias(part) for no, part in enumerate(parts)), "rows", "first_id"
     )
+
+    # The join compares in generated code, many times faster than a function over an array does, and leaves few rows.
+    dealt = _deal_into_tiles(known, parts, masks, first_table, tile)
+    own, other = (F.struct(*(f"{side}.{name}" for name in dealt.columns)) for side in ("own", "other"))
+    has_partner = (F.col("own.tile") == F.col("other.tile")) & _are_near(own, other, parts, radius)
+    linked = dealt.alias("own").join(dealt.alias("other").hint("merge"), has_partner, "left_semi")
+
+    # Tiles are much work for their bytes, so their tasks must not be merged by size.
+    members = linked.join(known, parts).repartition(shuffle_partitions(classes.sparkSession), "tile")
+    tiles = members.groupBy("tile").agg(F.collect_list(F.struct(*members.drop("tile").columns)).alias("members"))
+    return _count_in_tiles(tiles, parts, masks, radius)
+
+
+def _deal_into_tiles(
+    known: DataFrame, parts: list[str], masks: Sequence[Sequence[int]], first_table: int, tile: int
+) -> DataFrame:
+    """Each fingerprint in every ``tile`` in which its own ``slice`` of a bucket faces an ``other_slice``."""
+    members = known.select(*parts, F.posexplode(_array_of(masks[first_table:])).alias("table", "mask"))
     key = (F.col(part).bitwiseAND(F.col("mask")[no]) for no, part in enumerate(parts))
     members = members.withColumn("bucket", F.xxhash64("table", *key))
     large = F.broadcast(find_hot_keys("bucket", members, rows_per_slice=tile))
@@ -50,67 +55,45 @@ def count_first_meetings(
         .withColumn("slice", F.pmod(F.xxhash64(*parts), slices))
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
-    groups = ceil(bucket_count(classes.sparkSession, classes.count() * tables, FINGERPRINTS_PER_GROUP) / tables)
     tile_hash = F.xxhash64("bucket", F.least("slice", "other_slice"), F.greatest("slice", "other_slice"))
-    # The remainder of a group by the number of masks is its table.
-    group = (F.pmod(tile_hash, groups) * len(masks) + first_table + F.col("table")).alias("group")
-    dealt = tiled.select(group, "slice", "other_slice", "rows", *parts, "first_id")
-    count = partial(_count_in_group, parts=parts, masks=np.array(masks, np.int64).view(np.uint64), radius=radius)
-    return map_groups(dealt, "group", count, known.schema.toDDL())
-
-
-def _count_in_group(members: pa.Table, parts: list[str], masks: np.ndarray, radius: int) -> pa.Table:
-    table = members["group"][0].as_py() % len(masks)
-    bits = np.stack([members[part].to_numpy() for part in parts]).view(np.uint64)
-    slices = np.stack([members[name].to_numpy() for name in ("slice", "other_slice")])
-    order, tiles, sizes = _by_tile(np.vstack([bits & masks[table, :, None], np.sort(slices, axis=0).view(np.uint64)]))
-    members, bits, slices = members.take(order), bits.take(order, axis=1), slices.take(order, axis=1)
-
-    by_id, rows = pc.sort_indices(members["first_id"]).to_numpy(), members["rows"].to_numpy()
-    id_ranks, near_rows, first_ranks = np.argsort(by_id), np.zeros(len(rows), np.int64), np.full(len(rows), len(rows))
-    for places, gap in _near_places(bits, tiles, sizes, radius):
-        places = places[slices[1, places] == slices[0, places + gap]]
-        places = _unmet(bits, places, gap, masks[:table])
-        for own, other in ((places, places + gap), (places + gap, places)):
-            near_rows[own] += rows[other]
-            first_ranks[own] = np.minimum(first_ranks[own], id_ranks[other])
-
-    found = np.flatnonzero(near_rows)
-    offsets = np.arange(len(found) + 1, dtype=np.int32) * len(parts)
-    return pa.table(
-        {
-            "fingerprint": pa.ListArray.from_arrays(offsets, bits[:, found].T.flatten().view(np.int64)),
-            "rows": near_rows[found],
-            "first_id": members["first_id"].take(by_id[first_ranks[found]]),
-        }
+    # Short numbers keep the shuffle small, and tiles may share one. Its remainder by the number of masks is the table.
+    number = F.pmod(tile_hash, known.count() + 1) * len(masks) + first_table + F.col("table")
+    return tiled.select(number.alias("tile"), "slice", "other_slice", *parts)
+
+
+def _count_in_tiles(tiles: DataFrame, parts: list[str], masks: Sequence[Sequence[int]], radius: int) -> DataFrame:
+    """One share for each of a tile's ``members`` that meets partners there which it has met in no earlier table."""
+    own, table = F.col("own"), (F.col("tile") % len(masks)).cast("int")
+
+    def is_new_partner(other: Column) -> Column:
+        def meet(mask: Column) -> Column:
+            differing = (own[part].bitwiseXOR(other[part]) for part in parts)
+            return reduce(and_, (bits.bitwiseAND(mask[no]) == 0 for no, bits in enumerate(differing)))
+
+        return _are_near(own, other, parts, radius) & ~F.exists("earlier_masks", meet) & meet(F.col("mask"))
+
+    compared = (
+        tiles.withColumns({"mask": _array_of(masks)[table], "earlier_masks": F.slice(_array_of(masks), 1, table)})
+        .withColumn("own", F.explode("members"))
+        .select("own", F.filter("members", is_new_partner).alias("partners"))
     )
+    share = F.struct(
+        F.array(*(own[part] for part in parts)).alias("fingerprint"),
+        F.aggregate("partners.rows", F.lit(0).cast("bigint"), lambda total, rows: total + rows).alias("rows"),
+        F.array_min("partners.first_id").alias("first_id"),
+    )
+    # A filter on the partners would make Spark search them twice.
+    return compared.select(F.inline(F.when(F.size("partners") > 0, F.array(share))))
+
+
+def _are_near(own: Column, other: Column, parts: list[str], radius: int) -> Column:
+    """Whether two members of a tile are different fingerprints within the radius, in slices that face each other."""
+    distance = reduce(add, (F.bit_count(own[part].bitwiseXOR(other[part])) for part in parts))
+    # Plain equalities would become crosswise join keys, and the two sides could no longer share one shuffle.
+    facing = (own["other_slice"] - other["slice"] == 0) & (own["slice"] - other["other_slice"] == 0)
+    return facing & (distance <= radius) & (distance > 0)
 
 
-def _by_tile(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that brings equal columns of ``keys`` together, largest tiles first, with each place's tile and size."""
-    order = np.lexsort(keys)
-    tiles = np.cumsum(np.append(False, np.diff(keys[:, order]).any(axis=0)))
-    sizes = np.bincount(tiles)[tiles]
-    largest_first = np.argsort(-sizes, kind="stable")
-    return order[largest_first], tiles[largest_first], sizes[largest_first]
-
-
-def _near_places(
-    bits: np.ndarray, tiles: np.ndarray, sizes: np.ndarray, radius: int
-) -> Iterator[tuple[np.ndarray, int]]:
-    """For each gap, the places whose fingerprint is near the one that far ahead in the same tile."""
-    for gap, end in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0])), 1):
-        distances = np.zeros(end - gap, np.uint16)
-        for part in bits:
-            distances += np.bitwise_count(part[: end - gap] ^ part[gap:end])
-        places = np.flatnonzero(distances <= radius)
-        if len(places):
-            yield places[tiles[places] == tiles[places + gap]], gap
-
-
-def _unmet(bits: np.ndarray, places: np.ndarray, gap: int, masks: np.ndarray) -> np.ndarray:
-    """The places whose fingerprint differs under every mask from the one ``gap`` ahead."""
-    for first in range(0, len(masks), _MASKS_AT_ONCE):
-        differing, some = bits[:, places] ^ bits[:, places + gap], masks[first : first + _MASKS_AT_ONCE]
-        places = places[reduce(np.bitwise_or, map(np.bitwise_and.outer, some.T, differing)).all(axis=0)]
-    return places
+def _array_of(masks: Sequence[Sequence[int]]) -> Column:
+    arrays = (f"array({', '.join(f'{bits}L' for bits in mask)})" for mask in masks)
+    return F.expr(f"array({', '.join(arrays)})")

@@ -3,7 +3,7 @@
 Within 3 of 64 bits lie little more than exact copies, and a radius that takes in edited copies takes in unrelated texts
 too. So near copies are told by wide fingerprints, with :func:`with_near_copies`.
 
-Fingerprints and lists of pairs are native Spark expressions and joins. Near copies are counted by ``near_counts``.
+Every step is made of native Spark expressions and joins. Near copies are counted by ``near_counts``.
 """
 
 import math

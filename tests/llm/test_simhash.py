@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from phrasemill.llm import simhash as module
+from phrasemill.llm.near_counts import count_first_meetings
 from phrasemill.llm.simhash import (
     likeness,
     near_wide_fingerprints,
@@ -114,6 +115,15 @@ def test_near_copies_are_counted_as_their_pairs_would_be_but_without_listing_the
     assert_same_rows(with_near_copies(documents).drop("wide_fingerprint"), [*expected, ("blank", 0, "blank")])
 
 
+def test_near_copies_are_counted_without_python_on_the_executors(spark):
+    # The first two meet in both tables. The third meets them only in the second, and the fourth is near nothing.
+    rows = [([0, 0], 1, 7), ([4, 0], 2, 5), ([1, 0], 4, None), ([0, -2], 8, 1)]
+    classes = table_of(spark, rows, "fingerprint array<bigint>, rows bigint, first_id bigint")
+    shares = count_first_meetings(classes, [[1, 0], [0, 1]], first_table=0, radius=2, tile=100)
+    assert not re.search("Python|Pandas|InArrow", physical_plan(shares))
+    assert_same_rows(shares, [([0, 0], 2, 5), ([4, 0], 1, 7), ([0, 0], 4, None), ([4, 0], 4, None), ([1, 0], 3, 5)])
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, 1, "a", 0), (5, 3, "b", None), (5, 3, "b", None), (6, None, "c", 0), (7, None, "d", 0)]
     documents = table_of(spark, rows, f"{FINGERPRINTS}, n_near string, rows int")
