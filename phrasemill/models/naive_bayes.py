@@ -1,18 +1,25 @@
 """Multinomial naive Bayes with add-one smoothing, as a plain table: learning is one aggregation, scoring none."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, product
+from math import prod
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions import vectors
-from phrasemill.operators.vocabulary import Vocabulary, constant_array
+from phrasemill.operators.vocabulary import COUNT_BITS, Vocabulary, constant_array
+from phrasemill.shipping import ship_package
 
 # The priors are a row of the model, under a term that every document gets once. No real term holds a bracket.
 PRIOR = "(prior)"
 
+# Each direction of a reason, with the sign of its contribution.
+DIRECTIONS = {"for": 1, "against": -1}
+
 
 def fit_naive_bayes(examples: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
     """One row per vocabulary term with its likelihoods ``<label>_1`` and ``<label>_0``, and one with the priors."""
@@ -52,48 +59,83 @@ def explain_naive_bayes(
 ) -> DataFrame:
     """Add ``reasons``: for each label, the terms of the count ``vector`` that raise and lower its log odds most.
 
-    A reason has ``task``, ``direction``, ``place``, ``term_index``, ``occurrences`` and ``contribution``.
+    To be cheap to sort and shuffle, that is one number per label, direction and place, made of the term's index and
+    its count, or 0 for a vacant place. :func:`one_row_per_reason` spells them out.
     """
+    ship_package(counted.sparkSession)
+    ratios = [values.to_numpy() for values in _log_ratios(model, vocabulary, labels)]
+
+    @F.arrow_udf("array<bigint>")
+    def strongest(indices: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = indices.value_parent_indices().to_numpy()
+        terms, occurrences = (column.flatten().to_numpy().astype(np.int64) for column in (indices, counts))
+        reasons = np.zeros((len(indices), len(ratios), len(DIRECTIONS), places), np.int64)
+        for label_no, own in enumerate(ratios):
+            contributions = own[terms] * occurrences
+            for direction_no, sign in enumerate(DIRECTIONS.values()):
+                for place, at in enumerate(islice(_leaders(rows, contributions, sign), places)):
+                    reasons[rows[at], label_no, direction_no, place] = (terms[at] << COUNT_BITS) + occurrences[at]
+        return pa.ListArray.from_arrays(np.arange(len(indices) + 1) * prod(reasons.shape[1:]), reasons.ravel())
+
+    entries = vectors.indices("vector"), vectors.counts("vector")
+    return _with_vectors_made(counted).withColumn("reasons", strongest(*entries))
+
+
+def one_row_per_reason(
+    explained: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str], places: int
+) -> DataFrame:
+    """Replace ``reasons`` by ``task``, ``direction``, ``place``, ``term_index``, ``occurrences``, ``contribution``."""
+    slots = product(range(len(labels)), DIRECTIONS, range(1, places + 1))
+    label_no, direction, place = (F.get(F.lit(list(values)), "slot") for values in zip(*slots))
+    ratios = constant_array(explained.sparkSession, pa.concat_arrays(_log_ratios(model, vocabulary, labels)))
+    term_index, occurrences = F.shiftright("reason", COUNT_BITS).cast("int"), F.col("reason") % 2**COUNT_BITS
+    kept = explained.drop("reasons").columns
+    filled = explained.select(*kept, F.posexplode("reasons").alias("slot", "reason")).where(F.col("reason") != 0)
+    return filled.select(
+        *kept,
+        F.get(F.lit(list(labels)), label_no).alias("task"),
+        direction.alias("direction"),
+        place.alias("place"),
+        term_index.alias("term_index"),
+        occurrences.alias("occurrences"),
+        (F.get(ratios, label_no * (len(vocabulary.terms) + 1) + term_index) * occurrences).alias("contribution"),
+    )
 
-    def strongest(ranked: Column, label: str, direction: str, sign: int) -> Column:
-        leaders = F.filter(F.slice(ranked, 1, places), lambda term: F.signum(term["contribution"]) == sign)
-        return F.transform(
-            leaders,
-            lambda term, place: F.struct(
-                F.lit(label).alias("task"),
-                F.lit(direction).alias("direction"),
-                (place + 1).alias("place"),
-                *(term[name].alias(name) for name in ("term_index", "occurrences", "contribution")),
-            ),
-        )
-
-    def reasons(label: str) -> Column:
-        terms = F.arrays_zip(
-            _contributions(F.col(f"{label}_ratios")).alias("contribution"),
-            vectors.indices("vector").alias("term_index"),
-            vectors.counts("vector").alias("occurrences"),
-        )
-        both_ends = F.transform(
-            F.array(F.sort_array(terms)),
-            lambda up: F.concat(strongest(F.reverse(up), label, "for", 1), strongest(up, label, "against", -1)),
-        )
-        return both_ends[0]
-
-    weighted = _with_log_ratios(counted, model, vocabulary, labels)
-    return weighted.select(*counted.columns, F.concat(*map(reasons, labels)).alias("reasons"))
+
+def _leaders(rows: np.ndarray, contributions: np.ndarray, sign: int) -> Iterator[np.ndarray]:
+    """Place by place, the position of each row's strongest remaining contribution of that sign. ``rows`` rise.
+
+    Of equal contributions, the last leads if they are positive, and the first if they are negative.
+    """
+    left = np.flatnonzero(sign * contributions > 0)[::-sign]
+    while len(left):
+        strengths, starts = np.abs(contributions[left]), np.flatnonzero(np.diff(rows[left], prepend=-1))
+        greatest = np.repeat(np.maximum.reduceat(strengths, starts), np.diff(starts, append=len(left)))
+        tied = np.flatnonzero(strengths == greatest)
+        leading = tied[np.searchsorted(tied, starts)]
+        yield left[leading]
+        left = np.delete(left, leading)
+
+
+def _log_ratios(model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> list[pa.Array]:
+    """For each label, the log of class 1 over class 0 for each term in index order, and last for the prior."""
+    table = model.toArrow()
+    table = table.take(pc.index_in(pa.array([*vocabulary.terms, PRIOR]), table["term"].combine_chunks()))
+    return [pc.ln(pc.divide(table[f"{label}_1"], table[f"{label}_0"])).combine_chunks() for label in labels]
 
 
 def _with_log_ratios(rows: DataFrame, model: DataFrame, vocabulary: Vocabulary, labels: Sequence[str]) -> DataFrame:
-    """Add ``<label>_ratios``: the log of class 1 over class 0 for each term in index order, and last for the prior.
+    """Add the :func:`_log_ratios` as ``<label>_ratios``.
 
     The next step must name each only once. Spark then reads the array in place, instead of copying it into every row.
     """
-    table = model.toArrow()
-    table = table.take(pc.index_in(pa.array([*vocabulary.terms, PRIOR]), table["term"].combine_chunks()))
-    ratios = {f"{label}_ratios": pc.ln(pc.divide(table[f"{label}_1"], table[f"{label}_0"])) for label in labels}
-    # The generator keeps the ratios out of the step that makes the vectors, whose rows Spark has to write out.
-    spark, rows = rows.sparkSession, rows.withColumn("vector", F.explode(F.array("vector")))
-    return rows.withColumns({name: constant_array(spark, values.combine_chunks()) for name, values in ratios.items()})
+    ratios = (constant_array(rows.sparkSession, values) for values in _log_ratios(model, vocabulary, labels))
+    return _with_vectors_made(rows).withColumns({f"{label}_ratios": own for label, own in zip(labels, ratios)})
+
+
+def _with_vectors_made(rows: DataFrame) -> DataFrame:
+    """The same rows after a generator, which keeps later expressions out of the step that makes each ``vector``."""
+    return rows.withColumn("vector", F.explode(F.array("vector")))
 
 
 def _contributions(ratios: Column) -> Column:

@@ -29,7 +29,7 @@ LARGEST_MAX_SIZE = 2**22
 MAX_DIRECT_RANKING_BYTES = 2**30
 
 # A count within one document fits this many bits, because an array can't be longer.
-_COUNT_BITS = 32
+COUNT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -110,11 +110,11 @@ class Vocabulary:
         lookups = {"rank_at": pc.sort_indices(order).cast(pa.int64()), "term_at": terms.take(order)}
 
         def pack(place: Column, count: Column) -> Column:
-            return F.shiftleft(F.col("rank_at")[place], _COUNT_BITS) + count
+            return F.shiftleft(F.col("rank_at")[place], COUNT_BITS) + count
 
         def spell(entry: Column) -> Column:
-            term = F.col("term_at")[F.shiftright(entry, _COUNT_BITS)]
-            return F.concat(term, F.lit(":"), entry % 2**_COUNT_BITS) if counts else term
+            term = F.col("term_at")[F.shiftright(entry, COUNT_BITS)]
+            return F.concat(term, F.lit(":"), entry % 2**COUNT_BITS) if counts else term
 
         in_order = F.sort_array(F.zip_with(vectors.indices(vector), vectors.counts(vector), pack))
         return (

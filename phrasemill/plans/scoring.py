@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.labels import MAIN_TARGET, NEGATIVE, POSITIVE, TASKS
 from phrasemill.functions.posts import submission_id, utc_day
 from phrasemill.models.logistic import TextModels
-from phrasemill.models.naive_bayes import explain_naive_bayes, fit_naive_bayes, score_naive_bayes
+from phrasemill.models.naive_bayes import explain_naive_bayes, fit_naive_bayes, one_row_per_reason, score_naive_bayes
 from phrasemill.operators.frequent_terms import count_frequent_terms
 from phrasemill.operators.polarity import propagate_polarity
 from phrasemill.operators.ranking import latest_rows
@@ -99,7 +99,7 @@ def sentiment_explanations(spark: SparkSession, tables: str) -> DataFrame:
     model, vocabulary = _fit_baseline(archive)
     counted = _count_vectors(archive, vocabulary)
     explained = explain_naive_bayes(counted, model, vocabulary, TASKS, REASONS_PER_DIRECTION)
-    reasons = latest_rows(explained.drop("vector")).select("id", F.inline("reasons"))
+    reasons = one_row_per_reason(latest_rows(explained.drop("vector")), model, vocabulary, TASKS, REASONS_PER_DIRECTION)
     named = reasons.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
     return named.select("id", "task", "direction", "place", "term", "occurrences", "contribution")
 

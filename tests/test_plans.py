@@ -71,6 +71,13 @@ def test_comments_are_scored_before_their_latest_fetch_is_found(plan_at_scale, n
     assert not re.search("body|terms|vector", shuffled)
 
 
+def test_reasons_are_picked_without_a_sort_and_spelled_out_after_the_shuffle(plan_at_scale):
+    before_shuffle, _, after_shuffle = plan_at_scale("sentiment_explanations").partition(") Exchange\n")
+    assert before_shuffle.count(BRACKETS_AND_QUOTES) == 1
+    assert not re.search("sort_array|against", before_shuffle)
+    assert "against" in after_shuffle
+
+
 def test_the_counts_of_all_months_are_made_and_shuffled_once(shuffling_spark, small_tables):
     rising = QUERIES["rising_terms_by_month"](shuffling_spark, small_tables)
     rising.collect()
