vocabulary_incremental_merge: count in tasks sized by their input

Symptom: Merging a large archive into the stored term counts spilled to disk, because each core or file split held the counts of all its n-grams at once.
Evidence: On 0.08 GB six tasks counted the whole archive and held up to 319 MB each; in a separate event-log run on 0.34 GB the same six tasks spilled 1,014 MB.
Fix: The store deals texts, and the layers it adds up, into one task per 4 MB of stored input, so more data makes more tasks instead of larger ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1726 -> 1487 s, shuffle 6.37 -> 8.14 GB, spill 2.49 -> 0.00 GB, read 3.31 -> 3.83 GB, longest task 85 -> 9 s, peak JVM execution memory of a task 885 -> 570 MB; at 6 GB of input CPU 8336 -> 6987 s, shuffle 25.81 -> 42.78 GB, spill 13.94 -> 0.00 GB, read 18.35 -> 19.77 GB, longest task 152 -> 14 s, peak JVM execution memory of a task 1544 -> 638 MB; with hot keys, at 1 GB of input CPU 1732 -> 1576 s, shuffle 6.37 -> 8.14 GB, spill 2.49 -> 0.00 GB, read 3.31 -> 3.83 GB, longest task 82 -> 9 s, peak JVM execution memory of a task 885 -> 570 MB.

@@ -21,6 +21,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the tables behind ``df``, whatever it selects or joins. Those of unknown size are left out."""
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(no).stats().sizeInBytes()) for no in range(tables.size()))
+    return sum(size for size in sizes if size < df.sparkSession._jconf.defaultSizeInBytes())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is under ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it in a join."""
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -61,6 +68,12 @@ def spread_for_counting(texts: DataFrame, source: DataFrame) -> DataFrame:
     return texts.repartition(tasks) if tasks > cores(texts.sparkSession) else spread(texts)
 
 
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal texts or term counts, by ``keys`` if given, into tasks that can hold all their terms. Small inputs stay."""
+    tasks = scanned_bytes(rows) // TEXT_BYTES_PER_TASK
+    return rows.repartition(tasks, *keys) if tasks > cores(rows.sparkSession) else rows
+
+
 def merge_tiny(stored: DataFrame) -> DataFrame:
     """Use fewer tasks than cores for a stored table so small that starting them would cost more than their work."""
     worthwhile = estimated_bytes(stored) // MIN_BYTES_PER_TASK + 1

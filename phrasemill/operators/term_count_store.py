@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.counting import count_parsed_terms
+from phrasemill.operators.partitioning import in_small_tasks
 from phrasemill.operators.skew import join_lookup
 from phrasemill.operators.tokenize import with_parsed
 from phrasemill.storage.scratch import Intermediates
@@ -35,7 +36,8 @@ class TermCountStore(LayeredTable):
                 merged = scratch.materialize(self.merged_files().withColumn("merged", F.lit(True)))
                 fresh = join_lookup(fresh, merged, "file_name", "left").where("merged IS NULL")
             names = fresh.select("file_name").distinct()
-            self.add(count_parsed_terms(with_parsed(fresh)).unionByName(names, allowMissingColumns=True))
+            counts = count_parsed_terms(with_parsed(in_small_tasks(fresh.select("body"))))
+            self.add(counts.unionByName(names, allowMissingColumns=True))
 
     def merge_batch(self, comments: DataFrame, batch_no: int) -> None:
         """Add the terms of a stream's batch, unless that has been done."""
@@ -49,4 +51,5 @@ class TermCountStore(LayeredTable):
 
 def _summed(layers: list[DataFrame]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("occurrences", "documents"))
-    return stacked(layers).groupBy("term", "file_name").agg(*sums)
+    # A layer has each term once, so summing a file split ahead of the shuffle would hold all of it and save nothing.
+    return in_small_tasks(stacked(layers), "term", "file_name").groupBy("term", "file_name").agg(*sums)

@@ -1,19 +1,22 @@
 """Counting terms, choosing a vocabulary and applying it."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.ml.feature import CountVectorizer
 
+from phrasemill.operators import partitioning
 from phrasemill.operators import vocabulary as vocabulary_module
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.vocabulary import LARGEST_MAX_SIZE, Vocabulary
 from phrasemill.plans.vocabularies import binary_training_set, count_vectors, sweep_floors
+from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize
 from phrasemill.storage.tables import Table
-from tests.support import assert_same_rows, rows_of, stopped_before_completing, table_of
+from tests.support import assert_same_rows, physical_plan, rows_of, stopped_before_completing, table_of
 
 # The ligature comes before the emoji in code point order, but after it in UTF-16.
 TERMS = ["", "a", "a b", "a:1", "a_b", "ﬁ", "😂", *(f"w{no}" for no in range(60))]
@@ -122,3 +125,36 @@ def test_stored_counts_take_each_file_once(spark, tmp_path):
 
     store.merge(comments(("may", "a, b"), ("june", "b")))
     assert rows_of(store.counts()) == [("a", 3, 2), ("b", 2, 2)]
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_a_merge_deals_more_text_into_more_tasks(spark, small_tables, tmp_path, monkeypatch, tasks_per_core):
+    archive, tasks, plans = Archive(spark, small_tables), tasks_per_core * partitioning.cores(spark), []
+    monkeypatch.setattr(partitioning, "TEXT_BYTES_PER_TASK", partitioning.estimated_bytes(archive.comments()) // tasks)
+    monkeypatch.setattr(TermCountStore, "add", lambda _, rows: plans.append(physical_plan(rows)))
+    TermCountStore(spark, str(tmp_path)).merge(archive.bodies().selectExpr("body", "'archive' AS file_name"))
+    dealt = re.findall(r"Exchange\nInput .*body.*\nArguments: RoundRobinPartitioning\((\d+)\)", plans[0])
+    assert dealt == [str(tasks)]
+
+
+def test_large_layers_are_summed_in_small_tasks_with_nulls_and_repeats_counted_alike(spark, tmp_path, monkeypatch):
+    def comments(*rows):
+        return materialize(table_of(spark, rows, "file_name string, body string").coalesce(1), "comments")
+
+    monkeypatch.setattr(partitioning, "cores", lambda _: 1)
+    monkeypatch.setattr(partitioning, "TEXT_BYTES_PER_TASK", 300)
+    store = TermCountStore(spark, str(tmp_path))
+    store.merge(comments(("april", "a. a"), ("april", "a. a"), ("april", None), ("may", ""), (None, "b")))
+    store.merge(comments(("april", "a"), ("may", "c"), ("june", "a b"), (None, "b")))
+    store.merge(comments())
+    assert rows_of(store.counts()) == [("a", 5, 3), ("a_b", 1, 1), ("b", 3, 3)]
+    assert rows_of(store.merged_files()) == [("april",), ("june",), ("may",)]
+    before_shuffle, _, after_shuffle = physical_plan(store.counts()).partition(") Exchange\n")
+    assert "partial_sum" not in before_shuffle
+    assert ") Exchange\n" not in after_shuffle
+
+
+def test_comments_of_unknown_size_can_be_merged(spark, tmp_path):
+    store = TermCountStore(spark, str(tmp_path))
+    store.merge(spark.sparkContext.parallelize([("april", "a. a")], 1).toDF("file_name string, body string"))
+    assert rows_of(store.counts()) == [("a", 2, 1)]
