top_terms_by_community: shuffle shortlists instead of every count

Symptom: Finding each community's 20 leading words, bigrams and trigrams shuffled about eleven times the size of the comments table.
Evidence: On 0.06 GB, 627 of 712 shuffled MB were 23 million partial n-gram counts, sent to pick 2,460 rows.
Fix: Above 16 MB of input, texts are dealt by community into slices of bounded size and counted where they land; only each slice's shortlist travels, and whatever the shortlists' bounds leave in doubt is counted again, so results stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1124 s, shuffle 8.14 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 2.14 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 202 MB; at 6 GB of input CPU 8183 -> 5453 s, shuffle 48.95 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 12.71 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 872 -> 218 MB; with hot keys, at 1 GB of input CPU 1619 -> 1253 s, shuffle 8.13 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 2.14 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 203 MB.

@@ -9,12 +9,13 @@ from phrasemill.functions import ngrams
 from phrasemill.functions.labels import TASKS
 from phrasemill.functions.posts import month_name, submission_id, utc_day
 from phrasemill.models.topics import write_topics
-from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms, count_terms
+from phrasemill.operators.counting import count_parsed_phrases, count_parsed_terms
 from phrasemill.operators.frequent_terms import count_frequent_terms
+from phrasemill.operators.leading_ngrams import count_leading_ngrams
 from phrasemill.operators.partitioning import counting_tasks
 from phrasemill.operators.ranking import count_leading_items, deal_groups, latest_rows, top_per_group
 from phrasemill.operators.skew import join_lookup
-from phrasemill.operators.tokenize import one_row_per_size, with_ngrams, with_parsed
+from phrasemill.operators.tokenize import with_ngrams, with_parsed
 from phrasemill.operators.vocabulary import MIN_DOCUMENTS
 from phrasemill.plans.documents import fit_vocabulary, rated_examples, stored_corpus
 from phrasemill.sources.archive import Archive
@@ -28,7 +29,7 @@ RISING_TERMS_PER_MONTH = 50
 def top_terms_by_community(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most used words, bigrams and trigrams of each community, counting every fetch."""
     bodies = Archive(spark, tables).bodies_to_count("community")
-    counts = count_terms(one_row_per_size(bodies), "ngrams", by=["community", "n"])
+    counts = count_leading_ngrams(bodies, "community", TERMS_PER_COMMUNITY)
     top = top_per_group(counts, ["community", "n"], "occurrences", "term", TERMS_PER_COMMUNITY)
     return top.select("community", "n", "place", F.col("term").alias("ngram"), "occurrences", "documents")
 
