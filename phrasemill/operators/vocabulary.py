@@ -99,6 +99,10 @@ class Vocabulary:
         # The model describes every place in the column's metadata, megabytes that each task and file would carry.
         return vectorized.withMetadata(name, {"ml_attr": {"num_attrs": len(self.terms)}})
 
+    def term_at(self, index: str) -> Column:
+        """The term whose index is in the column ``index``. It comes from :attr:`terms`, so no table is read again."""
+        return constant_array(self.entries.sparkSession, pa.array(self.terms, pa.string()))[F.col(index)]
+
     def spell_out(self, stored: DataFrame, vector: str = "vector", counts: bool = True) -> DataFrame:
         """Add ``features``, a stored vector as text in its terms' code point order: ``a:2 b:1``, or just ``a b``.
 

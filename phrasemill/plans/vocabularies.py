@@ -93,8 +93,7 @@ def document_term_counts(spark: SparkSession, tables: str, output: str | None =
     with stored_corpus(Archive(spark, tables), "id", "retrieved_on") as documents:
         vocabulary = fit_vocabulary(count_frequent_terms(documents), output)
         cells = vocabulary.vectorize(documents).select("id", "retrieved_on", F.inline(vectors.entries("vector")))
-        named = cells.join(F.broadcast(vocabulary.entries.select("term_index", "term")), "term_index")
-        matrix = named.select("id", "retrieved_on", "term", "occurrences")
+        matrix = cells.select("id", "retrieved_on", vocabulary.term_at("term_index").alias("term"), "occurrences")
         return Table(spark, output_folder(spark, output, "matrix")).write(matrix)
 
 

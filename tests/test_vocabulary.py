@@ -12,7 +12,7 @@ from phrasemill.operators import vocabulary as vocabulary_module
 from phrasemill.operators.counting import count_terms
 from phrasemill.operators.term_count_store import TermCountStore
 from phrasemill.operators.vocabulary import LARGEST_MAX_SIZE, Vocabulary
-from phrasemill.plans.vocabularies import binary_training_set, count_vectors, sweep_floors
+from phrasemill.plans.vocabularies import binary_training_set, count_vectors, document_term_counts, sweep_floors
 from phrasemill.sources.archive import Archive
 from phrasemill.storage.scratch import materialize
 from phrasemill.storage.tables import Table
@@ -99,6 +99,23 @@ def test_vectors_are_stored_without_their_texts_and_beside_their_vocabulary(spar
     assert stored.first().vector.size == len(Vocabulary.load(spark, f"{output}/vocabulary").terms)
 
 
+def test_the_matrix_is_written_from_one_scan_and_keeps_repeated_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], Table.write
+
+    def explain_and_write(table, rows, **properties):
+        plans.append(physical_plan(rows))
+        return write(table, rows, **properties)
+
+    fetches = [("x", 1, "b. a. b")] * 5 + [(None, 2, "a rare"), ("y", 3, None), ("y", 4, ""), ("z", 5, "rare")]
+    table_of(spark, fetches, "id string, retrieved_on bigint, body string").write.parquet(
+        f"{tmp_path}/forum_comments.parquet"
+    )
+    monkeypatch.setattr(Table, "write", explain_and_write)
+    matrix = document_term_counts(spark, str(tmp_path))
+    assert_same_rows(matrix, [("x", 1, "a", 1), ("x", 1, "b", 2)] * 5 + [(None, 2, "a", 1)])
+    assert plans[-1].count(") Scan parquet") == 1
+
+
 def test_the_sweep_agrees_with_a_fit_at_each_floor(documents):
     def expected(floor):
         qualifying = most_frequent(floor)
